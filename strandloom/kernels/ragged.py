@@ -1,5 +1,6 @@
 """Arrow string columns as flat byte arrays, and back."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,12 @@ class Ragged(NamedTuple):
         return np.repeat(np.arange(len(self.starts), dtype=np.int32), self.lengths)
 
 
+def in_parts(batch: pa.RecordBatch, part_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about `part_bytes`, whose per-base arrays stay small enough for the cache."""
+    step = max(1, len(batch) * part_bytes // max(batch.nbytes, 1))
+    return (batch.slice(first, step) for first in range(0, len(batch), step))
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> Ragged:
     """The bytes of a string column. Nulls are empty rows."""
     if isinstance(column, pa.ChunkedArray):

@@ -4,7 +4,7 @@ Reads and contigs are numbered once, so that the seeds, which outnumber the read
 join yields candidate diagonals; only those fetch their read and a window of the contig to be aligned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from strandloom.functions.cigars import is_end_to_end
 from strandloom.functions.sequences import tiles
 from strandloom.kernels.alignment import MAX_EDITS, MIN_EXACT_RUN, align_candidates, find_seeds
+from strandloom.kernels.ragged import in_parts
 from strandloom.scaling.checkpoints import checkpoint, checkpoint_measuring
 from strandloom.scaling.concurrency import run_together
 from strandloom.scaling.skew import spread
-from strandloom.schemas import CONTIG, SHORT_READ
+from strandloom.schemas import CONTIG, ISOLATE, SHORT_READ
 
 # Every exact run that a match must hold contains one whole seed of the read at this stride.
 SEED_LENGTH = 15
@@ -77,14 +78,28 @@ def align_reads(reads: DataFrame, contigs: DataFrame) -> DataFrame:
     return _best_nearby(matches).withColumn("usable", is_end_to_end())
 
 
+def seed_rows(seqs: DataFrame, keys: Sequence[str], k: int, stride: int, start: str = "0") -> DataFrame:
+    """Every `stride`-th k-mer of numbered sequences, with the numbers of bases `before` and `after` it.
+
+    A `seed` mixes the canonical k-mer with a hash of `keys`, so a join on it alone stays within the group.
+    `start` is added to `before`, for a sequence that is a tile of a longer one.
+    """
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (find_seeds(part, k, stride) for batch in batches for part in in_parts(batch))
+
+    return seqs.selectExpr("number", f"xxhash64({', '.join(keys)}) AS salt", f"{start} AS start", "seq").mapInArrow(
+        seeds, "number bigint, seed bigint, is_canonical boolean, before int, after int"
+    )
+
+
 def _candidates(reads: DataFrame, contigs: DataFrame) -> DataFrame:
     """The distinct diagonals, per read `number`, `contig_no` and strand, on which a seed matches."""
-    pieces = contigs.select("*", tiles("seq", TILE_BASES, SEED_LENGTH - 1)).selectExpr(
-        "* EXCEPT (seq)", "tile AS seq", f"tile_no * {TILE_BASES} AS start"
-    )
-    index = _seeds(pieces, 1).selectExpr("seed", "number AS contig_no", "before AS pos", "is_canonical AS as_given")
+    pieces = contigs.select(*ISOLATE, "number", tiles("seq", TILE_BASES, SEED_LENGTH - 1))
+    index = seed_rows(pieces.withColumnRenamed("tile", "seq"), ISOLATE, SEED_LENGTH, 1, f"tile_no * {TILE_BASES}")
+    index = index.selectExpr("seed", "number AS contig_no", "before AS pos", "is_canonical AS as_given")
     return (
-        _seeds(reads.selectExpr("*", "0 AS start"), SEED_STRIDE)
+        seed_rows(reads, ISOLATE, SEED_LENGTH, SEED_STRIDE)
         .join(index.hint("merge"), "seed")
         .selectExpr(
             "number",
@@ -97,15 +112,6 @@ def _candidates(reads: DataFrame, contigs: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(seqs: DataFrame, stride: int) -> DataFrame:
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (find_seeds(batch, SEED_LENGTH, stride) for batch in batches)
-
-    return seqs.selectExpr("number", "xxhash64(library_id, sample) AS salt", "start", "seq").mapInArrow(
-        seeds, "number bigint, seed bigint, is_canonical boolean, before int, after int"
-    )
-
-
 def _best_nearby(matches: DataFrame) -> DataFrame:
     """Drop each match that a better one starts within `MAX_EDITS` bases of.
 

@@ -1 +1,26 @@
+"""Depth, genome size and error rate of each isolate, read off its k-mer spectrum."""
 
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from strandloom.kernels.spectra import fit_spectrum
+from strandloom.operators.kmers import COUNTING_K
+from strandloom.scaling.skew import apply_per_shard
+from strandloom.schemas import ISOLATE
+
+
+def fit_coverage_model(spectra: DataFrame, k: int = COUNTING_K) -> DataFrame:
+    """One row per isolate of `kmer_spectrum`. The figures are null unless it `has_peak` apart from its errors.
+
+    `kmer_depth` and `depth_sd` describe the single-copy peak. `genome_size` counts repeats once per copy, and
+    `min_count` is the count from which on a k-mer is more likely genomic than an error. A spectrum of N
+    positions has fewer than sqrt(2N) rows, so even the deepest isolate's fits one task.
+    """
+    return apply_per_shard(
+        spectra.selectExpr("*", "0 AS shard"),
+        ISOLATE,
+        partial(fit_spectrum, k=k),
+        """has_peak boolean, kmer_depth double, depth_sd double, genome_size bigint, repeat_share double,
+           base_error_rate double, min_count bigint""",
+    )

@@ -14,19 +14,17 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.sql import exprs
 from strandloom.kernels.fragments import count_shared_kmers, split_into_fragments
+from strandloom.kernels.ragged import in_parts
 from strandloom.scaling import limits
 from strandloom.scaling.skew import apply_per_shard, with_shard_count
 
-_BASES_AT_ONCE = 4_000_000
-
 
 def shard_by_kmer(members: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Replace the `seq` of each `member` by rows of `shard`, `offset` and `fragment`. Other columns stay."""
 
     def split(padded: pa.Array, n_shards: pa.Array) -> pa.Array:
-        step = max(1, len(padded) * _BASES_AT_ONCE // padded.nbytes)
-        parts = (slice(first, first + step) for first in range(0, len(padded), step))
-        return pa.concat_arrays([split_into_fragments(padded[rows], n_shards[rows], k) for rows in parts])
+        parts = in_parts(pa.record_batch({"padded": padded, "n_shards": n_shards}))
+        return pa.concat_arrays([split_into_fragments(*part.columns, k) for part in parts])
 
     carried = [name for name in members.columns if name != "seq"]
     members = members.where(f"octet_length(seq) >= {k}")

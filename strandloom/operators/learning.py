@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +45,17 @@ def with_probability(
         return described.drop(*names).withColumn("probability", F.lit(0.5))
     hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=4096)
     learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=25, tol=1e-4)
-    scored = learner.fit(hasher.transform(cells)).transform(hasher.transform(described))
+    model = learner.fit(hasher.transform(cells))
+    # The model is applied as an expression: it holds on to the session, which tasks cannot be sent.
+    weights = f"from_json('{model.coefficients.toArray().tolist()}', 'array<double>')"
+    terms = f"zip_with(vector.indices, vector.values, (index, value) -> {weights}[index] * value)"
+    logit = f"aggregate({terms}, double({model.intercept}), (total, term) -> total + term)"
     # Rounding hides the order in which partial gradients happened to be added.
-    return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], 7).alias("probability"))
+    return (
+        hasher.transform(described)
+        .withColumn("vector", F.unwrap_udt("features"))
+        .selectExpr(*rows.columns, f"round(1 / (1 + exp(-{logit})), 7) AS probability")
+    )
 
 
 def learn_long_read_runs(runinfo: DataFrame) -> DataFrame:

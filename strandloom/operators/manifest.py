@@ -117,18 +117,21 @@ def _stage_states(stages: list[layout.StageFiles]) -> str:
     def times(files: list[str]) -> str:
         return "array(" + ", ".join(f"present['{name}']" for name in files) + ")"
 
-    # For each file, what must hold for it to be up to date, and the read files that it stems from.
-    conditions: dict[str, set[str]] = {name: set() for name in layout.READ_PATHS}
-    origins = {name: {name} for name in layout.READ_PATHS}
+    # For each artifact: what must all hold for its stage to be done, and what would each block that stage.
+    conditions: dict[str, set[str]] = {}
+    obstacles: dict[str, set[str]] = {}
     states = []
     for name, inputs, outputs in stages:
-        current = f"{all_present(outputs)} AND (array_max({times(inputs)}) > array_min({times(outputs)})) IS NOT TRUE"
-        done = {current}.union(*(conditions[source] for source in inputs))
-        reads = set().union(*(origins[source] for source in inputs))
-        conditions.update(dict.fromkeys(outputs, done))
-        origins.update(dict.fromkeys(outputs, reads))
+        outdated = f"array_max({times(inputs)}) > array_min({times(outputs)})"
+        done = {f"{all_present(outputs)} AND ({outdated}) IS NOT TRUE"}
+        blocked = {f"NOT ({min(done)}) AND NOT {all_present([path])}" for path in inputs if path in layout.READ_PATHS}
+        for source in inputs:
+            done |= conditions.get(source, set())
+            blocked |= obstacles.get(source, set())
+        conditions |= dict.fromkeys(outputs, done)
+        obstacles |= dict.fromkeys(outputs, blocked)
         states.append(
             f"""'{name}', CASE WHEN {" AND ".join(sorted(done))} THEN 'done'
-                               WHEN {all_present(sorted(reads))} THEN 'run' ELSE 'blocked' END"""
+                               WHEN {" OR ".join(sorted(blocked))} THEN 'blocked' ELSE 'run' END"""
         )
     return f"map({', '.join(states)})"

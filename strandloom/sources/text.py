@@ -10,6 +10,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
+from gzip import BadGzipFile, GzipFile
 from io import BufferedReader
 from itertools import count, groupby, takewhile
 from operator import itemgetter
@@ -65,7 +66,7 @@ def read_chunks(paths: DataFrame, location: Location, chunk_bytes: float = 1 <<
     """The text of the files below `location` that `paths` names, as rows of `path`, `first_line` and `content`.
 
     A file is streamed by one task, as gzip demands, and cut after whole records that end in a non-empty line.
-    An absent file gives no row.
+    An absent file gives no row. Damaged gzip ends in a line that says so, which no parser takes for a record.
     """
     root = Folder.at(location)
     schema = pa.schema({"path": pa.string(), "first_line": pa.int64(), "content": pa.string()})
@@ -159,14 +160,19 @@ def _chunks(root: Folder, path: str, chunk_bytes: float, lines_per_record: int)
     name = path.removeprefix("/")
     parts = list(takewhile(folder.has, (_part(name, number) for number in count())))
     first_line, lines, size = 0, [], 0
-    for part in parts:
-        stream = folder.filesystem.open_input_stream((folder / part).path, "gzip" if name.endswith(".gz") else None)
-        with BufferedReader(stream, _BUFFER_BYTES) as file:
-            for line in file:
-                lines.append(line)
-                size += len(line)
-                if size >= chunk_bytes and len(lines) % lines_per_record == 0 and line.strip(b"\r\n"):
-                    yield first_line, b"".join(lines)
-                    first_line, lines, size = first_line + len(lines), [], 0
-    if lines or parts and not first_line:
+    for line in (line for part in parts for line in _lines(folder / part, zipped=name.endswith(".gz"))):
+        lines.append(line)
+        size += len(line)
+        if size >= chunk_bytes and len(lines) % lines_per_record == 0 and line.strip(b"\r\n"):
+            yield first_line, b"".join(lines)
+            first_line, lines, size = first_line + len(lines), [], 0
+    if lines or (parts and not first_line):
         yield first_line, b"".join(lines)
+
+
+def _lines(file: Folder, zipped: bool) -> Iterator[bytes]:
+    with BufferedReader(file.filesystem.open_input_stream(file.path, compression=None), _BUFFER_BYTES) as stream:
+        try:
+            yield from GzipFile(fileobj=stream) if zipped else stream
+        except (EOFError, BadGzipFile, zlib.error):
+            yield b"(the rest of this file cannot be unzipped)\n"
