@@ -24,8 +24,10 @@ def aligned_blocks(cigar: str, seq: str, start: str) -> Column:
 
     `bases` are the read's bases under the block, none for D. `inserted` are those put in right after it.
     """
+    ungapped = f"""array(struct(bigint({start}) AS block_start, bigint({start}) + octet_length({seq}) AS block_end,
+                                {seq} AS bases, '' AS inserted))"""
     return F.expr(
-        f"""inline(aggregate(
+        f"""inline(if({cigar} = octet_length({seq}) || 'M', {ungapped}, aggregate(
               transform(regexp_extract_all({cigar}, '[0-9]+[MD](?:[0-9]+I)*+', 0), block -> struct(
                 {_total("block", "MD")} AS spanned,
                 int({_total("block", "M")}) AS matched,
@@ -40,7 +42,7 @@ def aligned_blocks(cigar: str, seq: str, start: str) -> Column:
                   done.pos + block.spanned AS block_end,
                   substr({seq}, done.base, block.matched) AS bases,
                   substr({seq}, done.base + block.matched, block.inserted) AS inserted)) AS blocks),
-              done -> done.blocks))"""
+              done -> done.blocks)))"""
     )
 
 

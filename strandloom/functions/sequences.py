@@ -28,6 +28,11 @@ def reverse_complement(seq: Column | str) -> Column:
     return F.reverse(F.translate(seq, "ACGT", "TGCA"))
 
 
+def bases_at(seq: str, start: str, length: str) -> Column:
+    """`length` bases from the 0-based `start`. They are cut as bytes, since text would be walked from its start."""
+    return F.expr(f"string(substr(binary({seq}), int({start}) + 1, int({length})))")
+
+
 def count_gc(seq: str) -> Column:
     """The number of G and C in an upper-case sequence."""
     return F.expr(f"octet_length({seq}) - octet_length(replace(replace({seq}, 'G'), 'C'))")

@@ -14,3 +14,8 @@ def exprs(*expressions: str) -> list[Column]:
 def union_all(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, matched by column name. A column that a table lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def partition_by(*keys: str) -> str:
+    """SQL that partitions a window by `keys`. Their hash leads, because Spark sorts numbers far faster than text."""
+    return f"PARTITION BY xxhash64({', '.join(keys)}), {', '.join(keys)}"

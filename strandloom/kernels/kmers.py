@@ -1,13 +1,14 @@
 """K-mers packed two bits to a base, so that Spark shuffles and compares integers instead of text."""
 
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from strandloom.kernels.ragged import UNKNOWN_BASE, Ragged, base_codes, spell
+from strandloom.kernels.ragged import UNKNOWN_BASE, Ragged, base_codes, in_parts, spell
 
 MINIMIZER_LENGTH = 11
+HASH_BITS = 48
 _ROWS_AT_ONCE = 64
 
 
@@ -49,7 +50,7 @@ def flip(packed: np.ndarray, k: int) -> np.ndarray:
 def scramble(packed: np.ndarray) -> np.ndarray:
     """A multiplicative hash of packed k-mers."""
     mixed = (packed + 1) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed ^ mixed >> 32) * np.uint64(0x9E3779B97F4A7C15) >> 16
+    return (mixed ^ mixed >> 32) * np.uint64(0x9E3779B97F4A7C15) >> (64 - HASH_BITS)
 
 
 def slide(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -75,9 +76,39 @@ def find_kmers(seqs: Ragged, k: int, at: np.ndarray | None = None) -> Kmers:
     return Kmers(at, pack(seqs.values, k)[at], pack_opposite(seqs.values, k)[at])
 
 
+def canonical_kmers(column: pa.Array | pa.ChunkedArray, k: int) -> np.ndarray:
+    """The canonical k-mer at every position of a column of sequences."""
+    parts = (part for batch in pa.table({"seq": column}).to_batches() for part in in_parts(batch))
+    return np.concatenate([np.empty(0, np.int64), *(find_kmers(base_codes(part[0]), k).canonical for part in parts)])
+
+
 def count_kmers(column: pa.Array | pa.ChunkedArray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct canonical k-mers of a column of sequences, and how often each occurs."""
-    return np.unique(find_kmers(base_codes(column), k).canonical, return_counts=True)
+    return np.unique(canonical_kmers(column, k), return_counts=True)
+
+
+def deal_counts(shard: pa.Table, k: int) -> dict[str, Any]:
+    """Count the k-mers of `seq`, and deal them by hash into one parcel for each of the `n_shards`."""
+    kmers, counts = count_kmers(shard["seq"], k)
+    n_shards = shard["n_shards"][0].as_py()
+    owner = (scramble(kmers.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(owner, kind="stable")
+    owners, firsts = np.unique(owner[order], return_index=True)
+    parcels = np.split(order, firsts)[1:]
+    return {
+        "shard": owners,
+        "kmers": [kmers[parcel].tobytes() for parcel in parcels],
+        "counts": [counts[parcel].astype(np.int32).tobytes() for parcel in parcels],
+    }
+
+
+def add_counts(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct k-mers in parcels from `deal_counts`, and their summed counts."""
+    kmers = np.frombuffer(b"".join(parcels["kmers"].to_pylist()), np.int64)
+    counts = np.frombuffer(b"".join(parcels["counts"].to_pylist()), np.int32)
+    distinct, totals = np.unique(kmers, return_counts=True)
+    np.add.at(totals, np.searchsorted(distinct, kmers[counts > 1]), counts[counts > 1].astype(np.int64) - 1)
+    return distinct, totals
 
 
 def minimizers(codes: np.ndarray, k: int) -> np.ndarray:

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A, C, G and T are 0 to 3, so that codes sort as their text does and 3 - code is the complement.
 UNKNOWN_BASE = 4
@@ -34,12 +35,20 @@ class Ragged(NamedTuple):
         return np.repeat(np.arange(len(self.starts), dtype=np.int32), self.lengths)
 
 
-def in_parts(batch: pa.RecordBatch, part_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+def in_parts(batch: pa.RecordBatch, part_bytes: int = 1 << 17) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about `part_bytes`, whose per-base arrays stay small enough for the cache."""
     step = max(1, len(batch) * part_bytes // max(batch.nbytes, 1))
     return (batch.slice(first, step) for first in range(0, len(batch), step))
 
 
+def run_starts(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """The rows at which the non-null `keys` take new values."""
+    is_new = np.arange(len(batch)) == 0
+    for key in keys:
+        is_new[1:] |= np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1]))
+    return np.flatnonzero(is_new)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> Ragged:
     """The bytes of a string column. Nulls are empty rows."""
     if isinstance(column, pa.ChunkedArray):

@@ -4,10 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from strandloom.kernels.kmers import pack
-from strandloom.kernels.ragged import LETTERS, base_codes, both_strands, offsets_of, spans, text_bytes
+from strandloom.kernels.ragged import LETTERS, base_codes, both_strands, offsets_of, run_starts, spans, text_bytes
 
 PHRED_OFFSET = 33
 # Few enough pairs that their packed bases stay in cache, and their candidate overlaps in memory.
@@ -23,17 +22,28 @@ def sum_qualities(quals: pa.Array) -> pa.Array:
     return pa.array(sums - PHRED_OFFSET * text.lengths)
 
 
+def tally_bases(seqs: pa.Array, quals: pa.Array, kept: pa.Array) -> pa.Array:
+    """Per non-empty read: its Q20, Q30 and GC bases, `before` any cut and `after` one to `kept` bases."""
+    letters, qualities, kept_lengths = text_bytes(seqs), text_bytes(quals).values, kept.to_numpy()
+    marks = {f"q{least}": qualities >= PHRED_OFFSET + least for least in (20, 30)}
+    marks["gc"] = (letters.values == ord("G")) | (letters.values == ord("C"))
+    cut_off = spans(letters.starts + kept_lengths, letters.lengths - kept_lengths)
+    counts = {}
+    for stage in ["before", "after"]:
+        for name, marked in marks.items():
+            counts[f"{stage}_{name}"] = np.add.reduceat(marked, letters.starts, dtype=np.int32)
+            marked[cut_off] = False
+    return pa.record_batch(counts).to_struct_array()
+
+
 def tally_cycles(reads: pa.RecordBatch, keys: list[str]) -> Iterator[pa.RecordBatch]:
     """Sum qualities and count bases per position, for each run of rows with equal `keys`.
 
     Stage `before` covers the whole reads, and stage `after` the first `kept` bases of each.
     """
-    opens_group = np.arange(len(reads)) == 0
-    for key in keys:
-        opens_group[1:] |= np.asarray(pc.not_equal(reads[key][1:], reads[key][:-1]))
-    first, seqs = np.flatnonzero(opens_group), base_codes(reads["seq"])
+    first, seqs = run_starts(reads, keys), base_codes(reads["seq"])
     widths = np.maximum.reduceat(seqs.lengths, first)
-    cells = spans(offsets_of(widths)[np.cumsum(opens_group) - 1], seqs.lengths)
+    cells = spans(np.repeat(offsets_of(widths)[:-1], np.diff(first, append=len(reads))), seqs.lengths)
     qualities = text_bytes(reads["qual"]).values - PHRED_OFFSET
     labels = reads.select(keys).take(np.repeat(first, widths))
     read_pos = spans(np.zeros_like(widths), widths).astype(np.int32)

@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.cigars import is_end_to_end
-from strandloom.functions.sequences import tiles
+from strandloom.functions.sequences import bases_at, tiles
 from strandloom.kernels.alignment import MAX_EDITS, MIN_EXACT_RUN, align_candidates, find_seeds
 from strandloom.kernels.ragged import in_parts
+from strandloom.scaling import limits
 from strandloom.scaling.checkpoints import checkpoint, checkpoint_measuring
 from strandloom.scaling.concurrency import run_together
 from strandloom.scaling.skew import spread
-from strandloom.schemas import CONTIG, ISOLATE, SHORT_READ
+from strandloom.schemas import CONTIG, ISOLATE, PAIR, SHORT_READ
 
 # Every exact run that a match must hold contains one whole seed of the read at this stride.
 SEED_LENGTH = 15
 SEED_STRIDE = MIN_EXACT_RUN - SEED_LENGTH + 1
 TILE_BASES = 512
 
+_INDEX_BYTES_PER_BASE = 64
 _MATCH = "struct<shift: int, span: int, edit_distance: int, gaps: int, cigar: string, seq: string>"
 
 
@@ -35,25 +37,24 @@ def align_reads(reads: DataFrame, contigs: DataFrame) -> DataFrame:
     inputs must be distinct, well-formed and in upper case.
     """
     number = "monotonically_increasing_id() AS number"
-    (reads, longest), contigs = run_together(
+    (reads, longest), (contigs, contig_bases) = run_together(
         reads.sparkSession,
-        lambda: checkpoint_measuring(reads.selectExpr(*SHORT_READ, "seq", number), "max(octet_length(seq))"),
-        lambda: checkpoint(contigs.selectExpr(*CONTIG, "seq", number)),
+        lambda: checkpoint_measuring(spread(reads, *PAIR).selectExpr(*SHORT_READ, "seq", number), "max(octet_length(seq))"),
+        lambda: checkpoint_measuring(contigs.selectExpr(*CONTIG, "seq", number), "sum(octet_length(seq))"),
     )
+    is_small = (contig_bases or 0) * _INDEX_BYTES_PER_BASE <= limits.BROADCAST_BYTES.of(reads)
+    join_method = "broadcast" if is_small else "merge"
     windows = contigs.select(
         F.col("number").alias("contig_no"),
         F.struct(*CONTIG).alias("contig"),
         tiles("seq", TILE_BASES, (longest or 0) + 2 * MAX_EDITS),
     )
     candidates = (
-        _candidates(reads, contigs)
+        _candidates(reads, contigs, join_method)
         .selectExpr("*", f"greatest(diagonal - {MAX_EDITS}, 0) AS window_start")
         .selectExpr("*", f"int(window_start div {TILE_BASES}) AS tile_no", "diagonal - window_start AS lead")
-        .join(windows.hint("merge"), ["contig_no", "tile_no"])
-        .selectExpr(
-            "* EXCEPT (tile)",
-            f"substr(tile, window_start % {TILE_BASES} + 1, lead + read_length + {MAX_EDITS}) AS window",
-        )
+        .join(windows.hint(join_method), ["contig_no", "tile_no"])
+        .withColumn("window", bases_at("tile", f"window_start % {TILE_BASES}", f"lead + read_length + {MAX_EDITS}"))
     )
     # Marked nondeterministic, or the optimizer would run it once for the filter and again for the columns.
     align = F.arrow_udf(align_candidates, _MATCH).asNondeterministic()
@@ -63,16 +64,12 @@ def align_reads(reads: DataFrame, contigs: DataFrame) -> DataFrame:
         .withColumn("match", align("seq", "is_forward", "window", "lead"))
         .where("match IS NOT NULL AND library_id = contig.library_id AND sample = contig.sample")
         .selectExpr(
-            "number",
             *SHORT_READ,
             "contig.contig_id",
             "if(is_forward, '+', '-') AS strand",
             "bigint(diagonal + match.shift) AS start_pos",
             "bigint(diagonal + match.shift + match.span) AS end_pos",
-            "match.edit_distance",
-            "match.cigar",
-            "match.seq",
-            "match.gaps",
+            *("match.edit_distance", "match.cigar", "match.seq", "match.gaps", "number", "diagonal"),
         )
     )
     return _best_nearby(matches).withColumn("usable", is_end_to_end())
@@ -93,14 +90,14 @@ def seed_rows(seqs: DataFrame, keys: Sequence[str], k: int, stride: int, start:
     )
 
 
-def _candidates(reads: DataFrame, contigs: DataFrame) -> DataFrame:
+def _candidates(reads: DataFrame, contigs: DataFrame, join_method: str) -> DataFrame:
     """The distinct diagonals, per read `number`, `contig_no` and strand, on which a seed matches."""
     pieces = contigs.select(*ISOLATE, "number", tiles("seq", TILE_BASES, SEED_LENGTH - 1))
     index = seed_rows(pieces.withColumnRenamed("tile", "seq"), ISOLATE, SEED_LENGTH, 1, f"tile_no * {TILE_BASES}")
     index = index.selectExpr("seed", "number AS contig_no", "before AS pos", "is_canonical AS as_given")
     return (
         seed_rows(reads, ISOLATE, SEED_LENGTH, SEED_STRIDE)
-        .join(index.hint("merge"), "seed")
+        .join(index.hint(join_method), "seed")
         .selectExpr(
             "number",
             "contig_no",
@@ -115,17 +112,18 @@ def _candidates(reads: DataFrame, contigs: DataFrame) -> DataFrame:
 def _best_nearby(matches: DataFrame) -> DataFrame:
     """Drop each match that a better one starts within `MAX_EDITS` bases of.
 
-    A match further off counts as well, at the cost of the gaps that would move its start within reach.
+    A match further off counts as well, at the cost of the gaps that would move its start within reach. Of
+    the copies of a match that seeds on different diagonals led to, the first stays.
     """
-    nearby = f"""collect_list(struct(edit_distance, gaps, start_pos, end_pos, cigar)) OVER (
+    nearby = f"""collect_list(struct(edit_distance, gaps, start_pos, end_pos, diagonal)) OVER (
         PARTITION BY number, contig_id, strand ORDER BY start_pos
         RANGE BETWEEN {2 * MAX_EDITS} PRECEDING AND {2 * MAX_EDITS} FOLLOWING)"""
     moved = f"int(greatest(abs(rival.start_pos - start_pos) - {MAX_EDITS}, 0))"
-    rival = f"(rival.edit_distance + {moved}, rival.gaps + {moved}, rival.start_pos, rival.end_pos, rival.cigar)"
-    own = "(edit_distance, gaps, start_pos, end_pos, cigar)"
+    rival = f"(rival.edit_distance + {moved}, rival.gaps + {moved}, rival.start_pos, rival.end_pos, rival.diagonal)"
+    own = "(edit_distance, gaps, start_pos, end_pos, diagonal)"
     return (
-        matches.distinct()
+        spread(matches, "number")
         .selectExpr("*", f"{nearby} AS rivals")
         .where(f"size(rivals) = 1 OR NOT exists(rivals, rival -> {rival} < {own})")
-        .drop("number", "gaps", "rivals")
+        .drop("gaps", "number", "diagonal", "rivals")
     )

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from strandloom.functions.sql import exprs
 from strandloom.kernels.graphs import merge_by_average
 from strandloom.operators.fragments import shared_kmer_counts
-from strandloom.scaling import limits
 from strandloom.scaling.checkpoints import checkpoint, checkpoint_measuring
 from strandloom.scaling.components import connected_components
-from strandloom.scaling.skew import apply_per_shard, attach, with_shard_count
+from strandloom.scaling.skew import apply_per_shard, attach, with_row_shard_count
 from strandloom.schemas import CLUSTER, CONTIG, ISOLATE
 
 DRAFT_K = 51
@@ -79,8 +78,9 @@ def average_linkage(contigs: DataFrame, overlaps: DataFrame, max_distance: int =
         close = edges.where(f"similarity >= {min_similarity} * size_a * size_b")
         groups = checkpoint(connected_components(close, ISOLATE))
         edges = edges.join(groups.toDF(*ISOLATE, "a", "group"), [*ISOLATE, "a"])
-        edges = checkpoint(edges.join(groups.toDF(*ISOLATE, "b", "group"), [*keys, "b"]))
-        if not with_shard_count(edges, keys, "1", limits.SHARD_ROWS.of(edges))[1]:
+        edges, n_edges = checkpoint_measuring(edges.join(groups.toDF(*ISOLATE, "b", "group"), [*keys, "b"]))
+        _, any_oversized = with_row_shard_count(edges, keys, n_edges)
+        if not any_oversized:
             break
         merges = checkpoint(_mutually_nearest(close))
         members = checkpoint(_relabel(members, merges.select(*ISOLATE, "node", "component")))

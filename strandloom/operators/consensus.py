@@ -2,18 +2,21 @@
 
 from datetime import date
 from functools import cached_property
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom import __version__, layout
 from strandloom.functions.sql import exprs
+from strandloom.kernels.kmers import count_kmers
 from strandloom.operators import clustering, resolution
 from strandloom.operators.drafts import prepare_drafts
-from strandloom.operators.kmers import COUNTING_K, count_in_shards, kmer_counts
+from strandloom.operators.kmers import COUNTING_K
 from strandloom.operators.long_qc import length_stats
 from strandloom.scaling.checkpoints import checkpoint
-from strandloom.scaling.skew import attach, spread, with_row_number
+from strandloom.scaling.skew import apply_per_shard, attach, spread, with_row_number
 from strandloom.schemas import CLUSTER, CONTIG, DRAFT, ISOLATE
 
 CLUSTER_FIGURES = [
@@ -109,9 +112,12 @@ class Consensus:
 def with_read_depth(contigs: DataFrame, read_kmers: DataFrame) -> DataFrame:
     """Add `depth`: the median, over a contig's k-mers, of their count in `read_kmers`."""
     keys = [*ISOLATE, "contig_no"]
-    positions = count_in_shards(contigs.selectExpr(*keys, "0 AS shard", "1 AS n_shards", "seq"), keys, COUNTING_K)
+
+    def count(contig: pa.Table) -> dict[str, Any]:
+        return dict(zip(["kmer", "n_positions"], count_kmers(contig["seq"], COUNTING_K)))
+
     depths = (
-        positions.withColumnRenamed("n", "n_positions")
+        apply_per_shard(contigs.selectExpr(*keys, "0 AS shard", "seq"), keys, count, "kmer bigint, n_positions bigint")
         .join(read_kmers.hint("merge"), [*ISOLATE, "kmer"], "left")
         .groupBy(*keys, F.expr("zeroifnull(n) AS n"))
         .agg(F.expr("sum(n_positions) AS n_positions"))
@@ -121,11 +127,6 @@ def with_read_depth(contigs: DataFrame, read_kmers: DataFrame) -> DataFrame:
     return contigs.join(depths, keys, "left")
 
 
-def consensus_assembly(consensus: Consensus, kept_long_reads: DataFrame) -> DataFrame:
-    """The consensus contigs with their depth in the long reads."""
-    return with_read_depth(consensus.contigs, kmer_counts(kept_long_reads, ISOLATE))
-
-
 def consensus_figures(consensus: Consensus) -> DataFrame:
     """Per isolate with a consensus: how its contigs clustered, how they were trimmed and what came of it."""
     verdicts = consensus.clusters.groupBy(*ISOLATE).agg(

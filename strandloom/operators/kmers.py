@@ -1,21 +1,23 @@
 """K-mer counting, and the reports and graphs that rest on the counts.
 
-A group's sequences are dealt into shards of bounded size. Each shard counts its own k-mers, and Spark adds
-the shards up by k-mer. A deeply sequenced isolate thus takes more shards, and a k-mer that is everywhere
-crosses the network once per shard.
+A group's sequences are dealt into shards of bounded size, and each shard counts its own k-mers. Where a group
+has several shards, their counts are shuffled by k-mer hash and added up. A deeply sequenced isolate thus takes
+more shards, and a k-mer that is everywhere crosses the network once per shard.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.sequences import kmer_text
 from strandloom.functions.sql import exprs
-from strandloom.kernels.kmers import count_kmers, edge_ends
-from strandloom.operators.reads import distinct_contigs, distinct_reads
+from strandloom.kernels.kmers import add_counts, count_kmers, deal_counts, edge_ends
+from strandloom.operators.reads import distinct_contigs, distinct_sequences
 from strandloom.scaling import limits
 from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.concurrency import run_together
@@ -29,48 +31,53 @@ SOLID_COUNT = 3
 _SEQUENCE_IDS = ["read_id", "contig_id"]
 
 
-def shard_sequences(seqs: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal the reads or contigs of each group into `n_shards` shards of bounded size, by their ids."""
-    sized, _ = with_shard_count(seqs, keys, "octet_length(seq)", limits.SHARD_BASES.of(seqs), sized_like)
-    ids = ", ".join(name for name in _SEQUENCE_IDS if name in seqs.columns)
-    return sized.selectExpr(*keys, f"pmod(xxhash64({ids}), n_shards) AS shard", "n_shards", "seq")
-
-
-def count_in_shards(shards: DataFrame, keys: Sequence[str], k: int, min_count: int = 1) -> DataFrame:
-    """Each shard's canonical k-mers (k <= 32), packed into `kmer`, with their count `n` in that shard.
+def reduce_kmer_counts(
+    seqs: DataFrame,
+    keys: Sequence[str],
+    k: int,
+    reduce: Callable[[np.ndarray, np.ndarray], dict[str, Any]],
+    columns: str,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """Count the canonical k-mers (k <= 32) in each group of distinct upper-case reads or contigs.
 
-    A group that fits one shard has final counts, so its k-mers under `min_count` are left out at once.
+    `reduce` gets packed k-mers with their final counts, a part of the group's at a time, and makes the DDL
+    `columns` of them. Partial counts travel as packed arrays, since most belong to errors that `reduce` drops
+    and a row each would cost more than the counting.
     """
-
-    def count(shard: pa.Table) -> dict[str, Any]:
-        kmers, counts = count_kmers(shard["seq"], k)
-        wanted = counts >= (min_count if shard["n_shards"][0].as_py() == 1 else 1)
-        return {"kmer": kmers[wanted], "n": counts[wanted]}
-
-    return apply_per_shard(shards, keys, count, "kmer bigint, n bigint")
+    sized, any_oversized = with_shard_count(seqs, keys, "octet_length(seq)", limits.SHARD_BASES.of(seqs), sized_like)
+    ids = ", ".join(name for name in _SEQUENCE_IDS if name in seqs.columns)
+    shards = sized.selectExpr(*keys, f"pmod(xxhash64({ids}), n_shards) AS shard", "n_shards", "seq")
+    if not any_oversized:
+        return apply_per_shard(shards, keys, lambda shard: reduce(*count_kmers(shard["seq"], k)), columns)
+    parcels = apply_per_shard(shards, keys, partial(deal_counts, k=k), "shard int, kmers binary, counts binary")
+    return apply_per_shard(parcels, keys, lambda shard: reduce(*add_counts(shard)), columns)
 
 
 def kmer_counts(
-    seqs: DataFrame,
-    keys: Sequence[str],
-    k: int = COUNTING_K,
-    min_count: int = 1,
-    sized_like: DataFrame | None = None,
+    seqs: DataFrame, keys: Sequence[str], k: int = COUNTING_K, min_count: int = 1, sized_like: DataFrame | None = None
 ) -> DataFrame:
-    """Per group of distinct upper-case sequences: each packed canonical `kmer` with `n` >= `min_count`."""
-    partial = count_in_shards(shard_sequences(seqs, keys, sized_like), keys, k, min_count)
-    return partial.groupBy(*keys, "kmer").agg(F.expr("sum(n) AS n")).where(f"n >= {min_count}")
+    """Per group of distinct upper-case sequences: each packed canonical `kmer` with a count `n` >= `min_count`."""
+
+    def frequent(kmers: np.ndarray, counts: np.ndarray) -> dict[str, Any]:
+        return {"kmer": kmers[counts >= min_count], "n": counts[counts >= min_count]}
+
+    return reduce_kmer_counts(seqs, keys, k, frequent, "kmer bigint, n bigint", sized_like)
 
 
 def read_kmer_counts(reads: DataFrame, k: int = COUNTING_K, min_count: int = 1) -> DataFrame:
     """`kmer_counts` per isolate for reads as they were delivered."""
-    return kmer_counts(distinct_reads(reads), ISOLATE, k, min_count, sized_like=reads)
+    return kmer_counts(distinct_sequences(reads), ISOLATE, k, min_count, sized_like=reads)
 
 
 def kmer_spectrum(reads: DataFrame, k: int = COUNTING_K) -> DataFrame:
     """How many different k-mers each isolate has once, twice and so on."""
-    counts = read_kmer_counts(reads, k).withColumnRenamed("n", "multiplicity")
-    return counts.groupBy(*ISOLATE, "multiplicity").agg(F.expr("count(*) AS n_kmers"))
+
+    def histogram(_: np.ndarray, counts: np.ndarray) -> dict[str, Any]:
+        return dict(zip(["multiplicity", "n"], np.unique(counts, return_counts=True)))
+
+    parts = reduce_kmer_counts(distinct_sequences(reads), ISOLATE, k, histogram, "multiplicity bigint, n bigint", reads)
+    return parts.groupBy(*ISOLATE, "multiplicity").agg(F.expr("sum(n) AS n_kmers"))
 
 
 def read_set_concordance(short_reads: DataFrame, long_reads: DataFrame) -> DataFrame:
@@ -148,7 +155,7 @@ def kmer_graph(reads: DataFrame, k: int = GRAPH_K, min_count: int = SOLID_COUNT)
 
 
 def _stored_sequences(reads: DataFrame) -> DataFrame:
-    return checkpoint(distinct_reads(reads).select(*ISOLATE, "read_id", "seq"))
+    return checkpoint(distinct_sequences(reads))
 
 
 def _compare(left: DataFrame, right: DataFrame, *figures: str) -> DataFrame:

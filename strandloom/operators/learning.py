@@ -11,7 +11,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions.sequences import count_gc
+from strandloom.functions.sequences import bases_at, count_gc
 from strandloom.functions.sql import exprs
 from strandloom.kernels.reads import PHRED_OFFSET
 from strandloom.operators.consensus import Consensus
@@ -91,13 +91,11 @@ def learn_base_error_rates(placements: DataFrame, contigs: DataFrame) -> DataFra
     cells = (
         with_draft_bases(clip_to_tiles(inside, "start_pos", "end_pos"), contigs)
         .selectExpr("*", "explode(sequence(int(first - start_pos), int(last - start_pos))) AS at")
-        .selectExpr(
-            "mate",
-            f"ascii(substr(qual, at + 1, 1)) - {PHRED_OFFSET} AS base_quality",
-            "int(if(strand = '+', at, end_pos - start_pos - 1 - at) div 10) AS cycle_bin",
-            "held_out",
-            "substr(seq, at + 1, 1) AS base",
-            "substr(draft, int(start_pos + at - first) + 1, 1) AS draft_base",
+        .select(
+            *exprs("mate", "held_out", "int(if(strand = '+', at, end_pos - start_pos - 1 - at) div 10) AS cycle_bin"),
+            (F.ascii(bases_at("qual", "at", "1")) - PHRED_OFFSET).alias("base_quality"),
+            bases_at("seq", "at", "1").alias("base"),
+            bases_at("draft", "start_pos + at - first", "1").alias("draft_base"),
         )
         .where("base != 'N'")
         .groupBy("mate", "base_quality", "cycle_bin")

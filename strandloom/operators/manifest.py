@@ -19,6 +19,11 @@ def with_file_status(expected: DataFrame, listing: DataFrame) -> DataFrame:
     return expected.join(listed, "path", "left").fillna("missing", "status")
 
 
+def update_listing(listing: DataFrame, newer: DataFrame) -> DataFrame:
+    """`listing` with the rows of a `newer` one, added or in place of its own."""
+    return listing.join(newer, "path", "left_anti").unionByName(newer)
+
+
 def result_manifest(sheets: DataFrame) -> DataFrame:
     """One row per isolate to assemble and artifact that its workflow must leave behind."""
     return _files_of_targets(first_read_paths(sheets), with_reads=False)
@@ -33,13 +38,25 @@ def result_manifest_status(sheets: DataFrame, listing: DataFrame) -> DataFrame:
 def pending_stages(sheets: DataFrame, listing: DataFrame) -> DataFrame:
     """Whether each stage of each isolate is `done`, can `run`, or is `blocked` by a missing read file."""
     files = with_file_status(_files_of_targets(first_read_paths(sheets), with_reads=True), listing)
-    times = "map_from_entries(collect_list(struct(artifact, modified_at)) FILTER (WHERE status = 'present'))"
-    cases = " ".join(f"WHEN '{kind}' THEN {_stage_states(stages)}" for kind, stages in layout.WORKFLOWS.items())
-    return (
-        files.groupBy(*TARGET)
-        .agg(F.expr(f"{times} AS present"))
-        .selectExpr(*TARGET, f"explode(CASE assembly_type {cases} END) AS (stage, status)")
+    stages = {stage.name: stage for workflow in layout.WORKFLOWS.values() for stage in workflow}
+    maker = {artifact: stage.name for stage in stages.values() for artifact in stage.outputs}
+    facts = []
+    for name in [*layout.READ_PATHS, *maker]:
+        present = f"artifact = '{name}' AND status = 'present'"
+        facts += [f"any({present}) AS has_{name}", f"max(if({present}, modified_at, NULL)) AS {name}_time"]
+    targets = files.groupBy(*TARGET).agg(*exprs(*facts))
+    for name, inputs, outputs in stages.values():
+        read, written = (", ".join(f"{file}_time" for file in names) for names in (inputs, outputs))
+        done = [f"has_{file}" for file in outputs] + [f"{maker[file]} = 'done'" for file in inputs if file in maker]
+        done += [f"(array_max(array({read})) > array_min(array({written}))) IS NOT TRUE"]
+        blocked = [f"{maker[file]} = 'blocked'" if file in maker else f"NOT has_{file}" for file in inputs]
+        status = f"CASE WHEN {' AND '.join(done)} THEN 'done' WHEN {' OR '.join(blocked)} THEN 'blocked' ELSE 'run' END"
+        targets = targets.withColumn(name, F.expr(status))
+    belongs = " OR ".join(
+        f"assembly_type = '{kind}' AND stage IN {tuple(stage.name for stage in workflow)}"
+        for kind, workflow in layout.WORKFLOWS.items()
     )
+    return targets.unpivot(TARGET, list(stages), "stage", "status").where(belongs)
 
 
 def orphan_files(sheets: DataFrame, listing: DataFrame) -> DataFrame:
@@ -106,32 +123,3 @@ def _files_of_targets(targets: DataFrame, with_reads: bool) -> DataFrame:
         .selectExpr("assembly_type", *ISOLATE, f"explode(map({', '.join(files)})) AS (artifact, path)")
         .where("path IS NOT NULL")
     )
-
-
-def _stage_states(stages: list[layout.StageFiles]) -> str:
-    """SQL for a map from stage to status, given the map `present` from file to modification time."""
-
-    def all_present(files: list[str]) -> str:
-        return " AND ".join(f"map_contains_key(present, '{name}')" for name in files)
-
-    def times(files: list[str]) -> str:
-        return "array(" + ", ".join(f"present['{name}']" for name in files) + ")"
-
-    # For each artifact: what must all hold for its stage to be done, and what would each block that stage.
-    conditions: dict[str, set[str]] = {}
-    obstacles: dict[str, set[str]] = {}
-    states = []
-    for name, inputs, outputs in stages:
-        outdated = f"array_max({times(inputs)}) > array_min({times(outputs)})"
-        done = {f"{all_present(outputs)} AND ({outdated}) IS NOT TRUE"}
-        blocked = {f"NOT ({min(done)}) AND NOT {all_present([path])}" for path in inputs if path in layout.READ_PATHS}
-        for source in inputs:
-            done |= conditions.get(source, set())
-            blocked |= obstacles.get(source, set())
-        conditions |= dict.fromkeys(outputs, done)
-        obstacles |= dict.fromkeys(outputs, blocked)
-        states.append(
-            f"""'{name}', CASE WHEN {" AND ".join(sorted(done))} THEN 'done'
-                               WHEN {" OR ".join(sorted(blocked))} THEN 'blocked' ELSE 'run' END"""
-        )
-    return f"map({', '.join(states)})"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.cigars import cigar_total, is_end_to_end, is_valid_cigar
 from strandloom.functions.sequences import reverse_complement
-from strandloom.functions.sql import exprs
+from strandloom.functions.sql import exprs, partition_by
 from strandloom.kernels.alignment import MAX_EDITS
 from strandloom.scaling.skew import attach, spread
 from strandloom.schemas import ISOLATE, PAIR, SAM_RECORD
@@ -21,7 +21,7 @@ DECODED_COLUMNS = [
     "usable",
 ]
 _MAPPED = f"flag & {UNMAPPED} = 0"
-_OF_PAIR = f"PARTITION BY {', '.join(PAIR)}"
+_OF_PAIR = partition_by(*PAIR)
 
 
 def decode_sam_records(records: DataFrame) -> DataFrame:
@@ -83,12 +83,10 @@ def as_sam_records(placements: DataFrame) -> DataFrame:
 
 def insert_size_stats(placements: DataFrame) -> DataFrame:
     """Each isolate's commonest pair orientation and the range of its insert sizes, from uniquely placed pairs."""
+    mates = (f"first(struct(contig_id, start_pos, end_pos, strand)) FILTER (WHERE mate = {m}) AS mate{m}" for m in "12")
     sizes = (
-        placements.groupBy(*PAIR)
-        .agg(
-            F.expr("count(*) AS n"),
-            *exprs(*(f"max(if(mate = {m}, struct(contig_id, start_pos, end_pos, strand), NULL)) AS mate{m}" for m in "12")),
-        )
+        placements.groupBy(F.xxhash64(*PAIR), *PAIR)
+        .agg(F.expr("count(*) AS n"), *exprs(*mates))
         .where("n = 2 AND mate1.contig_id = mate2.contig_id")
         .groupBy(*ISOLATE, *exprs(f"{_orientation('mate1', 'mate2')} AS orientation", f"{_insert('mate1', 'mate2')} AS size"))
         .agg(F.expr("count(*) AS n"))
@@ -124,16 +122,16 @@ def filter_alignments(placements: DataFrame) -> DataFrame:
     the mate's placements within one long insert are looked at. `placements` is read twice.
     """
     bounds = insert_size_stats(placements).select(*ISOLATE, "orientation", "low_insert", "high_insert")
-    nearby = f"""collect_list(here) OVER ({_OF_PAIR}, contig_id ORDER BY start_pos div greatest(high_insert, 1)
-                                          RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"""
+    nearby = f"""collect_list(if(n_both - n_own > 1, here, NULL)) OVER (
+        {_OF_PAIR}, contig_id ORDER BY start_pos div greatest(high_insert, 1) RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"""
+    n_first, n_second = (f"count_if(mate = {mate}) OVER ({_OF_PAIR})" for mate in (1, 2))
     fits = f"""other.mate != mate AND {_orientation("here", "other")} = orientation
                AND {_insert("here", "other")} >= low_insert AND {_insert("here", "other")} <= high_insert"""
     return (
         spread(attach(placements, bounds, ISOLATE, "left"), *PAIR)
+        .selectExpr("*", f"if(mate = 1, {n_first}, {n_second}) AS n_own", f"count(*) OVER ({_OF_PAIR}) AS n_both")
         .selectExpr("*", "struct(mate, start_pos, end_pos, strand) AS here")
-        .selectExpr(
-            "*", f"count(*) OVER ({_OF_PAIR}, mate) AS n_own", f"count(*) OVER ({_OF_PAIR}) AS n_both", f"{nearby} AS nearby"
-        )
+        .selectExpr("*", f"{nearby} AS nearby")
         .selectExpr(
             *placements.columns,
             f"""CASE WHEN n_own = 1 THEN 'only_placement' WHEN n_own = n_both THEN 'mate_unplaced'

@@ -8,14 +8,10 @@ from strandloom.functions.sql import exprs
 from strandloom.schemas import CONTIG, ISOLATE, PAIR, SHORT_READ
 
 
-def read_key(reads: DataFrame) -> list[str]:
-    """The columns that identify a read: long reads have no mate."""
-    return [name for name in SHORT_READ if name in reads.columns]
-
-
-def distinct_reads(reads: DataFrame) -> DataFrame:
-    """Each well-formed read, once."""
-    return reads.dropDuplicates(read_key(reads)).where(is_well_formed_read())
+def distinct_sequences(reads: DataFrame) -> DataFrame:
+    """The ids and `seq` of each well-formed short or long read, once."""
+    ids = [name for name in SHORT_READ if name in reads.columns]
+    return reads.where(is_well_formed_read()).select(*ids, "seq").distinct()
 
 
 def malformed_reads(reads: DataFrame) -> DataFrame:

@@ -71,10 +71,10 @@ def trim_pairs(pairs: DataFrame, rules: ShortReadRules = DEFAULT_RULES) -> DataF
 
 def filter_pairs(trimmed: DataFrame, rules: ShortReadRules = DEFAULT_RULES) -> DataFrame:
     """Add, per mate, the first test that its cut read fails as `fail_reason`, and whether it `passes`."""
-    low = {f"low{m}": count_below_quality(f"left(qual{m}, length{m})", rules.min_quality) for m in MATES}
+    low = {f"low{m}": count_below_quality(_cut(f"qual{m}", f"length{m}"), rules.min_quality) for m in MATES}
     reasons = (
         f"""CASE WHEN 100L * low{m} > {rules.max_low_quality_percent}L * length{m} THEN 'low_quality'
-                 WHEN length{m} - octet_length(replace(left(seq{m}, length{m}), 'N')) > {rules.max_n}
+                 WHEN length{m} - octet_length(replace({_cut(f"seq{m}", f"length{m}")}, 'N')) > {rules.max_n}
                       THEN 'too_many_n'
                  WHEN length{m} < {rules.min_length} THEN 'too_short' END AS fail_reason{m}"""
         for m in MATES
@@ -124,5 +124,10 @@ def per_read(trimmed: DataFrame) -> DataFrame:
         trimmed.selectExpr("*", "explode(array(1Y, 2Y)) AS mate")
         .selectExpr(*shared, "mate", *(f"if(mate = 1, {c}1, {c}2) AS {renamed.get(c, c)}" for c in per_mate))
         .where("length IS NOT NULL")
-        .selectExpr("*", "left(uncut_seq, length) AS seq", "left(uncut_qual, length) AS qual")
+        .selectExpr("*", *(f"{_cut(uncut, 'length')} AS {name}" for name, uncut in renamed.items()))
     )
+
+
+def _cut(text: str, length: str) -> str:
+    """SQL for `left`, which walks through the text and is therefore skipped for the many uncut reads."""
+    return f"if({length} = octet_length({text}), {text}, left({text}, {length}))"

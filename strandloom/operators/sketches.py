@@ -1,43 +1,50 @@
 """Approximate answers about k-mers that move small summaries across the network instead of the k-mers."""
 
 from collections.abc import Iterator
-from typing import Any
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions.sequences import kmer_text
-from strandloom.functions.sql import exprs
+from strandloom.functions.sequences import is_well_formed_read, kmer_text
+from strandloom.kernels.hyperloglog import estimate_distinct, merge_sketches, sketch_groups
 from strandloom.kernels.kmers import count_kmers
-from strandloom.operators.kmers import COUNTING_K, SOLID_COUNT, read_kmer_counts, shard_sequences
-from strandloom.operators.reads import distinct_reads
+from strandloom.operators.kmers import COUNTING_K, SOLID_COUNT, read_kmer_counts
+from strandloom.operators.reads import distinct_sequences
 from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.skew import apply_per_shard
 from strandloom.schemas import ISOLATE
 
 # A similarity signature keeps the least hash in each of so many bins; isolates meet if a whole band agrees.
 _BANDS, _BINS_PER_BAND = 128, 8
+_SKETCHES_PER_MERGE = 1024
 
 
-def approx_distinct_kmers(reads: DataFrame, k: int = COUNTING_K, log_entries: int = 14) -> DataFrame:
-    """Per isolate: the exact number of k-mer positions, and a theta sketch's count of the different k-mers.
+def approx_distinct_kmers(reads: DataFrame, k: int = COUNTING_K) -> DataFrame:
+    """Per isolate: the exact number of k-mer positions, and an estimate of the number of different k-mers.
 
-    The sketch keeps the 2^`log_entries` least hashes, so its estimate does not depend on the order of rows.
+    No sequence is shuffled. Repeated rows cannot change a sketch, so each input split is sketched where it
+    lies, and an isolate's sketches are merged in two steps.
     """
-
-    def count(shard: pa.Table) -> dict[str, Any]:
-        kmers, counts = count_kmers(shard["seq"], k)
-        return {"kmer": kmers, "n": counts} if len(kmers) else {"kmer": pa.nulls(1, pa.int64()), "n": [0]}
-
-    shards = shard_sequences(distinct_reads(reads), ISOLATE, sized_like=reads)
-    estimate = f"theta_sketch_estimate(theta_sketch_agg(kmer, {log_entries}))"
-    return (
-        apply_per_shard(shards, ISOLATE, count, "kmer bigint, n bigint")
+    sound = reads.where(is_well_formed_read())
+    positions = f"""if(contains(seq, 'N'), aggregate(split(seq, 'N'), 0, (n, run) -> n + greatest(length(run) - {k - 1}, 0)),
+                       greatest(octet_length(seq) - {k - 1}, 0))"""
+    totals = (
+        sound.selectExpr("* EXCEPT (seq, qual)", f"{positions} AS positions")
+        .distinct()
         .groupBy(*ISOLATE)
-        .agg(*exprs("sum(n) AS total_kmers", f"{estimate} AS distinct_kmers"))
+        .agg(F.expr("sum(positions) AS total_kmers"))
+    )
+    sketches = (
+        sound.select(*ISOLATE, "seq")
+        .sortWithinPartitions(*ISOLATE)
+        .mapInArrow(partial(sketch_groups, keys=ISOLATE, k=k), "library_id string, sample string, registers binary")
+        .selectExpr("*", f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS shard")
     )
+    merged = apply_per_shard(sketches, ISOLATE, merge_sketches, "registers binary").selectExpr("*", "0 AS shard")
+    return totals.join(apply_per_shard(merged, ISOLATE, estimate_distinct, "distinct_kmers bigint"), ISOLATE)
 
 
 def overrepresented_kmers(reads: DataFrame, k: int = COUNTING_K, one_in: int = 10_000) -> DataFrame:
@@ -54,8 +61,8 @@ def overrepresented_kmers(reads: DataFrame, k: int = COUNTING_K, one_in: int = 1
             yield pa.record_batch({"kmer": kmers[common], "n": counts[common]})
             yield pa.record_batch({"kmer": pa.nulls(1, pa.int64()), "n": np.array([counts[~common].sum()])})
 
-    partial = distinct_reads(reads).select("seq").mapInArrow(frequent, "kmer bigint, n bigint")
-    counts = checkpoint(partial.groupBy("kmer").agg(F.expr("sum(n) AS est_count")))
+    reported = distinct_sequences(reads).select("seq").mapInArrow(frequent, "kmer bigint, n bigint")
+    counts = checkpoint(reported.groupBy("kmer").agg(F.expr("sum(n) AS est_count")))
     total = counts.agg(F.expr("zeroifnull(sum(est_count))")).first()[0]
     return counts.where(f"kmer IS NOT NULL AND est_count * {4 * one_in} >= {3 * total}").select(
         kmer_text("kmer", k).alias("kmer"), "est_count", F.expr(f"{total}L AS total_kmers")

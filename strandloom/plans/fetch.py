@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strandloom.layout import READS_DIR
 from strandloom.operators import downloads
+from strandloom.operators.manifest import update_listing
 from strandloom.scaling.checkpoints import checkpoint
 from strandloom.sources.fastq import fastq_records
 from strandloom.sources.folders import Location, list_files
@@ -12,22 +13,14 @@ from strandloom.sources.reports import report
 from strandloom.sources.text import empty_files, write_files
 
 
-def current_listing(listing: DataFrame, project_dir: Location, *subfolders: str) -> DataFrame:
-    """An earlier `listing`, brought up to date with the files that now lie in some subfolders of the project."""
-    on_disk = list_files(listing.sparkSession, project_dir, *subfolders)
-    return listing.join(on_disk, "path", "left_anti").unionByName(on_disk)
-
-
 def fetch_reads(sheets: DataFrame, spots: DataFrame, project_dir: Location, listing: DataFrame | None = None) -> DataFrame:
     """Write the FASTQ files that the generated sheets need and the reads folder lacks; return the reads written.
 
     `listing` tells of files besides those on disk. Invalid accessions, accessions without records and unusable
     records are reported, and the job goes on.
     """
-    if listing is None:
-        listing = list_files(sheets.sparkSession, project_dir, READS_DIR)
-    else:
-        listing = current_listing(listing, project_dir, READS_DIR)
+    on_disk = list_files(sheets.sparkSession, project_dir, READS_DIR)
+    listing = on_disk if listing is None else update_listing(listing, on_disk)
     plan = checkpoint(downloads.plan_read_downloads(sheets, listing))
     wanted = downloads.accessions_to_fetch(plan)
     records = checkpoint(downloads.wanted_spots(spots, wanted))

@@ -12,6 +12,11 @@ from importlib import resources
 _SQL = resources.files(__name__) / "sql"
 
 
+def has_reference_sql(name: str) -> bool:
+    """Whether `sql/<name>.sql` exists."""
+    return (_SQL / f"{name}.sql").is_file()
+
+
 def reference_sql(name: str) -> str:
     """The statement `sql/<name>.sql`, with the other statements that it selects from as common tables."""
     statements: dict[str, str] = {}
@@ -19,7 +24,7 @@ def reference_sql(name: str) -> str:
     def include(wanted: str) -> None:
         text = (_SQL / f"{wanted}.sql").read_text()
         for used in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            if used not in statements and (_SQL / f"{used}.sql").is_file():
+            if used not in statements and has_reference_sql(used):
                 include(used)
         statements[wanted] = text
 

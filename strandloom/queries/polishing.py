@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators import alignment, pileup, placements, polishing, short_qc
-from strandloom.operators.reads import distinct_contigs, distinct_reads
+from strandloom.operators.reads import distinct_contigs, distinct_sequences
 from strandloom.plans import assembly, exchange
 from strandloom.scaling.checkpoints import checkpoint, new_work_folder
 from strandloom.scaling.skew import restrict
@@ -20,7 +20,7 @@ def decode_sam_records(spark: SparkSession, data_dir: str, output_dir: str | Non
 def align_short_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every place where each short read fits its isolate's assembly."""
     reads, contigs = read_tables(spark, data_dir, "short_reads", "assemblies")
-    aligned = alignment.align_reads(distinct_reads(restrict(reads, contigs, ISOLATE)), distinct_contigs(contigs))
+    aligned = alignment.align_reads(distinct_sequences(restrict(reads, contigs, ISOLATE)), distinct_contigs(contigs))
     return aligned.drop("seq", "usable")
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.kernels.graphs import label_components
-from strandloom.scaling import limits
 from strandloom.scaling.checkpoints import checkpoint, checkpoint_measuring
-from strandloom.scaling.skew import apply_per_shard, attach, with_shard_count
+from strandloom.scaling.skew import apply_per_shard, attach, with_row_shard_count
 
 
 def connected_components(edges: DataFrame, keys: Sequence[str], depth: int = 0) -> DataFrame:
@@ -20,18 +19,10 @@ def connected_components(edges: DataFrame, keys: Sequence[str], depth: int = 0)
     """
     edges = edges.where("a != b").selectExpr(*keys, "least(a, b) AS a", "greatest(a, b) AS b")
     edges, n_edges = checkpoint_measuring(edges.distinct() if depth else edges)
-    capacity = limits.SHARD_ROWS.of(edges)
-    if n_edges > capacity:
-        sized, any_oversized = with_shard_count(edges, keys, "1", capacity)
-        if any_oversized:
-            small = _label_in_task(sized.where("n_shards = 1"), keys)
-            return small.unionByName(_label_by_contraction(sized.where("n_shards > 1"), keys, depth))
-    return _label_in_task(edges, keys)
-
-
-def _label_in_task(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    shards = edges.selectExpr(*keys, "0 AS shard", "a", "b")
-    return apply_per_shard(shards, keys, label_components, "node string, component string")
+    sized, any_oversized = with_row_shard_count(edges, keys, n_edges)
+    small = sized.where("n_shards = 1").selectExpr(*keys, "0 AS shard", "a", "b")
+    labels = apply_per_shard(small, keys, label_components, "node string, component string")
+    return labels.union(_label_by_contraction(sized.where("n_shards > 1"), keys, depth)) if any_oversized else labels
 
 
 def _label_by_contraction(edges: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:

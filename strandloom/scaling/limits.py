@@ -23,6 +23,6 @@ SORTED_ROWS = Limit("spark.strandloom.sortedRows", 1_000_000)
 # Bases whose k-mers a Python worker holds at once.
 SHARD_BASES = Limit("spark.strandloom.shardBases", 4_000_000)
 # Graph edges or chain pieces that a Python worker holds at once.
-SHARD_ROWS = Limit("spark.strandloom.shardRows", 500_000)
+SHARD_ROWS = Limit("spark.strandloom.shardRows", 1_000_000)
 # Size beyond which an exported file is left in the parts that its tasks wrote.
 FILE_BYTES = Limit("spark.strandloom.fileBytes", 8 << 30)

@@ -65,9 +65,15 @@ def with_shard_count(
     return attach(rows, oversized, keys, "left").fillna(1, "n_shards"), True
 
 
-def apply_per_shard(
-    rows: DataFrame, keys: Sequence[str], kernel: ShardKernel, columns: str
-) -> DataFrame:
+def with_row_shard_count(rows: DataFrame, keys: Sequence[str], n_rows: int) -> tuple[DataFrame, bool]:
+    """`with_shard_count` by rows. No group is measured if all `n_rows` together would fit one shard."""
+    capacity = limits.SHARD_ROWS.of(rows)
+    if n_rows <= capacity:
+        return rows.withColumn("n_shards", F.lit(1)), False
+    return with_shard_count(rows, keys, "1", capacity)
+
+
+def apply_per_shard(rows: DataFrame, keys: Sequence[str], kernel: ShardKernel, columns: str) -> DataFrame:
     """Run `kernel` on every (`keys`, `shard`) group. The result has `keys` and the kernel's DDL `columns`."""
     schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(columns)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -78,7 +84,10 @@ def apply_per_shard(
         values = result.select(arrow_schema.names[len(keys) :]).columns
         return pa.table([*labels, *values], schema=arrow_schema)
 
-    return spread(rows, *keys, "shard").groupBy(*keys, "shard").applyInArrow(run, schema)
+    # Groups are brought together by sorting, which is much faster on a leading number than on text.
+    group = ["_hash", *keys, "shard"]
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(group[1:])}) AS _hash")
+    return spread(hashed, "_hash").groupBy(*group).applyInArrow(run, schema)
 
 
 def with_total_before(

@@ -8,8 +8,8 @@ from urllib.parse import urlparse
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.skew import spread
 
 # The subfolder in which a job keeps its own tables and unfinished files. Listings leave it out.
@@ -78,11 +78,8 @@ def list_files(spark: SparkSession, location: Location, *subfolders: str) -> Dat
 
         return entries.mapInArrow(open_folders, _ENTRY_DDL).where(f"NOT endswith('/' || path, '/{WORK_DIR}')")
 
-    starts = [name for name in subfolders or [""] if root.has(name)]
-    entries = spark.range(1, numPartitions=1).select(F.explode(F.lit(starts).cast("array<string>")).alias("path"))
-    entries = entries.selectExpr(
-        "path", "bigint(NULL) AS size_bytes", "cast(NULL AS timestamp_ntz) AS modified_at", "true AS is_folder"
-    )
+    starts = [{"path": name, "is_folder": True} for name in subfolders or [""] if root.has(name)]
+    entries = spark.createDataFrame(pa.Table.from_pylist(starts, _ENTRY), _ENTRY_DDL)
     if starts:
-        entries = expand(spread(expand(spread(expand(entries, False), "path"), False), "path"), True)
+        entries = checkpoint(expand(spread(expand(spread(expand(entries, False), "path"), False), "path"), True))
     return entries.where("NOT is_folder").selectExpr("* EXCEPT (is_folder)", "false AS incomplete")

@@ -2,23 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.scaling.skew import spread
-from strandloom.schemas import CONTIG, LONG_READ, PAIR, SAM_RECORD, TABLES
-
-# The tables whose rows are costly to process, and the key by which jobs first group each of them.
-_FIRST_GROUPING = {"short_reads": PAIR, "long_reads": LONG_READ, "draft_contigs": CONTIG, "sam_records": SAM_RECORD}
+from strandloom.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`.
-
-    Sequences compress so well that a table can have fewer splits than there are cores and still be much
-    work. Such a table gets its first shuffle right after the scan.
-    """
-    rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    if name in _FIRST_GROUPING and rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return spread(rows, *_FIRST_GROUPING[name])
-    return rows
+    """The table `<data_dir>/<name>.parquet`."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

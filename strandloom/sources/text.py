@@ -8,7 +8,7 @@ task goes on in `<path>.part0001` and so on, so that `cat <path>*` is always the
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from gzip import BadGzipFile, GzipFile
 from io import BufferedReader
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from strandloom.functions.sql import exprs, union_all
 from strandloom.kernels.ragged import text_bytes
 from strandloom.scaling import limits
+from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.skew import spread
 from strandloom.sources.folders import WORK_DIR, Folder, Location
 
@@ -43,11 +44,12 @@ def empty_files(rows: DataFrame, path: Column) -> DataFrame:
     return text_records(rows, path, "''")
 
 
-def write_files(location: Location, *records: DataFrame) -> None:
+def write_files(location: Location, *records: DataFrame, receipt: Callable[[DataFrame], object] = checkpoint) -> None:
     """Write text records to their files below `location`. A file appears whole, in place of any earlier one.
 
     The records are sorted by range, so a large file is formatted and compressed by many tasks. Their pieces
-    are staged, and put in place only once all are written; a task that runs twice does no harm.
+    are staged, and put in place only once all are written; a task that runs twice does no harm. `receipt` is
+    the action that stores the list of written paths.
     """
     root = Folder.at(location)
     staging = root / WORK_DIR / f"staging-{uuid.uuid4().hex}"
@@ -57,7 +59,7 @@ def write_files(location: Location, *records: DataFrame) -> None:
     publish = partial(_publish, staging, root, limits.FILE_BYTES.of(files))
     root.filesystem.create_dir(staging.path)
     try:
-        files.mapInArrow(publish, "path string").write.format("noop").mode("append").save()
+        receipt(files.mapInArrow(publish, "path string"))
     finally:
         root.filesystem.delete_dir(staging.path)
 
@@ -80,7 +82,7 @@ def read_chunks(paths: DataFrame, location: Location, chunk_bytes: float = 1 <<
     return distinct.mapInArrow(read, "path string, first_line bigint, content string")
 
 
-def safe_paths(path: Column) -> Column:
+def safe_paths(path: Column | str) -> Column:
     """Where `write_files` puts the records for `path`: there, unless a name in it is unusable."""
 
     def make_safe(paths: pa.Array) -> pa.Array:

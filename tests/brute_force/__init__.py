@@ -1 +1,17 @@
 """Slow, plain versions of the jobs that SQL cannot state, written without any of the library's machinery."""
+
+from strandloom.cli import jobs
+from strandloom.queries import has_reference_sql
+from tests.brute_force import consensus, files, graphs, polishing, reads
+
+BRUTE_FORCE = {
+    name: getattr(module, name)
+    for module in (consensus, files, graphs, polishing, reads)
+    for name in jobs()
+    if hasattr(module, name)
+}
+STATED_IN_SQL = list(filter(has_reference_sql, jobs()))
+
+
+def expected_rows(job, tables):
+    return list(BRUTE_FORCE[job](tables)) if job in BRUTE_FORCE else getattr(tables, job)

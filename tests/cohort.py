@@ -80,6 +80,7 @@ def sample_sheets(rng):
         specimen = rng.choice([f"SAM{rng.randrange(90)}"] * 5 + [None])
         library = rng.choice(["L1", "L2"] * 4 + ["L/3", None])
         rows.append((rng.choice(layout.ASSEMBLY_TYPES), rng.random() < 0.3, specimen, "P1", sample, library, *files))
+    rows.append(rows[0])
     return [(10 * number, f"samples/{row[0]}_assembly/sheet.csv", *row) for number, row in enumerate(rows)]
 
 
@@ -191,6 +192,9 @@ def draft_contigs(rng):
                     contigs.append((f"tig {'depth=30' if linear else rng.choice(tags)}", seq))
                 for number, contig in enumerate(contigs, 8):
                     yield *isolate, assembler, subset, f"{assembler}_{subset}_{number}", *contig
+    # Lengths of which only the last lies more than five deviations from the median.
+    for number, length in enumerate([401, 400, 400, 399, 399, 394, 393]):
+        yield *BROKEN, "necat", f"0{number}", f"necat_0{number}_1", "1", PLASMID[:length]
     # Clusters that pass on the weight of one contig, and have no anchor.
     for number, seq in enumerate(["ACGTTGCA", "N" * 60, "AC" * 110]):
         yield *SPARSE, "plassembler", "01", f"plassembler_01_{number}", "1 circular=True", seq
@@ -256,9 +260,9 @@ def gfa_lines(rng):
                 yield from ((*isolate, cluster, stage, *line) for line in enumerate(rng.sample(lines, len(lines)), 1))
 
 
-def write_table(folder: Path, name: str, rows) -> None:
+def write_table(path: Path, name: str, rows) -> None:
     schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
 
 
 def write_cohort(folder: Path, seed: int = 0) -> None:
@@ -271,4 +275,4 @@ def write_cohort(folder: Path, seed: int = 0) -> None:
     for name, made in (unique | with_repeats).items():
         rows = list(made)
         rows += rng.choices(rows, k=len(rows) // 8) if name in with_repeats else []
-        write_table(folder, name, rng.sample(rows, len(rows)))
+        write_table(folder / f"{name}.parquet", name, rng.sample(rows, len(rows)))

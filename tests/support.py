@@ -1,5 +1,6 @@
 """Plain Python access to a folder of tables, and comparison of results."""
 
+import gzip
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable
@@ -70,6 +71,22 @@ def assert_same_rows(actual: DataFrame | list[Row], expected: Iterable[Row]) ->
     assert not differing, f"{columns}: {len(differing)} rows differ, such as {differing[0]}"
 
 
+def read_text(path: Path) -> str:
+    """A file with all its parts, unzipped."""
+    content = b"".join(part.read_bytes() for part in [path, *sorted(path.parent.glob(f"{path.name}.part*"))])
+    return (gzip.decompress(content) if path.suffix == ".gz" else content).decode()
+
+
+def fastq_text(reads: Iterable[Row]) -> str:
+    return "".join(f"@{read.read_id}\n{read.seq}\n+\n{read.qual}\n" for read in reads)
+
+
+def modification_times(folder: Path) -> dict[str, int]:
+    """The time of each file, apart from the reports that every run writes anew."""
+    files = (path for path in folder.rglob("*") if path.is_file() and path.parent.name != "reports")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
 def other_strand(seq: str) -> str:
     return seq[::-1].translate(str.maketrans("ACGT", "TGCA"))
 
