@@ -16,7 +16,7 @@ def depth_text(header: Column | str) -> Column:
 
 def is_circular(header: Column | str) -> Column:
     """Whether the circular tag is `true` in any case. Never null."""
-    return F.lower(tag(header, "circular")).eqNullSafe("true")
+    return tag(header, "circular").rlike(r"\A(?i)true\z").eqNullSafe(True)
 
 
 def decimal_order(number: str, power_of_ten: int = 0) -> Column:

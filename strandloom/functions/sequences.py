@@ -1,5 +1,7 @@
 """Column expressions on bases and their qualities."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ def is_well_formed_contig(seq: str = "seq") -> Column:
     return F.expr(rf"({seq} RLIKE r'\A[ACGTNacgtn]++\z') IS TRUE")
 
 
+def upper_case(seq: str) -> Column:
+    """ASCII upper case. Unlike `upper`, it does not make each executor spend seconds on loading Unicode tables."""
+    return F.expr(f"if({seq} RLIKE '[a-z]', translate({seq}, '{ascii_lowercase}', '{ascii_uppercase}'), {seq})")
+
+
 def reverse_complement(seq: Column | str) -> Column:
     """The other strand. Characters besides A, C, G and T are kept."""
     return F.reverse(F.translate(seq, "ACGT", "TGCA"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions.sequences import is_well_formed_contig, join_in_order, reverse_complement
+from strandloom.functions.sequences import is_well_formed_contig, join_in_order, reverse_complement, upper_case
 from strandloom.functions.sql import exprs, union_all
 from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.components import connected_components
@@ -14,14 +14,14 @@ _SEGMENT = [*GRAPH, "name"]
 
 
 def parse_gfa_lines(lines: DataFrame) -> DataFrame:
-    """The distinct S, L and P lines, split into `fields`, each with a `status`.
+    """The distinct S, L and P lines, split into `fields`, with a segment's `seq` and each line's `status`.
 
     The status is malformed, duplicate (an earlier line has the name), dangling (it names an unknown segment)
     or ok.
     """
     field = [f"get(fields, {number})" for number in range(6)]
     well_formed = rf"""{field[1]} != '' AND CASE record_type
-        WHEN 'S' THEN has_bases
+        WHEN 'S' THEN seq IS NOT NULL
         WHEN 'L' THEN {field[2]} IN ('+', '-') AND {field[3]} != '' AND {field[4]} IN ('+', '-') AND {field[5]} = '0M'
         ELSE forall(split({field[2]}, ','), step -> step RLIKE r'(?s)\A.+[+-]\z') END"""
     mentioned = f"""CASE record_type WHEN 'L' THEN array({field[1]}, {field[3]})
@@ -31,8 +31,8 @@ def parse_gfa_lines(lines: DataFrame) -> DataFrame:
         .selectExpr(*GRAPH_LINE, r"split(line, '\t') AS fields")
         .selectExpr("*", f"{field[0]} AS record_type", f"{field[1]} AS record_name")
         .where("record_type IN ('S', 'L', 'P')")
-        .withColumn("has_bases", is_well_formed_contig(field[2]))
-        .selectExpr("* EXCEPT (has_bases)", f"({well_formed}) IS TRUE AS well_formed")
+        .withColumn("seq", F.when(is_well_formed_contig(field[2]), upper_case(field[2])))
+        .selectExpr("*", f"({well_formed}) IS TRUE AS well_formed")
     )
     sound, name = records.where("well_formed"), [*GRAPH, "record_type", "record_name"]
     firsts = sound.where("record_type != 'L'").groupBy(*name).agg(F.expr("min(line_no) AS first_line"))
@@ -47,28 +47,28 @@ def parse_gfa_lines(lines: DataFrame) -> DataFrame:
     return (
         records.join(firsts, name, "left")
         .join(dangling, GRAPH_LINE, "left")
-        .selectExpr(*GRAPH_LINE, "record_type", "record_name", f"{status} AS status", "fields")
+        .selectExpr(*GRAPH_LINE, "record_type", "record_name", f"{status} AS status", "fields", "seq")
     )
 
 
 def describe_records(records: DataFrame) -> DataFrame:
     """Parsed lines with the fields of the ok ones as columns."""
     values = {
-        "seq": ("S", "upper(fields[2])"),
+        "seq": ("S", "seq"),
         "from_strand": ("L", "fields[2]"),
         "to_name": ("L", "fields[3]"),
         "to_strand": ("L", "fields[4]"),
         "n_steps": ("P", "bigint(size(split(fields[2], ',')))"),
     }
     return records.selectExpr(
-        "* EXCEPT (fields)",
+        "* EXCEPT (fields, seq)",
         *(f"if(status = 'ok' AND record_type = '{kind}', {sql}, NULL) AS {name}" for name, (kind, sql) in values.items()),
     )
 
 
 def segments(records: DataFrame) -> DataFrame:
     """The `name` and upper-case `seq` of each ok segment."""
-    return _ok(records, "S").selectExpr(*GRAPH, "record_name AS name", "upper(fields[2]) AS seq")
+    return _ok(records, "S").selectExpr(*GRAPH, "record_name AS name", "seq")
 
 
 def links(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.cigars import cigar_total, is_end_to_end, is_valid_cigar
-from strandloom.functions.sequences import reverse_complement
+from strandloom.functions.sequences import reverse_complement, upper_case
 from strandloom.functions.sql import exprs, partition_by
 from strandloom.kernels.alignment import MAX_EDITS
 from strandloom.scaling.skew import attach, spread
@@ -31,9 +31,9 @@ def decode_sam_records(records: DataFrame) -> DataFrame:
     """
     lender = f"""min(if(kind = 'primary' AND record.seq != '*', struct(line_no, strand, record.seq), NULL))
                  OVER ({_OF_PAIR}, mate)"""
-    borrowed = F.upper("lender.seq")
+    borrowed = upper_case("lender.seq")
     seq = (
-        F.when(F.expr("record.seq != '*'"), F.upper("record.seq"))
+        F.when(F.expr("record.seq != '*'"), upper_case("record.seq"))
         .when(F.expr("lender.strand = strand"), borrowed)
         .otherwise(reverse_complement(borrowed))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions.sequences import is_well_formed_contig, is_well_formed_read
+from strandloom.functions.sequences import is_well_formed_contig, is_well_formed_read, upper_case
 from strandloom.functions.sql import exprs
 from strandloom.schemas import CONTIG, ISOLATE, PAIR, SHORT_READ
 
@@ -24,7 +24,7 @@ def distinct_contigs(contigs: DataFrame) -> DataFrame:
     return (
         contigs.dropDuplicates(CONTIG)
         .where(is_well_formed_contig())
-        .selectExpr("* EXCEPT (seq)", "upper(seq) AS seq", "bigint(octet_length(seq)) AS contig_length")
+        .withColumns({"seq": upper_case("seq"), "contig_length": F.expr("bigint(octet_length(seq))")})
     )
 
 

@@ -37,12 +37,10 @@ DEFAULT_RULES = ShortReadRules()
 
 
 def pair_mates(reads: DataFrame) -> DataFrame:
-    """One row per read id that has a well-formed mate. A malformed mate counts as absent."""
-    delivered = reads.groupBy(*PAIR).agg(
-        *exprs(
-            *(f"first({text}) FILTER (WHERE mate = {m}) AS {text}{m}" for m in MATES for text in ["seq", "qual"])
-        )
-    )
+    """One row per read id. A malformed mate counts as absent."""
+    texts = [f"first({text}) FILTER (WHERE mate = {m}) AS {text}{m}" for m in MATES for text in ["seq", "qual"]]
+    # A later join would infer this filter for one of its sides only, which keeps them from sharing the shuffle.
+    delivered = reads.where("library_id IS NOT NULL AND sample IS NOT NULL").groupBy(*PAIR).agg(*exprs(*texts))
     checked = delivered.withColumns({f"sound{m}": is_well_formed_read(f"seq{m}", f"qual{m}") for m in MATES})
     return checked.selectExpr(
         *PAIR, *(f"if(sound{m}, {text}{m}, NULL) AS {text}{m}" for m in MATES for text in ["seq", "qual"])

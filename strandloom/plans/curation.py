@@ -30,7 +30,7 @@ def read_curated_sheets(spark: SparkSession, sheets_dir: Location) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], TABLES["sample_sheets"]).limit(0)
     pattern = rf"\A({'|'.join(map(re.escape, paths))})\z"
-    rows, rejected = parse_sheets(DeliveredFolder(spark, sheets_dir).files(pattern), generated=True)
+    rows, rejected = parse_sheets(DeliveredFolder(spark, sheets_dir).matching(pattern), generated=True)
     if damaged := rejected.first():
         raise ValueError(f"The sheet {damaged.path} {damaged.reason}.")
     return rows.selectExpr(

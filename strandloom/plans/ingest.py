@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom import layout
-from strandloom.functions.sequences import is_well_formed_contig
+from strandloom.functions.sequences import is_well_formed_contig, upper_case
 from strandloom.operators.curation import FILENAMES
 from strandloom.operators.drafts import with_header_tags
 from strandloom.operators.sheets import read_path
@@ -34,7 +34,7 @@ _DRAFT_PATHS = (
 
 def load_runinfo_exports(delivery: Delivery, output_dir: Location) -> DataFrame:
     """Load all metadata exports into the table `runs`, and report the files that had to be rejected."""
-    rows, rejected = parse_exports(delivery.files(_EXPORT_PATHS))
+    rows, rejected = parse_exports(delivery.matching(_EXPORT_PATHS))
     return _store(output_dir, "runs", rows, report("rejected_exports", rejected))
 
 
@@ -59,7 +59,7 @@ def ingest_fastq_files(delivery: Delivery, output_dir: Location, sheets: DataFra
         .select(*ISOLATE, "mate", read_path("filename").alias("path"))
         .dropna()
     )
-    records = checkpoint(fastq.parse_fastq(delivery.chunks(named, fastq.LINES_PER_RECORD)))
+    records = checkpoint(fastq.parse_fastq(delivery.named(named, fastq.LINES_PER_RECORD)))
     reads = attach(records.where("is_valid"), named, ["path"])
     return _store(
         output_dir,
@@ -73,11 +73,12 @@ def ingest_fastq_files(delivery: Delivery, output_dir: Location, sheets: DataFra
 def ingest_draft_fasta(delivery: Delivery, output_dir: Location) -> DataFrame:
     """Load the outside assemblers' drafts into the table `contigs`, and write a tidied copy of each draft."""
     names = {name: F.regexp_extract("path", _DRAFT_PATHS, group) for group, name in enumerate(DRAFT, 1)}
-    records = checkpoint(fasta.parse_fasta(delivery.files(_DRAFT_PATHS).withColumns(names)))
+    records = checkpoint(fasta.parse_fasta(delivery.matching(_DRAFT_PATHS, whole=True).withColumns(names)))
     contigs = (
         records.where(is_well_formed_contig())
         .withColumn("contig_id", layout.fill("{assembler}_{subset}_{record_no}"))
-        .selectExpr(*CONTIG, "assembler", "subset", "header", "upper(seq) AS seq", "bigint(length(seq)) AS contig_length")
+        .select(*CONTIG, "assembler", "subset", "header", upper_case("seq").alias("seq"))
+        .selectExpr("*", "bigint(octet_length(seq)) AS contig_length")
         .transform(with_header_tags)
     )
     return _store(
@@ -85,12 +86,12 @@ def ingest_draft_fasta(delivery: Delivery, output_dir: Location) -> DataFrame:
         "contigs",
         contigs,
         fasta.named_fasta_records(contigs, layout.artifact_path("draft"), "header"),
-        report("malformed_fasta_records", records.where(~is_well_formed_contig()).drop(*DRAFT)),
+        report("malformed_fasta_records", records.where(~is_well_formed_contig()).select("path", "record_no", "header", "seq")),
     )
 
 
 def _delivered_sheets(delivery: Delivery) -> Parsed:
-    rows, rejected = parse_sheets(delivery.files(_SHEET_PATHS))
+    rows, rejected = parse_sheets(delivery.matching(_SHEET_PATHS))
     long_filename = F.expr("if(assembly_type = 'hybrid', long_filename, NULL)")
     return Parsed(rows.drop("biosample", "bioproject").withColumn("long_filename", long_filename), rejected)
 

@@ -10,6 +10,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed sequence is a lot of work, so partitions are not coalesced up to that size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Checkpoints that nothing refers to any more are removed, which a long-running stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A workflow has some hundreds of generated classes, and each further pass of a loop needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams remember every read id, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -8,46 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.sources.folders import Location, list_files
-from strandloom.sources.text import read_chunks
+from strandloom.sources.text import CHUNK_BYTES, read_chunks
+
+_ONE_CHUNK = ["path", "0L AS first_line", "content"]
 
 
 class Delivery(Protocol):
-    """A set of text files, named by paths relative to the project folder."""
+    """Text files, named by paths relative to the project folder.
+
+    Files come as chunks of whole lines: rows of `path`, `first_line` and `content`, a file's in order in one task.
+    """
 
-    def files(self, pattern: str) -> DataFrame:
-        """The `path` and whole `content` of the files whose path matches a regular expression."""
+    def matching(self, pattern: str, whole: bool = False) -> DataFrame:
+        """The files whose path matches a regular expression; with `whole`, as one chunk each."""
 
-    def chunks(self, paths: DataFrame, lines_per_record: int) -> DataFrame:
-        """The named files as rows of `path`, `first_line` and `content`, cut only between records."""
+    def named(self, paths: DataFrame, lines_per_record: int) -> DataFrame:
+        """The files with the given `path`s, cut only between records."""
 
 
 @dataclass(frozen=True)
 class DeliveredTable:
-    """Files that are rows of `path` and unzipped `content`."""
+    """A `Delivery` of rows with a `path` and unzipped `content`. Each file is a single chunk."""
 
     inbox: DataFrame
 
-    def files(self, pattern: str) -> DataFrame:
-        """See `Delivery.files`."""
-        return self.inbox.where(F.col("path").rlike(pattern)).select("path", "content")
+    def matching(self, pattern: str, whole: bool = False) -> DataFrame:
+        """See `Delivery.matching`."""
+        return self.inbox.where(F.col("path").rlike(pattern)).selectExpr(*_ONE_CHUNK)
 
-    def chunks(self, paths: DataFrame, lines_per_record: int) -> DataFrame:
-        """See `Delivery.chunks`. Each file is a single chunk."""
-        return self.inbox.join(paths, "path", "left_semi").selectExpr("path", "0L AS first_line", "content")
+    def named(self, paths: DataFrame, lines_per_record: int) -> DataFrame:
+        """See `Delivery.named`."""
+        return self.inbox.join(paths.select("path").distinct(), "path").selectExpr(*_ONE_CHUNK)
 
 
 @dataclass(frozen=True)
 class DeliveredFolder:
-    """Files on disk, gzipped where the name ends in `.gz`."""
+    """A `Delivery` of files on disk, gzipped where the name ends in `.gz`."""
 
     spark: SparkSession
     location: Location
 
-    def files(self, pattern: str) -> DataFrame:
-        """See `Delivery.files`."""
+    def matching(self, pattern: str, whole: bool = False) -> DataFrame:
+        """See `Delivery.matching`."""
         paths = list_files(self.spark, self.location).where(F.col("path").rlike(pattern))
-        return read_chunks(paths, self.location, chunk_bytes=math.inf).drop("first_line")
+        return read_chunks(paths, self.location, math.inf if whole else CHUNK_BYTES)
 
-    def chunks(self, paths: DataFrame, lines_per_record: int) -> DataFrame:
-        """See `Delivery.chunks`."""
+    def named(self, paths: DataFrame, lines_per_record: int) -> DataFrame:
+        """See `Delivery.named`."""
         return read_chunks(paths, self.location, lines_per_record=lines_per_record)

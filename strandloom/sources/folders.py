@@ -83,3 +83,18 @@ def list_files(spark: SparkSession, location: Location, *subfolders: str) -> Dat
     if starts:
         entries = checkpoint(expand(spread(expand(spread(expand(entries, False), "path"), False), "path"), True))
     return entries.where("NOT is_folder").selectExpr("* EXCEPT (is_folder)", "false AS incomplete")
+
+
+def stream_files(spark: SparkSession, location: Location, subfolder: str) -> DataFrame:
+    """The files that land directly in a subfolder, as a stream of `file_listing` rows. No content is read.
+
+    A file must appear whole, by being moved into place, as `write_files` does it.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.format("binaryFile").schema(schema).load((Folder.at(location) / subfolder).uri)
+    return files.selectExpr(
+        f"'{subfolder}/' || substring_index(path, '/', -1) AS path",
+        "length AS size_bytes",
+        "timestampadd(MICROSECOND, unix_micros(modificationTime), timestamp_ntz'1970-01-01') AS modified_at",
+        "false AS incomplete",
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from strandloom.sources.sheets import delimited_line
+from strandloom.sources.delimited import delimited_line
 from strandloom.sources.text import empty_files, text_records
 
 REPORTS_DIR = "reports"

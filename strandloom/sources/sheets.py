@@ -1,20 +1,10 @@
-"""CSV: run metadata exports and sample sheets.
+"""Run metadata exports and sample sheets as CSV files."""
 
-Spark's CSV reader binds the columns of all files by the position that they have in the first, so files are
-parsed one by one here and their columns picked by name.
-"""
-
-import csv
-import io
-from collections.abc import Sequence
-from typing import NamedTuple
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom import layout
-from strandloom.scaling.checkpoints import checkpoint
+from strandloom.sources.delimited import Parsed, delimited_line, parse_csv
 from strandloom.sources.text import text_records
 
 # The header names of exports and of sheets, in file order, and the columns that they fill.
@@ -38,19 +28,12 @@ SHEET_COLUMNS = {
     "short_R2_filename": "short_r2_filename",
     "long_filename": "long_filename",
 }
+_SHORT_SHEET_NEEDS = ["sample", "library_ID", "short_R1_filename", "short_R2_filename"]
 
 
-class Parsed(NamedTuple):
-    """The `rows` of the usable files, and the `rejected` files with the reason for each."""
-
-    rows: DataFrame
-    rejected: DataFrame
-
-
-def parse_exports(files: DataFrame) -> Parsed:
-    """Typed run rows from export files (`path`, `content`). Repeated header lines are skipped."""
-    required = f"array{tuple(EXPORT_COLUMNS)}"
-    rows, rejected = _parse(files, EXPORT_COLUMNS, required, wanted="NOT record[0] <=> 'Run'")
+def parse_exports(chunks: DataFrame) -> Parsed:
+    """Typed run rows from delivered exports. A date or size that cannot be read is null."""
+    rows, rejected = parse_csv(chunks, EXPORT_COLUMNS, lambda _: EXPORT_COLUMNS, repeated_headers=True)
     timestamp = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-5][0-9])?\z"
     typed = {
         "release_date": F.regexp_substr("release_date", F.lit(timestamp)).try_cast("timestamp_ntz"),
@@ -59,66 +42,25 @@ def parse_exports(files: DataFrame) -> Parsed:
     return Parsed(rows.withColumns(typed), rejected)
 
 
-def parse_sheets(files: DataFrame, generated: bool = False) -> Parsed:
-    """Sheet rows, all text, from files (`path`, `content`) in folders named `<assembly_type>_assembly`.
+def parse_sheets(chunks: DataFrame, generated: bool = False) -> Parsed:
+    """Sheet rows, all text, from delivered files in folders named `<assembly_type>_assembly`.
 
-    A sheet must have the columns that its type of assembly needs; a `generated` one must have them all.
+    A hybrid or short sheet must have the columns that its workflow needs; a `generated` one must have them all.
     """
-    typed = files.withColumn("assembly_type", F.regexp_extract("path", r"([a-z]+)_assembly/[^/]*\z", 1))
-    required = """array('sample', 'library_ID')
-                  || if(assembly_type = 'long', array(), array('short_R1_filename', 'short_R2_filename'))
-                  || if(assembly_type = 'short', array(), array('long_filename'))"""
-    return _parse(typed, SHEET_COLUMNS, f"array{tuple(SHEET_COLUMNS)}" if generated else required)
+
+    def required(path: str) -> list[str]:
+        if generated:
+            return list(SHEET_COLUMNS)
+        return _SHORT_SHEET_NEEDS + (["long_filename"] if path.split("/")[-2] == "hybrid_assembly" else [])
+
+    rows, rejected = parse_csv(chunks, SHEET_COLUMNS, required)
+    assembly_type = F.regexp_extract("path", r"([a-z]+)_assembly/[^/]*\z", 1).alias("assembly_type")
+    return Parsed(rows.select("path", "record_no", assembly_type, *SHEET_COLUMNS.values()), rejected)
 
 
 def sheet_records(rows: DataFrame, rank: str) -> DataFrame:
-    """The three generated sheets as text records, with the rows in order of the SQL `rank`."""
+    """The three generated sheets as text records: a header each, then the rows in order of the SQL `rank`."""
     path = layout.fill(layout.curated_sheet("{assembly_type}"))
-    kinds = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(layout.ASSEMBLY_TYPES)).alias("assembly_type"))
+    kinds = rows.sparkSession.sql(f"SELECT explode(array{tuple(layout.ASSEMBLY_TYPES)}) AS assembly_type")
     headers = text_records(kinds, path, rf"'{','.join(SHEET_COLUMNS)}\n'", rank="NULL")
     return headers.union(text_records(rows, path, delimited_line(list(SHEET_COLUMNS.values())), rank, "biosample"))
-
-
-def delimited_line(fields: Sequence[str], delimiter: str = ",") -> str:
-    """SQL for one line of text fields, quoted where needed. A null field is left empty."""
-    quoted = (
-        rf"""CASE WHEN {text} RLIKE '["{delimiter}\r\n]' THEN '"' || replace({text}, '"', '""') || '"'
-                  ELSE coalesce({text}, '') END"""
-        for text in fields
-    )
-    return rf"concat_ws('{delimiter}', {', '.join(quoted)}) || '\n'"
-
-
-def _parse(files: DataFrame, columns: dict[str, str], required: str, wanted: str = "true") -> Parsed:
-    table = pa.struct({"header": pa.list_(pa.string()), "records": pa.list_(pa.list_(pa.string()))})
-
-    def parse(contents: pa.Array) -> pa.Array:
-        return pa.array([_read_csv(content.as_py() or "", list(columns)) for content in contents], table)
-
-    parser = F.arrow_udf(parse, "struct<header: array<string>, records: array<array<string>>>")
-    lacking = f"array_join(array_except({required}, csv.header), ', ')"
-    parsed = checkpoint(
-        files.withColumn("csv", parser("content")).selectExpr(
-            "* EXCEPT (content, csv)",
-            "csv.records",
-            f"nvl2(content, 'lacks ' || nullif({lacking}, ''), 'no content') AS reason",
-        )
-    )
-    described = [name for name in files.columns if name not in ("path", "content")]
-    rows = (
-        parsed.where("reason IS NULL")
-        .selectExpr("path", *described, f"posexplode(filter(records, record -> {wanted})) AS (number, record)")
-        .selectExpr(
-            "path", "number + 1L AS record_no", *described, *(f"record[{i}] AS {c}" for i, c in enumerate(columns.values()))
-        )
-    )
-    return Parsed(rows, parsed.where("reason IS NOT NULL").select("path", "reason"))
-
-
-def _read_csv(content: str, names: list[str]) -> tuple[list[str], list[list[str | None]]]:
-    """The header of a CSV text, and the named fields of each record; None for those empty or lacking."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    records = filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")))
-    header = next(records, [])
-    places = [header.index(name) if name in header else -1 for name in names]
-    return header, [[(record[i] or None) if 0 <= i < len(record) else None for i in places] for record in records]

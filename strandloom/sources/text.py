@@ -29,6 +29,7 @@ from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.skew import spread
 from strandloom.sources.folders import WORK_DIR, Folder, Location
 
+CHUNK_BYTES = 4 << 20
 _GZIP_LEVEL, _GZIP_FORMAT = 1, 31
 _BUFFER_BYTES = 1 << 20
 _LONGEST_NAME = 245
@@ -64,7 +65,7 @@ def write_files(location: Location, *records: DataFrame, receipt: Callable[[Data
         root.filesystem.delete_dir(staging.path)
 
 
-def read_chunks(paths: DataFrame, location: Location, chunk_bytes: float = 1 << 22, lines_per_record: int = 1) -> DataFrame:
+def read_chunks(paths: DataFrame, location: Location, chunk_bytes: float = CHUNK_BYTES, lines_per_record: int = 1) -> DataFrame:
     """The text of the files below `location` that `paths` names, as rows of `path`, `first_line` and `content`.
 
     A file is streamed by one task, as gzip demands, and cut after whole records that end in a non-empty line.

@@ -1,6 +1,6 @@
 """Streams of reads as they come off the sequencers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.functions.sequences import is_well_formed_read
 from strandloom.functions.sql import exprs, union_all
@@ -9,27 +9,35 @@ from strandloom.operators.long_qc import MIN_LENGTH
 from strandloom.operators.short_qc import clean_reads, judge_pairs, per_read
 from strandloom.scaling.checkpoints import checkpoint
 from strandloom.schemas import ISOLATE, LONG_READ, SHORT_READ
-from strandloom.sources.fastq import invalid_records, parse_fastq
+from strandloom.sources.deliveries import DeliveredFolder, DeliveredTable
+from strandloom.sources.fastq import LINES_PER_RECORD, invalid_records, parse_fastq
+from strandloom.sources.folders import Location
 from strandloom.streaming.job import StreamingJob
 
 
 class FastqArrivals(StreamingJob):
-    """Loads each arriving FASTQ file (`path`, `content`) once, into the tables `reads`, `quarantine` and `ledger`."""
+    """Loads each arriving FASTQ file once, into the tables `reads`, `quarantine` and `ledger`.
+
+    Arrivals have a `path` and its `content`. Given a `project_dir`, they need only the path, as `stream_files`
+    gives it, and files of any size are read from that folder.
+    """
 
     result_columns = """path string, valid_records bigint, invalid_records bigint, total_bases bigint,
                         longest_read bigint, status string"""
 
+    def __init__(self, spark: SparkSession, state_dir: Location, project_dir: Location | None = None):
+        super().__init__(spark, state_dir)
+        self.project_dir = project_dir
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The FASTQ files of the reads folder that have not been seen before."""
-        return (
-            arrivals.where(rf"startswith(path, '{READS_DIR}/') AND path RLIKE r'\.fastq(\.gz)?\z'")
-            .selectExpr("path", "0L AS first_line", "content")
-            .dropDuplicates(["path"])
-        )
+        is_fastq = rf"startswith(path, '{READS_DIR}/') AND path RLIKE r'\.fastq(\.gz)?\z'"
+        return arrivals.where(is_fastq).dropDuplicates(["path"])
 
     def tables(self, batch: DataFrame) -> dict[str, DataFrame]:
         """The files' valid and invalid records, and a ledger line per file."""
-        records = parse_fastq(batch)
+        delivery = DeliveredFolder(self.spark, self.project_dir) if self.project_dir else DeliveredTable(batch)
+        records = checkpoint(parse_fastq(delivery.named(batch, LINES_PER_RECORD)))
         bases = "if(is_valid, bigint(octet_length(seq)), NULL)"
         ledger = (
             union_all(records, batch.select("path"))

@@ -13,7 +13,7 @@ from tests.cohort import CLONE, HYBRID
 from tests.support import Row, assert_same_rows, fastq_text, grouped, modification_times, read_text, rows_of
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 

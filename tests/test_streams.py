@@ -1,10 +1,14 @@
 """Streams that get their input in several deliveries, with repeats, a crash and restarts in between."""
 
+import gzip
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from strandloom.queries import streams
 from strandloom.sources.batches import Batch, BatchLog
+from strandloom.sources.folders import stream_files
+from strandloom.streaming.reads import FastqArrivals
 from tests.brute_force import expected_rows
 from tests.brute_force.reads import clean_reads
 from tests.cohort import write_table
@@ -54,3 +58,17 @@ def test_batching_and_crashes_do_not_change_the_result(name, crash_after_commit,
     if name == "stream_fastq_arrivals":
         stored = log.everything("reads").count(), log.everything("quarantine").count()
         assert stored == result.selectExpr("sum(valid_records)", "sum(invalid_records)").first()
+
+
+def test_reads_folder_is_watched(spark, tmp_path):
+    folder = tmp_path / "raw_sequencing_reads"
+    folder.mkdir()
+    job = FastqArrivals(spark, tmp_path / "state", project_dir=tmp_path)
+    record = b"@r\nACGT\n+\nIIII\n"
+    for name, content in {"a 100%.fastq.gz": gzip.compress(record * 3), "b.fastq": record + b"@cut\nAC"}.items():
+        (folder / name).write_bytes(content)
+        ledger = job.catch_up(stream_files(spark, tmp_path, folder.name))
+    assert sorted(ledger.collect()) == [
+        ("raw_sequencing_reads/a 100%.fastq.gz", 3, 0, 12, 4, "ok"),
+        ("raw_sequencing_reads/b.fastq", 1, 1, 4, 4, "damaged"),
+    ]
