@@ -100,7 +100,9 @@ def count_shared_kmers(shard: pa.Table, k: int, max_holders: int | None = None)
         rows += [others[:, partners != member], itself]
     member, partner, n_shared, n_unshared = np.hstack(rows)
     names = found.names
-    return {"member": names.take(member), "partner": names.take(partner), "n_shared": n_shared, "n_unshared": n_unshared}
+    return {
+        "member": names.take(member), "partner": names.take(partner), "n_shared": n_shared, "n_unshared": n_unshared
+    }
 
 
 def find_unitig_cuts(shard: pa.Table, k: int) -> dict[str, Any]:

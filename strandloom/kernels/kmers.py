@@ -4,6 +4,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from strandloom.kernels.ragged import UNKNOWN_BASE, Ragged, base_codes, in_parts, spell
 
@@ -111,6 +112,19 @@ def add_counts(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return distinct, totals
 
 
+def look_up_counts(parcels: pa.Table) -> dict[str, Any]:
+    """For each parcel that has a `contig_no`: how many of its positions have count `n` in the other parcels."""
+    of_contig = parcels["contig_no"].is_valid()
+    known, counts = add_counts(parcels.filter(pc.invert(of_contig)))
+    counts = np.concatenate([[0], np.cumsum(counts)])
+    rows = []
+    for parcel in parcels.filter(of_contig).to_pylist():
+        kmers = np.repeat(np.frombuffer(parcel["kmers"], np.int64), np.frombuffer(parcel["counts"], np.int32))
+        found = counts[np.searchsorted(known, kmers, "right")] - counts[np.searchsorted(known, kmers, "left")]
+        rows += [(parcel["contig_no"], *cell) for cell in zip(*np.unique(found, return_counts=True))]
+    return dict(zip(["contig_no", "n", "n_positions"], np.array(rows, np.int64).reshape(-1, 3).T))
+
+
 def minimizers(codes: np.ndarray, k: int) -> np.ndarray:
     """A hash for each k-mer that is the same on both strands and mostly shared with its neighbours."""
     opposite = pack_opposite(codes, MINIMIZER_LENGTH)

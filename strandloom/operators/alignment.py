@@ -15,7 +15,7 @@ from strandloom.functions.sequences import bases_at, tiles
 from strandloom.kernels.alignment import MAX_EDITS, MIN_EXACT_RUN, align_candidates, find_seeds
 from strandloom.kernels.ragged import in_parts
 from strandloom.scaling import limits
-from strandloom.scaling.checkpoints import checkpoint, checkpoint_measuring
+from strandloom.scaling.checkpoints import checkpoint_measuring
 from strandloom.scaling.concurrency import run_together
 from strandloom.scaling.skew import spread
 from strandloom.schemas import CONTIG, ISOLATE, PAIR, SHORT_READ
@@ -39,7 +39,9 @@ def align_reads(reads: DataFrame, contigs: DataFrame) -> DataFrame:
     number = "monotonically_increasing_id() AS number"
     (reads, longest), (contigs, contig_bases) = run_together(
         reads.sparkSession,
-        lambda: checkpoint_measuring(spread(reads, *PAIR).selectExpr(*SHORT_READ, "seq", number), "max(octet_length(seq))"),
+        lambda: checkpoint_measuring(
+            spread(reads, *PAIR).selectExpr(*SHORT_READ, "seq", number), "max(octet_length(seq))"
+        ),
         lambda: checkpoint_measuring(contigs.selectExpr(*CONTIG, "seq", number), "sum(octet_length(seq))"),
     )
     is_small = (contig_bases or 0) * _INDEX_BYTES_PER_BASE <= limits.BROADCAST_BYTES.of(reads)
@@ -69,7 +71,12 @@ def align_reads(reads: DataFrame, contigs: DataFrame) -> DataFrame:
             "if(is_forward, '+', '-') AS strand",
             "bigint(diagonal + match.shift) AS start_pos",
             "bigint(diagonal + match.shift + match.span) AS end_pos",
-            *("match.edit_distance", "match.cigar", "match.seq", "match.gaps", "number", "diagonal"),
+            "match.edit_distance",
+            "match.cigar",
+            "match.seq",
+            "match.gaps",
+            "2 * abs(match.shift) + int(match.shift > 0) AS off_centre",
+            "number",
         )
     )
     return _best_nearby(matches).withColumn("usable", is_end_to_end())
@@ -113,17 +120,17 @@ def _best_nearby(matches: DataFrame) -> DataFrame:
     """Drop each match that a better one starts within `MAX_EDITS` bases of.
 
     A match further off counts as well, at the cost of the gaps that would move its start within reach. Of
-    the copies of a match that seeds on different diagonals led to, the first stays.
+    the copies of a match that several seeds led to, the one stays that lay most centrally in its band.
     """
-    nearby = f"""collect_list(struct(edit_distance, gaps, start_pos, end_pos, diagonal)) OVER (
+    nearby = f"""collect_list(struct(edit_distance, gaps, start_pos, end_pos, off_centre)) OVER (
         PARTITION BY number, contig_id, strand ORDER BY start_pos
         RANGE BETWEEN {2 * MAX_EDITS} PRECEDING AND {2 * MAX_EDITS} FOLLOWING)"""
     moved = f"int(greatest(abs(rival.start_pos - start_pos) - {MAX_EDITS}, 0))"
-    rival = f"(rival.edit_distance + {moved}, rival.gaps + {moved}, rival.start_pos, rival.end_pos, rival.diagonal)"
-    own = "(edit_distance, gaps, start_pos, end_pos, diagonal)"
+    rival = f"(rival.edit_distance + {moved}, rival.gaps + {moved}, rival.start_pos, rival.end_pos, rival.off_centre)"
+    own = "(edit_distance, gaps, start_pos, end_pos, off_centre)"
     return (
         spread(matches, "number")
         .selectExpr("*", f"{nearby} AS rivals")
         .where(f"size(rivals) = 1 OR NOT exists(rivals, rival -> {rival} < {own})")
-        .drop("gaps", "number", "diagonal", "rivals")
+        .drop("gaps", "off_centre", "number", "rivals")
     )

@@ -113,7 +113,9 @@ def qc_clusters(members: DataFrame, overlaps: DataFrame, max_distance: int = MAX
     drafts = members.groupBy(*ISOLATE).agg(F.expr("count(DISTINCT assembler, subset) AS isolate_drafts"))
     clusters = checkpoint(clusters.join(drafts, ISOLATE))
     contained = (
-        with_clusters_of_pair(overlaps.where(_within("kmers_a", max_distance)), members.join(clusters, CLUSTER), "support")
+        with_clusters_of_pair(
+            overlaps.where(_within("kmers_a", max_distance)), members.join(clusters, CLUSTER), "support"
+        )
         .where("b.support > a.support")
         .groupBy(*ISOLATE, "a.cluster_id")
         .agg(F.expr("count(DISTINCT contig_a) AS n_contained"))
@@ -167,5 +169,7 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
         edges.where("a != b")
         .groupBy(*ISOLATE, *exprs("least(a, b) AS low", "greatest(a, b) AS high"))
         .agg(F.expr("sum(similarity) AS similarity"))
-        .selectExpr(*ISOLATE, "low.name AS a", "high.name AS b", "similarity", "low.size AS size_a", "high.size AS size_b")
+        .selectExpr(
+            *ISOLATE, "low.name AS a", "high.name AS b", "similarity", "low.size AS size_a", "high.size AS size_b"
+        )
     )

@@ -62,7 +62,10 @@ def describe_records(records: DataFrame) -> DataFrame:
     }
     return records.selectExpr(
         "* EXCEPT (fields, seq)",
-        *(f"if(status = 'ok' AND record_type = '{kind}', {sql}, NULL) AS {name}" for name, (kind, sql) in values.items()),
+        *(
+            f"if(status = 'ok' AND record_type = '{kind}', {sql}, NULL) AS {name}"
+            for name, (kind, sql) in values.items()
+        ),
     )
 
 

@@ -15,20 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.sequences import kmer_text
-from strandloom.functions.sql import exprs
-from strandloom.kernels.kmers import add_counts, count_kmers, deal_counts, edge_ends
+from strandloom.functions.sql import exprs, union_all
+from strandloom.kernels.kmers import add_counts, count_kmers, deal_counts, edge_ends, look_up_counts
 from strandloom.operators.reads import distinct_contigs, distinct_sequences
 from strandloom.scaling import limits
 from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.concurrency import run_together
 from strandloom.scaling.skew import apply_per_shard, restrict, with_shard_count
-from strandloom.schemas import ISOLATE
+from strandloom.schemas import ISOLATE, LONG_READ
 
 COUNTING_K = 21
 GRAPH_K = 31
 # A k-mer seen this often is solid: unlikely to stem from a read error.
 SOLID_COUNT = 3
-_SEQUENCE_IDS = ["read_id", "contig_id"]
+_PARCEL = "shard int, kmers binary, counts binary"
 
 
 def reduce_kmer_counts(
@@ -45,12 +45,10 @@ def reduce_kmer_counts(
     `columns` of them. Partial counts travel as packed arrays, since most belong to errors that `reduce` drops
     and a row each would cost more than the counting.
     """
-    sized, any_oversized = with_shard_count(seqs, keys, "octet_length(seq)", limits.SHARD_BASES.of(seqs), sized_like)
-    ids = ", ".join(name for name in _SEQUENCE_IDS if name in seqs.columns)
-    shards = sized.selectExpr(*keys, f"pmod(xxhash64({ids}), n_shards) AS shard", "n_shards", "seq")
+    shards, any_oversized = _shard_sequences(seqs.drop("qual"), keys, sized_like)
     if not any_oversized:
         return apply_per_shard(shards, keys, lambda shard: reduce(*count_kmers(shard["seq"], k)), columns)
-    parcels = apply_per_shard(shards, keys, partial(deal_counts, k=k), "shard int, kmers binary, counts binary")
+    parcels = apply_per_shard(shards, keys, partial(deal_counts, k=k), _PARCEL)
     return apply_per_shard(parcels, keys, lambda shard: reduce(*add_counts(shard)), columns)
 
 
@@ -80,6 +78,16 @@ def kmer_spectrum(reads: DataFrame, k: int = COUNTING_K) -> DataFrame:
     return parts.groupBy(*ISOLATE, "multiplicity").agg(F.expr("sum(n) AS n_kmers"))
 
 
+def with_read_depth(contigs: DataFrame, reads: DataFrame, k: int = COUNTING_K) -> DataFrame:
+    """Add to numbered contigs their `depth`: the median count of their k-mers in the isolate's distinct reads."""
+    contig = [*ISOLATE, "contig_no"]
+    shards, _ = _shard_sequences(union_all(contigs.select(*contig, "seq"), reads.select(*LONG_READ, "seq")), ISOLATE)
+    parcels = apply_per_shard(shards, contig, partial(deal_counts, k=k), _PARCEL)
+    histograms = apply_per_shard(parcels, ISOLATE, look_up_counts, "contig_no int, n bigint, n_positions bigint")
+    depths = histograms.groupBy(*contig).agg(F.expr("percentile(n, 0.5, n_positions) AS depth"))
+    return contigs.join(depths, contig, "left")
+
+
 def read_set_concordance(short_reads: DataFrame, long_reads: DataFrame) -> DataFrame:
     """Whether an isolate's short and long reads share most of their solid k-mers, as one organism's do."""
     short, long = run_together(
@@ -154,6 +162,15 @@ def kmer_graph(reads: DataFrame, k: int = GRAPH_K, min_count: int = SOLID_COUNT)
     )
 
 
+def _shard_sequences(
+    seqs: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
+    """Replace the id of each read or contig by a `shard`, and say whether any group has more than one."""
+    sized, any_oversized = with_shard_count(seqs, keys, "octet_length(seq)", limits.SHARD_BASES.of(seqs), sized_like)
+    name = "read_id" if "read_id" in seqs.columns else "contig_id"
+    return sized.selectExpr(f"* EXCEPT ({name})", f"pmod(xxhash64({name}), n_shards) AS shard"), any_oversized
+
+
 def _stored_sequences(reads: DataFrame) -> DataFrame:
     return checkpoint(distinct_sequences(reads))
 

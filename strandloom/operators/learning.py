@@ -15,7 +15,7 @@ from strandloom.functions.sequences import bases_at, count_gc
 from strandloom.functions.sql import exprs
 from strandloom.kernels.reads import PHRED_OFFSET
 from strandloom.operators.consensus import Consensus
-from strandloom.operators.pileup import clip_to_tiles, with_draft_bases
+from strandloom.operators.pileup import clip_to_tiles, with_draft_bases, within_contigs
 from strandloom.scaling.checkpoints import checkpoint, checkpoint_measuring
 from strandloom.scaling.skew import attach
 from strandloom.schemas import CONTIG, DRAFT
@@ -87,13 +87,12 @@ def learn_base_error_rates(placements: DataFrame, contigs: DataFrame) -> DataFra
         r"""usable AND kind = 'primary' AND cigar RLIKE r'\A[0-9]+M\z'
             AND record.qual != '*' AND length(record.qual) = length(seq)"""
     ).selectExpr(*CONTIG, "mate", "start_pos", "end_pos", "strand", "seq", "record.qual", "line_no % 5 = 0 AS held_out")
-    inside = attach(ungapped, contigs.select(*CONTIG, "contig_length"), CONTIG).where("end_pos <= contig_length")
     cells = (
-        with_draft_bases(clip_to_tiles(inside, "start_pos", "end_pos"), contigs)
+        with_draft_bases(clip_to_tiles(within_contigs(ungapped, contigs), "start_pos", "end_pos"), contigs)
         .selectExpr("*", "explode(sequence(int(first - start_pos), int(last - start_pos))) AS at")
         .select(
             *exprs("mate", "held_out", "int(if(strand = '+', at, end_pos - start_pos - 1 - at) div 10) AS cycle_bin"),
-            (F.ascii(bases_at("qual", "at", "1")) - PHRED_OFFSET).alias("base_quality"),
+            F.expr(f"ascii(substr(qual, at + 1, 1)) - {PHRED_OFFSET} AS base_quality"),
             bases_at("seq", "at", "1").alias("base"),
             bases_at("draft", "start_pos + at - first", "1").alias("draft_base"),
         )

@@ -10,6 +10,7 @@ from strandloom.functions.cigars import cigar_total, is_end_to_end, is_valid_cig
 from strandloom.functions.sequences import reverse_complement, upper_case
 from strandloom.functions.sql import exprs, partition_by
 from strandloom.kernels.alignment import MAX_EDITS
+from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.skew import attach, spread
 from strandloom.schemas import ISOLATE, PAIR, SAM_RECORD
 
@@ -88,7 +89,9 @@ def insert_size_stats(placements: DataFrame) -> DataFrame:
         placements.groupBy(F.xxhash64(*PAIR), *PAIR)
         .agg(F.expr("count(*) AS n"), *exprs(*mates))
         .where("n = 2 AND mate1.contig_id = mate2.contig_id")
-        .groupBy(*ISOLATE, *exprs(f"{_orientation('mate1', 'mate2')} AS orientation", f"{_insert('mate1', 'mate2')} AS size"))
+        .groupBy(
+            *ISOLATE, *exprs(f"{_orientation('mate1', 'mate2')} AS orientation", f"{_insert('mate1', 'mate2')} AS size")
+        )
         .agg(F.expr("count(*) AS n"))
     )
     oriented = "PARTITION BY library_id, sample, orientation"
@@ -96,7 +99,9 @@ def insert_size_stats(placements: DataFrame) -> DataFrame:
     figures = ", ".join(["orientation", "oriented_pairs", *thousandths])
     return (
         sizes.repartition(*ISOLATE)
-        .selectExpr("*", f"sum(n) OVER ({oriented} ORDER BY size) AS place", f"sum(n) OVER ({oriented}) AS oriented_pairs")
+        .selectExpr(
+            "*", f"sum(n) OVER ({oriented} ORDER BY size) AS place", f"sum(n) OVER ({oriented}) AS oriented_pairs"
+        )
         .groupBy(*ISOLATE, "orientation", "oriented_pairs")
         .agg(
             *exprs(
@@ -119,11 +124,13 @@ def filter_alignments(placements: DataFrame) -> DataFrame:
     """Add whether each placement is `kept`, and the `reason`.
 
     One of several placements is kept only if its mate is unplaced or lies where the insert sizes allow. Only
-    the mate's placements within one long insert are looked at. `placements` is read twice.
+    the mate's placements within one long insert are looked at.
     """
+    placements = checkpoint(placements)
     bounds = insert_size_stats(placements).select(*ISOLATE, "orientation", "low_insert", "high_insert")
     nearby = f"""collect_list(if(n_both - n_own > 1, here, NULL)) OVER (
-        {_OF_PAIR}, contig_id ORDER BY start_pos div greatest(high_insert, 1) RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"""
+        {_OF_PAIR}, contig_id ORDER BY start_pos div greatest(high_insert, 1)
+        RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"""
     n_first, n_second = (f"count_if(mate = {mate}) OVER ({_OF_PAIR})" for mate in (1, 2))
     fits = f"""other.mate != mate AND {_orientation("here", "other")} = orientation
                AND {_insert("here", "other")} >= low_insert AND {_insert("here", "other")} <= high_insert"""

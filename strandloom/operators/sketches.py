@@ -29,7 +29,8 @@ def approx_distinct_kmers(reads: DataFrame, k: int = COUNTING_K) -> DataFrame:
     lies, and an isolate's sketches are merged in two steps.
     """
     sound = reads.where(is_well_formed_read())
-    positions = f"""if(contains(seq, 'N'), aggregate(split(seq, 'N'), 0, (n, run) -> n + greatest(length(run) - {k - 1}, 0)),
+    positions = f"""if(contains(seq, 'N'),
+                       aggregate(split(seq, 'N'), 0, (n, run) -> n + greatest(length(run) - {k - 1}, 0)),
                        greatest(octet_length(seq) - {k - 1}, 0))"""
     totals = (
         sound.selectExpr("* EXCEPT (seq, qual)", f"{positions} AS positions")

@@ -34,7 +34,10 @@ def read_curated_sheets(spark: SparkSession, sheets_dir: Location) -> DataFrame:
     if damaged := rejected.first():
         raise ValueError(f"The sheet {damaged.path} {damaged.reason}.")
     return rows.selectExpr(
-        f"record_no + {_FIRST_ROW_ORD} AS row_ord", "path AS sheet_path", "false AS hand_written", "* EXCEPT (path, record_no)"
+        f"record_no + {_FIRST_ROW_ORD} AS row_ord",
+        "path AS sheet_path",
+        "false AS hand_written",
+        "* EXCEPT (path, record_no)",
     )
 
 

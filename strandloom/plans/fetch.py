@@ -13,7 +13,9 @@ from strandloom.sources.reports import report
 from strandloom.sources.text import empty_files, write_files
 
 
-def fetch_reads(sheets: DataFrame, spots: DataFrame, project_dir: Location, listing: DataFrame | None = None) -> DataFrame:
+def fetch_reads(
+    sheets: DataFrame, spots: DataFrame, project_dir: Location, listing: DataFrame | None = None
+) -> DataFrame:
     """Write the FASTQ files that the generated sheets need and the reads folder lacks; return the reads written.
 
     `listing` tells of files besides those on disk. Invalid accessions, accessions without records and unusable
@@ -31,7 +33,9 @@ def fetch_reads(sheets: DataFrame, spots: DataFrame, project_dir: Location, list
         fastq_records(reads, F.col("path"), rank="spot_no"),
         empty_files(downloads.read_manifest(usable.select("accession", "kind").distinct()), F.col("path")),
         report("invalid_accessions", plan.where("status = 'invalid' AND mate < 2").select("accession", "kind")),
-        report("accessions_without_records", wanted.join(records.select("accession").distinct(), "accession", "left_anti")),
+        report(
+            "accessions_without_records", wanted.join(records.select("accession").distinct(), "accession", "left_anti")
+        ),
         report("rejected_spots", records.where("NOT is_valid").drop("is_valid")),
     )
     return reads

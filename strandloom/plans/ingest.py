@@ -54,7 +54,11 @@ def ingest_fastq_files(delivery: Delivery, output_dir: Location, sheets: DataFra
     named = checkpoint(
         sheets.dropna(subset=ISOLATE)
         .groupBy(*ISOLATE)
-        .agg(F.expr(f"min_by(map_from_arrays(array(1Y, 2Y, 0Y), array({', '.join(FILENAMES)})), (path, record_no)) AS files"))
+        .agg(
+            F.expr(
+                f"min_by(map_from_arrays(array(1Y, 2Y, 0Y), array({', '.join(FILENAMES)})), (path, record_no)) AS files"
+            )
+        )
         .selectExpr(*ISOLATE, "explode(files) AS (mate, filename)")
         .select(*ISOLATE, "mate", read_path("filename").alias("path"))
         .dropna()
@@ -86,7 +90,10 @@ def ingest_draft_fasta(delivery: Delivery, output_dir: Location) -> DataFrame:
         "contigs",
         contigs,
         fasta.named_fasta_records(contigs, layout.artifact_path("draft"), "header"),
-        report("malformed_fasta_records", records.where(~is_well_formed_contig()).select("path", "record_no", "header", "seq")),
+        report(
+            "malformed_fasta_records",
+            records.where(~is_well_formed_contig()).select("path", "record_no", "header", "seq"),
+        ),
     )
 
 
@@ -98,5 +105,7 @@ def _delivered_sheets(delivery: Delivery) -> Parsed:
 
 def _store(output_dir: Location, table: str, rows: DataFrame, *records: DataFrame) -> DataFrame:
     log = BatchLog(rows.sparkSession, Folder.at(output_dir) / table)
-    tables, _ = run_together(rows.sparkSession, lambda: log.append({table: rows}), lambda: write_files(output_dir, *records))
+    tables, _ = run_together(
+        rows.sparkSession, lambda: log.append({table: rows}), lambda: write_files(output_dir, *records)
+    )
     return tables[table]

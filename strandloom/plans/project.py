@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from strandloom import layout
 from strandloom.plans import assembly, ingest
-from strandloom.plans.curation import curate_sample_sheets
+from strandloom.plans.curation import curate_sample_sheets, read_curated_sheets
+from strandloom.plans.fetch import fetch_reads
 from strandloom.scaling.skew import attach, with_row_number
 from strandloom.schemas import LONG_READ, SHORT_READ
 from strandloom.sources.deliveries import DeliveredFolder
 from strandloom.sources.folders import WORK_DIR, Folder, Location, list_files
+from strandloom.sources.tables import read_table
 
 
 def curate(spark: SparkSession, project_dir: Location) -> DataFrame:
@@ -26,6 +28,12 @@ def curate(spark: SparkSession, project_dir: Location) -> DataFrame:
     return curate_sample_sheets(runinfo, project / layout.SHEETS_DIR)
 
 
+def fetch(spark: SparkSession, project_dir: Location, data_dir: str) -> DataFrame:
+    """Write the read files that the project's generated sheets need from the table `archive_spots`."""
+    sheets = read_curated_sheets(spark, Folder.at(project_dir) / layout.SHEETS_DIR)
+    return fetch_reads(sheets, read_table(spark, data_dir, "archive_spots"), project_dir)
+
+
 def assemble_short(spark: SparkSession, project_dir: Location) -> DataFrame:
     """Run the short-read workflow for the project's short sheets."""
     project = Folder.at(project_dir)

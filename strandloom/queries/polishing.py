@@ -38,8 +38,8 @@ def filter_alignments(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def pileup_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the filtered reads show at every position of the assemblies."""
-    decoded, contigs = _placements_and_contigs(spark, data_dir)
-    return pileup.pileup_alleles(polishing.sites_from_placements(decoded, contigs), contigs)
+    counted, contigs = _counted_and_contigs(spark, data_dir)
+    return pileup.pileup_alleles(pileup.pileup_sites(counted, contigs), contigs)
 
 
 def polish_from_alignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def polish_from_alignments(spark: SparkSession, data_dir: str, output_dir: str |
 
 def polish_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the positions that polishing changes, and the disputed ones that it leaves alone."""
-    return polishing.change_log(polishing.sites_from_placements(*_placements_and_contigs(spark, data_dir)))
+    return polishing.change_log(pileup.pileup_sites(*_counted_and_contigs(spark, data_dir)))
 
 
 def low_coverage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,18 +73,24 @@ def polish_assemblies(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def polish_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polish again and again until an assembly stops changing, at most five times."""
-    contigs, reads = read_tables(spark, data_dir, "assemblies", "short_reads")
-    clean = short_qc.clean_reads(short_qc.judge_pairs(restrict(reads, contigs, ISOLATE)))
-    return polishing.polish_until_stable(distinct_contigs(contigs), clean)
+    return polishing.polish_until_stable(*_contigs_and_clean_reads(spark, data_dir))
 
 
-def _placements_and_contigs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The decoded SAM records, and the contigs of the isolates that have any."""
-    records, contigs = read_tables(spark, data_dir, "sam_records", "assemblies")
-    aligned = records.select(*ISOLATE).distinct()
-    return placements.decode_sam_records(records), checkpoint(distinct_contigs(contigs).join(aligned, ISOLATE))
+def polishing_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much one pass of polishing improves each assembly, and which it leaves with errors."""
+    contigs, clean = _contigs_and_clean_reads(spark, data_dir)
+    polished = polishing.polish_contigs(contigs, clean)
+    return polishing.polishing_gain(contigs, polished, read_table(spark, data_dir, "short_reads"))
+
+
+def _contigs_and_clean_reads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    assemblies, reads = read_tables(spark, data_dir, "assemblies", "short_reads")
+    contigs = checkpoint(distinct_contigs(assemblies))
+    return contigs, short_qc.clean_reads(short_qc.judge_pairs(restrict(reads, contigs, ISOLATE)))
 
 
 def _counted_and_contigs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    decoded, contigs = _placements_and_contigs(spark, data_dir)
-    return pileup.counted_placements(placements.filter_alignments(checkpoint(decoded.drop("record"))), contigs), contigs
+    """The SAM records that count in a pileup, and the contigs of the isolates that have any record."""
+    records, assemblies = read_tables(spark, data_dir, "sam_records", "assemblies")
+    contigs = checkpoint(distinct_contigs(assemblies).join(records.select(*ISOLATE).distinct(), ISOLATE))
+    return pileup.counted_sam_records(records, contigs), contigs

@@ -7,7 +7,8 @@ WITH placed AS (
     WHERE flag & 4 = 0 AND rname != '*' AND pos > 0
       AND regexp_full_match(cigar, '([0-9]{1,9}[MIDSH])+') AND NOT regexp_matches(cigar, '(^|[A-Z])0+[A-Z]')
 ), lenders AS (
-    SELECT library_id, sample, mate, qname, arg_min(upper(seq), line_no) AS lent, arg_min(strand, line_no) AS lent_strand
+    SELECT library_id, sample, mate, qname, arg_min(upper(seq), line_no) AS lent,
+           arg_min(strand, line_no) AS lent_strand
     FROM placed WHERE kind = 'primary' AND seq != '*' GROUP BY ALL
 ), decoded AS (
     SELECT library_id, sample, mate, line_no, qname AS read_id, rname AS contig_id, pos - 1 AS start_pos,

@@ -37,7 +37,9 @@ _LONGEST_NAME = 245
 
 def text_records(rows: DataFrame, path: Column, text: str, rank: str = "0", name: str = "''") -> DataFrame:
     """`rows` as text records. `text`, `rank` and `name` are SQL; the text includes its line ends."""
-    return rows.select(path.alias("path"), *exprs(f"bigint({rank}) AS rank", f"string({name}) AS name", f"{text} AS text"))
+    return rows.select(
+        path.alias("path"), *exprs(f"bigint({rank}) AS rank", f"string({name}) AS name", f"{text} AS text")
+    )
 
 
 def empty_files(rows: DataFrame, path: Column) -> DataFrame:
@@ -65,7 +67,9 @@ def write_files(location: Location, *records: DataFrame, receipt: Callable[[Data
         root.filesystem.delete_dir(staging.path)
 
 
-def read_chunks(paths: DataFrame, location: Location, chunk_bytes: float = CHUNK_BYTES, lines_per_record: int = 1) -> DataFrame:
+def read_chunks(
+    paths: DataFrame, location: Location, chunk_bytes: float = CHUNK_BYTES, lines_per_record: int = 1
+) -> DataFrame:
     """The text of the files below `location` that `paths` names, as rows of `path`, `first_line` and `content`.
 
     A file is streamed by one task, as gzip demands, and cut after whole records that end in a non-empty line.
@@ -130,7 +134,9 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]
             yield path, text.values[start:end].data
 
 
-def _publish(staging: Folder, root: Folder, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _publish(
+    staging: Folder, root: Folder, max_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     filesystem = root.filesystem
     for batch in batches:
         for file in batch.to_pylist():

@@ -72,7 +72,9 @@ class ShortReadQc(StreamingJob):
         "failed_pairs": "bigint(NOT passes1 AND NOT passes2)",
         "clean_bases": "if(passes1 AND passes2, length1 + length2, 0L)",
     }
-    result_columns = "library_id string, sample string, " + ", ".join(f"{n} bigint" for n in [*_TOTALS, "waiting_reads"])
+    result_columns = "library_id string, sample string, " + ", ".join(
+        f"{n} bigint" for n in [*_TOTALS, "waiting_reads"]
+    )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The well-formed reads that have not been seen before."""
@@ -92,7 +94,9 @@ class ShortReadQc(StreamingJob):
         sums = (f"zeroifnull(sum({name})) AS {name}" for name in [*self._TOTALS, "waiting_reads"])
         return {
             "clean": clean_reads(judged),
-            "waiting": per_read(judged.where(is_lone)).selectExpr(*SHORT_READ, "uncut_seq AS seq", "uncut_qual AS qual"),
+            "waiting": per_read(judged.where(is_lone)).selectExpr(
+                *SHORT_READ, "uncut_seq AS seq", "uncut_qual AS qual"
+            ),
             "totals": counts.groupBy(*ISOLATE).agg(*exprs(*sums)),
         }
 

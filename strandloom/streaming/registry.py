@@ -31,7 +31,8 @@ class ReadyIsolates(StreamingJob):
     """Watches a listing of files and appends an isolate to the table `ready` when its last read file lands."""
 
     output_mode = "update"
-    result_columns = "assembly_type string, library_id string, sample string, ready_at timestamp_ntz, input_bytes bigint"
+    result_columns = """assembly_type string, library_id string, sample string, ready_at timestamp_ntz,
+                        input_bytes bigint"""
 
     def __init__(self, sheets: DataFrame, state_dir: Location):
         super().__init__(sheets.sparkSession, state_dir)
@@ -40,7 +41,9 @@ class ReadyIsolates(StreamingJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """Count each isolate's files. A file counts once, so the count reaches its goal in exactly one batch."""
         paths = "array_distinct(array(r1_path, r2_path, if(assembly_type = 'hybrid', long_path, r1_path)))"
-        needs = first_read_paths(self.sheets).selectExpr(*TARGET, f"size({paths}) AS needed", f"explode({paths}) AS path")
+        needs = first_read_paths(self.sheets).selectExpr(
+            *TARGET, f"size({paths}) AS needed", f"explode({paths}) AS path"
+        )
         return (
             arrivals.where("incomplete IS NOT TRUE")
             .dropDuplicates(["path"])

@@ -44,7 +44,9 @@ def average_linkage(names, millionths):
     clusters = {name: [name] for name in names}
     totals = {pair: millionths(*pair) for pair in combinations(sorted(names), 2)}
     while totals:
-        mean, a, b = min((Fraction(total, len(clusters[a]) * len(clusters[b])), a, b) for (a, b), total in totals.items())
+        mean, a, b = min(
+            (Fraction(total, len(clusters[a]) * len(clusters[b])), a, b) for (a, b), total in totals.items()
+        )
         if mean > 200_000:
             break
         clusters[a] += clusters.pop(b)
@@ -68,7 +70,9 @@ def qc_clusters(tables):
         clusters, distances = grouped(contigs, "cluster_id"), _distances(tables, isolate)
         n_drafts = len(grouped(contigs, "assembler", "subset"))
         support = {
-            name: sum(max(c.cluster_weight for c in draft) for draft in grouped(members, "assembler", "subset").values())
+            name: sum(
+                max(c.cluster_weight for c in draft) for draft in grouped(members, "assembler", "subset").values()
+            )
             for name, members in clusters.items()
         }
         for name, members in clusters.items():

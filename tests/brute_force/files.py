@@ -7,7 +7,9 @@ from tests.brute_force.reads import clean_reads, kept_reads
 from tests.support import Row, grouped
 
 EXPORT_HEADER = "Run ReleaseDate bases LibraryStrategy LibrarySource LibraryLayout BioProject BioSample SampleName"
-EXPORT_COLUMNS = "run release_date bases library_strategy library_source library_layout bioproject biosample sample_name"
+EXPORT_COLUMNS = (
+    "run release_date bases library_strategy library_source library_layout bioproject biosample sample_name"
+)
 DRAFT_PATH = r"results/([^/]+)/hybrid_assembly/([^/]+)/assembly/Autocycler/input_assemblies/([^/]+)_([0-9]{2})\.fasta"
 STAGES = {
     "short_qc": ("hybrid short", "r1_path r2_path", "r1_clean r2_clean qc_html qc_json"),

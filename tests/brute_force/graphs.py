@@ -44,7 +44,9 @@ def _de_bruijn_chains(kmers):
     nodes = {*kmers, *map(other_strand, kmers)}
     after = {x: [x[1:] + base for base in "ACGT" if x[1:] + base in nodes] for x in nodes}
     before = {x: [base + x[:-1] for base in "ACGT" if base + x[:-1] in nodes] for x in nodes}
-    joined = {x: y for x in nodes for y in after[x] if after[x] == [y] and before[y] == [x] and canonical(x) != canonical(y)}
+    joined = {
+        x: y for x in nodes for y in after[x] if after[x] == [y] and before[y] == [x] and canonical(x) != canonical(y)
+    }
     for chain, circular in _chains(nodes, joined):
         yield chain, circular, not before[chain[0]] or not after[chain[-1]]
 
@@ -95,7 +97,10 @@ def contig_unitig_paths(tables):
                 before[y].add(x)
         nodes = after.keys() - {""}
         joined = {
-            x: y for x in nodes for y in after[x] if y and after[x] == {y} and before[y] == {x} and canonical(x) != canonical(y)
+            x: y
+            for x in nodes
+            for y in after[x]
+            if y and after[x] == {y} and before[y] == {x} and canonical(x) != canonical(y)
         }
         unitigs = sorted({canonical(_spell(chain)) for chain, _ in _chains(nodes, joined)}, key=lambda s: (-len(s), s))
         opened_by = {}
@@ -123,7 +128,9 @@ _SHAPES = {
 def _check_graph(lines):
     lines = sorted({line.line_no: line for line in lines}.values(), key=lambda line: line.line_no)
     split = [(line, *(line.line or "").split("\t")) for line in lines]
-    sound = {line.line_no for line, kind, *_ in split if re.fullmatch(rf"(?s){_SHAPES.get(kind)}(\t.*)?", line.line or "")}
+    sound = {
+        line.line_no for line, kind, *_ in split if re.fullmatch(rf"(?s){_SHAPES.get(kind)}(\t.*)?", line.line or "")
+    }
     segments = {fields[0] for line, kind, *fields in split if kind == "S" and line.line_no in sound}
     seen = set()
     for line, kind, *fields in split:
@@ -167,7 +174,9 @@ def spell_gfa_paths(tables):
         stated = {((link.record_name, link.from_strand), (link.to_name, link.to_strand)) for link in links}
         linked = stated | {((b, flip[t]), (a, flip[s])) for (a, s), (b, t) in stated}
         for path in paths:
-            seq = "".join(segments[n].seq if strand == "+" else other_strand(segments[n].seq) for n, strand in path.steps)
+            seq = "".join(
+                segments[n].seq if strand == "+" else other_strand(segments[n].seq) for n, strand in path.steps
+            )
             missing = sum(pair not in linked for pair in pairwise(path.steps))
             yield Row(path, path_name=path.record_name, seq=seq, path_length=len(seq), missing_links=missing)
 

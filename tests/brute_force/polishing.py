@@ -3,7 +3,6 @@
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from functools import cache
 from itertools import groupby
 from math import ceil
 
@@ -11,7 +10,7 @@ import numpy as np
 
 from tests.brute_force.consensus import consensus_assembly
 from tests.brute_force.reads import clean_reads, kept_reads, targets
-from tests.support import Row, grouped, other_strand, words
+from tests.support import Row, count_kmers, grouped, other_strand, words
 
 # A cost ranks by edits, then gaps, then the end position.
 GAP_UNIT, EDIT = 10**8, 10**12
@@ -28,7 +27,9 @@ def _placements_in(read, window):
         costs.insert(0, np.minimum.accumulate((best + GAP * ends)[::-1])[::-1] - GAP * ends)
     matches = {start: cost // GAP_UNIT for start, cost in enumerate(costs[0].tolist()) if cost < 11 * EDIT}
     for start, rank in matches.items():
-        if any((other_rank, other) < (rank, start) and abs(other - start) <= 10 for other, other_rank in matches.items()):
+        if any(
+            (other_rank, other) < (rank, start) and abs(other - start) <= 10 for other, other_rank in matches.items()
+        ):
             continue
         i, j, path = 0, start, ""
         while i < len(read):
@@ -169,6 +170,20 @@ def polish_assemblies(tables):
         yield from polish(contigs, align(clean_reads(tables)[isolate], contigs))
 
 
+def polishing_gain(tables):
+    solid = grouped((row for row in tables.short_read_kmer_counts if row.n >= 3), "isolate")
+    stages = {"before": tables.well_formed_assemblies, "after": list(polish_assemblies(tables))}
+    for row in map(Row, tables.assembly_kmer_accuracy):
+        known = {found.kmer for found in solid[row.isolate]}
+        for stage, contigs in stages.items():
+            counts = count_kmers((contig.seq for contig in contigs if contig.isolate == row.isolate), 21)
+            unsupported = sum(counts[kmer] for kmer in counts.keys() - known)
+            row[f"unsupported_kmers_{stage}"] = unsupported
+            row[f"error_rate_{stage}"] = 1 - (1 - unsupported / counts.total()) ** (1 / 21) if counts else None
+            row[f"completeness_{stage}"] = len(known & counts.keys()) / len(known) if known else None
+        yield row
+
+
 def polish_until_stable(tables):
     for isolate, originals in grouped(tables.well_formed_assemblies, "isolate").items():
         contigs, passes, converged = originals, 0, False

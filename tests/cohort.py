@@ -47,7 +47,9 @@ ADAPTERS = {1: "AGATCGGAAGAGCACACGTCTGAACTCCAGTCA", 2: "AGATCGGAAGAGCGTCGTGTAGGG
 HYBRID, CLONE, TANGLED = ("20240101-LAB", "007"), ("20240202-LAB", "007"), ("20240101-LAB", "ward 3/b")
 SWAPPED, SPARSE, BROKEN = ("20240202-LAB", "株_1"), ("20240202-LAB", ".."), ("20240202-LAB", "NA")
 GENOMES = {HYBRID: [CHROMOSOME, PLASMID], CLONE: [CHROMOSOME, PLASMID], TANGLED: [TANGLE], SWAPPED: [PHAGE]}
-MALFORMED = [(None, "II"), ("AC", None), ("", ""), ("acgt", "IIII"), ("ACG", "II"), ("AC\n", "III"), ("AC", "I "), ("AC", "é")]
+MALFORMED = [
+    (None, "II"), ("AC", None), ("", ""), ("acgt", "IIII"), ("ACG", "II"), ("AC\n", "III"), ("AC", "I "), ("AC", "é")
+]
 DAY = datetime(2024, 3, 10)
 
 
@@ -85,9 +87,13 @@ def sample_sheets(rng):
 
 
 def file_listing(rng, sheets):
-    files = dict.fromkeys(["notes.txt", "results/", "results/L1/x", "results/L1/short_assembly/s1", "raw_sequencing_reads/x"], 0)
+    files = dict.fromkeys(
+        ["notes.txt", "results/", "results/L1/x", "results/L1/short_assembly/s1", "raw_sequencing_reads/x"], 0
+    )
     for _, _, kind, _, _, _, sample, library, *filenames in sheets:
-        files |= {name if name[:1] == "/" else f"raw_sequencing_reads/{name}": 0 for name in filenames if name is not None}
+        files |= {
+            name if name[:1] == "/" else f"raw_sequencing_reads/{name}": 0 for name in filenames if name is not None
+        }
         for hour, stage in enumerate(layout.WORKFLOWS.get(kind, [])[: rng.randrange(9)], 1):
             endings = (layout.ARTIFACTS[artifact].format(sample=sample) for artifact in stage.outputs)
             if (library, sample) not in (HYBRID, SPARSE, BROKEN):
@@ -95,34 +101,52 @@ def file_listing(rng, sheets):
     for path, hour in files.items():
         if "own" in path or rng.random() < 0.94:
             modified_at = rng.choice([DAY + timedelta(hours=hour)] * 18 + [DAY + timedelta(days=1), None])
-            yield path, rng.choice([0, 512, None]), modified_at, "own" not in path and rng.choice([False, None] * 9 + [True])
+            yield path, rng.choice([0, 512, None]), modified_at, "own" not in path and rng.choice(
+                [False, None] * 9 + [True]
+            )
 
 
 def inbox_files(rng):
     header = "Run,ReleaseDate,bases,LibraryStrategy,LibrarySource,LibraryLayout,BioProject,BioSample,SampleName"
     dates = ["2020-02-29", "2021-02-29", "2020-01-05 10:00:00", "2020-01-05 24:00:00", "2020-1-5", "0000-01-01", ""]
     sizes = ["007", "-5", "1e5", " 5", "9" * 18, "9" * 19, "٥"]
-    runs = "".join(f"RUN{i},{day},{size},WGS,GENOMIC,PAIRED,P1,SAM{i},NA\n" for i, (day, size) in enumerate(zip(dates, sizes)))
+    runs = "".join(
+        f"RUN{i},{day},{size},WGS,GENOMIC,PAIRED,P1,SAM{i},NA\n" for i, (day, size) in enumerate(zip(dates, sizes))
+    )
     sheet = "sample,library_ID,short_R1_filename,short_R2_filename"
     drafts = "results/L1/hybrid_assembly/007/assembly/Autocycler/input_assemblies"
     contents = {
-        "meta/P1_SraRunInfo.csv": f'\ufeff{header}\r\n\r\n{runs}{header}\nRUN8,,5\n,\n""\nR,,,,,,,,"a ""b"",\nc",surplus',
-        "meta/P2_SraRunInfo.csv": f"\nSampleName,other,{header}\n007,x,RUN9,2020-03-01,5,WGS,GENOMIC,SINGLE,P2,SAM9,later\n",
+        "meta/P1_SraRunInfo.csv": (
+            f'\ufeff{header}\r\n\r\n{runs}{header}\nRUN8,,5\n,\n""\nR,,,,,,,,"a ""b"",\nc",surplus'
+        ),
+        "meta/P2_SraRunInfo.csv": (
+            f"\nSampleName,other,{header}\n007,x,RUN9,2020-03-01,5,WGS,GENOMIC,SINGLE,P2,SAM9,later\n"
+        ),
         "meta/P3_SraRunInfo.csv": header.replace("bases", "Bases") + "\nRUN1\n",
         "meta/P4_SraRunInfo.csv": "",
         "meta/P5_SraRunInfo.csv": None,
         "meta/P1_SraRunInfo.csv.bak": f"{header}\nRUN1\n",
-        "samples/hybrid_assembly/a.csv": f"long_filename,{sheet}\nl.fastq.gz,007,L1,1.fastq,2.fastq.gz\nx,007,L1,y,z\n,,L1,1.fastq\n",
+        "samples/hybrid_assembly/a.csv": (
+            f"long_filename,{sheet}\nl.fastq.gz,007,L1,1.fastq,2.fastq.gz\nx,007,L1,y,z\n,,L1,1.fastq\n"
+        ),
         "samples/hybrid_assembly/b.csv": f"{sheet}\nlacks,L1,a,column\n",
-        "samples/short_assembly/a.csv": f"{sheet},long_filename\r\n NA,L1,1.fastq,1.fastq,l.fastq.gz\r\ns,L1,absent,empty.fastq",
+        "samples/short_assembly/a.csv": (
+            f"{sheet},long_filename\r\n NA,L1,1.fastq,1.fastq,l.fastq.gz\r\ns,L1,absent,empty.fastq"
+        ),
         "samples/short_assembly/old/a.csv": f"{sheet}\nnested,L1,1.fastq,2.fastq.gz\n",
         "samples/long_assembly/a.csv": f"{sheet},long_filename\nlong,L1,,,l.fastq.gz\n",
-        "raw_sequencing_reads/1.fastq": "@a/1/1 x\nACGT\n+a\n@III\n@b\tx\nAC\n+\nI\n\n\n\n\n@\nN\n+\n!\n@c/3\nA\n+\n+\n\n\n",
-        "raw_sequencing_reads/2.fastq.gz": "@a/2\r\nAC\r\n+\r\nII\r\n@a/2\r\nAC\r\n+\r\nII\r\nb\r\nA\r\n+\r\nI\r\n@cut\r\nAC",
+        "raw_sequencing_reads/1.fastq": (
+            "@a/1/1 x\nACGT\n+a\n@III\n@b\tx\nAC\n+\nI\n\n\n\n\n@\nN\n+\n!\n@c/3\nA\n+\n+\n\n\n"
+        ),
+        "raw_sequencing_reads/2.fastq.gz": (
+            "@a/2\r\nAC\r\n+\r\nII\r\n@a/2\r\nAC\r\n+\r\nII\r\nb\r\nA\r\n+\r\nI\r\n@cut\r\nAC"
+        ),
         "raw_sequencing_reads/l.fastq.gz": "".join(f"@r{i}\n{bases(rng, 9)}\n+\n{'@' * 9}\n" for i in range(20)),
         "raw_sequencing_reads/empty.fastq": "\n\r\n",
         "raw_sequencing_reads/lost.fastq": None,
-        f"{drafts}/my_tool_01.fasta": "x\n>a depth=1.5\tcircular=TRUE >é\r\nac\r\n\r\nGT\n>empty\n>\nN\n>bad\nA C\n>b depth=1. depth=2\nA",
+        f"{drafts}/my_tool_01.fasta": (
+            "x\n>a depth=1.5\tcircular=TRUE >é\r\nac\r\n\r\nGT\n>empty\n>\nN\n>bad\nA C\n>b depth=1. depth=2\nA"
+        ),
         f"{drafts}/flye_1.fasta": ">a\nACGT\n",
         f"{drafts}/flye_02.fasta": None,
         f"{drafts}/flye_03.fasta": "",
@@ -144,7 +168,9 @@ def short_reads(rng):
             insert = stretch(rng, ring, rng.randrange(20, 200) if number % 8 == 0 else rng.randrange(280, 340))
             for mate, strand in enumerate([insert, other_strand(insert)], 1):
                 seq = mutate(rng, (strand + ADAPTERS[mate] + "G" * 100)[: rng.choice([100] * 5 + [76])], 0.003, False)
-                seq = rng.choice([seq] * 90 + [seq[:14], seq[:30], seq[:40] + "NNNNNN" + seq[46:], "N" + seq[1:], "G" * 50])
+                seq = rng.choice(
+                    [seq] * 90 + [seq[:14], seq[:30], seq[:40] + "NNNNNN" + seq[46:], "N" + seq[1:], "G" * 50]
+                )
                 qual = "".join(rng.choices(rng.choice(["I?5>"] * 30 + ["//000"]), k=len(seq)))
                 read = rng.choice([(seq, qual)] * 400 + MALFORMED)
                 yield from ((*isolate, f"r{number}.{copy}", mate, *read) for copy in range(1 + (number % 50 == 1)))
@@ -181,7 +207,9 @@ def draft_contigs(rng):
         for assembler in ["flye", "canu", "plassembler", "raven", "Raven"][: 2 if isolate == BROKEN else 5]:
             for subset in ["01", "04"]:
                 contigs = [("bad depth=900", rng.choice(["", "AC-GT", None])), (None, bases(rng, rng.choice([30, 90])))]
-                contigs.append(("part depth=" + rng.choice(["3", "03.0", "2.999999999999999999", "0"]), replicons[0][:200]))
+                contigs.append(
+                    ("part depth=" + rng.choice(["3", "03.0", "2.999999999999999999", "0"]), replicons[0][:200])
+                )
                 for seq in replicons:
                     linear = isolate in (SWAPPED, TANGLED)
                     if (isolate, assembler, subset) == (CLONE, "raven", "01"):
@@ -204,7 +232,8 @@ def assemblies(rng):
     for isolate, replicons in {**GENOMES, BROKEN: [PHAGE], SPARSE: ["ACGTN"]}.items():
         for number, seq in enumerate(replicons if isolate != CLONE else [PLASMID[:512], PHAGE], 1):
             seq = mutate(rng, seq, 0.005) if isolate != CLONE else seq
-            yield *isolate, str(number), rng.choice([f"{number} length={len(seq)} circular=true", None]), seq.capitalize()
+            header = rng.choice([f"{number} length={len(seq)} circular=true", None])
+            yield *isolate, str(number), header, seq.capitalize()
         yield *isolate, "9", "9", rng.choice(["", None, "AC GT"])
 
 
@@ -215,7 +244,9 @@ def sam_records(rng, contigs):
             continue
         contig = contig.upper()
         # Sites at which some share of the reads shows something else.
-        variants = {pos: (rng.choice(["", "A", "N", "CT", "GAA"]), rng.choice([0.2, 0.8, 1])) for pos in range(0, 2000, 32)}
+        variants = {
+            pos: (rng.choice(["", "A", "N", "CT", "GAA"]), rng.choice([0.2, 0.8, 1])) for pos in range(0, 2000, 32)
+        }
         variants |= {510: ("", 1), 511: rng.choice([("", 1), ("TT", 1)])}
         for number in range(len(contig) // 5):
             left = rng.randrange(len(contig) - 70)
@@ -235,7 +266,10 @@ def sam_records(rng, contigs):
                     yield (
                         *(library, sample, mate, line_no, f"q{name}.{number}", flag ^ rng.choice([0] * 30 + [4, 16])),
                         *(rng.choice([name] * 60 + ["*", "7"]), rng.choice([start + 1] * 90 + [0]), 60),
-                        *(rng.choice([cigar] * 150 + odd_cigars), rng.choice([seq] * (2 if hit else 30) + [seq.lower(), "*"])),
+                        *(
+                            rng.choice([cigar] * 150 + odd_cigars),
+                            rng.choice([seq] * (2 if hit else 30) + [seq.lower(), "*"]),
+                        ),
                         rng.choice(["".join(rng.choices("#5I", k=len(seq)))] * 9 + ["*"]),
                         rng.choice([["NM:i:1"]] * 40 + [None, [], ["NM:i:11"], ["NM:i:x", None, "NM:i:10", "NM:i:99"]]),
                     )
@@ -271,7 +305,9 @@ def write_cohort(folder: Path, seed: int = 0) -> None:
     unique = {"sample_sheets": sheets, "file_listing": file_listing(rng, sheets)}
     unique |= {"runinfo": runinfo(rng), "inbox_files": inbox_files(rng)}
     with_repeats = {"assemblies": contigs, "sam_records": sam_records(rng, contigs)}
-    with_repeats |= {make.__name__: make(rng) for make in [archive_spots, short_reads, long_reads, draft_contigs, gfa_lines]}
+    with_repeats |= {
+        make.__name__: make(rng) for make in [archive_spots, short_reads, long_reads, draft_contigs, gfa_lines]
+    }
     for name, made in (unique | with_repeats).items():
         rows = list(made)
         rows += rng.choices(rows, k=len(rows) // 8) if name in with_repeats else []

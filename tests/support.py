@@ -64,7 +64,9 @@ def assert_same_rows(actual: DataFrame | list[Row], expected: Iterable[Row]) ->
     """Compare in any order and on the columns of `actual`. Fractions and floats may differ by rounding."""
     actual, expected = rows_of(actual) if isinstance(actual, DataFrame) else actual, list(expected)
     columns = list(actual[0]) if actual else []
-    left, right = (Counter(tuple(_hashable(row[name]) for name in columns) for row in rows) for rows in (actual, expected))
+    left, right = (
+        Counter(tuple(_hashable(row[name]) for name in columns) for row in rows) for rows in (actual, expected)
+    )
     surplus, lacking = (sorted(rows.elements(), key=_without_floats) for rows in (left - right, right - left))
     differing = [pair for pair in zip(surplus, lacking) if not _close(*pair)]
     assert len(surplus) == len(lacking), f"{columns}: surplus {surplus[:2]}, lacking {lacking[:2]}"
@@ -105,7 +107,10 @@ def words(seq: str, k: int) -> list[str]:
 
 def count_kmers(seqs: Iterable[str], k: int) -> Counter:
     return Counter(
-        min(pair) for seq in seqs for pair in zip(words(seq, k), words(other_strand(seq), k)[::-1]) if "N" not in pair[0]
+        min(pair)
+        for seq in seqs
+        for pair in zip(words(seq, k), words(other_strand(seq), k)[::-1])
+        if "N" not in pair[0]
     )
 
 

@@ -40,8 +40,15 @@ def test_similar_isolates_are_the_clones_and_the_copies(spark, cohort, tmp_path)
     copies = table.selectExpr("'copy of ' || library_id AS library_id", "* EXCEPT (library_id)")
     table.union(copies).write.parquet(str(tmp_path / "short_reads.parquet"))
     solid = grouped((row for row in cohort.short_read_kmer_counts if row.n >= 3), "isolate")
-    contents = {(prefix + lib, name): {row.kmer for row in solid[lib, name]} for lib, name in solid for prefix in ["", "copy of "]}
-    exact = {(a, b): len(contents[a] & contents[b]) / len(contents[a] | contents[b]) for a, b in combinations(sorted(contents), 2)}
+    contents = {
+        (prefix + lib, name): {row.kmer for row in solid[lib, name]}
+        for lib, name in solid
+        for prefix in ["", "copy of "]
+    }
+    exact = {
+        (a, b): len(contents[a] & contents[b]) / len(contents[a] | contents[b])
+        for a, b in combinations(sorted(contents), 2)
+    }
     found = {(row[:2], row[2:4]): row.est_similarity for row in kmers.similar_isolates(spark, str(tmp_path)).collect()}
     assert found == pytest.approx({pair: value for pair, value in exact.items() if value >= 0.7}, abs=0.05)
     assert min(found.values()) < max(found.values()) == 1
@@ -98,7 +105,9 @@ def test_coverage_model_recovers_the_spectrum_it_is_given(spark):
         return math.exp(n * math.log(mean) - mean - math.lgamma(n + 1))
 
     def spectrum(depth):
-        kmers = {n: 3e5 * 0.05 ** (n - 1) + 9e4 * poisson(depth, n) + 5e3 * poisson(2 * depth, n) for n in range(1, 900)}
+        kmers = {
+            n: 3e5 * 0.05 ** (n - 1) + 9e4 * poisson(depth, n) + 5e3 * poisson(2 * depth, n) for n in range(1, 900)
+        }
         return [("lab", str(depth), n, round(count)) for n, count in kmers.items() if count >= 0.5]
 
     rows = [*spectrum(12), *spectrum(300), ("lab", "300", 10**7, 1), ("lab", "errors only", 1, 500)]

@@ -17,7 +17,10 @@ def results(run_ahead, spark, cohort):
 def test_result_is_as_defined(job, results, cohort):
     rows = results[job].result()
     if job == "assembly_metrics":
-        assert all(re.fullmatch(r"\d{8} strandloom [\d.]+", f"{row.pop('assembly_date')} {row.pop('assembler')}") for row in rows)
+        assert all(
+            re.fullmatch(r"\d{8} strandloom [\d.]+", f"{row.pop('assembly_date')} {row.pop('assembler')}")
+            for row in rows
+        )
     assert rows
     assert_same_rows(rows, expected_rows(job, cohort))
 

@@ -80,7 +80,9 @@ def test_failed_write_leaves_the_earlier_file(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.rglob("*") if path.is_file()] == ["0\n1\n"]
 
 
-@pytest.mark.parametrize("name", ["load_runinfo_exports", "load_sample_sheets", "ingest_fastq_files", "ingest_draft_fasta"])
+@pytest.mark.parametrize(
+    "name", ["load_runinfo_exports", "load_sample_sheets", "ingest_fastq_files", "ingest_draft_fasta"]
+)
 def test_folder_loads_like_the_inbox_table(name, spark, cohort, inbox, tmp_path):
     assert_same_rows(getattr(ingest, name)(DeliveredFolder(spark, inbox), tmp_path), expected_rows(name, cohort))
     reports = [json_lines(path) for path in tmp_path.glob("reports/*")]
@@ -102,9 +104,12 @@ def test_cut_off_gzip_is_quarantined(spark, tmp_path):
 
 def test_short_read_files_hold_the_routed_reads(spark, cohort, tmp_path):
     reads.short_read_qc(spark, cohort.folder, tmp_path)
-    routed = grouped(sorted(expected_rows("short_read_qc", cohort), key=lambda read: read.read_id), "isolate", "mate", "route")
+    routed = grouped(
+        sorted(expected_rows("short_read_qc", cohort), key=lambda read: read.read_id), "isolate", "mate", "route"
+    )
     for mate, route in [(1, "clean"), (2, "clean"), (1, "unpaired"), (2, "unpaired")]:
-        assert read_text(artifact(tmp_path, "routed_reads", mate=mate, route=route)) == fastq_text(routed[HYBRID, mate, route])
+        written = read_text(artifact(tmp_path, "routed_reads", mate=mate, route=route))
+        assert written == fastq_text(routed[HYBRID, mate, route])
     reports = [line for path in tmp_path.rglob("*_report.json") for line in json_lines(path)]
     assert_same_rows(reports, expected_rows("qc_summary", cohort))
     quarantined = sum(len(json_lines(path)) for path in tmp_path.rglob("quarantine/*"))

@@ -38,7 +38,8 @@ def test_kmer_counts_survive_dealing(seqs, k, n_shards):
 def test_insert_sizes(fragments):
     first = [(seq + extra)[:length] for seq, length, _, extra in fragments]
     second = [(extra + other_strand(seq))[:length] for seq, _, length, extra in fragments]
-    assert reads.find_insert_sizes(column(first), column(second), 30, 5).to_pylist() == list(map(insert_size, first, second))
+    found = reads.find_insert_sizes(column(first), column(second), 30, 5)
+    assert found.to_pylist() == list(map(insert_size, first, second))
 
 
 @thorough

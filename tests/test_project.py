@@ -9,7 +9,7 @@ from strandloom.operators.manifest import pending_stages
 from strandloom.plans.curation import read_curated_sheets
 from strandloom.sources.folders import list_files
 from tests.brute_force import expected_rows
-from tests.cohort import CHROMOSOME, CLONE, HYBRID, PLASMID
+from tests.cohort import CHROMOSOME, CLONE, HYBRID, PLASMID, write_table
 from tests.support import fastq_text, grouped, modification_times, other_strand, read_text
 
 # The accessions are made up for the test.
@@ -27,15 +27,18 @@ RUN7,999,PRJ1,SAM3,iso 3,RNA-Seq,GENOMIC,PAIRED,2019-12-31 00:00:00
 @pytest.fixture
 def project(cohort, tmp_path):
     folder = tmp_path / "my project"
-    short, long = grouped(cohort.well_formed_short_reads, "isolate", "mate"), grouped(cohort.well_formed_long_reads, "isolate")
-    runs = {"RUN1": long[HYBRID]}
-    runs |= {f"{run}_{mate}": short[isolate, mate] for run, isolate in [("RUN3", HYBRID), ("RUN5", CLONE)] for mate in (1, 2)}
-    files = {f"raw_sequencing_reads/{run}.fastq.gz": gzip.compress(fastq_text(reads).encode()) for run, reads in runs.items()}
+    short = grouped(cohort.well_formed_short_reads, "isolate", "mate")
+    runs = {
+        f"{run}_{mate}": short[isolate, mate] for run, isolate in [("RUN3", HYBRID), ("RUN5", CLONE)] for mate in (1, 2)
+    }
+    files = {
+        f"raw_sequencing_reads/{run}.fastq.gz": gzip.compress(fastq_text(reads).encode()) for run, reads in runs.items()
+    }
     files["bioproject_metadata/PRJ1_SraRunInfo.csv"] = EXPORT.encode()
     # Both drafts lack the same base, so that only polishing can restore it.
     draft = f">1 circular=true\n{CHROMOSOME}\n>2\n{PLASMID[:500]}\n{PLASMID[501:]}\n"
-    for name in ["flye_01", "raven_02"]:
-        files[f"results/20210304-PRJ1/hybrid_assembly/E__coli_K_12/assembly/Autocycler/input_assemblies/{name}.fasta"] = draft.encode()
+    drafts = "results/20210304-PRJ1/hybrid_assembly/E__coli_K_12/assembly/Autocycler/input_assemblies"
+    files |= {f"{drafts}/{name}.fasta": draft.encode() for name in ["flye_01", "raven_02"]}
     for path, content in files.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)
@@ -50,6 +53,11 @@ def test_project_is_curated_assembled_and_then_left_alone(spark, cohort, project
         "long_assembly": ["SAM3,PRJ1,iso_3,20191231-PRJ1,,,RUN6.fastq.gz"],
     }
 
+    long_reads = grouped(cohort.well_formed_long_reads, "isolate")[HYBRID]
+    spots = (("RUN1", number, read.seq, read.qual, None) for number, read in enumerate(long_reads, 1))
+    write_table(project.parent / "archive_spots.parquet", "archive_spots", spots)
+    main(["fetch", str(project), str(project.parent)])
+
     main(["assemble_short", str(project)])
     main(["assemble_hybrid", str(project), "--outside-drafts", "--save", str(project / "contigs")])
     stages = pending_stages(read_curated_sheets(spark, project / "samples"), list_files(spark, project))

@@ -28,7 +28,9 @@ def test_curating_again_changes_no_sheet(spark, cohort, tmp_path):
     assert sheets.pop(hand_written) == b"sample\nmine\n"
     header = b"BioSample,BioProject,sample,library_ID,short_R1_filename,short_R2_filename,long_filename\n"
     assert [content[: len(header)] for content in sheets.values()] == [header] * 3
-    as_read = (Row({name: value or None for name, value in row.items()}, export_id=None) for row in cohort.curate_sample_sheets)
+    as_read = (
+        Row({name: value or None for name, value in row.items()}, export_id=None) for row in cohort.curate_sample_sheets
+    )
     assert_same_rows(again, as_read)
 
 
