@@ -93,6 +93,8 @@ def count_shared_kmers(shard: pa.Table, k: int, max_holders: int | None = None)
     rows = [np.empty((4, 0), np.int64)]
     for member in pc.index_in(asking, found.names).to_pylist():
         sets = sets_of_member[member]
+        if not len(sets):
+            continue
         counted = np.minimum(sizes[sets], max_holders or n_members)
         partners, shared = _sum_by(holders[spans(starts[sets], counted)], np.repeat(weights[sets], counted))
         others = np.stack([np.full_like(shared, member), partners, shared, np.zeros_like(shared)])

@@ -2,7 +2,6 @@
 
 import heapq
 from collections import defaultdict
-from fractions import Fraction
 from typing import Any
 
 import numpy as np
@@ -32,10 +31,11 @@ def merge_by_average(edges: pa.Table, min_similarity: int) -> dict[str, Any]:
     nodes, a, b = _number_nodes(edges)
     size = dict(zip([*a.tolist(), *b.tolist()], edges["size_a"].to_pylist() + edges["size_b"].to_pylist()))
     similarity: dict[int, dict[int, int]] = defaultdict(dict)
-    queue: list[tuple[Fraction, int, int]] = []
+    queue: list[tuple[int, int, int]] = []
 
-    def priority(x: int, y: int) -> tuple[Fraction, int, int]:
-        return Fraction(-similarity[x][y], size[x] * size[y]), min(x, y), max(x, y)
+    def priority(x: int, y: int) -> tuple[int, int, int]:
+        # With this many binary places, different means never round to the same number.
+        return -((similarity[x][y] << 128) // (size[x] * size[y])), min(x, y), max(x, y)
 
     def connect(x: int, y: int, total: int) -> None:
         similarity[x][y] = similarity[y][x] = total

@@ -10,6 +10,8 @@ _COPIES = np.array([[1], [2], [3]])
 _ITERATIONS = 40
 # Counts this many times the depth come from adapters and tails of G, not from the genome.
 _MAX_COPIES = 8
+# Bacterial genomes are mostly single-copy, so a wide peak must not be explained as repeats of a lower one.
+_MAX_REPEAT_WEIGHT = 0.08
 
 
 def fit_spectrum(spectrum: pa.Table, k: int) -> dict[str, Any]:
@@ -32,6 +34,7 @@ def fit_spectrum(spectrum: pa.Table, k: int) -> dict[str, Any]:
         share = np.exp(likelihood - likelihood.max(axis=0))
         assigned = n_kmers * share / share.sum(axis=0) + 1e-9
         weights, in_peaks = assigned.sum(axis=1) / assigned.sum(), assigned[1:-1]
+        weights[2:4] = np.minimum(weights[2:4], _MAX_REPEAT_WEIGHT * weights[1])
         recurrence = min(max(1 - assigned[0].sum() / (assigned[0] @ count), 1e-6), 0.95)
         depth = (in_peaks * count).sum() / (in_peaks * _COPIES).sum()
         dispersion = max((in_peaks * (count - _COPIES * depth) ** 2 / (_COPIES * depth)).sum() / in_peaks.sum(), 1)

@@ -1,16 +1,17 @@
-"""Grouping of an isolate's draft contigs by the replicon that they stand for."""
+"""Grouping of an isolate's draft contigs by the replicon that they stand for.
 
-from functools import partial
+Contigs with the same sequence are twins. Only the first of them is compared with other contigs, on behalf of
+all, so copies add no pairs.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.sql import exprs
-from strandloom.kernels.graphs import merge_by_average
 from strandloom.operators.fragments import shared_kmer_counts
-from strandloom.scaling.checkpoints import checkpoint, checkpoint_measuring
+from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.components import connected_components
-from strandloom.scaling.skew import apply_per_shard, attach, with_row_shard_count
+from strandloom.scaling.skew import attach
 from strandloom.schemas import CLUSTER, CONTIG, ISOLATE
 
 DRAFT_K = 51
@@ -19,25 +20,41 @@ MILLION = 1_000_000
 MAX_DISTANCE = 200_000
 
 
+def find_twins(contigs: DataFrame, k: int = DRAFT_K) -> DataFrame:
+    """Add the id of each contig's `first_twin` and their number `n_twins`, the contig itself included.
+
+    A contig without k-mers is at distance 1 even from its copies, and so is nobody's twin.
+    """
+    digested = contigs.selectExpr("*", f"if(seq RLIKE '[ACGT]{{{k}}}', sha2(seq, 256), NULL) AS digest")
+    twins = (
+        digested.groupBy(*ISOLATE, "digest")
+        .agg(*exprs("min(contig_id) AS first_twin", "count(*) AS n_twins"))
+        .where("n_twins > 1")
+    )
+    return attach(digested, twins, [*ISOLATE, "digest"], "left").selectExpr(
+        *contigs.columns, "coalesce(first_twin, contig_id) AS first_twin", "coalesce(n_twins, 1) AS n_twins"
+    )
+
+
 def contig_overlaps(contigs: DataFrame, k: int = DRAFT_K) -> DataFrame:
-    """Each ordered pair of an isolate's contigs that share k-mers: `shared_kmers`, `kmers_a` and `kmers_b`."""
-    members = contigs.selectExpr(*ISOLATE, "contig_id AS member", "seq", "true AS asking")
-    own_kmers = "max(if(member = partner, n_shared, NULL)) OVER (PARTITION BY library_id, sample, {})"
-    return (
-        shared_kmer_counts(members, ISOLATE, k)
-        .selectExpr(
-            *ISOLATE,
-            "member AS contig_a",
-            "partner AS contig_b",
-            "n_shared AS shared_kmers",
-            f"{own_kmers.format('member')} AS kmers_a",
-            f"{own_kmers.format('partner')} AS kmers_b",
-        )
-        .where("contig_a != contig_b")
+    """Each ordered pair of first twins that share k-mers, a contig with itself included.
+
+    `shared_kmers` counts the k-mers that both hold, `kmers_a` and `kmers_b` those of either.
+    """
+    first_twins = contigs.where("contig_id = first_twin")
+    members = first_twins.selectExpr(*ISOLATE, "contig_id AS member", "seq", "true AS asking")
+    own_kmers = "max(if(member = partner, n_shared, NULL)) OVER (PARTITION BY {}, library_id, sample)"
+    return shared_kmer_counts(members, ISOLATE, k).selectExpr(
+        *ISOLATE,
+        "member AS contig_a",
+        "partner AS contig_b",
+        "n_shared AS shared_kmers",
+        f"{own_kmers.format('member')} AS kmers_a",
+        f"{own_kmers.format('partner')} AS kmers_b",
     )
 
 
-def contig_distances(overlaps: DataFrame) -> DataFrame:
+def with_distances(overlaps: DataFrame) -> DataFrame:
     """The share of `contig_a` that `contig_b` lacks, and the larger of that share in the two directions."""
     return overlaps.selectExpr(
         "* EXCEPT (kmers_a, kmers_b)",
@@ -46,130 +63,88 @@ def contig_distances(overlaps: DataFrame) -> DataFrame:
     )
 
 
+def contig_distances(contigs: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """The distances of all ordered pairs of different contigs that share k-mers, spelled out for every twin."""
+    pairs = with_distances(overlaps).withColumnsRenamed({"contig_a": "a", "contig_b": "b"})
+    for side in "ab":
+        twins = contigs.selectExpr(*ISOLATE, f"first_twin AS {side}", f"contig_id AS contig_{side}")
+        pairs = pairs.join(twins, [*ISOLATE, side])
+    figures = ["shared_kmers", "distance", "symmetric_distance"]
+    return pairs.where("contig_a != contig_b").select(*ISOLATE, "contig_a", "contig_b", *figures)
+
+
 def single_linkage(contigs: DataFrame, overlaps: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add a `cluster_id` shared by contigs that a chain of steps of at most `max_distance` millionths joins."""
     links = overlaps.where(_within("greatest(kmers_a, kmers_b)", max_distance)).where("contig_a < contig_b")
     edges = links.selectExpr(*ISOLATE, "contig_a AS a", "contig_b AS b")
-    return _relabel(contigs.withColumn("cluster_id", F.col("contig_id")), connected_components(edges, ISOLATE))
+    return relabel(contigs.selectExpr("*", "first_twin AS cluster_id"), connected_components(edges, ISOLATE))
 
 
-def average_linkage(contigs: DataFrame, overlaps: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Add a `cluster_id` from merging the closest clusters while their mean distance is within `max_distance`.
-
-    Merges never leave a single-linkage group, so each group is finished apart, in one task. While a group is
-    too large for that, all pairs of clusters that are each other's nearest are merged at once, which gives
-    the same clusters as merging one pair at a time.
-    """
-    min_similarity = MILLION - max_distance
-    larger = "greatest(kmers_a, kmers_b)"
-    edges = checkpoint(
-        overlaps.where("contig_a < contig_b").selectExpr(
-            *ISOLATE,
-            "contig_a AS a",
-            "contig_b AS b",
-            f"{MILLION} - ({larger} - shared_kmers) * {MILLION} div {larger} AS similarity",
-            "1L AS size_a",
-            "1L AS size_b",
-        )
+def relabel(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace each `cluster_id` that is a `node` of `labels` by that node's `component`."""
+    return (
+        members.join(labels.selectExpr(*ISOLATE, "node AS cluster_id", "component"), CLUSTER, "left")
+        .withColumn("cluster_id", F.coalesce("component", "cluster_id"))
+        .drop("component")
     )
-    members = contigs.withColumn("cluster_id", F.col("contig_id"))
-    keys = [*ISOLATE, "group"]
-    while True:
-        close = edges.where(f"similarity >= {min_similarity} * size_a * size_b")
-        groups = checkpoint(connected_components(close, ISOLATE))
-        edges = edges.join(groups.toDF(*ISOLATE, "a", "group"), [*ISOLATE, "a"])
-        edges, n_edges = checkpoint_measuring(edges.join(groups.toDF(*ISOLATE, "b", "group"), [*keys, "b"]))
-        _, any_oversized = with_row_shard_count(edges, keys, n_edges)
-        if not any_oversized:
-            break
-        merges = checkpoint(_mutually_nearest(close))
-        members = checkpoint(_relabel(members, merges.select(*ISOLATE, "node", "component")))
-        edges = checkpoint(_contract(edges, merges))
-    merge = partial(merge_by_average, min_similarity=min_similarity)
-    labels = apply_per_shard(edges.selectExpr("*", "0 AS shard"), keys, merge, "node string, component string")
-    return _relabel(members, labels.drop("group"))
 
 
 def with_cluster_size(members: DataFrame) -> DataFrame:
     """Add to each clustered contig the number of contigs in its cluster."""
-    members = checkpoint(members)
     return attach(members, members.groupBy(*CLUSTER).agg(F.expr("count(*) AS cluster_size")), CLUSTER)
 
 
-def with_clusters_of_pair(overlaps: DataFrame, members: DataFrame, *facts: str) -> DataFrame:
-    """Add structs `a` and `b` that hold the `cluster_id` and further `facts` of either contig."""
-    described = members.select(*CONTIG, F.struct("cluster_id", *facts))
-    for side in "ab":
-        overlaps = overlaps.join(described.toDF(*ISOLATE, f"contig_{side}", side), [*ISOLATE, f"contig_{side}"])
-    return overlaps
-
-
 def qc_clusters(members: DataFrame, overlaps: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Fail the clusters that too few drafts support, and those that are fragments of a better-supported one."""
     per_draft = members.groupBy(*CLUSTER, "assembler", "subset").agg(
         *exprs("count(*) AS n_contigs", "max(cluster_weight) AS weight")
     )
-    clusters = per_draft.groupBy(*CLUSTER).agg(*exprs("sum(n_contigs) AS n_contigs", "sum(weight) AS support"))
+    clusters = checkpoint(
+        per_draft.groupBy(*CLUSTER).agg(*exprs("sum(n_contigs) AS n_contigs", "sum(weight) AS support"))
+    )
     drafts = members.groupBy(*ISOLATE).agg(F.expr("count(DISTINCT assembler, subset) AS isolate_drafts"))
-    clusters = checkpoint(clusters.join(drafts, ISOLATE))
     contained = (
-        with_clusters_of_pair(
-            overlaps.where(_within("kmers_a", max_distance)), members.join(clusters, CLUSTER), "support"
-        )
+        _describe_sides(overlaps.where(_within("kmers_a", max_distance)), members.join(clusters, CLUSTER), "support")
         .where("b.support > a.support")
-        .groupBy(*ISOLATE, "a.cluster_id")
-        .agg(F.expr("count(DISTINCT contig_a) AS n_contained"))
+        .select(*ISOLATE, "a.cluster_id", "a.n_twins", "contig_a")
+        .distinct()
+        .groupBy(*CLUSTER)
+        .agg(F.expr("sum(n_twins) AS n_contained"))
     )
     reason = """CASE WHEN support < 2 OR 4 * support < isolate_drafts THEN 'low_support'
                      WHEN 2 * n_contained > n_contigs THEN 'contained' END"""
-    return clusters.join(contained, CLUSTER, "left").selectExpr(
-        *CLUSTER, "n_contigs", "isolate_drafts", "support", f"{reason} IS NULL AS qc_pass", f"{reason} AS fail_reason"
+    verdict = [f"{reason} IS NULL AS qc_pass", f"{reason} AS fail_reason"]
+    return (
+        clusters.join(drafts, ISOLATE)
+        .join(contained, CLUSTER, "left")
+        .selectExpr(*CLUSTER, "n_contigs", "isolate_drafts", "support", *verdict)
     )
 
 
-def _within(kmers: str, max_distance: int) -> str:
-    return f"({kmers} - shared_kmers) * {MILLION} <= {kmers} * {max_distance}"
-
-
-def _relabel(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace each `cluster_id` that is a `node` of `labels` by that node's `component`."""
+def distances_within(members: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Per cluster, over its pairs of contigs that share k-mers: their number, `widest` and `summed` distance."""
+    pairs = "if(contig_a = contig_b, a.n_twins * (a.n_twins - 1) div 2, a.n_twins * b.n_twins)"
     return (
-        members.join(labels.withColumnRenamed("node", "cluster_id"), CLUSTER, "left")
-        .withColumn("cluster_id", F.coalesce("component", "cluster_id"))
-        .drop("component")
+        _describe_sides(with_distances(overlaps).where("contig_a <= contig_b"), members)
+        .where("a.cluster_id = b.cluster_id")
+        .groupBy(*ISOLATE, "a.cluster_id")
+        .agg(
+            *exprs(
+                f"sum({pairs}) AS n_sharing",
+                "max(symmetric_distance) AS widest",
+                f"sum({pairs} * symmetric_distance) AS summed",
+            )
+        )
     )
 
 
-def _mutually_nearest(edges: DataFrame) -> DataFrame:
-    """Each `node` whose nearest cluster has it as nearest too, with the name and `size` of their union."""
-    # Two different means with these denominators differ within the 29 decimals that are kept here.
-    pairs = "(size_a * size_b)"
-    mean = f"""struct(-(similarity div {pairs}),
-                      -(similarity % {pairs} * 1000000000000000BD div {pairs}),
-                      -(similarity % {pairs} * 1000000000000000BD % {pairs} * 100000000000000BD div {pairs}))"""
-    return (
-        edges.selectExpr("*", "explode(array(a, b)) AS node")
-        .groupBy(*ISOLATE, "node")
-        .agg(F.expr(f"min(struct({mean} AS mean, a, b, size_a + size_b AS size)) AS nearest"))
-        .groupBy(*ISOLATE, "nearest")
-        .count()
-        .where("count = 2")
-        .selectExpr(*ISOLATE, "explode(array(nearest.a, nearest.b)) AS node", "nearest.a AS component", "nearest.size")
-    )
+def _describe_sides(overlaps: DataFrame, members: DataFrame, *facts: str) -> DataFrame:
+    """Add structs `a` and `b` that hold the `cluster_id`, `n_twins` and further `facts` of either contig."""
+    described = members.select(*CONTIG, F.struct("cluster_id", "n_twins", *facts))
+    for side in "ab":
+        overlaps = overlaps.join(described.toDF(*ISOLATE, f"contig_{side}", side), [*ISOLATE, f"contig_{side}"])
+    return overlaps
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    """The edges between the clusters that `merges` leave."""
-    for end in "ab":
-        edges = edges.join(merges.withColumnRenamed("node", end), [*ISOLATE, end], "left").selectExpr(
-            f"* EXCEPT ({end}, component, size)",
-            f"struct(coalesce(component, {end}) AS name, coalesce(size, size_{end}) AS size) AS {end}",
-        )
-    return (
-        edges.where("a != b")
-        .groupBy(*ISOLATE, *exprs("least(a, b) AS low", "greatest(a, b) AS high"))
-        .agg(F.expr("sum(similarity) AS similarity"))
-        .selectExpr(
-            *ISOLATE, "low.name AS a", "high.name AS b", "similarity", "low.size AS size_a", "high.size AS size_b"
-        )
-    )
+def _within(kmers: str, max_distance: int) -> str:
+    return f"({kmers} - shared_kmers) * {MILLION} <= {kmers} * {max_distance}"

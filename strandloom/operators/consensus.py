@@ -35,15 +35,20 @@ class Consensus:
         """The distinct well-formed contigs, weighted, and `kept` unless they are too shallow."""
         return checkpoint(prepare_drafts(self.drafts).drop("header"))
 
+    @cached_property
+    def kept(self) -> DataFrame:
+        """The kept contigs, with their twins marked."""
+        return checkpoint(clustering.find_twins(self.prepared.where("kept")))
+
     @cached_property
     def overlaps(self) -> DataFrame:
         """The k-mers that pairs of kept contigs share."""
-        return checkpoint(clustering.contig_overlaps(self.prepared.where("kept")))
+        return checkpoint(clustering.contig_overlaps(self.kept))
 
     @cached_property
     def members(self) -> DataFrame:
         """The kept contigs, without their sequences, each with its `cluster_id`."""
-        return checkpoint(clustering.single_linkage(self.prepared.where("kept").drop("seq"), self.overlaps))
+        return checkpoint(clustering.single_linkage(self.kept.drop("seq"), self.overlaps))
 
     @cached_property
     def clusters(self) -> DataFrame:
@@ -78,29 +83,22 @@ class Consensus:
     @cached_property
     def cluster_stats(self) -> DataFrame:
         """`CLUSTER_FIGURES` per passing cluster, with its `n_pairs` of contigs and their `summed_distance`."""
-        inner = (
-            clustering.with_clusters_of_pair(self.overlaps.where("contig_a < contig_b"), self.members)
-            .where("a = b")
-            .transform(clustering.contig_distances)
-            .groupBy(*ISOLATE, "a.cluster_id")
-            .agg(*exprs("count(*) AS n_near", "max(symmetric_distance) AS widest", "sum(symmetric_distance) AS near"))
-        )
         after = resolution.length_spread(self.trimmed.where("kept")).withColumnRenamed("n_contigs", "n_kept")
         # Contigs that share no k-mer have no row and are at distance 1.
         return (
             self.clusters.join(after, CLUSTER)
-            .join(inner, CLUSTER, "left")
-            .fillna(0, ["n_near", "widest", "near"])
+            .join(clustering.distances_within(self.members, self.overlaps), CLUSTER, "left")
+            .fillna(0, ["n_sharing", "widest", "summed"])
             .selectExpr("*", "n_contigs * (n_contigs - 1) div 2 AS n_pairs")
             .selectExpr(
                 *CLUSTER,
                 "n_contigs AS untrimmed_cluster_size",
-                "if(n_near < n_pairs, 1D, widest) AS untrimmed_cluster_distance",
+                "if(n_sharing < n_pairs, 1D, widest) AS untrimmed_cluster_distance",
                 "n_kept AS trimmed_cluster_size",
                 "median AS trimmed_cluster_median",
                 "mad AS trimmed_cluster_mad",
                 "n_pairs",
-                "near + (n_pairs - n_near) AS summed_distance",
+                "summed + (n_pairs - n_sharing) AS summed_distance",
             )
         )
 

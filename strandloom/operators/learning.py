@@ -114,7 +114,7 @@ def learn_base_error_rates(placements: DataFrame, contigs: DataFrame) -> DataFra
 
 def learn_spurious_contigs(consensus: Consensus) -> DataFrame:
     """For each kept contig, how likely clustering is to reject it, judged from its own draft alone."""
-    contigs = consensus.prepared.where("kept").withColumn("gc", count_gc("seq")).drop("seq")
+    contigs = consensus.kept.withColumn("gc", count_gc("seq")).drop("seq")
     drafts = contigs.groupBy(*DRAFT).agg(
         *exprs(
             "max(struct(contig_length, depth, circular)) AS longest",

@@ -128,7 +128,7 @@ def filter_alignments(placements: DataFrame) -> DataFrame:
     """
     placements = checkpoint(placements)
     bounds = insert_size_stats(placements).select(*ISOLATE, "orientation", "low_insert", "high_insert")
-    nearby = f"""collect_list(if(n_both - n_own > 1, here, NULL)) OVER (
+    nearby = f"""collect_set(if(n_both - n_own > 1, here, NULL)) OVER (
         {_OF_PAIR}, contig_id ORDER BY start_pos div greatest(high_insert, 1)
         RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"""
     n_first, n_second = (f"count_if(mate = {mate}) OVER ({_OF_PAIR})" for mate in (1, 2))

@@ -24,14 +24,22 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, store them reliably and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def checkpoint(rows: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute `rows` now, store them reliably and cut their lineage.
 
+    What a loop hands to its next pass must be stored `as_table`. A plain checkpoint inherits the size estimate
+    of its plan, and joins multiply estimates, so after a dozen passes the optimizer stalls on their digits.
+    """
+    spark = rows.sparkSession
+    location = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    if not as_table:
+        return rows.checkpoint()
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
-def checkpoint_measuring(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
+
+def checkpoint_measuring(rows: DataFrame, aggregate: str = "count(*)", as_table: bool = False) -> tuple[DataFrame, Any]:
     """Checkpoint `rows` and evaluate one SQL aggregate over them in the same pass."""
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, F.expr(f"{aggregate} AS measure")))
+    stored = checkpoint(rows.observe(observation, F.expr(f"{aggregate} AS measure")), as_table)
     return stored, observation.get["measure"]

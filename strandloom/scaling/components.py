@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str], depth: int = 0)
     Włodarczyk 2018). `depth` counts the contractions so far and varies the hash.
     """
     edges = edges.where("a != b").selectExpr(*keys, "least(a, b) AS a", "greatest(a, b) AS b")
-    edges, n_edges = checkpoint_measuring(edges.distinct() if depth else edges)
+    edges, n_edges = checkpoint_measuring(edges.distinct(), as_table=True) if depth else checkpoint_measuring(edges)
     sized, any_oversized = with_row_shard_count(edges, keys, n_edges)
     small = sized.where("n_shards = 1").selectExpr(*keys, "0 AS shard", "a", "b")
     labels = apply_per_shard(small, keys, label_components, "node string, component string")
@@ -37,8 +37,7 @@ def _label_by_contraction(edges: DataFrame, keys: Sequence[str], depth: int) ->
         .selectExpr(*keys, "hub_a AS a", "hub_b AS b")
     )
     roots = connected_components(contracted, keys, depth + 1).toDF(*keys, "hub", "root")
-    rooted = checkpoint(
-        hubs.join(roots, [*keys, "hub"], "left").selectExpr(*keys, "node", "coalesce(root, hub) AS root")
-    )
+    rooted = hubs.join(roots, [*keys, "hub"], "left").selectExpr(*keys, "node", "coalesce(root, hub) AS root")
+    rooted = checkpoint(rooted, as_table=True)
     smallest = rooted.groupBy(*keys, "root").agg(F.expr("min(node) AS component"))
     return attach(rooted, smallest, [*keys, "root"]).select(*keys, "node", "component")

@@ -221,8 +221,11 @@ def draft_contigs(rng):
                 for number, contig in enumerate(contigs, 8):
                     yield *isolate, assembler, subset, f"{assembler}_{subset}_{number}", *contig
     # Lengths of which only the last lies more than five deviations from the median.
-    for number, length in enumerate([401, 400, 400, 399, 399, 394, 393]):
+    for number, length in enumerate([401, 401, 400, 399, 399, 395, 394]):
         yield *BROKEN, "necat", f"0{number}", f"necat_0{number}_1", "1", PLASMID[:length]
+    # Identical contigs: many copies of a fragment, and copies that have no 51-mer to link them.
+    for number, seq in enumerate([PLASMID[:150]] * 5 + [PLASMID[:400]] * 2 + ["ACGTN" * 20] * 2):
+        yield *BROKEN, "miniasm", f"0{number % 3}", f"miniasm_{number}", "1", seq
     # Clusters that pass on the weight of one contig, and have no anchor.
     for number, seq in enumerate(["ACGTTGCA", "N" * 60, "AC" * 110]):
         yield *SPARSE, "plassembler", "01", f"plassembler_01_{number}", "1 circular=True", seq
