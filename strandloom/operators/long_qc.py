@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from strandloom.functions.sequences import is_well_formed_read, quality_sum
 from strandloom.functions.sql import exprs
 from strandloom.operators.kmers import SOLID_COUNT, kmer_counts
-from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.skew import attach, with_row_number, with_total_before
 from strandloom.schemas import ISOLATE, LONG_READ
 
@@ -114,8 +113,10 @@ def approx_read_length_quantiles(long_reads: DataFrame, min_length: int = MIN_LE
 
 
 def estimate_genome_size(kept: DataFrame) -> DataFrame:
-    """Each isolate's genome size, taken as its number of solid k-mers, and the depth of its kept reads."""
-    kept = checkpoint(kept.select(*LONG_READ, "seq"))
+    """Each isolate's genome size, taken as its number of solid k-mers, and the depth of its kept reads.
+
+    `kept` is read several times, so it should be a stored table.
+    """
     sizes = kmer_counts(kept, ISOLATE, min_count=SOLID_COUNT).groupBy(*ISOLATE).agg(F.expr("count(*) AS solid"))
     return (
         kept.groupBy(*ISOLATE)

@@ -21,6 +21,8 @@ DECODED_COLUMNS = [
     *SAM_RECORD, "read_id", "contig_id", "start_pos", "end_pos", "strand", "kind", "cigar", "edit_distance", "seq",
     "usable",
 ]
+# The reported quantiles of the insert size, in thousandths.
+_INSERT_QUANTILES = {"low_insert": 1, "middle_insert": 500, "high_insert": 999}
 _MAPPED = f"flag & {UNMAPPED} = 0"
 _OF_PAIR = partition_by(*PAIR)
 
@@ -85,37 +87,29 @@ def as_sam_records(placements: DataFrame) -> DataFrame:
 def insert_size_stats(placements: DataFrame) -> DataFrame:
     """Each isolate's commonest pair orientation and the range of its insert sizes, from uniquely placed pairs."""
     mates = (f"first(struct(contig_id, start_pos, end_pos, strand)) FILTER (WHERE mate = {m}) AS mate{m}" for m in "12")
-    sizes = (
+    geometry = [f"{_orientation('mate1', 'mate2')} AS orientation", f"{_insert('mate1', 'mate2')} AS size"]
+    histogram = (
         placements.groupBy(F.xxhash64(*PAIR), *PAIR)
-        .agg(F.expr("count(*) AS n"), *exprs(*mates))
+        .agg(*exprs("count(*) AS n", *mates))
         .where("n = 2 AND mate1.contig_id = mate2.contig_id")
-        .groupBy(
-            *ISOLATE, *exprs(f"{_orientation('mate1', 'mate2')} AS orientation", f"{_insert('mate1', 'mate2')} AS size")
-        )
+        .groupBy(*ISOLATE, *exprs(*geometry))
         .agg(F.expr("count(*) AS n"))
     )
     oriented = "PARTITION BY library_id, sample, orientation"
-    thousandths = {"low_insert": 1, "middle_insert": 500, "high_insert": 999}
-    figures = ", ".join(["orientation", "oriented_pairs", *thousandths])
+    ranks = [f"sum(n) OVER ({oriented} ORDER BY size) AS place", f"sum(n) OVER ({oriented}) AS oriented_pairs"]
+    quantiles = [
+        f"min(size) FILTER (WHERE 1000 * place >= {thousandths} * oriented_pairs) AS {name}"
+        for name, thousandths in _INSERT_QUANTILES.items()
+    ]
+    figures = f"struct(orientation, oriented_pairs, {', '.join(_INSERT_QUANTILES)})"
+    commonest = f"min_by({figures}, struct(-oriented_pairs, orientation)) AS commonest"
     return (
-        sizes.repartition(*ISOLATE)
-        .selectExpr(
-            "*", f"sum(n) OVER ({oriented} ORDER BY size) AS place", f"sum(n) OVER ({oriented}) AS oriented_pairs"
-        )
+        histogram.repartition(*ISOLATE)
+        .selectExpr("*", *ranks)
         .groupBy(*ISOLATE, "orientation", "oriented_pairs")
-        .agg(
-            *exprs(
-                *(
-                    f"min(size) FILTER (WHERE 1000 * place >= {share} * oriented_pairs) AS {name}"
-                    for name, share in thousandths.items()
-                )
-            )
-        )
+        .agg(*exprs(*quantiles))
         .groupBy(*ISOLATE)
-        .agg(
-            F.expr("sum(oriented_pairs) AS unique_pairs"),
-            F.expr(f"min_by(struct({figures}), struct(-oriented_pairs, orientation)) AS commonest"),
-        )
+        .agg(*exprs("sum(oriented_pairs) AS unique_pairs", commonest))
         .select(*ISOLATE, "unique_pairs", "commonest.*")
     )
 

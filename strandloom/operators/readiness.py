@@ -20,7 +20,7 @@ def hybrid_readiness(sheets: DataFrame, short_reads: DataFrame, long_reads: Data
     clean_bases = F.expr("sum(octet_length(seq)) AS clean_bases")
     sizes, yields, verdicts = run_together(
         sheets.sparkSession,
-        lambda: checkpoint(estimate_genome_size(kept_reads(long_reads))),
+        lambda: checkpoint(estimate_genome_size(checkpoint(kept_reads(long_reads).drop("qual")))),
         lambda: checkpoint(clean_reads(judge_pairs(short_reads)).groupBy(*ISOLATE).agg(clean_bases)),
         lambda: checkpoint(read_set_concordance(short_reads, long_reads)),
     )

@@ -19,10 +19,11 @@ from strandloom.scaling.skew import attach
 from strandloom.schemas import CONTIG, DRAFT, ISOLATE
 from strandloom.sources import fasta, fastq
 from strandloom.sources.batches import BatchLog
+from strandloom.sources.delimited import Parsed
 from strandloom.sources.deliveries import Delivery
 from strandloom.sources.folders import Folder, Location
 from strandloom.sources.reports import report
-from strandloom.sources.sheets import Parsed, parse_exports, parse_sheets
+from strandloom.sources.sheets import parse_exports, parse_sheets
 from strandloom.sources.text import write_files
 
 _EXPORT_PATHS = rf"{re.escape(layout.EXPORT_SUFFIX)}\z"
@@ -54,12 +55,8 @@ def ingest_fastq_files(delivery: Delivery, output_dir: Location, sheets: DataFra
     named = checkpoint(
         sheets.dropna(subset=ISOLATE)
         .groupBy(*ISOLATE)
-        .agg(
-            F.expr(
-                f"min_by(map_from_arrays(array(1Y, 2Y, 0Y), array({', '.join(FILENAMES)})), (path, record_no)) AS files"
-            )
-        )
-        .selectExpr(*ISOLATE, "explode(files) AS (mate, filename)")
+        .agg(F.expr(f"min_by(array({', '.join(FILENAMES)}), (path, record_no)) AS filenames"))
+        .selectExpr(*ISOLATE, "explode(map_from_arrays(array(1Y, 2Y, 0Y), filenames)) AS (mate, filename)")
         .select(*ISOLATE, "mate", read_path("filename").alias("path"))
         .dropna()
     )
@@ -85,16 +82,9 @@ def ingest_draft_fasta(delivery: Delivery, output_dir: Location) -> DataFrame:
         .selectExpr("*", "bigint(octet_length(seq)) AS contig_length")
         .transform(with_header_tags)
     )
-    return _store(
-        output_dir,
-        "contigs",
-        contigs,
-        fasta.named_fasta_records(contigs, layout.artifact_path("draft"), "header"),
-        report(
-            "malformed_fasta_records",
-            records.where(~is_well_formed_contig()).select("path", "record_no", "header", "seq"),
-        ),
-    )
+    tidied = fasta.named_fasta_records(contigs, layout.artifact_path("draft"), "header")
+    malformed = records.where(~is_well_formed_contig()).select("path", "record_no", "header", "seq")
+    return _store(output_dir, "contigs", contigs, tidied, report("malformed_fasta_records", malformed))
 
 
 def _delivered_sheets(delivery: Delivery) -> Parsed:

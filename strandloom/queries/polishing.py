@@ -38,8 +38,7 @@ def filter_alignments(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def pileup_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the filtered reads show at every position of the assemblies."""
-    counted, contigs = _counted_and_contigs(spark, data_dir)
-    return pileup.pileup_alleles(pileup.pileup_sites(counted, contigs), contigs)
+    return pileup.pileup_alleles(*_counted_and_contigs(spark, data_dir))
 
 
 def polish_from_alignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

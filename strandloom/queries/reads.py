@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators import long_qc, overlaps, qc_reports, readiness, reads, short_qc
 from strandloom.plans import read_qc
-from strandloom.scaling.checkpoints import new_work_folder
+from strandloom.scaling.checkpoints import checkpoint, new_work_folder
 from strandloom.sources.tables import read_table, read_tables
 
 
@@ -60,7 +60,8 @@ def approx_read_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def estimate_genome_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each isolate's genome size and depth from its filtered long reads."""
-    return long_qc.estimate_genome_size(long_qc.kept_reads(read_table(spark, data_dir, "long_reads")))
+    kept = long_qc.kept_reads(read_table(spark, data_dir, "long_reads"))
+    return long_qc.estimate_genome_size(checkpoint(kept.drop("qual")))
 
 
 def subsample_long_reads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

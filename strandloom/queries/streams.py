@@ -11,7 +11,8 @@ from strandloom.streaming.registry import ReadyIsolates, SampleRegistry
 def stream_runinfo_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Curate exports as they arrive, and register the specimens not seen before."""
     job = SampleRegistry(spark, output_dir or new_work_folder(spark))
-    return job.catch_up(stream_table(spark, data_dir, "runinfo"))
+    # Whatever is waiting goes into one batch, in case an export lies in several files.
+    return job.catch_up(stream_table(spark, data_dir, "runinfo", files_per_batch=None))
 
 
 def stream_fastq_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

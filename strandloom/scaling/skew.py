@@ -31,18 +31,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     facts, size = checkpoint_measuring(facts, "sum(octet_length(to_json(struct(*))))")
     if (size or 0) <= limits.BROADCAST_BYTES.of(rows):
         return rows.join(F.broadcast(facts), list(keys), how)
-    capacity = limits.SORTED_ROWS.of(rows)
-    salts = _oversized_groups(rows, keys, "1", capacity)
-    # No more keys than there are partitions can each outweigh an average partition.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.broadcast(checkpoint(salts.orderBy(F.desc("n_shards")).limit(partitions).toDF(*keys, "_salts")))
-    rows = rows.join(salts, list(keys), "left").withColumn(
-        "_salt", F.expr("spark_partition_id() % coalesce(_salts, 1)")
-    )
-    facts = facts.join(salts, list(keys), "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    )
-    return rows.drop("_salts").join(facts.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, facts, list(keys), how)
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -128,6 +117,20 @@ def with_row_number(
     return with_total_before(rows, keys, order, F.lit(1), name).withColumn(name, F.expr(f"{name} + {first}"))
 
 
+def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
+    # Fewer keys than there are partitions can outweigh an average partition, which bounds this broadcast.
+    # All other keys are joined too, under a single salt.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = _oversized_groups(rows, keys, "1", limits.SORTED_ROWS.of(rows)).toDF(*keys, "_salts")
+    hot_keys = F.broadcast(checkpoint(hot_keys.orderBy(F.desc("_salts")).limit(partitions)))
+
+    def salted(table: DataFrame, salt: str) -> DataFrame:
+        return table.join(hot_keys, keys, "left").fillna(1, "_salts").withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    copies = salted(facts, "explode(sequence(0, _salts - 1))").hint("merge")
+    return salted(rows, "spark_partition_id() % _salts").join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def _oversized_groups(rows: DataFrame, keys: Sequence[str], weight: str, capacity: int) -> DataFrame:
     needed = F.expr(f"int(ceil(sum({weight}) / {capacity})) AS n_shards")
     return rows.groupBy(*keys).agg(needed).where("n_shards > 1")

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandloom.scaling.skew import spread
 from strandloom.sources.folders import Location, list_files
 from strandloom.sources.text import CHUNK_BYTES, read_chunks
 
@@ -16,14 +17,14 @@ _ONE_CHUNK = ["path", "0L AS first_line", "content"]
 class Delivery(Protocol):
     """Text files, named by paths relative to the project folder.
 
-    Files come as chunks of whole lines: rows of `path`, `first_line` and `content`, a file's in order in one task.
+    Files come as chunks of whole lines: rows of `path`, `first_line` and `content`.
     """
 
     def matching(self, pattern: str, whole: bool = False) -> DataFrame:
-        """The files whose path matches a regular expression; with `whole`, as one chunk each."""
+        """The files whose path matches a regular expression, each in order in one task, or `whole` in one chunk."""
 
     def named(self, paths: DataFrame, lines_per_record: int) -> DataFrame:
-        """The files with the given `path`s, cut only between records."""
+        """The files with the given `path`s, cut only between records, and in any order."""
 
 
 @dataclass(frozen=True)
@@ -54,5 +55,5 @@ class DeliveredFolder:
         return read_chunks(paths, self.location, math.inf if whole else CHUNK_BYTES)
 
     def named(self, paths: DataFrame, lines_per_record: int) -> DataFrame:
-        """See `Delivery.named`."""
-        return read_chunks(paths, self.location, lines_per_record=lines_per_record)
+        """See `Delivery.named`. One task must unzip a file, but many can parse it."""
+        return spread(read_chunks(paths, self.location, lines_per_record=lines_per_record), "path", "first_line")

@@ -15,7 +15,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:
     """The table as a stream that picks up the Parquet files added to it."""
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:

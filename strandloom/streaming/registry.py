@@ -13,7 +13,7 @@ from strandloom.streaming.job import StreamingJob
 class SampleRegistry(StreamingJob):
     """Curates each arriving export and inserts the specimens that the table `registry` lacks.
 
-    An export must arrive whole, in one file, and exports in ascending order.
+    An export must arrive whole, and not after a later one.
     """
 
     result_columns = ", ".join(f"{name} string" for name in [*SHEET_KEY, *SHEET_VALUES]) + ", export_id bigint"

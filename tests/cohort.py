@@ -124,6 +124,7 @@ def inbox_files(rng):
         ),
         "meta/P3_SraRunInfo.csv": header.replace("bases", "Bases") + "\nRUN1\n",
         "meta/P4_SraRunInfo.csv": "",
+        "meta/P6_SraRunInfo.csv": f"{header}\nRUN\r6,2020-01-05 10:61:00\n",
         "meta/P5_SraRunInfo.csv": None,
         "meta/P1_SraRunInfo.csv.bak": f"{header}\nRUN1\n",
         "samples/hybrid_assembly/a.csv": (

@@ -16,7 +16,11 @@ from tests.support import Tables, rows_of
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "8",
+        # A join that has lost its keys then fails whichever test runs it.
+        "spark.sql.crossJoin.enabled": "false",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

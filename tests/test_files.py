@@ -15,6 +15,7 @@ from strandloom.queries.graphs import contig_unitig_paths, load_gfa_graphs
 from strandloom.schemas import GRAPH
 from strandloom.sources.batches import BatchLog
 from strandloom.sources.deliveries import DeliveredFolder
+from strandloom.sources.fasta import parse_fasta
 from strandloom.sources.fastq import parse_fastq
 from strandloom.sources.folders import list_files
 from strandloom.sources.gfa import read_gfa
@@ -73,6 +74,15 @@ def test_names_from_the_data_cannot_leave_the_folder(spark, tmp_path):
     assert list_files(spark, tmp_path / "out").where("size_bytes = 2").count() == len(paths)
 
 
+def test_tasks_that_run_twice_do_no_harm(cramped_spark, tmp_path):
+    def twice(written):
+        assert written.collect() == written.collect()
+
+    write_files(tmp_path, numbers(cramped_spark, 500, "parts.txt"), numbers(cramped_spark, 1, "one.txt"), receipt=twice)
+    assert read_text(tmp_path / "parts.txt").split() == list(map(str, range(500)))
+    assert read_text(tmp_path / "one.txt") == "0\n"
+
+
 def test_failed_write_leaves_the_earlier_file(spark, tmp_path):
     write_files(tmp_path, numbers(spark, 2, "n.txt"))
     with pytest.raises(Exception, match="broken"):
@@ -90,6 +100,12 @@ def test_folder_loads_like_the_inbox_table(name, spark, cohort, inbox, tmp_path)
     assert all(lines and all(line["path"] for line in lines) for lines in reports)
 
 
+def test_exported_drafts_read_back_the_same(spark, inbox, tmp_path):
+    contigs = ingest.ingest_draft_fasta(DeliveredFolder(spark, inbox), tmp_path)
+    exported = parse_fasta(DeliveredFolder(spark, tmp_path).matching(r"\.fasta$", whole=True))
+    assert_same_rows(exported.select("header", "seq"), rows_of(contigs))
+
+
 def test_fastq_records_do_not_depend_on_chunk_size(spark, inbox):
     paths = list_files(spark, inbox, "raw_sequencing_reads")
     whole, cut = (parse_fastq(read_chunks(paths, inbox, size, lines_per_record=4)) for size in (10**6, 1))
