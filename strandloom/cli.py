@@ -44,9 +44,11 @@ def main(argv: Sequence[str] | None = None) -> None:
                 command.add_argument(option, **settings)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--master", help="Spark master; by default what spark-submit names, else local")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     arguments = vars(parser.parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
-    result = job(build_session(arguments.pop("master")), **arguments)
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    result = job(build_session(arguments.pop("master"), settings), **arguments)
     if save:
         result.write.parquet(save)
     else:

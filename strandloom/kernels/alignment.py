@@ -19,6 +19,8 @@ _TOO_COSTLY = (MAX_EDITS + 1) * _EDIT
 # Codes that match nothing: an N in a read, and a place beyond the ends of the contig.
 _UNMATCHED, _OUTSIDE = 5, 6
 _CANDIDATES_AT_ONCE = 2048
+# All reads are padded to the longest, so a batch with an unusually long read is taken in parts.
+_BASES_AT_ONCE = 2_000_000
 
 
 def find_seeds(batch: pa.RecordBatch, k: int, stride: int) -> pa.RecordBatch:
@@ -48,6 +50,9 @@ def align_candidates(reads: pa.Array, is_forward: pa.Array, windows: pa.Array, l
     within `MAX_EDITS` diagonals of it. `shift` is how far from the suggestion the best match begins.
     """
     given, contigs = base_codes(reads), base_codes(windows)
+    if len(reads) > 1 and len(reads) * given.lengths.max() > _BASES_AT_ONCE:
+        halves = [slice(len(reads) // 2), slice(len(reads) // 2, None)]
+        return pa.concat_arrays([align_candidates(reads[i], is_forward[i], windows[i], lead[i]) for i in halves])
     lengths, codes = given.lengths, both_strands(given.values)
     starts = np.where(is_forward.to_numpy(zero_copy_only=False), given.starts, len(codes) - given.offsets[1:])
     oriented = codes[spans(starts, lengths)]

@@ -2,6 +2,9 @@
 
 Reads and contigs are numbered once, so that the seeds, which outnumber the reads, are rows of integers. The
 join yields candidate diagonals; only those fetch their read and a window of the contig to be aligned.
+
+The contigs are broadcast only if they are measured to be small. Otherwise both joins shuffle, and adaptive
+execution splits the partitions of hot seeds and tiles. No seed is ever dropped for being frequent.
 """
 
 from collections.abc import Iterator, Sequence

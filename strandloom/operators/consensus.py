@@ -12,6 +12,7 @@ from strandloom.operators import clustering, resolution
 from strandloom.operators.drafts import prepare_drafts
 from strandloom.operators.long_qc import length_stats
 from strandloom.scaling.checkpoints import checkpoint
+from strandloom.scaling.concurrency import run_together
 from strandloom.scaling.skew import attach, spread, with_row_number
 from strandloom.schemas import CLUSTER, CONTIG, DRAFT, ISOLATE
 
@@ -105,11 +106,15 @@ class Consensus:
 
 def consensus_figures(consensus: Consensus) -> DataFrame:
     """Per isolate with a consensus: how its contigs clustered, how they were trimmed and what came of it."""
+    # Asking for `trimmed` first keeps the two branches from each computing it.
+    contigs, cluster_stats = run_together(
+        consensus.trimmed.sparkSession, lambda: consensus.contigs, lambda: checkpoint(consensus.cluster_stats)
+    )
     verdicts = consensus.clusters.groupBy(*ISOLATE).agg(
         *exprs("count_if(NOT qc_pass) AS failed", "sum(if(qc_pass, n_contigs, 0)) / sum(n_contigs) AS passing_share")
     )
     return (
-        consensus.contigs.join(consensus.cluster_stats, CLUSTER)
+        contigs.join(cluster_stats, CLUSTER)
         .groupBy(*ISOLATE)
         .agg(
             *exprs(

@@ -26,9 +26,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, it is left to `spark-submit` to name one."""
+    """Start or reuse a session. `settings` override the recommended ones; `spark-submit` may name the master."""
     conf = SparkConf().setAppName("strandloom").setAll([*RECOMMENDED_SETTINGS.items()])
     conf.setAll([*(settings or {}).items()])
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

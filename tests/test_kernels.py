@@ -1,5 +1,6 @@
 """The NumPy routines against plain Python, on sequences that are short, repetitive or full of N."""
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -8,10 +9,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strandloom.kernels import chains, contigs, graphs, kmers, reads
+from strandloom.kernels import alignment, chains, contigs, graphs, kmers, reads
 from tests.brute_force.consensus import average_linkage, trim
 from tests.brute_force.graphs import components
 from tests.brute_force.reads import insert_size
+from tests.cohort import bases
 from tests.support import canonical, canonical_ring, count_kmers, other_strand
 
 thorough = settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -73,6 +75,15 @@ def test_average_linkage_with_ties(values):
     assert found == average_linkage("abcdefg", lambda a, b: distances[a, b])
 
 
+def test_one_very_long_read_among_many_short_ones():
+    contig = bases(random.Random(0), 3000)
+    seqs = [contig[:1500] + "N" + contig[1500:], *[contig[:50]] * 1000]
+    windows = [contig[: len(seq) + 10] for seq in seqs]
+    forward, lead = pa.array([True] * len(seqs)), pa.array([0] * len(seqs))
+    matches = alignment.align_candidates(column(seqs), forward, column(windows), lead)
+    assert matches.field("cigar").to_pylist() == ["1500M1I1500M", *["50M"] * 1000]
+
+
 def test_quality_sums_of_empty_and_null_rows():
     assert reads.sum_qualities(column(["", "I#", None, "~", ""])).to_pylist() == [0, 42, 0, 93, 0]
 
