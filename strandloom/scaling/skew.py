@@ -82,30 +82,32 @@ def apply_per_shard(rows: DataFrame, keys: Sequence[str], kernel: ShardKernel, c
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column | str, name: str
 ) -> DataFrame:
-    """Add column `name`: the sum of `value` over the earlier rows of the group. `order` must have no ties.
+    """Add column `name`: the sum of `value` over the earlier rows of the group. `order` must have no ties."""
+    rows, n_rows = checkpoint_measuring(rows)
+    if n_rows <= limits.SORTED_ROWS.of(rows):
+        return rows.withColumn(name, _total_before(value, keys, order))
+    return with_total_before_by_ranges(rows, keys, order, value, name)
 
-    A table too large to sort in one task is cut into ranges that are summed apart. Only a range's first
-    group can have begun in an earlier range, so the carried sums that are broadcast number one per range.
-    """
 
-    def total_before(amount: Column | str, group: Sequence[str], by: Sequence[Column | str]) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum(amount).over(earlier))
+def with_total_before_by_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column | str, name: str
+) -> DataFrame:
+    """`with_total_before` for groups of any size. `rows` are read twice, so they should be cheap to compute.
 
-    rows, n_rows = checkpoint_measuring(rows)
-    if n_rows <= limits.SORTED_ROWS.of(rows):
-        return rows.withColumn(name, total_before(value, keys, order))
+    The table is cut into sorted ranges that are summed apart. Only a range's first group can have begun in an
+    earlier range, so the carried sums that are broadcast number one per range.
+    """
     in_range = [*keys, "_range"]
     ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     carried = (
         ranged.groupBy(*in_range)
         .agg(F.sum(value).alias("_sum"))
-        .select(*in_range, total_before("_sum", keys, ["_range"]).alias("_carried"))
+        .select(*in_range, _total_before("_sum", keys, ["_range"]).alias("_carried"))
         .where("_carried != 0")
     )
     return (
         ranged.join(F.broadcast(carried), in_range, "left")
-        .withColumn(name, F.zeroifnull("_carried") + total_before(value, in_range, order))
+        .withColumn(name, F.zeroifnull("_carried") + _total_before(value, in_range, order))
         .drop("_range", "_carried")
     )
 
@@ -117,6 +119,11 @@ def with_row_number(
     return with_total_before(rows, keys, order, F.lit(1), name).withColumn(name, F.expr(f"{name} + {first}"))
 
 
+def _total_before(value: Column | str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(value).over(earlier))
+
+
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
     # Fewer keys than there are partitions can outweigh an average partition, which bounds this broadcast.
     # All other keys are joined too, under a single salt.
