@@ -4,7 +4,8 @@ Finding and redacting are projections of built-in functions, without a shuffle.
 in the text and without recursion, which is what its possessive quantifiers and look-behinds are for.
 """
 
-from collections.abc import Callable
+import codecs
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -90,6 +91,7 @@ GENERATORS = (
     Generator("card", r"[0-9](?:[ -]?[0-9]){12,}+", _is_card),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
     Generator("account", r"[0-9](?:[ -]?[0-9]){7,}+"),
+    Generator("account", r"[0-9]{8,}+"),
     Generator("telephone", r"[+(0-9](?:[ ().-]{0,2}[0-9]){6,}+"),
     Generator("ssn", r"[0-9](?<![0-9]{2})[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     Generator("iban", r"[A-Z][A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
@@ -197,7 +199,7 @@ def redact(found: DataFrame) -> DataFrame:
         def between(start: Column, end: Column) -> Column:
             # With four bytes to a character, cutting needs no scan. The decoder swallows the mark that is put first.
             piece = F.substr(code_points, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, i: Column) -> Column:
             reached = F.zeroifnull(F.get(reach, i - 1))
@@ -211,7 +213,7 @@ def redact(found: DataFrame) -> DataFrame:
     return found.withColumn("text", F.when(F.size(spans) > 0, text).otherwise(F.col("text")))
 
 
-def candidates(text: Column, generators: list[Generator] | tuple[Generator, ...]) -> Column:
+def candidates(text: Column, generators: Sequence[Generator]) -> Column:
     """All that `generators` propose: `kind`, `start`, `end`, the `value`, and a little text `before` and `after`."""
 
     def located(found: Column, gaps: Column) -> Column:

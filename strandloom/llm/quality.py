@@ -3,12 +3,14 @@
 Fitting takes two aggregations over the corpus. Judging is a projection of built-in functions, without a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.llm.columns import bind, constant, letter_words, text_or_empty, total, words
+from strandloom.llm.columns import bind, constant, text_or_empty, total, words
 from strandloom.llm.documents import with_fields
 
 # The character histogram counts small or caseless letters, white space, these classes, and all the rest.
@@ -16,6 +18,7 @@ _PLAIN = r"[\p{Ll}\s\p{Lo}\p{Lm}\p{M}]+"
 _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\"()\-’“”«»。、，", r"!?¡¿！？")
 _N_CLASSES = len(_MARKED_CLASSES) + 3
 _SYMBOLS = "#*$%&|<>"
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REFERENCES = "array<struct<lang:string, char_shares:array<double>, words:array<string>, word_shares:array<double>>>"
 
 
@@ -35,7 +38,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    max_char_distance: float = 0.25
+    max_char_distance: float = 0.16
     max_word_distance: float = 0.25
     # A histogram of fewer characters or words is too noisy to count against a text.
     min_histogram_chars: int = 200
@@ -51,33 +54,31 @@ def fit_references(docs: DataFrame, n_common_words: int = 24, max_languages: int
     """
     texts = docs.select("lang", "text").where(F.col("text").rlike(r"\p{L}"))
     # Whole thousandths bound the state of an exact median.
-    shares = bind(F.length("text"), lambda n: F.transform(_class_counts(F.col("text")), lambda c: F.round(1e3 * c / n)))
-    medians = F.array(*(F.median(F.col("shares")[i]) for i in range(_N_CLASSES)))
-    by_language = texts.select("lang", shares.alias("shares")).groupBy("lang").agg(medians)
+    medians = (F.median(F.round(1e3 * F.col("classes")[i] / F.col("n_chars"))) for i in range(_N_CLASSES))
+    by_language = (
+        with_fields(texts, bind(_taken_apart(F.col("text")), _sizes))
+        .groupBy("lang")
+        .agg(F.struct(F.array(*medians).alias("thousandths"), F.sum("n_words").alias("n_words")))
+    )
     usual = dict(by_language.limit(max_languages + 1).collect())
     if len(usual) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} values of lang.")
 
-    # Every text also adds its number of words to the empty word, which thereby comes first and gives the total.
-    tally = bind(
-        letter_words(F.col("text")),
-        lambda found: F.arrays_zip(F.array_prepend(found, "").alias("word"), F.array(F.size(found)).alias("n")),
-    )
     commonest = (
-        texts.select("lang", F.inline(tally).alias("word", "n"))
+        texts.select("lang", F.explode(words(F.col("text"))).alias("word"))
         .groupBy("lang", "word")
-        .agg(F.sum(F.coalesce("n", F.lit(1))).alias("n"))
+        .agg(F.count("*").alias("n"))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
-        .where(F.col("place") <= n_common_words + 1)
+        .where(F.col("place") <= n_common_words)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))))
     )
     references = []
-    for lang, (everything, *common) in commonest.collect():
+    for lang, common in commonest.collect():
         if lang is not None or len(usual) == 1:
             counts = [entry.n for entry in common]
-            char_shares = _normalized([share + 0.5 for share in usual[lang]])
-            word_shares = _normalized([*counts, everything.n - sum(counts)])
+            char_shares = _normalized([share + 0.5 for share in usual[lang].thousandths])
+            word_shares = _normalized([*counts, usual[lang].n_words - sum(counts)])
             references.append(LanguageReference(lang, char_shares, [entry.word for entry in common], word_shares))
     return sorted(references, key=lambda reference: reference.lang)
 
@@ -100,18 +101,16 @@ def judge_quality(
     Rows are judged one by one, so repeated rows get the same result and an empty table gives an empty one. The
     cost of a text of n words grows as n log n. Results replace columns of the same name.
     """
-    text = text_or_empty()
-
-    def verdict(base: Column, nearest: Column) -> Column:
-        n_words = base["n_words"]
-        failed = (n_words < rules.min_words) | (100 * base["n_repeat_words"] > rules.max_repeated_percent * n_words)
-        char_distance = F.when(F.length(text) >= rules.min_histogram_chars, nearest["char_distance"])
-        word_distance = F.when(nearest["n_words"] >= rules.min_histogram_words, nearest["word_distance"])
-        odd_chars = char_distance > _widened(rules.max_char_distance, F.lit(_N_CLASSES), F.length(text))
-        odd_words = word_distance > _widened(rules.max_word_distance, nearest["n_bins"], nearest["n_words"])
+
+    def verdict(seen: Column, nearest: Column) -> Column:
+        n_chars, n_words = seen["n_chars"], seen["n_words"].cast("long")
+        failed = (n_words < rules.min_words) | (seen["n_repeat_words"] > n_words * rules.max_repeated_percent / 100)
+        char_distance = F.when(n_chars >= rules.min_histogram_chars, nearest["char_distance"])
+        word_distance = F.when(n_words >= rules.min_histogram_words, nearest["word_distance"])
+        odd_chars = char_distance > _widened(rules.max_char_distance, F.lit(_N_CLASSES), n_chars)
+        odd_words = word_distance > _widened(rules.max_word_distance, nearest["n_bins"], n_words)
         return F.struct(
-            *(base[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines")),
-            base["n_repeat_words"].alias("n_repeat_words"),
+            *(seen[name].cast("long").alias(name) for name in _COUNTS),
             failed.alias("base_failed"),
             (~F.coalesce(failed | odd_chars | odd_words, F.lit(False))).alias("kept"),
             F.when(F.coalesce(char_distance, word_distance).isNotNull(), nearest["lang"]).alias("nearest_lang"),
@@ -119,8 +118,12 @@ def judge_quality(
             word_distance.alias("word_distance"),
         )
 
-    measures = F.struct(_base_measures(text).alias("base"), _nearest_reference(text, references).alias("nearest"))
-    return with_fields(docs, bind(measures, lambda both: verdict(both["base"], both["nearest"])))
+    def judged(seen: Column) -> Column:
+        return bind(_nearest_reference(seen, references), lambda nearest: verdict(seen, nearest))
+
+    vocabulary = sorted({word for reference in references for word in reference.words})
+    measures = bind(_taken_apart(text_or_empty()), lambda parts: _measures(parts, vocabulary))
+    return with_fields(docs, bind(measures, judged))
 
 
 def jensen_shannon_distance(counts: Column, n: Column, shares: Column) -> Column:
@@ -147,46 +150,59 @@ def _count_of(characters: str, text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _base_measures(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+def _taken_apart(text: Column) -> Column:
+    """The `text` with its `words` and its few `marked` characters, on which most further counting is done."""
+    return F.struct(text.alias("text"), words(text).alias("words"), F.regexp_replace(text, _PLAIN, "").alias("marked"))
 
-    def measures(found: Column) -> Column:
-        values = {
-            "n_words": F.size(found),
-            "word_chars": F.length(F.concat_ws("", found)),
-            "n_symbols": _count_of(_SYMBOLS, text),
-            "n_dup_lines": bind(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
-            "n_repeat_words": _count_repeated_words(found),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
-    return bind(words(text), measures)
+def _sizes(parts: Column) -> Column:
+    def with_classes(word_chars: Column) -> Column:
+        n_chars, marked = F.length(parts["text"]), parts["marked"]
+        classes = F.array(
+            word_chars - F.length(marked),
+            n_chars - word_chars,
+            *(_count_of(characters, marked) for characters in _MARKED_CLASSES),
+            F.length(marked) - _count_of("".join(_MARKED_CLASSES), marked),
+        )
+        sizes = {"n_chars": n_chars, "n_words": F.size(parts["words"]), "word_chars": word_chars, "classes": classes}
+        return F.struct(*(size.alias(name) for name, size in sizes.items()))
 
+    return bind(F.length(F.array_join(parts["words"], "")), with_classes)
 
-def _count_repeated_words(found: Column) -> Column:
-    windows = F.transform(
-        F.slice(found, 3, F.size(found)),
-        lambda third, i: F.struct(F.xxhash64(found[i], found[i + 1], third).alias("hash"), i.alias("start")),
-    )
 
-    def repeated(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, i: one["hash"].isin(*(F.get(ordered, i + d)["hash"] for d in (-1, 1))))
+def _measures(parts: Column, vocabulary: list[str]) -> Column:
+    lines = F.filter(F.split(parts["text"], "\n"), lambda line: line.rlike(r"\S"))
+    further = {
+        "n_symbols": _count_of(_SYMBOLS, parts["marked"]),
+        "n_dup_lines": bind(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
+        "n_repeat_words": _count_repeated_words(parts["words"]),
+        "common": _frequencies(F.filter(parts["words"], lambda word: word.isin(vocabulary))),
+    }
+    return bind(_sizes(parts), lambda sizes: reduce(lambda seen, field: seen.withField(*field), further.items(), sizes))
+
 
-    starts = bind(F.sort_array(windows), repeated)["start"]
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))))
+def _count_repeated_words(found: Column) -> Column:
+    """Windows are first sorted as plain numbers, half hash and half position. Only those that tie are compared."""
 
+    def tied(values: Column, key: Callable[[Column], Column]) -> Column:
+        def has_twin(ordered: Column) -> Column:
+            return F.filter(
+                ordered,
+                lambda one, i: (key(one) == key(F.get(ordered, i - 1))) | (key(one) == key(F.get(ordered, i + 1))),
+            )
 
-def _class_counts(text: Column) -> Column:
-    def counts(marked: Column, n_spaces: Column) -> Column:
-        return F.array(
-            F.length(text) - F.length(marked) - n_spaces,
-            n_spaces,
-            *(_count_of(characters, marked) for characters in _MARKED_CLASSES),
-            F.length(marked) - _count_of("".join(_MARKED_CLASSES), marked),
-        )
+        return bind(F.sort_array(values), has_twin)
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *(found[start + i] for i in range(3))).alias("window"), start.alias("start"))
 
-    marked = F.regexp_replace(text, _PLAIN, "")
-    return bind(marked, lambda rest: bind(_count_of(r"\s", text), lambda n_spaces: counts(rest, n_spaces)))
+    numbers = F.transform(
+        F.slice(found, 3, F.size(found)), lambda last, i: F.shiftleft(F.xxhash64(found[i], found[i + 1], last), 32) + i
+    )
+    suspects = F.transform(tied(numbers, lambda number: F.shiftright(number, 32)), spelled)
+    starts = tied(suspects, lambda suspect: suspect["window"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
 
 
 def _frequencies(values: Column) -> Column:
@@ -203,18 +219,8 @@ def _frequencies(values: Column) -> Column:
     return bind(F.sort_array(values), of_sorted)
 
 
-def _nearest_reference(text: Column, references: list[LanguageReference]) -> Column:
-    vocabulary = sorted({word for reference in references for word in reference.words})
-
-    def histograms(found: Column) -> Column:
-        return F.struct(
-            F.length(text).alias("n_chars"),
-            _class_counts(text).alias("classes"),
-            F.size(found).alias("n_words"),
-            _frequencies(F.filter(found, lambda word: word.isin(vocabulary))).alias("common"),
-        )
-
-    def compare(seen: Column, reference: Column) -> Column:
+def _nearest_reference(seen: Column, references: list[LanguageReference]) -> Column:
+    def compare(reference: Column) -> Column:
         listed = F.transform(reference["words"], lambda word: F.zeroifnull(seen["common"][word]).cast("double"))
         word_counts = bind(listed, lambda counts: F.concat(counts, F.array(seen["n_words"] - total(counts))))
         distances = F.array(
@@ -233,8 +239,4 @@ def _nearest_reference(text: Column, references: list[LanguageReference]) -> Col
             ),
         )
 
-    known = constant([asdict(reference) for reference in references], _REFERENCES)
-    return bind(
-        bind(letter_words(text), histograms),
-        lambda seen: F.array_min(F.transform(known, lambda reference: compare(seen, reference))),
-    )
+    return F.array_min(F.transform(constant([asdict(reference) for reference in references], _REFERENCES), compare))
