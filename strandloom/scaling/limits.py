@@ -24,5 +24,9 @@ SORTED_ROWS = Limit("spark.strandloom.sortedRows", 1_000_000)
 SHARD_BASES = Limit("spark.strandloom.shardBases", 4_000_000)
 # Graph edges or chain pieces that a Python worker holds at once.
 SHARD_ROWS = Limit("spark.strandloom.shardRows", 1_000_000)
-# Size beyond which an exported file is left in the parts that its tasks wrote.
-FILE_BYTES = Limit("spark.strandloom.fileBytes", 8 << 30)
+# Bytes that one task copies to put a file together from the pieces that many wrote.
+COPY_BYTES = Limit("spark.strandloom.copyBytes", 512 << 20)
+# Bytes of a plain text file that one task reads.
+RANGE_BYTES = Limit("spark.strandloom.rangeBytes", 64 << 20)
+# Parcels of counted k-mers that a shard sends at a time. More shards than this exchange them in several steps.
+FAN_OUT = Limit("spark.strandloom.fanOut", 256)

@@ -1,7 +1,7 @@
 """Joins, groups and running sums that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,43 +22,55 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+class Measured(NamedTuple):
+    """Stored `rows` and their size, for facts that are joined more than once."""
+
+    rows: DataFrame
+    n_bytes: int
+
+
+def measure(facts: DataFrame) -> Measured:
+    """Store `facts` and note their size as JSON text."""
+    return Measured(*checkpoint_measuring(facts, "zeroifnull(sum(octet_length(to_json(struct(*)))))"))
+
+
+def attach(rows: DataFrame, facts: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a few `facts` per key to `rows`, where a key may be hot. `how` is inner or one of the left joins.
 
     The facts are measured and broadcast if they are small. Otherwise the rows of hot keys are salted, and
     only those keys' facts are copied to every salt.
     """
-    facts, size = checkpoint_measuring(facts, "sum(octet_length(to_json(struct(*))))")
-    if (size or 0) <= limits.BROADCAST_BYTES.of(rows):
+    facts, n_bytes = facts if isinstance(facts, Measured) else measure(facts)
+    if n_bytes <= limits.BROADCAST_BYTES.of(rows):
         return rows.join(F.broadcast(facts), list(keys), how)
     return _salted_join(rows, facts, list(keys), how)
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def restrict(rows: DataFrame, wanted: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `wanted`."""
-    return attach(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    return attach(rows, wanted if isinstance(wanted, Measured) else wanted.select(*keys).distinct(), keys, "left_semi")
 
 
 def with_shard_count(
     rows: DataFrame, keys: Sequence[str], weight: str, capacity: int, sized_like: DataFrame | None = None
-) -> tuple[DataFrame, bool]:
+) -> tuple[DataFrame, int]:
     """Add `n_shards`, the number of parts that bring a group's summed `weight` down to `capacity` each.
 
-    Also says whether any group needs more than one. `sized_like` is a table that is cheaper to measure than
-    `rows` and at least as heavy in every group.
+    Also gives the most that any group is split into, or 0 if none is. `sized_like` is a table that is cheaper to
+    measure than `rows` and at least as heavy in every group.
     """
     measured = rows if sized_like is None else sized_like
-    oversized, n_oversized = checkpoint_measuring(_oversized_groups(measured, keys, weight, capacity))
-    if not n_oversized:
-        return rows.withColumn("n_shards", F.lit(1)), False
-    return attach(rows, oversized, keys, "left").fillna(1, "n_shards"), True
+    oversized, most = checkpoint_measuring(_oversized_groups(measured, keys, weight, capacity), "max(n_shards)")
+    if not most:
+        return rows.withColumn("n_shards", F.lit(1)), 0
+    return attach(rows, oversized, keys, "left").fillna(1, "n_shards"), most
 
 
-def with_row_shard_count(rows: DataFrame, keys: Sequence[str], n_rows: int) -> tuple[DataFrame, bool]:
+def with_row_shard_count(rows: DataFrame, keys: Sequence[str], n_rows: int) -> tuple[DataFrame, int]:
     """`with_shard_count` by rows. No group is measured if all `n_rows` together would fit one shard."""
     capacity = limits.SHARD_ROWS.of(rows)
     if n_rows <= capacity:
-        return rows.withColumn("n_shards", F.lit(1)), False
+        return rows.withColumn("n_shards", F.lit(1)), 0
     return with_shard_count(rows, keys, "1", capacity)
 
 
@@ -90,7 +102,12 @@ def with_total_before(
 
 
 def with_total_before_by_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column | str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column | str,
+    name: str,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
     """`with_total_before` for groups of any size. `rows` are read twice, so they should be cheap to compute.
 
@@ -98,7 +115,7 @@ def with_total_before_by_ranges(
     earlier range, so the carried sums that are broadcast number one per range.
     """
     in_range = [*keys, "_range"]
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = store(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     carried = (
         ranged.groupBy(*in_range)
         .agg(F.sum(value).alias("_sum"))

@@ -36,7 +36,9 @@ def cramped_spark(spark):
         limits.SORTED_ROWS: 20,
         limits.SHARD_BASES: 6000,
         limits.SHARD_ROWS: 25,
-        limits.FILE_BYTES: 10,
+        limits.COPY_BYTES: 10,
+        limits.RANGE_BYTES: 37,
+        limits.FAN_OUT: 4,
     }
     for limit, size in sizes.items():
         session.conf.set(limit.setting, size)
@@ -57,6 +59,14 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def plans(spark, monkeypatch, capsys):
+    """Gives the physical plans of a result and of all checkpoints that the test has made so far."""
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows, store=frame.checkpoint: rows.explain() or store(rows))
+    return lambda result: result.explain() or capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def run_ahead(request):
     """Starts the jobs that the module's selected tests name in a `job` parameter, a few at a time.
