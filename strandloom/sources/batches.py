@@ -66,7 +66,7 @@ class BatchLog:
         return self._read(table, list(self.committed().values())[-1:])
 
     def everything(self, table: str, batch_column: str | None = None) -> DataFrame | None:
-        """The table's rows from all committed batches, optionally with their batch number; None before the first."""
+        """The table's rows from all committed batches, optionally with their batch number; None if none has it."""
         rows = self._read(table, list(self.committed().values()))
         if rows is None or batch_column is None:
             return rows
@@ -74,4 +74,5 @@ class BatchLog:
         return rows.withColumn(batch_column, number.cast("bigint"))
 
     def _read(self, table: str, names: list[str]) -> DataFrame | None:
-        return self.spark.read.parquet(*((self.root / name / table).uri for name in names)) if names else None
+        locations = [(self.root / name / table).uri for name in names if self.root.has(f"{name}/{table}")]
+        return self.spark.read.parquet(*locations) if locations else None

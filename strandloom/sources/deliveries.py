@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.scaling.skew import spread
+from strandloom.sources.chunks import describe_files, read_chunks
 from strandloom.sources.folders import Location, list_files
-from strandloom.sources.text import CHUNK_BYTES, read_chunks
+from strandloom.sources.tables import read_table
 
 _ONE_CHUNK = ["path", "0L AS first_line", "content"]
 
@@ -17,14 +18,17 @@ _ONE_CHUNK = ["path", "0L AS first_line", "content"]
 class Delivery(Protocol):
     """Text files, named by paths relative to the project folder.
 
-    Files come as chunks of whole lines: rows of `path`, `first_line` and `content`.
+    Files come as chunks of whole lines, in any order: rows of `path`, `first_line` and `content`.
     """
 
     def matching(self, pattern: str, whole: bool = False) -> DataFrame:
-        """The files whose path matches a regular expression, each in order in one task, or `whole` in one chunk."""
+        """The files whose path matches a regular expression, cut between CSV records, or `whole` in one chunk."""
 
     def named(self, paths: DataFrame, lines_per_record: int) -> DataFrame:
-        """The files with the given `path`s, cut only between records, and in any order."""
+        """The files with the given `path`s, cut only between records."""
+
+    def versions(self, paths: DataFrame) -> DataFrame:
+        """Those of the `path`s that exist, each with a number `version` that changes when the file does."""
 
 
 @dataclass(frozen=True)
@@ -41,10 +45,14 @@ class DeliveredTable:
         """See `Delivery.named`."""
         return self.inbox.join(paths.select("path").distinct(), "path").selectExpr(*_ONE_CHUNK)
 
+    def versions(self, paths: DataFrame) -> DataFrame:
+        """See `Delivery.versions`."""
+        return self.inbox.selectExpr("path", "xxhash64(content) AS version").join(paths, "path", "left_semi")
+
 
 @dataclass(frozen=True)
 class DeliveredFolder:
-    """A `Delivery` of files on disk, gzipped where the name ends in `.gz`."""
+    """A `Delivery` of files on disk, gzipped where the name ends in `.gz`. Many tasks parse what one has read."""
 
     spark: SparkSession
     location: Location
@@ -52,8 +60,21 @@ class DeliveredFolder:
     def matching(self, pattern: str, whole: bool = False) -> DataFrame:
         """See `Delivery.matching`."""
         paths = list_files(self.spark, self.location).where(F.col("path").rlike(pattern))
-        return read_chunks(paths, self.location, math.inf if whole else CHUNK_BYTES)
+        if whole:
+            return read_chunks(paths, self.location, math.inf)
+        return spread(read_chunks(paths, self.location, quoted=True), "path", "first_line")
 
     def named(self, paths: DataFrame, lines_per_record: int) -> DataFrame:
-        """See `Delivery.named`. One task must unzip a file, but many can parse it."""
+        """See `Delivery.named`."""
         return spread(read_chunks(paths, self.location, lines_per_record=lines_per_record), "path", "first_line")
+
+    def versions(self, paths: DataFrame) -> DataFrame:
+        """See `Delivery.versions`. No content is read."""
+        return describe_files(paths, self.location).selectExpr("path", "xxhash64(size_bytes, modified_ns) AS version")
+
+
+def delivery_of(spark: SparkSession, data_dir: str, inbox_dir: Location | None) -> Delivery:
+    """The files in `inbox_dir` if it is given, else those in the table `inbox_files` of `data_dir`."""
+    if inbox_dir:
+        return DeliveredFolder(spark, inbox_dir)
+    return DeliveredTable(read_table(spark, data_dir, "inbox_files"))

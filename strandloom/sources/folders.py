@@ -32,10 +32,16 @@ class Folder:
 
     @classmethod
     def at(cls, location: Location) -> "Folder":
-        """The folder at a URI such as `hdfs://...`, or at a path that all machines have mounted."""
+        """The folder at a URI. As for Spark, a bare path lies on the default file system of the active session.
+
+        A local folder must be mounted on all machines.
+        """
         uri = os.fspath(location).rstrip("/")
-        scheme = urlparse(uri).scheme
-        if scheme in ("", "file"):
+        if not urlparse(uri).scheme and not (default := _default_file_system()).startswith("file:"):
+            if not uri.startswith("/"):
+                raise ValueError(f"Give {uri} as an absolute path or a URI, since it lies on {default}.")
+            uri = default.rstrip("/") + uri
+        if urlparse(uri).scheme in ("", "file"):
             path = os.path.abspath(uri.removeprefix("file://").removeprefix("file:"))
             return cls(fs.LocalFileSystem(), path, f"file:{path}")
         return cls(*fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1)), uri)
@@ -46,6 +52,10 @@ class Folder:
     def __fspath__(self) -> str:
         return self.uri
 
+    def resolve(self, location: str) -> "Folder":
+        """The folder at `location`, which lies within this one unless it is absolute or a URI."""
+        return Folder.at(location) if location.startswith("/") or urlparse(location).scheme else self / location
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this relative name exists."""
         return self.filesystem.get_file_info(f"{self.path}/{name}").type != fs.FileType.NotFound
@@ -55,10 +65,15 @@ class Folder:
         return self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True, recursive=recursive))
 
 
+def _default_file_system() -> str:
+    return SparkSession.active().sql("SET fs.defaultFS").collect()[0].value.replace("<undefined>", "file:///")
+
+
 def list_files(spark: SparkSession, location: Location, *subfolders: str) -> DataFrame:
     """The files below `location`, or only those in some `subfolders`, in the form of the `file_listing` table.
 
-    Tasks list the two top levels one by one, and then share out the trees below those.
+    Tasks list the two top levels one by one, and then share out the trees below those. A file without a byte is
+    `incomplete`: it was never written, or has been withdrawn.
     """
     root = Folder.at(location)
 
@@ -82,7 +97,7 @@ def list_files(spark: SparkSession, location: Location, *subfolders: str) -> Dat
     entries = spark.createDataFrame(pa.Table.from_pylist(starts, _ENTRY), _ENTRY_DDL)
     if starts:
         entries = checkpoint(expand(spread(expand(spread(expand(entries, False), "path"), False), "path"), True))
-    return entries.where("NOT is_folder").selectExpr("* EXCEPT (is_folder)", "false AS incomplete")
+    return entries.where("NOT is_folder").selectExpr("* EXCEPT (is_folder)", "size_bytes = 0 AS incomplete")
 
 
 def stream_files(spark: SparkSession, location: Location, subfolder: str) -> DataFrame:

@@ -33,7 +33,7 @@ _SHORT_SHEET_NEEDS = ["sample", "library_ID", "short_R1_filename", "short_R2_fil
 
 def parse_exports(chunks: DataFrame) -> Parsed:
     """Typed run rows from delivered exports. A date or size that cannot be read is null."""
-    rows, rejected = parse_csv(chunks, EXPORT_COLUMNS, lambda _: EXPORT_COLUMNS, repeated_headers=True)
+    rows, rejected = parse_csv(chunks, EXPORT_COLUMNS, F.lit(list(EXPORT_COLUMNS)), repeated_headers=True)
     timestamp = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-5][0-9])?\z"
     typed = {
         "release_date": F.regexp_substr("release_date", F.lit(timestamp)).try_cast("timestamp_ntz"),
@@ -47,13 +47,9 @@ def parse_sheets(chunks: DataFrame, generated: bool = False) -> Parsed:
 
     A hybrid or short sheet must have the columns that its workflow needs; a `generated` one must have them all.
     """
-
-    def required(path: str) -> list[str]:
-        if generated:
-            return list(SHEET_COLUMNS)
-        return _SHORT_SHEET_NEEDS + (["long_filename"] if path.split("/")[-2] == "hybrid_assembly" else [])
-
-    rows, rejected = parse_csv(chunks, SHEET_COLUMNS, required)
+    is_hybrid = F.col("path").rlike(r"hybrid_assembly/[^/]*\z")
+    needed = F.when(is_hybrid, F.lit([*_SHORT_SHEET_NEEDS, "long_filename"])).otherwise(F.lit(_SHORT_SHEET_NEEDS))
+    rows, rejected = parse_csv(chunks, SHEET_COLUMNS, F.lit(list(SHEET_COLUMNS)) if generated else needed)
     assembly_type = F.regexp_extract("path", r"([a-z]+)_assembly/[^/]*\z", 1).alias("assembly_type")
     return Parsed(rows.select("path", "record_no", assembly_type, *SHEET_COLUMNS.values()), rejected)
 

@@ -1,8 +1,7 @@
 """Text files at exact paths, which Spark's own text writer cannot name.
 
 A table of text records has the `path` of a file, the `text` to put there, and `rank` and `name`, by which the
-records of a file are ordered. A name ending in `.gz` means gzip. A file too large to be put together by one
-task goes on in `<path>.part0001` and so on, so that `cat <path>*` is always the whole.
+records of a file are ordered. A name ending in `.gz` means gzip. At any size, the path is one whole file.
 """
 
 import hashlib
@@ -10,35 +9,46 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from gzip import BadGzipFile, GzipFile
-from io import BufferedReader
-from itertools import count, groupby, takewhile
+from itertools import accumulate, groupby
 from operator import itemgetter
 from posixpath import dirname
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from strandloom.functions.sql import exprs, union_all
 from strandloom.kernels.ragged import text_bytes
 from strandloom.scaling import limits
 from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.skew import spread
+from strandloom.schemas import ISOLATE
 from strandloom.sources.folders import WORK_DIR, Folder, Location
 
-CHUNK_BYTES = 4 << 20
+# SQL for the number by which a written file is traced to its isolate.
+OWNER = f"xxhash64({', '.join(ISOLATE)})"
+
 _GZIP_LEVEL, _GZIP_FORMAT = 1, 31
 _BUFFER_BYTES = 1 << 20
 _LONGEST_NAME = 245
+_PIECE = pa.schema(
+    {"path": pa.string(), "owner": pa.int64(), "task": pa.int32(), "name": pa.string(), "size": pa.int64()}
+)
+_COPIES = pa.list_(pa.struct({"name": pa.string(), "target": pa.string(), "offset": pa.int64()}))
+_RECEIPT = pa.schema({"path": pa.string(), "owner": pa.int64(), "size_bytes": pa.int64(), "copies": _COPIES})
 
 
 def text_records(rows: DataFrame, path: Column, text: str, rank: str = "0", name: str = "''") -> DataFrame:
     """`rows` as text records. `text`, `rank` and `name` are SQL; the text includes its line ends."""
+    owner = OWNER if set(ISOLATE) <= set(rows.columns) else "bigint(NULL)"
     return rows.select(
-        path.alias("path"), *exprs(f"bigint({rank}) AS rank", f"string({name}) AS name", f"{text} AS text")
+        path.alias("path"),
+        *exprs(f"{owner} AS owner", f"bigint({rank}) AS rank", f"string({name}) AS name", f"{text} AS text"),
     )
 
 
@@ -47,44 +57,54 @@ def empty_files(rows: DataFrame, path: Column) -> DataFrame:
     return text_records(rows, path, "''")
 
 
-def write_files(location: Location, *records: DataFrame, receipt: Callable[[DataFrame], object] = checkpoint) -> None:
+def write_files(
+    location: Location, *records: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
     """Write text records to their files below `location`. A file appears whole, in place of any earlier one.
 
-    The records are sorted by range, so a large file is formatted and compressed by many tasks. Their pieces
-    are staged, and put in place only once all are written; a task that runs twice does no harm. `receipt` is
-    the action that stores the list of written paths.
+    The records are sorted by range, so a large file is formatted and compressed by many tasks. Their pieces are
+    staged, and put together only once all are written; a task that runs twice does no harm. On a mounted file
+    system many tasks also put a large file together. Other stores allow one writer per file, which copies bytes.
+
+    Returns the `path`, `owner` and `size_bytes` of each file, as kept by the action `store`.
     """
     root = Folder.at(location)
     staging = root / WORK_DIR / f"staging-{uuid.uuid4().hex}"
-    ordered = union_all(*records).orderBy("path", "rank", "name").select("path", "text")
-    pieces = ordered.mapInArrow(partial(_stage, staging), "path string, task int, name string, size bigint")
-    files = spread(pieces, "path").groupBy("path").agg(F.expr("sort_array(collect_list((task, name, size))) AS pieces"))
-    publish = partial(_publish, staging, root, limits.FILE_BYTES.of(files))
+    ordered = union_all(*records).orderBy("path", "rank", "name").select("path", "owner", "text")
+    pieces = spread(ordered.mapInArrow(partial(_stage, staging), from_arrow_schema(_PIECE)), "path")
+    files = pieces.groupBy("path").agg(
+        *exprs("max(owner) AS owner", "sort_array(collect_list((task, name, size))) AS pieces")
+    )
+    max_bytes = limits.COPY_BYTES.of(files) if isinstance(root.filesystem, fs.LocalFileSystem) else float("inf")
+    receipt = files.mapInArrow(partial(_put_together, staging, root, max_bytes), from_arrow_schema(_RECEIPT))
+    deferred = Observation()
     root.filesystem.create_dir(staging.path)
     try:
-        receipt(files.mapInArrow(publish, "path string"))
+        receipt = store(receipt.observe(deferred, F.count("copies").alias("n")))
+        if deferred.get["n"]:
+            _put_together_in_parallel(receipt.selectExpr("path", "inline(copies)"), staging, root)
     finally:
         root.filesystem.delete_dir(staging.path)
+    return receipt.drop("copies")
 
 
-def read_chunks(
-    paths: DataFrame, location: Location, chunk_bytes: float = CHUNK_BYTES, lines_per_record: int = 1
-) -> DataFrame:
-    """The text of the files below `location` that `paths` names, as rows of `path`, `first_line` and `content`.
-
-    A file is streamed by one task, as gzip demands, and cut after whole records that end in a non-empty line.
-    An absent file gives no row. Damaged gzip ends in a line that says so, which no parser takes for a record.
-    """
+def withdraw_files(location: Location, paths: DataFrame) -> None:
+    """Empty those of the files at `paths` that exist, because what they hold is no longer true."""
     root = Folder.at(location)
-    schema = pa.schema({"path": pa.string(), "first_line": pa.int64(), "content": pa.string()})
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            for first_line, content in _chunks(root, path, chunk_bytes, lines_per_record):
-                yield pa.record_batch([[path], [first_line], [content.decode(errors="replace")]], schema=schema)
+    def empty(path: str) -> None:
+        if root.filesystem.get_file_info((root / _safe_path(path)).path).size:
+            root.filesystem.open_output_stream((root / _safe_path(path)).path, compression=None).close()
+
+    _for_each(spread(paths.select("path").dropna(), "path"), empty).count()
+
 
-    distinct = spread(paths.select("path").dropna(), "path").distinct()
-    return distinct.mapInArrow(read, "path string, first_line bigint, content string")
+def replace_files(location: Location, owed: DataFrame, *records: DataFrame) -> None:
+    """`write_files`, and withdraw what an earlier run left at those `owed` paths that have no records now."""
+    is_rerun = bool(Folder.at(location).entries())
+    written = write_files(location, *records)
+    if is_rerun:
+        withdraw_files(location, owed.select(safe_paths("path").alias("path")).join(written, "path", "left_anti"))
 
 
 def safe_paths(path: Column | str) -> Column:
@@ -107,81 +127,84 @@ def _safe_path(path: str) -> str:
     return "/".join(map(safe, path.split("/")))
 
 
-def _part(path: str, number: int) -> str:
-    return f"{path}.part{number:04d}" if number else path
-
-
 def _stage(staging: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = []
-    for path, texts in groupby(_runs(batches), key=itemgetter(0)):
+    pieces, task = [], TaskContext.get().partitionId()
+    for (path, owner), texts in groupby(_runs(batches), key=itemgetter(0)):
         name = uuid.uuid4().hex
         gzip = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_FORMAT) if path.endswith(".gz") else None
         with staging.filesystem.open_output_stream((staging / name).path, compression=None) as file:
             for _, text in texts:
                 file.write(gzip.compress(text) if gzip else text)
             file.write(gzip.flush() if gzip else b"")
-            pieces.append({"path": path, "task": TaskContext.get().partitionId(), "name": name, "size": file.tell()})
-    schema = pa.schema({"path": pa.string(), "task": pa.int32(), "name": pa.string(), "size": pa.int64()})
-    yield pa.RecordBatch.from_pylist(pieces, schema)
+            pieces.append({"path": path, "owner": owner, "task": task, "name": name, "size": file.tell()})
+    yield pa.RecordBatch.from_pylist(pieces, _PIECE)
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
-    """The joined text of each run of records with one path."""
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int | None], memoryview]]:
+    """The joined text of each run of records with one path, under that path and the owner of its first record."""
+    file = None, None
     for batch in batches:
-        text, paths = text_bytes(batch["text"]), pc.run_end_encode(batch["path"])
-        ends = text.offsets[paths.run_ends.to_numpy()].tolist()
-        for path, start, end in zip(paths.values.to_pylist(), [0, *ends], ends):
-            yield path, text.values[start:end].data
+        text, ends = text_bytes(batch["text"]), pc.run_end_encode(batch["path"]).run_ends.to_pylist()
+        for start, end in zip([0, *ends], ends):
+            if (path := batch["path"][start].as_py()) != file[0]:
+                file = path, batch["owner"][start].as_py()
+            yield file, text.values[text.offsets[start] : text.offsets[end]].data
 
 
-def _publish(
-    staging: Folder, root: Folder, max_bytes: int, batches: Iterator[pa.RecordBatch]
+def _put_together(
+    staging: Folder, root: Folder, max_bytes: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    filesystem = root.filesystem
+    """Publish each file, or else list the `copies` that will make it, if they come to more than `max_bytes`."""
     for batch in batches:
-        for file in batch.to_pylist():
-            path, names = _safe_path(file["path"]), [piece["name"] for piece in file["pieces"]]
-            if len(names) > 1 and sum(piece["size"] for piece in file["pieces"]) <= max_bytes:
-                names = [_concatenate(staging, names)]
-            filesystem.create_dir(dirname((root / path).path))
-            # An earlier, longer version of the file must not seem to continue this one.
-            for stale in takewhile(root.has, (_part(path, number) for number in count(len(names)))):
-                filesystem.open_output_stream((root / stale).path, compression=None).close()
-            # The first part goes last, since it is what makes the file count as present.
-            for number, name in reversed(list(enumerate(names))):
-                if staging.has(name) or not root.has(_part(path, number)):
-                    filesystem.move((staging / name).path, (root / _part(path, number)).path)
-        yield batch.select(["path"])
-
-
-def _concatenate(staging: Folder, names: list[str]) -> str:
-    joined = uuid.uuid4().hex
-    with staging.filesystem.open_output_stream((staging / joined).path, compression=None) as file:
-        for name in names:
-            with staging.filesystem.open_input_stream((staging / name).path, compression=None) as piece:
-                while block := piece.read(_BUFFER_BYTES):
-                    file.write(block)
-    return joined
-
-
-def _chunks(root: Folder, path: str, chunk_bytes: float, lines_per_record: int) -> Iterator[tuple[int, bytes]]:
-    folder = Folder(root.filesystem, "", "") if path.startswith("/") else root
-    name = path.removeprefix("/")
-    parts = list(takewhile(folder.has, (_part(name, number) for number in count())))
-    first_line, lines, size = 0, [], 0
-    for line in (line for part in parts for line in _lines(folder / part, zipped=name.endswith(".gz"))):
-        lines.append(line)
-        size += len(line)
-        if size >= chunk_bytes and len(lines) % lines_per_record == 0 and line.strip(b"\r\n"):
-            yield first_line, b"".join(lines)
-            first_line, lines, size = first_line + len(lines), [], 0
-    if lines or (parts and not first_line):
-        yield first_line, b"".join(lines)
-
-
-def _lines(file: Folder, zipped: bool) -> Iterator[bytes]:
-    with BufferedReader(file.filesystem.open_input_stream(file.path, compression=None), _BUFFER_BYTES) as stream:
-        try:
-            yield from GzipFile(fileobj=stream) if zipped else stream
-        except (EOFError, BadGzipFile, zlib.error):
-            yield b"(the rest of this file cannot be unzipped)\n"
+        files = batch.to_pylist()
+        for file in files:
+            names = [piece["name"] for piece in file["pieces"]]
+            *offsets, size = accumulate((piece["size"] for piece in file["pieces"]), initial=0)
+            file |= {"path": _safe_path(file["path"]), "size_bytes": size}
+            if len(names) == 1:
+                _publish(staging, root, file["path"], names[0])
+                continue
+            target = uuid.uuid4().hex
+            with staging.filesystem.open_output_stream((staging / target).path, compression=None) as whole:
+                if size > max_bytes:
+                    file["copies"] = [(name, target, offset) for name, offset in zip(names, offsets)]
+                    continue
+                for name in names:
+                    _copy(staging / name, whole)
+            _publish(staging, root, file["path"], target)
+        yield pa.RecordBatch.from_pylist(files, _RECEIPT)
+
+
+def _put_together_in_parallel(copies: DataFrame, staging: Folder, root: Folder) -> None:
+    def copy_into_place(path: str, name: str, target: str, offset: int) -> None:
+        with open((staging / target).path, "r+b") as whole:
+            whole.seek(offset)
+            _copy(staging / name, whole)
+
+    _for_each(spread(copies, "name"), copy_into_place).count()
+    _for_each(copies.select("path", "target").distinct(), partial(_publish, staging, root)).count()
+
+
+def _copy(piece: Folder, target: BinaryIO) -> None:
+    with piece.filesystem.open_input_stream(piece.path, compression=None) as source:
+        while block := source.read(_BUFFER_BYTES):
+            target.write(block)
+
+
+def _publish(staging: Folder, root: Folder, path: str, target: str) -> None:
+    root.filesystem.create_dir(dirname((root / path).path))
+    # An earlier attempt of the task may have moved the file already.
+    if staging.has(target) or not root.has(path):
+        root.filesystem.move((staging / target).path, (root / path).path)
+
+
+def _for_each(rows: DataFrame, action: Callable[..., None]) -> DataFrame:
+    """`rows`, each of which is passed to `action` as keyword arguments when they are computed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                action(**row)
+            yield batch
+
+    return rows.mapInArrow(run, rows.schema)

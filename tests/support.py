@@ -74,8 +74,8 @@ def assert_same_rows(actual: DataFrame | list[Row], expected: Iterable[Row]) ->
 
 
 def read_text(path: Path) -> str:
-    """A file with all its parts, unzipped."""
-    content = b"".join(part.read_bytes() for part in [path, *sorted(path.parent.glob(f"{path.name}.part*"))])
+    """A file's text, unzipped."""
+    content = path.read_bytes()
     return (gzip.decompress(content) if path.suffix == ".gz" else content).decode()
 
 
@@ -83,6 +83,12 @@ def fastq_text(reads: Iterable[Row]) -> str:
     return "".join(f"@{read.read_id}\n{read.seq}\n+\n{read.qual}\n" for read in reads)
 
 
+def contents(folder: Path) -> dict[str, str]:
+    """The text of each result file that has not been withdrawn."""
+    files = (path for path in folder.rglob("*") if path.is_file() and "_work" not in path.parts and path.stat().st_size)
+    return {str(path.relative_to(folder)): read_text(path) for path in files}
+
+
 def modification_times(folder: Path) -> dict[str, int]:
     """The time of each file, apart from the reports that every run writes anew."""
     files = (path for path in folder.rglob("*") if path.is_file() and path.parent.name != "reports")
