@@ -8,7 +8,6 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from strandloom.kernels.kmers import find_kmers, minimizers, starts_kmer
 from strandloom.kernels.ragged import UNKNOWN_BASE, base_codes, offsets_of, spans, spell
@@ -75,36 +74,22 @@ def find_occurrences(shard: pa.Table, k: int) -> Occurrences:
     )
 
 
-def count_shared_kmers(shard: pa.Table, k: int, max_holders: int | None = None) -> dict[str, Any]:
-    """For each member that is `asking`, how many distinct k-mers it shares with each member, itself included.
+def count_shared_kmers(shard: pa.Table, k: int) -> dict[str, Any]:
+    """How many distinct k-mers each member shares with each member, itself included.
 
-    K-mers with the same holders are counted together. With `max_holders`, a k-mer counts only towards its
-    first so many holders in row order, and the counts between different members are lower bounds.
-    `n_unshared` is set on a member's row with itself: its k-mers that no other member holds.
+    K-mers with the same holders are counted together.
     """
     found = find_occurrences(shard, k)
-    n_members = len(found.names)
     holders, starts, sizes, weights = _holder_sets(found)
     by_member = np.argsort(holders, kind="stable")
-    sets_of_member = np.split(
-        np.repeat(np.arange(len(sizes)), sizes)[by_member], np.cumsum(np.bincount(holders, minlength=n_members))
-    )
-    asking = shard["member"].filter(shard["asking"]).unique()
-    rows = [np.empty((4, 0), np.int64)]
-    for member in pc.index_in(asking, found.names).to_pylist():
-        sets = sets_of_member[member]
-        if not len(sets):
-            continue
-        counted = np.minimum(sizes[sets], max_holders or n_members)
-        partners, shared = _sum_by(holders[spans(starts[sets], counted)], np.repeat(weights[sets], counted))
-        others = np.stack([np.full_like(shared, member), partners, shared, np.zeros_like(shared)])
-        itself = [[member], [member], [weights[sets].sum()], [weights[sets][sizes[sets] == 1].sum()]]
-        rows += [others[:, partners != member], itself]
-    member, partner, n_shared, n_unshared = np.hstack(rows)
-    names = found.names
-    return {
-        "member": names.take(member), "partner": names.take(partner), "n_shared": n_shared, "n_unshared": n_unshared
-    }
+    sets_of_member = np.split(np.repeat(np.arange(len(sizes)), sizes)[by_member], np.cumsum(np.bincount(holders)))
+    rows = [np.empty((3, 0), np.int64)]
+    for member, sets in enumerate(sets_of_member):
+        if len(sets):
+            partners, shared = _sum_by(holders[spans(starts[sets], sizes[sets])], np.repeat(weights[sets], sizes[sets]))
+            rows.append(np.stack([np.full_like(shared, member), partners, shared]))
+    member, partner, n_shared = np.hstack(rows)
+    return {"member": found.names.take(member), "partner": found.names.take(partner), "n_shared": n_shared}
 
 
 def find_unitig_cuts(shard: pa.Table, k: int) -> dict[str, Any]:

@@ -1,10 +1,10 @@
 """K-mers packed two bits to a base, so that Spark shuffles and compares integers instead of text."""
 
+from itertools import count
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from strandloom.kernels.ragged import UNKNOWN_BASE, Ragged, base_codes, in_parts, spell
 
@@ -88,40 +88,50 @@ def count_kmers(column: pa.Array | pa.ChunkedArray, k: int) -> tuple[np.ndarray,
     return np.unique(canonical_kmers(column, k), return_counts=True)
 
 
-def deal_counts(shard: pa.Table, k: int) -> dict[str, Any]:
-    """Count the k-mers of `seq`, and deal them by hash into one parcel for each of the `n_shards`."""
-    kmers, counts = count_kmers(shard["seq"], k)
-    n_shards = shard["n_shards"][0].as_py()
-    owner = (scramble(kmers.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(owner, kind="stable")
-    owners, firsts = np.unique(owner[order], return_index=True)
+def deal_counts(shard: pa.Table, k: int, step: int, n_steps: int) -> dict[str, Any]:
+    """Count a shard's k-mers, from `seq` or from parcels, and deal them by hash into parcels for other shards.
+
+    Shards are numbered with `n_steps` digits. Each step replaces one digit of the number by that of the k-mer's
+    hash, so a shard sends only as many parcels as there are digits, and in the end each k-mer lies in one shard.
+    """
+    kmers, counts = add_counts(shard) if step else count_kmers(shard["seq"], k)
+    own, n_shards = shard["shard"][0].as_py(), shard["n_shards"][0].as_py()
+    base = next(base for base in count(int(n_shards ** (1 / n_steps))) if base**n_steps >= n_shards)
+    digit = (scramble(kmers.view(np.uint64)) // base**step % base).astype(np.min_scalar_type(base))
+    order = np.argsort(digit, kind="stable")
+    digits, firsts = np.unique(digit[order], return_index=True)
     parcels = np.split(order, firsts)[1:]
     return {
-        "shard": owners,
+        "shard": own + (digits.astype(np.int64) - own // base**step % base) * base**step,
+        "n_shards": np.full(len(parcels), n_shards),
         "kmers": [kmers[parcel].tobytes() for parcel in parcels],
-        "counts": [counts[parcel].astype(np.int32).tobytes() for parcel in parcels],
+        "counts": [counts[parcel].tobytes() for parcel in parcels],
     }
 
 
 def add_counts(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct k-mers in parcels from `deal_counts`, and their summed counts."""
     kmers = np.frombuffer(b"".join(parcels["kmers"].to_pylist()), np.int64)
-    counts = np.frombuffer(b"".join(parcels["counts"].to_pylist()), np.int32)
+    counts = np.frombuffer(b"".join(parcels["counts"].to_pylist()), np.int64)
     distinct, totals = np.unique(kmers, return_counts=True)
-    np.add.at(totals, np.searchsorted(distinct, kmers[counts > 1]), counts[counts > 1].astype(np.int64) - 1)
+    np.add.at(totals, np.searchsorted(distinct, kmers[counts > 1]), counts[counts > 1] - 1)
     return distinct, totals
 
 
-def look_up_counts(parcels: pa.Table) -> dict[str, Any]:
-    """For each parcel that has a `contig_no`: how many of its positions have count `n` in the other parcels."""
-    of_contig = parcels["contig_no"].is_valid()
-    known, counts = add_counts(parcels.filter(pc.invert(of_contig)))
+def look_up_counts(shard: pa.Table, k: int) -> dict[str, Any]:
+    """For each sequence or parcel that has a `contig_no`: how many of its positions have count `n` in the others."""
+
+    def counted(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return count_kmers(rows["seq"], k) if "seq" in rows.column_names else add_counts(rows)
+
+    contigs = shard.filter(shard["contig_no"].is_valid())
+    known, counts = counted(shard.filter(shard["contig_no"].is_null()))
     counts = np.concatenate([[0], np.cumsum(counts)])
     rows = []
-    for parcel in parcels.filter(of_contig).to_pylist():
-        kmers = np.repeat(np.frombuffer(parcel["kmers"], np.int64), np.frombuffer(parcel["counts"], np.int32))
+    for row, contig_no in enumerate(contigs["contig_no"].to_pylist()):
+        kmers = np.repeat(*counted(contigs.slice(row, 1)))
         found = counts[np.searchsorted(known, kmers, "right")] - counts[np.searchsorted(known, kmers, "left")]
-        rows += [(parcel["contig_no"], *cell) for cell in zip(*np.unique(found, return_counts=True))]
+        rows += [(contig_no, *cell) for cell in zip(*np.unique(found, return_counts=True))]
     return dict(zip(["contig_no", "n", "n_positions"], np.array(rows, np.int64).reshape(-1, 3).T))
 
 
@@ -158,6 +168,13 @@ def count_common_kmers(first: pa.Array, second: pa.Array, k: int) -> pa.Array:
     return pa.array(common, pa.int64())
 
 
+def sample_kmers(column: pa.Array, k: int, one_in: int) -> pa.Array:
+    """For each row, its number `n_kmers` of distinct canonical k-mers, and the `seeds` that their hash picks."""
+    contents = (row for part in in_parts(pa.record_batch([column], ["seq"])) for row in _contents(part[0], k))
+    rows = [(len(kmers), kmers[scramble(kmers.view(np.uint64)) % one_in == 0]) for kmers in contents]
+    return pa.array(rows, pa.struct({"n_kmers": pa.int64(), "seeds": pa.list_(pa.int64())}))
+
+
 def _contents(column: pa.Array, k: int) -> list[np.ndarray]:
     seqs = base_codes(column)
     kmers = find_kmers(seqs, k)

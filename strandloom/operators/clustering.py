@@ -42,7 +42,7 @@ def contig_overlaps(contigs: DataFrame, k: int = DRAFT_K) -> DataFrame:
     `shared_kmers` counts the k-mers that both hold, `kmers_a` and `kmers_b` those of either.
     """
     first_twins = contigs.where("contig_id = first_twin")
-    members = first_twins.selectExpr(*ISOLATE, "contig_id AS member", "seq", "true AS asking")
+    members = first_twins.selectExpr(*ISOLATE, "contig_id AS member", "seq")
     own_kmers = "max(if(member = partner, n_shared, NULL)) OVER (PARTITION BY {}, library_id, sample)"
     return shared_kmer_counts(members, ISOLATE, k).selectExpr(
         *ISOLATE,

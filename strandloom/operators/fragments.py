@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions.sql import exprs
 from strandloom.kernels.fragments import count_shared_kmers, split_into_fragments
 from strandloom.kernels.ragged import in_parts
 from strandloom.scaling import limits
@@ -37,26 +36,11 @@ def shard_by_kmer(members: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     return whole.union(padded.where("n_shards > 1").select(*carried, F.inline(fragments("fragment", "n_shards"))))
 
 
-def shared_kmer_counts(
-    members: DataFrame, keys: Sequence[str], k: int, max_holders: int | None = None
-) -> DataFrame:
-    """For each member that is `asking`, every `partner` that it shares k-mers with, and their number `n_shared`.
+def shared_kmer_counts(members: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """For each member, every `partner` that it shares k-mers with, itself included, and their number `n_shared`.
 
-    A member is its own partner, and that row also has `n_unshared`, the k-mers that it alone holds. Pairs
-    that share nothing are never formed. With `max_holders`, a k-mer counts only towards that many of its
-    holders, those of greatest `priority`, and the numbers are lower bounds.
+    Pairs that share nothing are never formed.
     """
-
-    def count(shard: pa.Table) -> dict:
-        ranked = shard.sort_by([("priority", "descending"), ("member", "ascending")])
-        return count_shared_kmers(ranked, k, max_holders)
-
-    counts = apply_per_shard(
-        shard_by_kmer(members, keys, k),
-        keys,
-        count if max_holders else partial(count_shared_kmers, k=k),
-        "member string, partner string, n_shared bigint, n_unshared bigint",
-    )
-    return counts.groupBy(*keys, "member", "partner").agg(
-        *exprs("sum(n_shared) AS n_shared", "sum(n_unshared) AS n_unshared")
-    )
+    columns = "member string, partner string, n_shared bigint"
+    counts = apply_per_shard(shard_by_kmer(members, keys, k), keys, partial(count_shared_kmers, k=k), columns)
+    return counts.groupBy(*keys, "member", "partner").agg(F.expr("sum(n_shared) AS n_shared"))

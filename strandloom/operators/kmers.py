@@ -1,12 +1,13 @@
 """K-mer counting, and the reports and graphs that rest on the counts.
 
 A group's sequences are dealt into shards of bounded size, and each shard counts its own k-mers. Where a group
-has several shards, their counts are shuffled by k-mer hash and added up. A deeply sequenced isolate thus takes
-more shards, and a k-mer that is everywhere crosses the network once per shard.
+has several shards, their counts are shuffled by k-mer hash and added up, in steps of bounded fan-out. A deeply
+sequenced isolate thus takes more shards, and a k-mer that is everywhere crosses the network once per shard.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import count
 from typing import Any
 
 import numpy as np
@@ -28,7 +29,7 @@ COUNTING_K = 21
 GRAPH_K = 31
 # A k-mer seen this often is solid: unlikely to stem from a read error.
 SOLID_COUNT = 3
-_PARCEL = "shard int, kmers binary, counts binary"
+_PARCEL = "shard bigint, n_shards bigint, kmers binary, counts binary"
 
 
 def reduce_kmer_counts(
@@ -45,11 +46,32 @@ def reduce_kmer_counts(
     `columns` of them. Partial counts travel as packed arrays, since most belong to errors that `reduce` drops
     and a row each would cost more than the counting.
     """
-    shards, any_oversized = _shard_sequences(seqs.drop("qual"), keys, sized_like)
-    if not any_oversized:
-        return apply_per_shard(shards, keys, lambda shard: reduce(*count_kmers(shard["seq"], k)), columns)
-    parcels = apply_per_shard(shards, keys, partial(deal_counts, k=k), _PARCEL)
-    return apply_per_shard(parcels, keys, lambda shard: reduce(*add_counts(shard)), columns)
+    whole, parcels = shard_and_deal(seqs.drop("qual"), keys, k, sized_like)
+    reduced = apply_per_shard(whole, keys, lambda shard: reduce(*count_kmers(shard["seq"], k)), columns)
+    if parcels is None:
+        return reduced
+    return reduced.union(apply_per_shard(parcels, keys, lambda shard: reduce(*add_counts(shard)), columns))
+
+
+def shard_and_deal(
+    seqs: DataFrame, keys: Sequence[str], k: int, sized_like: DataFrame | None = None, apart: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame | None]:
+    """The sequences of the groups that fit one `shard`, and the counted k-mers of the others, if any, as parcels.
+
+    All parcels of a group that hold a k-mer have the same `shard`. Sequences that differ in the columns `apart` are
+    counted apart.
+    """
+    sized, most = with_shard_count(seqs, keys, "octet_length(seq)", limits.SHARD_BASES.of(seqs), sized_like)
+    name = "read_id" if "read_id" in seqs.columns else "contig_id"
+    shards = sized.selectExpr(f"* EXCEPT ({name})", f"pmod(xxhash64({', '.join([name, *apart])}), n_shards) AS shard")
+    if not most:
+        return shards, None
+    n_steps = next(n_steps for n_steps in count(1) if max(limits.FAN_OUT.of(seqs), 2) ** n_steps >= most)
+    parcels = shards.where("n_shards > 1")
+    for step in range(n_steps):
+        deal = partial(deal_counts, k=k, step=step, n_steps=n_steps)
+        parcels = apply_per_shard(parcels, [*keys, *apart], deal, _PARCEL)
+    return shards.where("n_shards = 1"), parcels
 
 
 def kmer_counts(
@@ -81,9 +103,10 @@ def kmer_spectrum(reads: DataFrame, k: int = COUNTING_K) -> DataFrame:
 def with_read_depth(contigs: DataFrame, reads: DataFrame, k: int = COUNTING_K) -> DataFrame:
     """Add to numbered contigs their `depth`: the median count of their k-mers in the isolate's distinct reads."""
     contig = [*ISOLATE, "contig_no"]
-    shards, _ = _shard_sequences(union_all(contigs.select(*contig, "seq"), reads.select(*LONG_READ, "seq")), ISOLATE)
-    parcels = apply_per_shard(shards, contig, partial(deal_counts, k=k), _PARCEL)
-    histograms = apply_per_shard(parcels, ISOLATE, look_up_counts, "contig_no int, n bigint, n_positions bigint")
+    seqs = union_all(contigs.select(*contig, "seq"), reads.select(*LONG_READ, "seq"))
+    parts = (part for part in shard_and_deal(seqs, ISOLATE, k, apart=["contig_no"]) if part is not None)
+    columns = "contig_no int, n bigint, n_positions bigint"
+    histograms = union_all(*(apply_per_shard(part, ISOLATE, partial(look_up_counts, k=k), columns) for part in parts))
     depths = histograms.groupBy(*contig).agg(F.expr("percentile(n, 0.5, n_positions) AS depth"))
     return contigs.join(depths, contig, "left")
 
@@ -162,15 +185,6 @@ def kmer_graph(reads: DataFrame, k: int = GRAPH_K, min_count: int = SOLID_COUNT)
     )
 
 
-def _shard_sequences(
-    seqs: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
-) -> tuple[DataFrame, bool]:
-    """Replace the id of each read or contig by a `shard`, and say whether any group has more than one."""
-    sized, any_oversized = with_shard_count(seqs, keys, "octet_length(seq)", limits.SHARD_BASES.of(seqs), sized_like)
-    name = "read_id" if "read_id" in seqs.columns else "contig_id"
-    return sized.selectExpr(f"* EXCEPT ({name})", f"pmod(xxhash64({name}), n_shards) AS shard"), any_oversized
-
-
 def _stored_sequences(reads: DataFrame) -> DataFrame:
     return checkpoint(distinct_sequences(reads))
 

@@ -1,73 +1,74 @@
-"""A strongly overlapping partner for every long read, without comparing all reads of a deep isolate."""
+"""A strongly overlapping partner for every long read, at a cost per read that does not grow with depth."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions.sql import exprs
-from strandloom.kernels.kmers import count_common_kmers
-from strandloom.operators.fragments import shared_kmer_counts
+from strandloom.kernels.kmers import count_common_kmers, sample_kmers
 from strandloom.operators.kmers import COUNTING_K
 from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.skew import spread
-from strandloom.schemas import ISOLATE
+from strandloom.schemas import ISOLATE, LONG_READ
 
-_MEMBER = [*ISOLATE, "member"]
-# The first pass looks at so many holders of each k-mer, and checks so many of the partners that they suggest.
-_HOLDERS, _SUGGESTIONS = 8, 2
-_BEST = "max(struct(n_shared, partner)) AS best"
+# One k-mer in so many is a seed. Each seed nominates so many of its holders, and so many of the reads that a read's
+# seeds nominate most often are compared with it.
+_KMERS_PER_SEED, _HOLDERS, _CANDIDATES = 16, 8, 4
 
 
-def best_overlaps(
-    kept: DataFrame, k: int = COUNTING_K, min_shared: int = 200, percent_of_best: int = 70
-) -> DataFrame:
-    """For each read, a partner that shares at least `percent_of_best` of the k-mers that its best partner does.
-
-    A first pass tries the longest reads that hold a read's k-mers; its cost does not grow with depth. No
-    partner can share more k-mers than the read shares with all other reads together, which proves most of
-    these partners good enough. The remaining reads are searched exhaustively.
-    """
+def best_overlaps(kept: DataFrame, k: int = COUNTING_K, min_shared: int = 200) -> DataFrame:
+    """For each read, the best of its `candidate_partners` if that shares `min_shared` k-mers, counted exactly."""
 
     def common(first: pa.Array, second: pa.Array) -> pa.Array:
         return count_common_kmers(first, second, k)
 
-    reads = checkpoint(kept.selectExpr(*ISOLATE, "read_id AS member", "seq"))
-    everyone = reads.selectExpr("*", "true AS asking", "octet_length(seq) AS priority")
-    rank = "row_number() OVER (PARTITION BY library_id, sample, member ORDER BY partner != member, -n_shared, partner)"
-    suggested = checkpoint(
-        shared_kmer_counts(everyone, ISOLATE, k, _HOLDERS)
-        .selectExpr("*", f"{rank} AS rank")
-        .where(f"rank <= {1 + _SUGGESTIONS}")
-    )
-    contents = suggested.where("partner = member").selectExpr(
-        *_MEMBER, "n_shared AS n_kmers", "n_shared - n_unshared AS ceiling"
-    )
-    with_partners = suggested.where("partner != member").join(
-        reads.toDF(*ISOLATE, "partner", "partner_seq").hint("merge"), [*ISOLATE, "partner"]
-    )
-    checked = (
-        spread(with_partners, *_MEMBER)
-        .join(reads.hint("merge"), _MEMBER)
-        .withColumn("n_shared", F.arrow_udf(common, "bigint")("seq", "partner_seq"))
-        .groupBy(*_MEMBER)
-        .agg(F.expr(_BEST))
-    )
-    unproven = f"ceiling >= {min_shared} AND 100 * zeroifnull(best.n_shared) < {percent_of_best} * ceiling"
-    too_weak = f"ceiling >= {min_shared} AND zeroifnull(best.n_shared) < {min_shared}"
-    first_pass = checkpoint(
-        contents.join(checked, _MEMBER, "left").selectExpr("*", f"{unproven} OR {too_weak} AS asking")
+    reads = seeded_reads(kept, k)
+    partners = reads.select(F.col("number").alias("partner_no"), F.struct(*LONG_READ, "seq").alias("partner"))
+    best = (
+        spread(candidate_partners(reads).join(partners.hint("merge"), "partner_no"), "number")
+        .join(reads.hint("merge"), "number")
+        .where("library_id = partner.library_id AND sample = partner.sample")
+        .withColumn("shared_kmers", F.arrow_udf(common, "bigint")("seq", "partner.seq"))
+        .groupBy("number")
+        .agg(F.expr("max(struct(shared_kmers, partner.read_id AS partner_id)) AS best"))
+        .where(f"best.shared_kmers >= {min_shared}")
     )
+    return reads.join(best, "number", "left").select(*LONG_READ, "n_kmers", "best.partner_id", "best.shared_kmers")
+
 
-    remaining = reads.join(first_pass.select(*_MEMBER, "asking").hint("merge"), _MEMBER)
-    searched = shared_kmer_counts(remaining, ISOLATE, k).where("partner != member")
-    answers = (
-        reads.select(*_MEMBER)
-        .unionByName(first_pass.select(*_MEMBER, "n_kmers", "best.*"), allowMissingColumns=True)
-        .unionByName(searched, allowMissingColumns=True)
+def seeded_reads(kept: DataFrame, k: int = COUNTING_K) -> DataFrame:
+    """The reads, stored with a `number`, their count `n_kmers` of distinct k-mers, and `seeds` drawn by hash."""
+
+    def sample(seqs: pa.Array) -> pa.Array:
+        return sample_kmers(seqs, k, _KMERS_PER_SEED)
+
+    sampled = F.arrow_udf(sample, "n_kmers bigint, seeds array<bigint>")("seq")
+    described = spread(kept.select(*LONG_READ, "seq"), *LONG_READ).withColumn("sampled", sampled)
+    return checkpoint(described.selectExpr(*LONG_READ, "seq", "sampled.*", "monotonically_increasing_id() AS number"))
+
+
+def candidate_partners(reads: DataFrame) -> DataFrame:
+    """A few `partner_no` for each read `number`: those that are most often among the longest holders of its seeds.
+
+    The longest holders of a seed reach furthest to either side of it. They are picked before the shuffle, so neither
+    depth nor a k-mer that is everywhere makes a group grow.
+    """
+    seeds = reads.selectExpr("*", "explode(seeds) AS kmer").selectExpr(
+        "number", f"xxhash64({', '.join(ISOLATE)}, kmer) AS seed", "struct(-n_kmers, xxhash64(read_id), number) AS read"
+    )
+    holders = checkpoint(
+        seeds.selectExpr("seed", "read", "row_number() OVER (PARTITION BY seed ORDER BY read) AS place")
+        .where(f"place <= {_HOLDERS}")
+        .groupBy("seed")
+        .agg(F.expr("collect_list(read) AS holders"))
+        .where("size(holders) > 1")
     )
     return (
-        answers.groupBy(*_MEMBER)
-        .agg(*exprs("zeroifnull(max(n_kmers)) AS n_kmers", _BEST))
-        .selectExpr(*ISOLATE, "member AS read_id", "n_kmers", f"if(best.n_shared >= {min_shared}, best, NULL) AS best")
-        .selectExpr("* EXCEPT (best)", "best.partner AS partner_id", "best.n_shared AS shared_kmers")
+        spread(seeds.join(holders.hint("merge"), "seed"), "number")
+        .selectExpr("number", "explode(holders) AS holder")
+        .where("holder.number != number")
+        .groupBy("number", "holder")
+        .count()
+        .selectExpr("*", "row_number() OVER (PARTITION BY number ORDER BY count DESC, holder) AS place")
+        .where(f"place <= {_CANDIDATES}")
+        .selectExpr("number", "holder.number AS partner_no")
     )

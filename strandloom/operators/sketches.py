@@ -14,11 +14,12 @@ from strandloom.kernels.kmers import count_kmers
 from strandloom.operators.kmers import COUNTING_K, SOLID_COUNT, read_kmer_counts
 from strandloom.operators.reads import distinct_sequences
 from strandloom.scaling.checkpoints import checkpoint
-from strandloom.scaling.skew import apply_per_shard
+from strandloom.scaling.skew import apply_per_shard, attach
 from strandloom.schemas import ISOLATE
 
 # A similarity signature keeps the least hash in each of so many bins; isolates meet if a whole band agrees.
 _BANDS, _BINS_PER_BAND = 128, 8
+_SIGNATURES_PER_BLOCK = 256
 _SKETCHES_PER_MERGE = 1024
 
 
@@ -87,19 +88,10 @@ def similar_isolates(reads: DataFrame, min_similarity: float = 0.55) -> DataFram
         .selectExpr("struct(library_id, sample) AS isolate", "minima", "unhex(md5(string(minima))) AS digest")
     )
     distinct = signatures.dropDuplicates(["digest"]).select("digest", "minima")
-    bands = (
-        distinct.selectExpr("digest", "inline(minima)")
-        .groupBy("digest", F.expr(f"bin div {_BINS_PER_BAND}"))
-        .agg(F.expr("bit_xor(hash) AS band"))
-        .select("digest", "band")
-    )
     shared = "size(array_intersect(minima_a.hash, minima_b.hash))"
     similar = (
-        bands.toDF("a", "band")
-        .join(bands.toDF("b", "band").hint("merge"), "band")
-        .where("a <= b")
-        .select("a", "b")
-        .distinct()
+        _pairs_sharing_a_band(distinct)
+        .union(distinct.select("digest", "digest"))
         .join(distinct.toDF("a", "minima_a").hint("merge"), "a")
         .join(distinct.toDF("b", "minima_b").hint("merge"), "b")
         .selectExpr("a", "b", f"{shared} / size(array_union(minima_a.bin, minima_b.bin)) AS est_similarity")
@@ -113,3 +105,23 @@ def similar_isolates(reads: DataFrame, min_similarity: float = 0.55) -> DataFram
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "est_similarity")
         .selectExpr(*(f"{side}.{name} AS {name}_{side}" for side in "ab" for name in ISOLATE), "est_similarity")
     )
+
+
+def _pairs_sharing_a_band(signatures: DataFrame) -> DataFrame:
+    """Pairs of digests `a` < `b`, each from the first band that it shares. A crowded band is joined in blocks."""
+    bands = checkpoint(
+        signatures.selectExpr("digest", "inline(minima)")
+        .groupBy("digest", F.expr(f"bin div {_BINS_PER_BAND}"))
+        .agg(F.expr("bit_xor(hash) AS band"))
+        .groupBy("digest")
+        .agg(F.expr("sort_array(collect_list(band)) AS bands"))
+    ).selectExpr("*", "posexplode(bands) AS (n_earlier, band)")
+    crowds = bands.groupBy("band").count().where("count > 1")
+    members = attach(bands, crowds.selectExpr("band", f"ceil(count / {_SIGNATURES_PER_BLOCK}) AS n_blocks"), ["band"])
+    blocks = {"a": "pmod(hash(digest), n_blocks) AS block", "b": "explode(sequence(0, n_blocks - 1)) AS block"}
+    ones, others = (
+        members.selectExpr(f"digest AS {side}", f"slice(bands, 1, n_earlier) AS earlier_{side}", "band", block)
+        for side, block in blocks.items()
+    )
+    pairs = ones.join(others.hint("merge"), ["band", "block"])
+    return pairs.where("a < b AND NOT arrays_overlap(earlier_a, earlier_b)").select("a", "b")
