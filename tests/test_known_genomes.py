@@ -1,10 +1,17 @@
 """The assemblers must give back the genomes that the cohort's reads were drawn from."""
 
+import random
+
 import pytest
 
+from strandloom.operators.long_assembly import assemble_drafts
+from strandloom.plans.assembly import hybrid_assembly
+from strandloom.queries.kmers import fit_kmer_coverage_model
+from strandloom.schemas import TABLES
+from strandloom.sources.tables import read_tables
 from tests.brute_force import expected_rows
-from tests.cohort import CHROMOSOME, CLONE, HYBRID, PLASMID
-from tests.support import canonical_ring, grouped
+from tests.cohort import CHROMOSOME, CLONE, HYBRID, PLASMID, bases, mutate, stretch, write_table
+from tests.support import canonical, canonical_ring, grouped, rows_of
 
 GENOME = sorted((canonical_ring(replicon), True) for replicon in (CHROMOSOME, PLASMID))
 
@@ -35,3 +42,47 @@ def test_each_subset_gives_a_complete_draft(job, results):
 def test_the_repeat_breaks_an_unbridged_assembly(cohort):
     contigs = grouped(expected_rows("short_assembly", cohort), "isolate")[HYBRID]
     assert max(contig.contig_length for contig in contigs) < len(CHROMOSOME)
+
+
+def drafts_of(spark, seqs):
+    rows = [("lab", "s", "01", f"r{number}", seq) for number, seq in enumerate(seqs)]
+    reads = spark.createDataFrame(rows, "library_id string, sample string, subset string, read_id string, seq string")
+    return rows_of(assemble_drafts(reads))
+
+
+def test_a_path_of_many_repeat_contigs_is_followed_and_a_short_contig_is_flagged(spark):
+    rng = random.Random(0)
+    units = [bases(rng, 70) for _ in range(9)]
+    genome = bases(rng, 2500) + "".join(units) + bases(rng, 2500) + "".join(units[::-1])
+    stray = bases(rng, 90)
+    contigs = drafts_of(spark, [mutate(rng, stretch(rng, genome, 2000), 0.005) for _ in range(110)] + [stray] * 5)
+    assert {row.seq: row.is_short for row in contigs} == {canonical_ring(genome): False, canonical(stray): True}
+
+
+def test_a_repeat_of_any_length_is_told_by_its_depth(spark):
+    rng = random.Random(0)
+    repeat = bases(rng, 11_000)
+    genome = bases(rng, 14_000) + repeat + bases(rng, 14_000) + repeat
+    [contig] = drafts_of(spark, [stretch(rng, genome, 16_000) for _ in range(90)])
+    assert (contig.circular, contig.contig_length) == (True, len(genome))
+
+
+def test_consensus_of_noisy_reads_is_called_incomplete(spark, cohort, tmp_path):
+    rng = random.Random(0)
+    # Only the plasmid's reads are accurate enough to assemble.
+    seqs = [mutate(rng, stretch(rng, ring, 1200), rate) for ring, rate in [(CHROMOSOME, 0.2), (PLASMID, 0.005)] * 70]
+    rows = [(*HYBRID, f"r{number}", None, seq, "5" * len(seq)) for number, seq in enumerate(seqs)]
+    tables = read_tables(spark, cohort.folder, "sample_sheets", "short_reads")
+    result = hybrid_assembly(*tables, spark.createDataFrame(rows, TABLES["long_reads"]), None, tmp_path)
+    assert {row.status for row in grouped(rows_of(result), "isolate")[HYBRID]} == {"incomplete"}
+
+
+def test_coverage_model_recovers_the_genome_behind_the_reads(spark, tmp_path):
+    rng = random.Random(0)
+    genome = bases(rng, 20_000)
+    seqs = (mutate(rng, stretch(rng, genome, 100), 0.005, indels=False) for _ in range(8000))
+    rows = (("lab", "s", f"r{number}", 1, seq, "I" * 100) for number, seq in enumerate(seqs))
+    write_table(tmp_path / "short_reads.parquet", "short_reads", rows)
+    [fit] = fit_kmer_coverage_model(spark, str(tmp_path)).collect()
+    assert (fit.genome_size, fit.kmer_depth) == pytest.approx((20_000, 8000 * 80 / 20_000 * 0.995**21), rel=0.04)
+    assert fit.base_error_rate == pytest.approx(0.005, rel=0.15)
