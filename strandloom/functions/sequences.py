@@ -79,10 +79,10 @@ def cut_at(seq: Column | str, bounds: Column | str, overlap: int = 0) -> Column:
     return F.arrow_udf(cut, "array<string>")(seq, bounds)
 
 
-def tiles(seq: str, size: int, overlap: int = 0) -> Column:
-    """Rows (`tile_no`, `tile`) that cut `seq` every `size` bases, each with `overlap` further bases."""
-    pattern = f"(?=(.{{1,{size + overlap}}})).{{1,{size}}}"
-    return F.expr(f"posexplode(regexp_extract_all({seq}, '{pattern}', 1)) AS (tile_no, tile)")
+def tiles(seq: str, size: int | str, overlap: int | str = 0) -> Column:
+    """Rows (`tile_no`, `tile`) that cut `seq` every `size` bases, each with `overlap` further bases. All are SQL."""
+    pattern = f"concat('(?=(.{{1,', {size} + {overlap}, '}})).{{1,', {size}, '}}')"
+    return F.expr(f"posexplode(regexp_extract_all({seq}, {pattern}, 1)) AS (tile_no, tile)")
 
 
 def join_in_order(piece: str, order: str) -> Column:

@@ -3,6 +3,9 @@
 Reads and contigs are numbered once, so that the seeds, which outnumber the reads, are rows of integers. The
 join yields candidate diagonals; only those fetch their read and a window of the contig to be aligned.
 
+Windows are cut from tiles whose size suits the read's length, in powers of two. Tiles of one size hold each base
+twice at most, so a stray long read adds to them only that much.
+
 The contigs are broadcast only if they are measured to be small. Otherwise both joins shuffle, and adaptive
 execution splits the partitions of hot seeds and tiles. No seed is ever dropped for being frequent.
 """
@@ -28,6 +31,7 @@ SEED_LENGTH = 15
 SEED_STRIDE = MIN_EXACT_RUN - SEED_LENGTH + 1
 TILE_BASES = 512
 
+# A bound for the seeds of a contig, and also for its tiles of all sizes together.
 _INDEX_BYTES_PER_BASE = 64
 _MATCH = "struct<shift: int, span: int, edit_distance: int, gaps: int, cigar: string, seq: string>"
 
@@ -40,26 +44,29 @@ def align_reads(reads: DataFrame, contigs: DataFrame) -> DataFrame:
     inputs must be distinct, well-formed and in upper case.
     """
     number = "monotonically_increasing_id() AS number"
-    (reads, longest), (contigs, contig_bases) = run_together(
+    (reads, tile_sizes), (contigs, contig_bases) = run_together(
         reads.sparkSession,
         lambda: checkpoint_measuring(
-            spread(reads, *PAIR).selectExpr(*SHORT_READ, "seq", number), "max(octet_length(seq))"
+            spread(reads, *PAIR).selectExpr(*SHORT_READ, "seq", number), f"bit_or({_tile_size('octet_length(seq)')})"
         ),
         lambda: checkpoint_measuring(contigs.selectExpr(*CONTIG, "seq", number), "sum(octet_length(seq))"),
     )
     is_small = (contig_bases or 0) * _INDEX_BYTES_PER_BASE <= limits.BROADCAST_BYTES.of(reads)
     join_method = "broadcast" if is_small else "merge"
-    windows = contigs.select(
+    sizes = F.lit([1 << bit for bit in range(31) if (tile_sizes or TILE_BASES) >> bit & 1])
+    windows = contigs.withColumn("tile_size", F.explode(sizes)).select(
         F.col("number").alias("contig_no"),
         F.struct(*CONTIG).alias("contig"),
-        tiles("seq", TILE_BASES, (longest or 0) + 2 * MAX_EDITS),
+        "tile_size",
+        tiles("seq", "tile_size", "tile_size"),
     )
     candidates = (
         _candidates(reads, contigs, join_method)
         .selectExpr("*", f"greatest(diagonal - {MAX_EDITS}, 0) AS window_start")
-        .selectExpr("*", f"int(window_start div {TILE_BASES}) AS tile_no", "diagonal - window_start AS lead")
-        .join(windows.hint(join_method), ["contig_no", "tile_no"])
-        .withColumn("window", bases_at("tile", f"window_start % {TILE_BASES}", f"lead + read_length + {MAX_EDITS}"))
+        .selectExpr("*", f"{_tile_size('read_length')} AS tile_size", "diagonal - window_start AS lead")
+        .selectExpr("*", "int(window_start div tile_size) AS tile_no")
+        .join(windows.hint(join_method), ["contig_no", "tile_size", "tile_no"])
+        .withColumn("window", bases_at("tile", "window_start % tile_size", f"lead + read_length + {MAX_EDITS}"))
     )
     # Marked nondeterministic, or the optimizer would run it once for the filter and again for the columns.
     align = F.arrow_udf(align_candidates, _MATCH).asNondeterministic()
@@ -100,6 +107,11 @@ def seed_rows(seqs: DataFrame, keys: Sequence[str], k: int, stride: int, start:
     )
 
 
+def _tile_size(read_length: str) -> str:
+    """SQL for the least power of two from `TILE_BASES` up that holds a read with room for its gaps."""
+    return f"shiftleft(1, length(bin(greatest({read_length} + {2 * MAX_EDITS}, {TILE_BASES}) - 1)))"
+
+
 def _candidates(reads: DataFrame, contigs: DataFrame, join_method: str) -> DataFrame:
     """The distinct diagonals, per read `number`, `contig_no` and strand, on which a seed matches."""
     pieces = contigs.select(*ISOLATE, "number", tiles("seq", TILE_BASES, SEED_LENGTH - 1))

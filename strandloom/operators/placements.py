@@ -1,6 +1,7 @@
 """Placements of paired reads: decoding them from SAM, and dropping those in the wrong copy of a repeat.
 
-The windows here are per read pair, whose placements number no more than the copies of a repeat in one genome.
+An outside aligner's records may carry one name by the million, so what is known of a read is aggregated and
+joined back, and never gathered in a window.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.cigars import cigar_total, is_end_to_end, is_valid_cigar
 from strandloom.functions.sequences import reverse_complement, upper_case
-from strandloom.functions.sql import exprs, partition_by
+from strandloom.functions.sql import exprs
 from strandloom.kernels.alignment import MAX_EDITS
 from strandloom.scaling.checkpoints import checkpoint
-from strandloom.scaling.skew import attach, spread
-from strandloom.schemas import ISOLATE, PAIR, SAM_RECORD
+from strandloom.scaling.concurrency import run_together
+from strandloom.scaling.skew import attach, measure
+from strandloom.schemas import ISOLATE, PAIR, SAM_RECORD, SHORT_READ
 
 # Bits of the SAM flag.
 UNMAPPED, REVERSE, SECONDARY, SUPPLEMENTARY = 4, 16, 256, 2048
@@ -24,7 +26,7 @@ DECODED_COLUMNS = [
 # The reported quantiles of the insert size, in thousandths.
 _INSERT_QUANTILES = {"low_insert": 1, "middle_insert": 500, "high_insert": 999}
 _MAPPED = f"flag & {UNMAPPED} = 0"
-_OF_PAIR = partition_by(*PAIR)
+_PLACE = [*SHORT_READ, "contig_id", "start_pos", "end_pos", "strand"]
 
 
 def decode_sam_records(records: DataFrame) -> DataFrame:
@@ -32,8 +34,6 @@ def decode_sam_records(records: DataFrame) -> DataFrame:
 
     A secondary record without a sequence gets that of its read's primary record.
     """
-    lender = f"""min(if(kind = 'primary' AND record.seq != '*', struct(line_no, strand, record.seq), NULL))
-                 OVER ({_OF_PAIR}, mate)"""
     borrowed = upper_case("lender.seq")
     seq = (
         F.when(F.expr("record.seq != '*'"), upper_case("record.seq"))
@@ -41,7 +41,24 @@ def decode_sam_records(records: DataFrame) -> DataFrame:
         .otherwise(reverse_complement(borrowed))
     )
     complete = is_end_to_end() & (cigar_total("MI") == F.length("seq")) & F.expr(f"edit_distance <= {MAX_EDITS}")
-    placements = (
+    placements = checkpoint(decode_positions(records))
+    lender = "min(struct(line_no, strand, record.seq)) FILTER (WHERE kind = 'primary' AND record.seq != '*')"
+    lenders = (
+        placements.groupBy(*SHORT_READ)
+        .agg(*exprs(f"{lender} AS lender", "any(record.seq = '*') AS is_needed"))
+        .where("is_needed AND lender IS NOT NULL")
+    )
+    return (
+        attach(placements, lenders.drop("is_needed"), SHORT_READ, "left")
+        .withColumn("seq", seq)
+        .withColumn("usable", complete.eqNullSafe(True))
+        .drop("lender")
+    )
+
+
+def decode_positions(records: DataFrame) -> DataFrame:
+    """`decode_sam_records` without `seq` and `usable`, for which a record needs no other."""
+    return (
         records.dropDuplicates(SAM_RECORD)
         .where(F.expr(_MAPPED) & _has_position())
         .withColumn("span", cigar_total("MD"))
@@ -59,13 +76,6 @@ def decode_sam_records(records: DataFrame) -> DataFrame:
             "struct(qname, flag, rname, pos, mapq, cigar, seq, qual, tags) AS record",
         )
     )
-    return (
-        spread(placements, *PAIR)
-        .selectExpr("*", f"{lender} AS lender")
-        .withColumn("seq", seq)
-        .withColumn("usable", complete.eqNullSafe(True))
-        .drop("lender")
-    )
 
 
 def undecodable_records(records: DataFrame) -> DataFrame:
@@ -73,14 +83,44 @@ def undecodable_records(records: DataFrame) -> DataFrame:
     return records.where(F.expr(_MAPPED) & ~_has_position()).dropDuplicates(SAM_RECORD)
 
 
-def as_sam_records(placements: DataFrame) -> DataFrame:
-    """Add the SAM fields of aligned reads as `record`. A read's best placement is its primary one."""
-    is_primary = f"row_number() OVER ({_OF_PAIR}, mate ORDER BY edit_distance, contig_id, start_pos, strand) = 1"
-    return placements.selectExpr(
-        "*",
-        f"""struct(read_id AS qname, if(strand = '+', 0, {REVERSE}) + if({is_primary}, 0, {SECONDARY}) AS flag,
-                   contig_id AS rname, start_pos + 1 AS pos, 255 AS mapq, cigar, seq, '*' AS qual,
-                   array('NM:i:' || edit_distance) AS tags) AS record""",
+def reads_with_placements(reads: DataFrame, placements: DataFrame) -> DataFrame:
+    """Distinct reads, each with the array `hits` of its placements by `align_reads`, the best first.
+
+    A read has no more of them than a repeat has copies in one genome.
+    """
+    kept = "kept" if "kept" in placements.columns else "true AS kept"
+    hit = f"struct(edit_distance, contig_id, start_pos, strand, cigar, {kept})"
+    hits = placements.groupBy(*SHORT_READ).agg(F.expr(f"sort_array(collect_list({hit})) AS hits"))
+    return reads.join(hits.hint("merge"), SHORT_READ, "left")
+
+
+def as_sam_records(reads: DataFrame, only_kept: bool = False) -> DataFrame:
+    """`reads_with_placements` as SAM fields: a record per hit, numbered by `hit_no`, or one for an unplaced read.
+
+    The first record is the primary one, and holds the read's bases and qualities on the contig's strand.
+    """
+    hits = "filter(hits, hit -> hit.kept)" if only_kept else "hits"
+    is_secondary, is_turned = F.col("hit_no") > 1, F.expr("hit.strand <=> '-'")
+    return (
+        reads.selectExpr("* EXCEPT (hits)", f"posexplode_outer({hits}) AS (place, hit)")
+        .selectExpr("*", "zeroifnull(place) + 1 AS hit_no")
+        .withColumn("seq", F.when(is_secondary, "*").when(is_turned, reverse_complement("seq")).otherwise(F.col("seq")))
+        .withColumn("qual", F.when(is_secondary, "*").when(is_turned, F.reverse("qual")).otherwise(F.col("qual")))
+        .selectExpr(
+            *ISOLATE,
+            "mate",
+            "read_id AS qname",
+            "hit_no",
+            f"nvl2(hit, if(hit.strand = '-', {REVERSE}, 0) + if(hit_no > 1, {SECONDARY}, 0), {UNMAPPED}) AS flag",
+            "coalesce(hit.contig_id, '*') AS rname",
+            "zeroifnull(hit.start_pos + 1) AS pos",
+            "coalesce(hit.cigar, '*') AS cigar",
+            "hit.edit_distance",
+            "seq",
+            "qual",
+            "nvl2(hit, 255, 0) AS mapq",
+            "array('NM:i:' || hit.edit_distance) AS tags",
+        )
     )
 
 
@@ -121,22 +161,33 @@ def filter_alignments(placements: DataFrame) -> DataFrame:
     the mate's placements within one long insert are looked at.
     """
     placements = checkpoint(placements)
-    bounds = insert_size_stats(placements).select(*ISOLATE, "orientation", "low_insert", "high_insert")
-    nearby = f"""collect_set(if(n_both - n_own > 1, here, NULL)) OVER (
-        {_OF_PAIR}, contig_id ORDER BY start_pos div greatest(high_insert, 1)
-        RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"""
-    n_first, n_second = (f"count_if(mate = {mate}) OVER ({_OF_PAIR})" for mate in (1, 2))
-    fits = f"""other.mate != mate AND {_orientation("here", "other")} = orientation
-               AND {_insert("here", "other")} >= low_insert AND {_insert("here", "other")} <= high_insert"""
+    counts = placements.groupBy(*PAIR).agg(*exprs("count_if(mate = 1) AS n1", "count_if(mate = 2) AS n2"))
+    counts, bounds = run_together(
+        placements.sparkSession,
+        lambda: measure(counts.where("greatest(n1, n2) > 1")),
+        lambda: measure(insert_size_stats(placements).select(*ISOLATE, "orientation", "low_insert", "high_insert")),
+    )
+    counted = attach(placements, counts, PAIR, "left")
+    places = attach(counted.where("n1 > 0 AND n2 > 0").select(*_PLACE).distinct(), bounds, ISOLATE).selectExpr(
+        "*", "start_pos div greatest(high_insert, 1) AS bin", "struct(start_pos, end_pos, strand) AS here"
+    )
+    mates = places.selectExpr(
+        *PAIR, "tinyint(3 - mate) AS mate", "contig_id", "explode(array(bin - 1, bin, bin + 1)) AS bin", "here AS other"
+    )
+    near = [*SHORT_READ, "contig_id", "bin"]
+    fits = [
+        *(f"own.{name} = mates.{name}" for name in near),
+        f"{_orientation('here', 'other')} = orientation",
+        f"{_insert('here', 'other')} >= low_insert AND {_insert('here', 'other')} <= high_insert",
+    ]
+    paired = places.alias("own").join(mates.alias("mates"), F.expr(" AND ".join(fits)), "left_semi")
     return (
-        spread(attach(placements, bounds, ISOLATE, "left"), *PAIR)
-        .selectExpr("*", f"if(mate = 1, {n_first}, {n_second}) AS n_own", f"count(*) OVER ({_OF_PAIR}) AS n_both")
-        .selectExpr("*", "struct(mate, start_pos, end_pos, strand) AS here")
-        .selectExpr("*", f"{nearby} AS nearby")
+        attach(counted, paired.selectExpr(*_PLACE, "true AS is_paired"), _PLACE, "left")
         .selectExpr(
             *placements.columns,
-            f"""CASE WHEN n_own = 1 THEN 'only_placement' WHEN n_own = n_both THEN 'mate_unplaced'
-                     WHEN exists(nearby, other -> {fits}) THEN 'paired' ELSE 'no_fit' END AS reason""",
+            """CASE WHEN coalesce(if(mate = 1, n1, n2), 1) = 1 THEN 'only_placement'
+                    WHEN least(n1, n2) = 0 THEN 'mate_unplaced'
+                    WHEN is_paired THEN 'paired' ELSE 'no_fit' END AS reason""",
         )
         .selectExpr("*", "reason != 'no_fit' AS kept")
     )
