@@ -8,7 +8,8 @@ from strandloom.layout import READS_DIR
 from strandloom.operators.long_qc import MIN_LENGTH
 from strandloom.operators.short_qc import clean_reads, judge_pairs, per_read
 from strandloom.scaling.checkpoints import checkpoint
-from strandloom.schemas import ISOLATE, LONG_READ, SHORT_READ
+from strandloom.scaling.skew import restrict
+from strandloom.schemas import ISOLATE, LONG_READ, PAIR, SHORT_READ
 from strandloom.sources.deliveries import DeliveredFolder, DeliveredTable
 from strandloom.sources.fastq import LINES_PER_RECORD, invalid_records, parse_fastq
 from strandloom.sources.folders import Location
@@ -62,7 +63,8 @@ class FastqArrivals(StreamingJob):
 class ShortReadQc(StreamingJob):
     """Judges each pair when its second mate arrives, and appends the clean ones to the table `clean`.
 
-    The stream's state holds only read ids. The sequences of lone mates wait in a table, and leave it once paired.
+    The stream's state holds only read ids. A lone mate is appended to a table once, and is looked at again only
+    when its partner arrives.
     """
 
     _TOTALS = {
@@ -81,27 +83,33 @@ class ShortReadQc(StreamingJob):
         return arrivals.where(is_well_formed_read()).dropDuplicates(SHORT_READ)
 
     def tables(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """The new clean pairs, and the `waiting` reads and `totals` as they stand after the batch."""
-        waiting, totals = self.log.latest("waiting"), self.log.latest("totals")
-        judged = checkpoint(judge_pairs(batch if waiting is None else batch.unionByName(waiting)))
+        """The batch's clean pairs, its lone mates, which are left `waiting`, and what it adds to the `totals`."""
+        waiting, reads = self.log.everything("waiting"), [batch]
+        if waiting is not None:
+            reads.append(restrict(waiting, batch, PAIR))
+        judged = checkpoint(judge_pairs(union_all(*reads)))
         is_lone = "seq1 IS NULL OR seq2 IS NULL"
-        counts = judged.selectExpr(
-            *ISOLATE,
-            *(f"if({is_lone}, 0L, {count}) AS {name}" for name, count in self._TOTALS.items()),
-            f"bigint({is_lone}) AS waiting_reads",
+        # Every read waits from its arrival until its pair is judged.
+        changes = union_all(
+            batch.selectExpr(*ISOLATE, "1L AS waiting_reads"),
+            judged.where(f"NOT ({is_lone})").selectExpr(
+                *ISOLATE, "-2L AS waiting_reads", *(f"{count} AS {name}" for name, count in self._TOTALS.items())
+            ),
         )
-        counts = counts if totals is None else union_all(counts, totals.drop("waiting_reads"))
-        sums = (f"zeroifnull(sum({name})) AS {name}" for name in [*self._TOTALS, "waiting_reads"])
         return {
             "clean": clean_reads(judged),
             "waiting": per_read(judged.where(is_lone)).selectExpr(
                 *SHORT_READ, "uncut_seq AS seq", "uncut_qual AS qual"
             ),
-            "totals": counts.groupBy(*ISOLATE).agg(*exprs(*sums)),
+            "totals": self._summed(changes),
         }
 
     def _stored_result(self) -> DataFrame:
-        return self.log.latest("totals")
+        return self._summed(self.log.everything("totals"))
+
+    def _summed(self, changes: DataFrame) -> DataFrame:
+        sums = (f"zeroifnull(sum({name})) AS {name}" for name in [*self._TOTALS, "waiting_reads"])
+        return changes.groupBy(*ISOLATE).agg(*exprs(*sums))
 
 
 class LongReadYield(StreamingJob):
@@ -131,12 +139,15 @@ class LongReadYield(StreamingJob):
         )
 
     def tables(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """All hours so far, with the batch's in place of their earlier versions."""
-        hours, earlier = batch, self.log.latest("hours")
-        if earlier is not None:
-            hours = batch.union(earlier.join(batch, [*ISOLATE, "hour_start"], "left_anti").select(*batch.columns))
-        running = "sum(usable_bases) OVER (PARTITION BY library_id, sample ORDER BY hour_start)"
-        return {"hours": hours.selectExpr("*", f"{running} AS cumulative_usable_bases")}
+        """The new versions of the hours that the batch touches."""
+        return {"hours": batch}
 
     def _stored_result(self) -> DataFrame:
-        return self.log.latest("hours")
+        running = "sum(usable_bases) OVER (PARTITION BY library_id, sample ORDER BY hour_start)"
+        return (
+            self.log.everything("hours", "batch")
+            .groupBy(*ISOLATE, "hour_start")
+            .agg(*exprs("max_by(struct(n_reads, total_bases, usable_bases), batch) AS latest"))
+            .select(*ISOLATE, "hour_start", "latest.*")
+            .selectExpr("*", f"{running} AS cumulative_usable_bases")
+        )
