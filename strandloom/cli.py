@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from strandloom import queries
+from strandloom import layout, queries
 from strandloom.plans import project
 from strandloom.session import build_session
 
@@ -16,6 +16,10 @@ _OPTIONS = {
     "project_dir": {"help": "project folder of exports, sheets and read files"},
     "data_dir": {"help": "folder of input tables, each named <table>.parquet"},
     "--output-dir": {"help": "where the job keeps its files; name the same folder again to resume"},
+    "--inbox-dir": {"help": "read the text files from this folder instead of the table inbox_files"},
+    "--reads-dir": {"default": layout.READS_DIR, "help": "folder of FASTQ files, within the project unless absolute"},
+    "--results-dir": {"default": layout.RESULTS_DIR, "help": "folder of results, within the project unless absolute"},
+    "--bridge": {"action": "store_true", "help": "join short-read contigs across the repeats that pairs span"},
     "--outside-drafts": {"action": "store_true", "help": "use the drafts that assemblers left in the results"},
 }
 

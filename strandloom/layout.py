@@ -26,6 +26,7 @@ ARTIFACTS = {
     "qc_json": "logs/{sample}_fastp_report.json",
     "assembly": "assembly/Unicycler/assembly.fasta",
     "long_clean": "qc/Filtlong/{sample}_long_clean.fastq.gz",
+    "genome_size": "assembly/Autocycler/genome_size.txt",
     "subset_reads": "assembly/Autocycler/subsampled_reads/sample_{subset}.fastq",
     "draft": "assembly/Autocycler/input_assemblies/{assembler}_{subset}.fasta",
     "draft_graph": "assembly/Autocycler/autocycler_out/input_assemblies.gfa",
@@ -80,9 +81,14 @@ def artifact_path(artifact: str, assembly_type: str | None = None) -> Column:
     return fill(isolate_folder(assembly_type) + ARTIFACTS[artifact])
 
 
-def project_path(artifact: str, assembly_type: str = "{assembly_type}") -> Column:
+def within(folder: str, path: Column) -> Column:
+    """`path` below `folder`; null if it is null."""
+    return F.concat(F.lit(f"{folder.rstrip('/')}/"), path)
+
+
+def project_path(artifact: str, assembly_type: str = "{assembly_type}", results_dir: str = RESULTS_DIR) -> Column:
     """The path of one of the `ARTIFACTS` within the project folder."""
-    return fill(f"{RESULTS_DIR}/{isolate_folder(assembly_type)}{ARTIFACTS[artifact]}")
+    return within(results_dir, artifact_path(artifact, assembly_type))
 
 
 def curated_sheet(assembly_type: str) -> str:

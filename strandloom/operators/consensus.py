@@ -139,12 +139,17 @@ def consensus_figures(consensus: Consensus) -> DataFrame:
     )
 
 
-def assembly_metrics(figures: DataFrame, judged_long_reads: DataFrame, run_date: date | None = None) -> DataFrame:
+def assembly_metrics(
+    figures: DataFrame,
+    judged_long_reads: DataFrame,
+    run_date: date | None = None,
+    results_dir: str = layout.RESULTS_DIR,
+) -> DataFrame:
     """The 20-column metrics row of each assembly, from `consensus_figures` and the long-read verdicts."""
     reads = length_stats(judged_long_reads.where("status = 'kept'"), ISOLATE, "read_length")
     return (
         figures.join(reads, ISOLATE, "left")
-        .withColumn("path", layout.project_path("polished", "hybrid"))
+        .withColumn("path", layout.project_path("polished", "hybrid", results_dir))
         .selectExpr(
             "path",
             "zeroifnull(n) AS input_read_count",

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.sequences import is_well_formed_read
-from strandloom.layout import READS_DIR
+from strandloom.layout import READS_DIR, within
 from strandloom.operators.manifest import with_file_status
 from strandloom.scaling.skew import attach
 from strandloom.schemas import SPOT
 
-_READ_FILE = f"'{READS_DIR}/' || accession || if(mate = 0, '', '_' || mate) || '.fastq.gz' AS path"
+_READ_FILE = "accession || if(mate = 0, '', '_' || mate) || '.fastq.gz'"
 
 
 def long_accessions(sheets: DataFrame) -> DataFrame:
@@ -27,15 +27,15 @@ def validate_accessions(accessions: DataFrame) -> DataFrame:
     return accessions.withColumn("is_valid", F.col("accession").rlike(r"\A[A-Z0-9]+\z"))
 
 
-def read_manifest(accessions: DataFrame) -> DataFrame:
+def read_manifest(accessions: DataFrame, reads_dir: str = READS_DIR) -> DataFrame:
     """One row per file of each accession: mate 0 for long reads, mates 1 and 2 for pairs."""
     mates = "explode(if(kind = 'long', array(0Y), array(1Y, 2Y))) AS mate"
-    return accessions.selectExpr("*", mates).selectExpr("*", _READ_FILE)
+    return accessions.selectExpr("*", mates).withColumn("path", within(reads_dir, F.expr(_READ_FILE)))
 
 
-def plan_read_downloads(sheets: DataFrame, listing: DataFrame) -> DataFrame:
+def plan_read_downloads(sheets: DataFrame, listing: DataFrame, reads_dir: str = READS_DIR) -> DataFrame:
     """Every read file that the generated sheets call for: invalid, missing, incomplete or present."""
-    files = read_manifest(validate_accessions(long_accessions(sheets).union(short_accessions(sheets))))
+    files = read_manifest(validate_accessions(long_accessions(sheets).union(short_accessions(sheets))), reads_dir)
     return with_file_status(files, listing).selectExpr(
         "accession", "mate", "kind", "path", "if(is_valid, status, 'invalid') AS status"
     )
@@ -57,14 +57,14 @@ def wanted_spots(spots: DataFrame, accessions: DataFrame) -> DataFrame:
     )
 
 
-def split_mates(spots: DataFrame) -> DataFrame:
+def split_mates(spots: DataFrame, reads_dir: str = READS_DIR) -> DataFrame:
     """The reads of valid records: a long record whole, a paired one cut after `len1` bases."""
     pieces = (
         f"CASE mate WHEN 0 THEN {text} WHEN 1 THEN left({text}, len1) ELSE substr({text}, len1 + 1) END AS {text}"
         for text in ["seq", "qual"]
     )
     return (
-        read_manifest(spots)
+        read_manifest(spots, reads_dir)
         .selectExpr("path", "spot_no", "accession", "mate", "accession || '.' || spot_no AS read_id", *pieces)
         .where("seq != ''")
     )

@@ -14,11 +14,6 @@ def distinct_sequences(reads: DataFrame) -> DataFrame:
     return reads.where(is_well_formed_read()).select(*ids, "seq").distinct()
 
 
-def malformed_reads(reads: DataFrame) -> DataFrame:
-    """Each malformed read, once."""
-    return reads.where(~is_well_formed_read()).distinct()
-
-
 def distinct_contigs(contigs: DataFrame) -> DataFrame:
     """Each well-formed contig, once and in upper case, with its `contig_length`."""
     return (
@@ -28,11 +23,6 @@ def distinct_contigs(contigs: DataFrame) -> DataFrame:
     )
 
 
-def malformed_contigs(contigs: DataFrame) -> DataFrame:
-    """Each malformed contig, once."""
-    return contigs.where(~is_well_formed_contig()).distinct()
-
-
 def audit_reads(short_reads: DataFrame, long_reads: DataFrame, sheets: DataFrame) -> DataFrame:
     """Per isolate and kind of read: repeats, malformed records, lone mates, and whether a sheet lists it."""
     good_bases = F.when(is_well_formed_read(), F.octet_length("seq")).alias("bases")

@@ -14,24 +14,28 @@ from strandloom.sources.text import empty_files, write_files
 
 
 def fetch_reads(
-    sheets: DataFrame, spots: DataFrame, project_dir: Location, listing: DataFrame | None = None
+    sheets: DataFrame,
+    spots: DataFrame,
+    project_dir: Location,
+    listing: DataFrame | None = None,
+    reads_dir: str = READS_DIR,
 ) -> DataFrame:
     """Write the FASTQ files that the generated sheets need and the reads folder lacks; return the reads written.
 
     `listing` tells of files besides those on disk. Invalid accessions, accessions without records and unusable
     records are reported, and the job goes on.
     """
-    on_disk = list_files(sheets.sparkSession, project_dir, READS_DIR)
+    on_disk = list_files(sheets.sparkSession, project_dir, reads_dir)
     listing = on_disk if listing is None else update_listing(listing, on_disk)
-    plan = checkpoint(downloads.plan_read_downloads(sheets, listing))
+    plan = checkpoint(downloads.plan_read_downloads(sheets, listing, reads_dir))
     wanted = downloads.accessions_to_fetch(plan)
     records = checkpoint(downloads.wanted_spots(spots, wanted))
     usable = records.where("is_valid")
-    reads = downloads.split_mates(usable)
+    reads = downloads.split_mates(usable, reads_dir)
     write_files(
         project_dir,
         fastq_records(reads, F.col("path"), rank="spot_no"),
-        empty_files(downloads.read_manifest(usable.select("accession", "kind").distinct()), F.col("path")),
+        empty_files(downloads.read_manifest(usable.select("accession", "kind").distinct(), reads_dir), F.col("path")),
         report("invalid_accessions", plan.where("status = 'invalid' AND mate < 2").select("accession", "kind")),
         report(
             "accessions_without_records", wanted.join(records.select("accession").distinct(), "accession", "left_anti")

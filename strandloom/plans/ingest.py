@@ -4,6 +4,7 @@ Each run commits a new batch of its tables in `<output_dir>/<table>`, which `Bat
 """
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from strandloom.functions.sequences import is_well_formed_contig, upper_case
 from strandloom.operators.curation import FILENAMES
 from strandloom.operators.drafts import with_header_tags
 from strandloom.operators.sheets import read_path
+from strandloom.plans.stages import Stage, StageOutput, Workflow
 from strandloom.scaling.checkpoints import checkpoint
 from strandloom.scaling.concurrency import run_together
 from strandloom.scaling.skew import attach
-from strandloom.schemas import CONTIG, DRAFT, ISOLATE
+from strandloom.schemas import CONTIG, DRAFT, ISOLATE, LONG_READ, SHORT_READ
 from strandloom.sources import fasta, fastq
 from strandloom.sources.batches import BatchLog
 from strandloom.sources.delimited import Parsed
@@ -28,9 +30,17 @@ from strandloom.sources.text import write_files
 
 _EXPORT_PATHS = rf"{re.escape(layout.EXPORT_SUFFIX)}\z"
 _SHEET_PATHS = rf"\A{layout.SHEETS_DIR}/({'|'.join(layout.WORKFLOWS)})_assembly/[^/]*\.csv\z"
-_DRAFT_PATHS = (
-    rf"\A{layout.RESULTS_DIR}/{layout.isolate_folder('hybrid')}{layout.ARTIFACTS['draft']}\z".replace(".", r"\.")
-).format(library_id="([^/]+)", sample="([^/]+)", assembler="([^/]+)", subset="([0-9]{2})")
+_DRAFT_PATHS = (rf"{layout.isolate_folder('hybrid')}{layout.ARTIFACTS['draft']}\z".replace(".", r"\.")).format(
+    library_id="([^/]+)", sample="([^/]+)", assembler="([^/]+)", subset="([0-9]{2})"
+)
+
+
+class LoadedReads(NamedTuple):
+    """The `short` and `long` reads, and the `files` that the sheets name, with a null `version` if they are absent."""
+
+    short: DataFrame
+    long: DataFrame
+    files: DataFrame
 
 
 def load_runinfo_exports(delivery: Delivery, output_dir: Location) -> DataFrame:
@@ -46,20 +56,12 @@ def load_sample_sheets(delivery: Delivery, output_dir: Location) -> DataFrame:
     return rows
 
 
-def ingest_fastq_files(delivery: Delivery, output_dir: Location, sheets: DataFrame | None = None) -> DataFrame:
+def ingest_fastq_files(delivery: Delivery, output_dir: Location) -> DataFrame:
     """Load the files of each isolate's first sheet row into the table `reads`, which is sorted by isolate.
 
-    `sheets` are rows of `load_sample_sheets`, by default all. Damaged records and absent files are reported.
+    Damaged records and absent files are reported.
     """
-    sheets = _delivered_sheets(delivery).rows if sheets is None else sheets
-    named = checkpoint(
-        sheets.dropna(subset=ISOLATE)
-        .groupBy(*ISOLATE)
-        .agg(F.expr(f"min_by(array({', '.join(FILENAMES)}), (path, record_no)) AS filenames"))
-        .selectExpr(*ISOLATE, "explode(map_from_arrays(array(1Y, 2Y, 0Y), filenames)) AS (mate, filename)")
-        .select(*ISOLATE, "mate", read_path("filename").alias("path"))
-        .dropna()
-    )
+    named = checkpoint(_read_files(_delivered_sheets(delivery).rows, layout.READS_DIR))
     records = checkpoint(fastq.parse_fastq(delivery.named(named, fastq.LINES_PER_RECORD)))
     reads = attach(records.where("is_valid"), named, ["path"])
     return _store(
@@ -71,10 +73,41 @@ def ingest_fastq_files(delivery: Delivery, output_dir: Location, sheets: DataFra
     )
 
 
-def ingest_draft_fasta(delivery: Delivery, output_dir: Location) -> DataFrame:
-    """Load the outside assemblers' drafts into the table `contigs`, and write a tidied copy of each draft."""
-    names = {name: F.regexp_extract("path", _DRAFT_PATHS, group) for group, name in enumerate(DRAFT, 1)}
-    records = checkpoint(fasta.parse_fasta(delivery.matching(_DRAFT_PATHS, whole=True).withColumns(names)))
+def load_changed_reads(delivery: Delivery, output_dir: Location, sheets: DataFrame, reads_dir: str) -> LoadedReads:
+    """The reads of each isolate's first sheet row. Of records with the same id in one file, the first counts.
+
+    Only the isolates whose files are new or have changed since the last run are read. Damaged records and absent
+    files are reported.
+    """
+
+    def load(output: StageOutput, changed: DataFrame) -> None:
+        parsed = fastq.parse_fastq(delivery.named(changed, fastq.LINES_PER_RECORD))
+        records = checkpoint(attach(parsed, changed, ["path"]))
+        firsts = records.where("is_valid").groupBy(*SHORT_READ).agg(F.expr("min_by((seq, qual), record_no) AS read"))
+        output.store("reads", firsts.select(*SHORT_READ, "read.*"))
+        output.store("invalid", records.where("NOT is_valid"))
+
+    named = checkpoint(_read_files(sheets, reads_dir))
+    files = checkpoint(named.join(delivery.versions(named), "path", "left"))
+    with Workflow(sheets.sparkSession, output_dir) as workflow:
+        loaded = workflow.run(Stage("reads", load, ["reads", "invalid"]), files)
+    write_files(
+        output_dir,
+        report("invalid_fastq_records", fastq.invalid_records(loaded["invalid"]).distinct()),
+        report("absent_read_files", files.where("version IS NULL").drop("version")),
+    )
+    reads = loaded["reads"]
+    return LoadedReads(reads.where("mate > 0"), reads.where("mate = 0").select(*LONG_READ, "seq", "qual"), files)
+
+
+def ingest_draft_fasta(delivery: Delivery, output_dir: Location, within: str = f"{layout.RESULTS_DIR}/") -> DataFrame:
+    """Load the outside assemblers' drafts into the table `contigs`, and write a tidied copy of each draft.
+
+    `within` is how the paths of the results begin in the delivery.
+    """
+    paths = rf"\A{re.escape(within)}{_DRAFT_PATHS}"
+    names = {name: F.regexp_extract("path", paths, group) for group, name in enumerate(DRAFT, 1)}
+    records = checkpoint(fasta.parse_fasta(delivery.matching(paths, whole=True).withColumns(names)))
     contigs = (
         records.where(is_well_formed_contig())
         .withColumn("contig_id", layout.fill("{assembler}_{subset}_{record_no}"))
@@ -87,6 +120,18 @@ def ingest_draft_fasta(delivery: Delivery, output_dir: Location) -> DataFrame:
     return _store(output_dir, "contigs", contigs, tidied, report("malformed_fasta_records", malformed))
 
 
+def _read_files(sheets: DataFrame, reads_dir: str) -> DataFrame:
+    """The `path` for each `mate` that an isolate's first sheet row names. Long reads are mate 0."""
+    return (
+        sheets.dropna(subset=ISOLATE)
+        .groupBy(*ISOLATE)
+        .agg(F.expr(f"min_by(array({', '.join(FILENAMES)}), (path, record_no)) AS filenames"))
+        .selectExpr(*ISOLATE, "explode(map_from_arrays(array(1Y, 2Y, 0Y), filenames)) AS (mate, filename)")
+        .select(*ISOLATE, "mate", read_path("filename", reads_dir).alias("path"))
+        .dropna()
+    )
+
+
 def _delivered_sheets(delivery: Delivery) -> Parsed:
     rows, rejected = parse_sheets(delivery.matching(_SHEET_PATHS))
     long_filename = F.expr("if(assembly_type = 'hybrid', long_filename, NULL)")

@@ -1,18 +1,20 @@
 """The jobs run straight on a project folder of text files, with no tables to prepare.
 
-The folder holds the metadata exports anywhere, the sheets in `samples/<type>_assembly/`, the FASTQ files in
-`raw_sequencing_reads/`, and gets its `results/`.
+The folder holds the metadata exports anywhere and the sheets in `samples/<type>_assembly/`. The FASTQ files lie in
+`reads_dir` and the results go to `results_dir`, both within the project unless they are absolute or URIs.
 """
 
+from posixpath import split
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom import layout
+from strandloom.layout import EXPORT_SUFFIX, READS_DIR, RESULTS_DIR, SHEETS_DIR
 from strandloom.plans import assembly, ingest
 from strandloom.plans.curation import curate_sample_sheets, read_curated_sheets
 from strandloom.plans.fetch import fetch_reads
+from strandloom.plans.outcomes import assemble_delivery
 from strandloom.scaling.skew import attach, with_row_number
-from strandloom.schemas import LONG_READ, SHORT_READ
 from strandloom.sources.deliveries import DeliveredFolder
 from strandloom.sources.folders import WORK_DIR, Folder, Location, list_files
 from strandloom.sources.tables import read_table
@@ -21,44 +23,73 @@ from strandloom.sources.tables import read_table
 def curate(spark: SparkSession, project_dir: Location) -> DataFrame:
     """Merge the project's metadata exports, the oldest first, into its generated sample sheets."""
     project = Folder.at(project_dir)
-    runs = ingest.load_runinfo_exports(DeliveredFolder(spark, project), _loaded(project, "exports"))
-    files = list_files(spark, project).where(F.col("path").endswith(layout.EXPORT_SUFFIX))
+    runs = ingest.load_runinfo_exports(DeliveredFolder(spark, project), project / WORK_DIR / "exports")
+    files = list_files(spark, project).where(F.col("path").endswith(EXPORT_SUFFIX))
     exports = with_row_number(files, [], ["modified_at", "path"], "export_id").select("path", "export_id")
     runinfo = attach(runs, exports, ["path"]).withColumnRenamed("record_no", "row_ord")
-    return curate_sample_sheets(runinfo, project / layout.SHEETS_DIR)
+    return curate_sample_sheets(runinfo, project / SHEETS_DIR)
 
 
-def fetch(spark: SparkSession, project_dir: Location, data_dir: str) -> DataFrame:
+def fetch(spark: SparkSession, project_dir: Location, data_dir: str, reads_dir: str = READS_DIR) -> DataFrame:
     """Write the read files that the project's generated sheets need from the table `archive_spots`."""
-    sheets = read_curated_sheets(spark, Folder.at(project_dir) / layout.SHEETS_DIR)
-    return fetch_reads(sheets, read_table(spark, data_dir, "archive_spots"), project_dir)
-
-
-def assemble_short(spark: SparkSession, project_dir: Location) -> DataFrame:
-    """Run the short-read workflow for the project's short sheets."""
     project = Folder.at(project_dir)
-    sheets, short_reads, _ = _sheets_and_reads(spark, project, "short")
-    return assembly.short_assembly(sheets, short_reads, project / layout.RESULTS_DIR)
+    sheets, spots = read_curated_sheets(spark, project / SHEETS_DIR), read_table(spark, data_dir, "archive_spots")
+    parent, name = split(project.resolve(reads_dir).uri.rstrip("/"))
+    return fetch_reads(sheets, spots, parent, reads_dir=name)
+
+
+def assemble(
+    spark: SparkSession,
+    project_dir: Location,
+    reads_dir: str = READS_DIR,
+    results_dir: str = RESULTS_DIR,
+    outside_drafts: bool = False,
+    bridge: bool = False,
+) -> DataFrame:
+    """Run both workflows for all of the project's sheets, and say what came of each isolate."""
+    project = Folder.at(project_dir)
+    drafts = _outside_drafts(spark, project, results_dir) if outside_drafts else None
+    return assemble_delivery(DeliveredFolder(spark, project), drafts, project, reads_dir, results_dir, bridge)
+
+
+def assemble_short(
+    spark: SparkSession,
+    project_dir: Location,
+    reads_dir: str = READS_DIR,
+    results_dir: str = RESULTS_DIR,
+    bridge: bool = False,
+) -> DataFrame:
+    """Run the short-read workflow for the project's short sheets, and return the contigs."""
+    project = Folder.at(project_dir)
+    sheets, reads = _sheets_and_reads(spark, project, "short", reads_dir)
+    return assembly.short_assembly(sheets, reads.short, project.resolve(results_dir), bridge)
 
 
-def assemble_hybrid(spark: SparkSession, project_dir: Location, outside_drafts: bool = False) -> DataFrame:
-    """Run the hybrid workflow for the project's hybrid sheets.
+def assemble_hybrid(
+    spark: SparkSession,
+    project_dir: Location,
+    reads_dir: str = READS_DIR,
+    results_dir: str = RESULTS_DIR,
+    outside_drafts: bool = False,
+) -> DataFrame:
+    """Run the hybrid workflow for the project's hybrid sheets, and return the polished contigs.
 
     With `outside_drafts`, the consensus is made from the FASTA files that assemblers have left in the results.
     """
-    project, drafts = Folder.at(project_dir), None
-    if outside_drafts:
-        drafts = ingest.ingest_draft_fasta(DeliveredFolder(spark, project), _loaded(project, "drafts"))
-    return assembly.hybrid_assembly(*_sheets_and_reads(spark, project, "hybrid"), drafts, project / layout.RESULTS_DIR)
+    project, options = Folder.at(project_dir), assembly.HybridOptions(with_graph=True, results_name=results_dir)
+    drafts = _outside_drafts(spark, project, results_dir) if outside_drafts else None
+    sheets, reads = _sheets_and_reads(spark, project, "hybrid", reads_dir)
+    return assembly.hybrid_assembly(sheets, reads.short, reads.long, drafts, project.resolve(results_dir), options)
 
 
-def _loaded(project: Folder, name: str) -> Folder:
-    return project / WORK_DIR / name
+def _outside_drafts(spark: SparkSession, project: Folder, results_dir: str) -> DataFrame:
+    results = DeliveredFolder(spark, project.resolve(results_dir))
+    return ingest.ingest_draft_fasta(results, project / WORK_DIR / "drafts", within="")
 
 
-def _sheets_and_reads(spark: SparkSession, project: Folder, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    delivery, loaded = DeliveredFolder(spark, project), _loaded(project, kind)
+def _sheets_and_reads(
+    spark: SparkSession, project: Folder, kind: str, reads_dir: str
+) -> tuple[DataFrame, ingest.LoadedReads]:
+    delivery, loaded = DeliveredFolder(spark, project), project / WORK_DIR / kind
     sheets = ingest.load_sample_sheets(delivery, loaded).where(F.col("assembly_type") == kind)
-    reads = ingest.ingest_fastq_files(delivery, loaded, sheets)
-    short_reads = reads.where("mate > 0").select(*SHORT_READ, "seq", "qual")
-    return sheets, short_reads, reads.where("mate = 0").select(*LONG_READ, "seq", "qual")
+    return sheets, ingest.load_changed_reads(delivery, loaded, sheets, reads_dir)

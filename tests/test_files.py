@@ -2,38 +2,58 @@
 
 import csv
 import gzip
+import io
 import json
+import random
+import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from strandloom.cli import jobs
 from strandloom.layout import ARTIFACTS, artifact_path
 from strandloom.operators import graphs
-from strandloom.plans import ingest
-from strandloom.queries import consensus, reads
+from strandloom.operators.placements import DECODED_COLUMNS, decode_sam_records
+from strandloom.plans import exchange, ingest
+from strandloom.queries import consensus, polishing, reads
 from strandloom.queries.graphs import contig_unitig_paths, load_gfa_graphs
-from strandloom.schemas import GRAPH
+from strandloom.scaling.checkpoints import checkpoint
+from strandloom.schemas import GRAPH, ISOLATE
 from strandloom.sources.batches import BatchLog
+from strandloom.sources.chunks import read_chunks
+from strandloom.sources.delimited import parse_csv
 from strandloom.sources.deliveries import DeliveredFolder
 from strandloom.sources.fasta import parse_fasta
 from strandloom.sources.fastq import parse_fastq
 from strandloom.sources.folders import list_files
 from strandloom.sources.gfa import read_gfa
-from strandloom.sources.text import read_chunks, text_records, write_files
+from strandloom.sources.sam import read_sam
+from strandloom.sources.tables import read_table
+from strandloom.sources.text import text_records, write_files
 from tests.brute_force import expected_rows
 from tests.brute_force.graphs import kept_contigs
-from tests.cohort import HYBRID
+from tests.brute_force.reads import clean_reads
+from tests.cohort import CLONE, HYBRID
 from tests.support import assert_same_rows, fastq_text, grouped, other_strand, read_text, rows_of
 
 
-def artifact(folder, name, **columns):
-    return folder.joinpath(*HYBRID, ARTIFACTS[name].format(sample=HYBRID[1], **columns))
+def artifact(folder, name, isolate=HYBRID, **columns):
+    return folder.joinpath(*isolate, ARTIFACTS[name].format(sample=isolate[1], **columns))
 
 
 def json_lines(path):
     return [json.loads(line) for line in read_text(path).split("\n")[:-1]]
 
 
+def assert_loadable_sam(path):
+    lines = [line.split("\t") for line in read_text(path).split("\n")[:-1]]
+    contigs = [line[1].removeprefix("SN:") for line in lines if line[0] == "@SQ"]
+    records = lines[len(contigs) :]
+    assert all(re.fullmatch("[!-?A-~]{1,254}", line[0]) and line[2] in [*contigs, "*"] and line[10] for line in records)
+    return records
+
+
 def numbers(spark, count, path):
     return text_records(spark.range(count), F.lit(path), r"id || '\n'", rank="id")
 
@@ -49,16 +69,66 @@ def inbox(cohort, tmp_path_factory):
     return folder
 
 
-def test_large_file_stays_in_parts_and_a_shorter_rewrite_replaces_them(spark, cramped_spark, tmp_path):
+def test_large_file_is_whole_at_its_path_and_a_shorter_rewrite_replaces_it(spark, cramped_spark, tmp_path):
     for session, count in [(cramped_spark, 5000), (spark, 3)]:
-        write_files(tmp_path, numbers(session, count, "a/n.txt.gz"))
+        [receipt] = write_files(tmp_path, numbers(session, count, "a/n.txt.gz")).collect()
         expected = "".join(f"{number}\n" for number in range(count))
-        assert len(list(tmp_path.glob("a/*"))) == 8
+        assert [(path.name, path.stat().st_size) for path in tmp_path.glob("a/*")] == [("n.txt.gz", receipt.size_bytes)]
         assert read_text(tmp_path / "a/n.txt.gz") == expected
         chunks = read_chunks(numbers(spark, 1, "a/n.txt.gz"), tmp_path, chunk_bytes=999).orderBy("first_line")
         assert "".join(chunk.content for chunk in chunks.collect()) == expected
 
 
+def test_plain_file_is_read_by_many_tasks(cramped_spark, tmp_path):
+    rng = random.Random(0)
+    lines = [rng.choice(["", "\r", "x" * rng.randrange(90)]) + "\n" for _ in range(400)] + ["end"]
+    (tmp_path / "plain.txt").write_bytes("".join(lines).encode())
+    chunks = read_chunks(list_files(cramped_spark, tmp_path), tmp_path, lines_per_record=4)
+    chunks = sorted(rows_of(chunks.withColumn("task", F.spark_partition_id())), key=lambda chunk: chunk.first_line)
+    assert len({chunk.task for chunk in chunks}) >= 8
+    assert all(chunk.first_line % 4 == 0 for chunk in chunks)
+    bounds = pairwise([*(chunk.first_line for chunk in chunks), None])
+    assert [chunk.content for chunk in chunks] == ["".join(lines[first:end]) for first, end in bounds]
+    assert chunks[0].first_line == 0
+
+
+def test_csv_is_parsed_in_the_jvm_and_never_cut_within_quotes(spark, tmp_path, plans):
+    text = 'a,b\n5" nail,"one\n""two"",\nthree"\n\n"x"y,"\r\n"\r\nlast,"open\nend'
+    (tmp_path / "odd.csv").write_bytes(text.encode())
+    chunks = checkpoint(read_chunks(list_files(spark, tmp_path), tmp_path, chunk_bytes=1, quoted=True))
+    assert "MapInArrow" in plans(chunks)
+    rows = parse_csv(chunks, {"b": "second", "a": "first"}, F.lit(["a"])).rows.orderBy("record_no")
+    assert [[row.first, row.second] for row in rows.collect()] == [*filter(None, csv.reader(io.StringIO(text, "")))][1:]
+    assert chunks.count() == 4
+    assert not re.search("Python|Arrow", plans(rows))
+
+
+def test_names_that_sam_cannot_hold_stay_in_the_result_and_read_back(spark, cohort, tmp_path):
+    odd = F.lit(["@AB", "a\tb c", "", "*", "é\n%20+", "x" * 300])[F.col("line_no") % 6]
+    records = read_table(spark, cohort.folder, "sam_records")
+    for turn, name in enumerate(["qname", "rname"]):
+        records = records.withColumn(name, F.when(F.col("line_no") % 7 == turn, odd).otherwise(F.col(name)))
+    decoded = exchange.export_placements(records, tmp_path).select(*DECODED_COLUMNS)
+    assert_same_rows(decoded, rows_of(decode_sam_records(records)))
+    assert {"@AB", "a\tb c", ""} <= {row.read_id for row in decoded.collect()}
+    files = decoded.select(*ISOLATE, "mate").distinct().withColumn("path", artifact_path("raw_sam"))
+    assert_same_rows(decoded, rows_of(decode_sam_records(read_sam(files, tmp_path))))
+    assert_loadable_sam(artifact(tmp_path, "raw_sam", mate=1))
+
+
+def test_every_clean_read_can_be_restored_from_the_exported_sam(spark, cohort, tmp_path):
+    polishing.export_read_alignments(spark, cohort.folder, tmp_path)
+    for mate in (1, 2):
+        records = assert_loadable_sam(artifact(tmp_path, "raw_sam", CLONE, mate=mate))
+        restored = {
+            name: (other_strand(seq), qual[::-1]) if flag == "16" else (seq, qual)
+            for name, flag, *_, seq, qual in (record[:11] for record in records)
+            if int(flag) < 256
+        }
+        assert restored == {r.read_id: (r.seq, r.qual) for r in clean_reads(cohort)[CLONE] if r.mate == mate}
+        assert {(record[1], len(record)) for record in records} == {("0", 12), ("16", 12), ("4", 11)}
+
+
 def test_pieces_from_many_tasks_become_one_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -76,9 +146,11 @@ def test_names_from_the_data_cannot_leave_the_folder(spark, tmp_path):
 
 def test_tasks_that_run_twice_do_no_harm(cramped_spark, tmp_path):
     def twice(written):
-        assert written.collect() == written.collect()
+        once = checkpoint(written)
+        assert_same_rows(written.drop("copies"), rows_of(once))
+        return once
 
-    write_files(tmp_path, numbers(cramped_spark, 500, "parts.txt"), numbers(cramped_spark, 1, "one.txt"), receipt=twice)
+    write_files(tmp_path, numbers(cramped_spark, 500, "parts.txt"), numbers(cramped_spark, 1, "one.txt"), store=twice)
     assert read_text(tmp_path / "parts.txt").split() == list(map(str, range(500)))
     assert read_text(tmp_path / "one.txt") == "0\n"
 
@@ -94,7 +166,7 @@ def test_failed_write_leaves_the_earlier_file(spark, tmp_path):
     "name", ["load_runinfo_exports", "load_sample_sheets", "ingest_fastq_files", "ingest_draft_fasta"]
 )
 def test_folder_loads_like_the_inbox_table(name, spark, cohort, inbox, tmp_path):
-    assert_same_rows(getattr(ingest, name)(DeliveredFolder(spark, inbox), tmp_path), expected_rows(name, cohort))
+    assert_same_rows(jobs()[name](spark, "no tables", tmp_path, inbox), expected_rows(name, cohort))
     reports = [json_lines(path) for path in tmp_path.glob("reports/*")]
     assert reports
     assert all(lines and all(line["path"] for line in lines) for lines in reports)

@@ -1,16 +1,18 @@
 """From a metadata export and FASTQ files in a folder to assemblies in that folder, by the command line."""
 
 import gzip
+from unittest.mock import Mock
 
 import pytest
 
 from strandloom.cli import jobs, main
 from strandloom.operators.manifest import pending_stages
 from strandloom.plans.curation import read_curated_sheets
+from strandloom.sources.deliveries import DeliveredFolder
 from strandloom.sources.folders import list_files
 from tests.brute_force import expected_rows
 from tests.cohort import CHROMOSOME, CLONE, HYBRID, PLASMID, write_table
-from tests.support import fastq_text, grouped, modification_times, other_strand, read_text
+from tests.support import canonical_ring, fastq_text, grouped, modification_times, other_strand, read_text
 
 # The accessions are made up for the test.
 EXPORT = """Run,bases,BioProject,BioSample,SampleName,LibraryStrategy,LibrarySource,LibraryLayout,ReleaseDate
@@ -45,7 +47,7 @@ def project(cohort, tmp_path):
     return folder
 
 
-def test_project_is_curated_assembled_and_then_left_alone(spark, cohort, project):
+def test_project_is_curated_assembled_and_then_left_alone(spark, cohort, project, monkeypatch):
     main(["curate", str(project)])
     assert {path.parent.name: path.read_text().splitlines()[1:] for path in project.glob("samples/*/*.csv")} == {
         "hybrid_assembly": ["SAM1,PRJ1,E__coli_K_12,20210304-PRJ1,RUN3_1.fastq.gz,RUN3_2.fastq.gz,RUN1.fastq.gz"],
@@ -73,12 +75,29 @@ def test_project_is_curated_assembled_and_then_left_alone(spark, cohort, project
     assert {row.seq for row in spark.read.parquet(str(project / "contigs")).collect()} == {chromosome, plasmid}
     assert len(list(project.rglob("*.sam"))) == len(list(project.rglob("sample_0?.fastq"))) == 4
 
+    assert len(list(project.rglob("input_assemblies.gfa"))) == 1
+    assert int(read_text(next(project.rglob("genome_size.txt")))) == pytest.approx(len(CHROMOSOME + PLASMID), rel=0.1)
+
     finished = modification_times(project / "results")
+    monkeypatch.setattr(DeliveredFolder, "named", Mock(side_effect=AssertionError("A read file was loaded again.")))
     main(["assemble_short", str(project)])
     main(["assemble_hybrid", str(project), "--outside-drafts"])
     assert modification_times(project / "results") == finished
 
 
+def test_folders_are_free_to_choose_and_contigs_can_be_bridged(spark, project, tmp_path):
+    reads, results = (project / "raw_sequencing_reads").rename(tmp_path / "it's {reads}"), tmp_path / "elsewhere"
+    main(["curate", str(project)])
+    folders = ["--reads-dir", str(reads), "--results-dir", str(results), "--save", str(tmp_path / "outcomes")]
+    main(["assemble", str(project), "--bridge", "--outside-drafts", *folders])
+    hybrid, short = spark.read.parquet(str(tmp_path / "outcomes")).orderBy("assembly_type").collect()
+    assert (hybrid.status, short.status, short.n_contigs) == ("missing_files", "assembled", 2)
+    [written] = results.rglob("assembly.fasta")
+    assert short.assembly_path == str(written)
+    assert read_text(written).splitlines()[1::2] == [canonical_ring(CHROMOSOME), canonical_ring(PLASMID)]
+    assert "RUN1.fastq.gz" in read_text(project / "reports/absent_read_files.jsonl")
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

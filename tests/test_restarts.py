@@ -1,16 +1,21 @@
 """Jobs that are run again on the same folder: after success, after a stop, and with more input."""
 
+from datetime import date
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from strandloom.layout import curated_sheet
-from strandloom.plans import curation, read_qc, stages
+from strandloom.plans import assembly, curation, read_qc, stages
 from strandloom.queries import files, reads, samples
+from strandloom.scaling.concurrency import run_together
 from strandloom.sources.batches import Batch, BatchLog
-from strandloom.sources.tables import read_table
+from strandloom.sources.tables import read_table, read_tables
 from tests.brute_force import expected_rows
 from tests.brute_force.reads import kept_reads
 from tests.cohort import CLONE, HYBRID
-from tests.support import Row, assert_same_rows, fastq_text, grouped, modification_times, read_text, rows_of
+from tests.support import Row, assert_same_rows, contents, fastq_text, grouped, modification_times, read_text, rows_of
 
 
 def stop(*_, **__):
@@ -90,3 +95,61 @@ def test_stage_redoes_only_changed_lost_and_unfinished_isolates(spark, cohort, t
 
     assert_same_rows(read_qc.long_read_qc(everything, tmp_path), expected_rows("long_read_qc", cohort))
     assert modification_times(tmp_path) == after
+
+
+def only(rows, *isolates):
+    return rows.where(F.concat_ws("/", "library_id", "sample").isin(*map("/".join, isolates)))
+
+
+def spoiled(rows):
+    return rows.withColumn("seq", F.concat("seq", F.lit("?")))
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (read_qc.short_read_qc, ["short_reads"]),
+        (read_qc.report_short_qc, ["short_reads"]),
+        (read_qc.long_read_qc, ["long_reads"]),
+        (read_qc.subsample_long_reads, ["long_reads"]),
+        (assembly.report_metrics, ["draft_contigs", "long_reads"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_rerun_without_a_result_leaves_what_a_fresh_run_does(job, tables, spark, cohort, tmp_path):
+    first, *others = (only(rows, HYBRID) for rows in read_tables(spark, cohort.folder, *tables))
+    job(first, *others, tmp_path / "rerun")
+    before = contents(tmp_path / "rerun")
+    run_together(spark, *(partial(job, spoiled(first), *others, tmp_path / name) for name in ("rerun", "fresh")))
+    assert before != contents(tmp_path / "rerun") == contents(tmp_path / "fresh")
+
+
+def test_quarantine_is_withdrawn_and_other_isolates_are_left_alone(spark, cohort, tmp_path):
+    sound = only(read_table(spark, cohort.folder, "long_reads"), HYBRID, CLONE)
+    read_qc.long_read_qc(sound.union(spoiled(sound).withColumn("read_id", F.lit("bad"))), tmp_path)
+    read_qc.long_read_qc(only(sound, HYBRID), tmp_path)
+    assert [tuple(path.split("/")[:2]) for path in contents(tmp_path) if "quarantine" in path] == [CLONE]
+
+
+def test_workflow_rebuilds_any_lost_file_and_withdraws_what_no_longer_holds(spark, cohort, tmp_path):
+    names = "sample_sheets", "short_reads", "long_reads", "draft_contigs"
+    *inputs, drafts = (only(rows, HYBRID) for rows in read_tables(spark, cohort.folder, *names))
+    options = assembly.HybridOptions(run_date=date(2024, 1, 1))
+    assembly.hybrid_assembly(*inputs, drafts, tmp_path, options)
+    complete = contents(tmp_path)
+    for name in ["sample_02.fastq", "*R1_unpaired.fastq.gz", "*R2_alignment_filtered.sam", "5_final.gfa"]:
+        next(tmp_path.rglob(name)).unlink()
+    next(tmp_path.rglob("*.tsv")).write_text("cut off")
+    assembly.hybrid_assembly(*inputs, drafts, tmp_path, options)
+    assert contents(tmp_path) == complete
+
+    assert assembly.hybrid_assembly(*inputs, drafts.limit(0), tmp_path, options).first().status == "no_consensus"
+    from_drafts = (".fasta", ".gfa", ".sam", ".tsv", "contigs.jsonl")
+    assert contents(tmp_path) == {path: text for path, text in complete.items() if not path.endswith(from_drafts)}
+
+
+def test_fingerprint_of_a_much_repeated_row_does_not_overflow(spark, tmp_path):
+    rows = spark.range(30_000_000).selectExpr("'lab' AS library_id", "'s' AS sample")
+    stage = stages.Stage("count", lambda output, rows: output.store("n", rows.groupBy(*rows.columns).count()), ["n"])
+    with stages.Workflow(spark, tmp_path) as workflow:
+        assert workflow.run(stage, rows)["n"].first()["count"] == 30_000_000
