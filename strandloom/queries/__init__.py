@@ -1,7 +1,8 @@
 """Every job as a function of a session and a folder of input tables, returning its result.
 
 Jobs that also write files take an `output_dir`. Running one again on the same folder resumes it. Without the
-argument they write to a new folder below `spark.checkpoint.dir`.
+argument they write to a new folder below `spark.checkpoint.dir`. Jobs that load text files take them from the
+table `inbox_files`, or from the folder `inbox_dir` if that is given.
 
 The folder `sql` states what many of the jobs return, as DuckDB SQL over the same tables.
 """

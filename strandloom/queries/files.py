@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strandloom.operators import downloads, manifest
 from strandloom.plans import fetch, ingest
 from strandloom.scaling.checkpoints import new_work_folder
-from strandloom.sources.deliveries import DeliveredTable
-from strandloom.sources.tables import read_table, read_tables
+from strandloom.sources.deliveries import delivery_of
+from strandloom.sources.tables import read_tables
 
 
 def plan_read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +40,17 @@ def draft_grid_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.draft_grid_status(*read_tables(spark, data_dir, "sample_sheets", "draft_contigs"))
 
 
-def ingest_fastq_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_fastq_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Load the FASTQ files that the delivered sheets name into one table of reads."""
-    delivery = DeliveredTable(read_table(spark, data_dir, "inbox_files"))
+    delivery = delivery_of(spark, data_dir, inbox_dir)
     return ingest.ingest_fastq_files(delivery, output_dir or new_work_folder(spark))
 
 
-def ingest_draft_fasta(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_draft_fasta(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Load the delivered draft assemblies into one table of contigs."""
-    delivery = DeliveredTable(read_table(spark, data_dir, "inbox_files"))
+    delivery = delivery_of(spark, data_dir, inbox_dir)
     return ingest.ingest_draft_fasta(delivery, output_dir or new_work_folder(spark))

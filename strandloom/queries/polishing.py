@@ -1,8 +1,8 @@
-"""Short reads on assemblies: alignment, pileup and correction."""
+"""Reads on assemblies: alignment, pileup and correction."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.operators import alignment, pileup, placements, polishing, short_qc
+from strandloom.operators import alignment, long_mapping, long_qc, pileup, placements, polishing
 from strandloom.operators.reads import distinct_contigs, distinct_sequences
 from strandloom.plans import assembly, exchange
 from strandloom.scaling.checkpoints import checkpoint, new_work_folder
@@ -24,9 +24,22 @@ def align_short_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned.drop("seq", "usable")
 
 
+def export_read_alignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each isolate's clean reads, placed on its assembly, as SAM with header, qualities and unplaced reads."""
+    tables = read_tables(spark, data_dir, "assemblies", "short_reads")
+    return exchange.export_read_alignments(*tables, output_dir or new_work_folder(spark))
+
+
+def map_long_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place each filtered long read on its isolate's assembly, to see which reads the assembly cannot explain."""
+    reads, assemblies = read_tables(spark, data_dir, "long_reads", "assemblies")
+    contigs = checkpoint(distinct_contigs(assemblies))
+    return long_mapping.map_long_reads(long_qc.kept_reads(restrict(reads, contigs, ISOLATE)), contigs)
+
+
 def insert_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each isolate's pair orientation and insert sizes from its uniquely placed pairs."""
-    return placements.insert_size_stats(placements.decode_sam_records(read_table(spark, data_dir, "sam_records")))
+    return placements.insert_size_stats(placements.decode_positions(read_table(spark, data_dir, "sam_records")))
 
 
 def filter_alignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,9 +96,7 @@ def polishing_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contigs_and_clean_reads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    assemblies, reads = read_tables(spark, data_dir, "assemblies", "short_reads")
-    contigs = checkpoint(distinct_contigs(assemblies))
-    return contigs, short_qc.clean_reads(short_qc.judge_pairs(restrict(reads, contigs, ISOLATE)))
+    return assembly.contigs_and_clean_reads(*read_tables(spark, data_dir, "assemblies", "short_reads"))
 
 
 def _counted_and_contigs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,19 +7,23 @@ from strandloom.operators import catalog, curation, sheets
 from strandloom.plans import curation as jobs
 from strandloom.plans import ingest
 from strandloom.scaling.checkpoints import checkpoint, new_work_folder
-from strandloom.sources.deliveries import DeliveredTable
+from strandloom.sources.deliveries import delivery_of
 from strandloom.sources.tables import read_table, read_tables
 
 
-def load_runinfo_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_runinfo_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Load delivered metadata exports into a typed table, and report the files that cannot be used."""
-    delivery = DeliveredTable(read_table(spark, data_dir, "inbox_files"))
+    delivery = delivery_of(spark, data_dir, inbox_dir)
     return ingest.load_runinfo_exports(delivery, output_dir or new_work_folder(spark))
 
 
-def load_sample_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_sample_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Load delivered hybrid and short sheets, whatever the order of their columns."""
-    delivery = DeliveredTable(read_table(spark, data_dir, "inbox_files"))
+    delivery = delivery_of(spark, data_dir, inbox_dir)
     return ingest.load_sample_sheets(delivery, output_dir or new_work_folder(spark))
 
 

@@ -2,11 +2,11 @@
 
 from strandloom.cli import jobs
 from strandloom.queries import has_reference_sql
-from tests.brute_force import consensus, files, graphs, polishing, reads
+from tests.brute_force import consensus, files, graphs, polishing, project, reads
 
 BRUTE_FORCE = {
     name: getattr(module, name)
-    for module in (consensus, files, graphs, polishing, reads)
+    for module in (consensus, files, graphs, polishing, project, reads)
     for name in jobs()
     if hasattr(module, name)
 }

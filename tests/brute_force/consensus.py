@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 from statistics import median
 
 from tests.brute_force.graphs import components, kept_contigs
@@ -114,20 +114,29 @@ def trim_contigs(tables):
     return rows
 
 
-def resolve(contigs):
-    circular = sum(contig.circular or contig.trim_kind == "overlap" for contig in contigs) > len(contigs) / 2
+def _is_ring(contigs):
+    return sum(contig.circular or contig.trim_kind == "overlap" for contig in contigs) > len(contigs) / 2
+
+
+def _walks(contigs):
+    """Each contig with its turned and started sequence, and the anchors that it shows by position."""
+    circular = _is_ring(contigs)
 
     def kmers(seq):
         return words(seq + seq[:50] if circular and len(seq) >= 51 else seq, 51)
 
     counts = [Counter(canonical(kmer) for kmer in kmers(contig.seq) if "N" not in kmer) for contig in contigs]
     anchors = {kmer for kmer in counts[0] if all(count[kmer] == 1 for count in counts)}
-    orders, votes = set(), defaultdict(Counter)
     for contig in contigs if anchors else []:
         seq = contig.seq if min(anchors) in kmers(contig.seq) else other_strand(contig.seq)
         start = kmers(seq).index(min(anchors)) if circular else 0
         seq = seq[start:] + seq[:start]
-        shown = {pos: kmer for pos, kmer in enumerate(kmers(seq)) if canonical(kmer) in anchors}
+        yield contig, seq, {pos: kmer for pos, kmer in enumerate(kmers(seq)) if canonical(kmer) in anchors}
+
+
+def resolve(contigs):
+    circular, orders, votes, shown = _is_ring(contigs), set(), defaultdict(Counter), {}
+    for contig, seq, shown in _walks(contigs):
         orders.add(tuple(shown.values()))
         for number, (begin, end) in enumerate(pairwise([0, *shown, len(seq)])):
             votes[number][seq[begin:end]] += contig.consensus_weight
@@ -135,7 +144,7 @@ def resolve(contigs):
         seq = "".join(min((-weight, text) for text, weight in vote.items())[1] for vote in votes.values())
     else:
         seq = min(contigs, key=lambda contig: (-contig.consensus_weight, contig.contig_id)).seq
-    figures = {"n_contigs": len(contigs), "n_anchors": len(anchors), "resolved": len(orders) == 1}
+    figures = {"n_contigs": len(contigs), "n_anchors": len(shown), "resolved": len(orders) == 1}
     return Row(contigs[0] | figures, circular=circular, seq=seq, contig_length=len(seq))
 
 
@@ -149,6 +158,28 @@ def resolve_clusters(tables):
     return [resolve(contigs) for contigs in _used(tables).values()]
 
 
+def cluster_layout_blocks(tables):
+    for contigs in _used(tables).values():
+        walks = [Row(contig, shown=shown, layout=tuple(shown.values())) for contig, _, shown in _walks(contigs)]
+        if not walks:
+            nothing = dict.fromkeys(["strand", "start_pos", "first_rank", "n_anchors"])
+            yield from (Row(contig | nothing, block_no=0) for contig in contigs)
+            continue
+        *_, model = min(
+            (-sum(walk.consensus_weight for walk in alike), min(walk.contig_id for walk in alike), layout)
+            for layout, alike in grouped(walks, "layout").items()
+        )
+        ranks = {kmer: (1, rank) for rank, kmer in enumerate(model)}
+        ranks |= {other_strand(kmer): (-1, rank) for rank, kmer in enumerate(model)}
+        for walk in walks:
+            steps = [(pos, *ranks[kmer]) for pos, kmer in walk.shown.items()]
+            runs = groupby(enumerate(steps), key=lambda step: (step[1][1], step[1][2] - step[1][1] * step[0]))
+            for number, (_, run) in enumerate(runs, 1):
+                (_, (pos, direction, rank)), *others = run
+                block = {"start_pos": pos, "first_rank": rank, "n_anchors": 1 + len(others)}
+                yield Row(walk | block, block_no=number, strand="+" if direction > 0 else "-")
+
+
 def cluster_stats(tables):
     for cluster in filter(lambda cluster: cluster.qc_pass, qc_clusters(tables)):
         used = _used(tables)[cluster.isolate, cluster.cluster_id]

@@ -74,6 +74,21 @@ def align_short_reads(tables):
         yield from align(reads[isolate], contigs)
 
 
+def export_read_alignments(tables):
+    for isolate, contigs in grouped(tables.well_formed_assemblies, "isolate").items():
+        placements = grouped(align(clean_reads(tables)[isolate], contigs), "read_id", "mate")
+        for read in clean_reads(tables)[isolate]:
+            hits = placements[read.read_id, read.mate]
+            hits.sort(key=lambda hit: (hit.edit_distance, hit.contig_id, hit.start_pos, hit.strand))
+            if not hits:
+                yield Row(read, qname=read.read_id, hit_no=1, flag=4, rname="*", pos=0, cigar="*", edit_distance=None)
+            for number, hit in enumerate(hits, 1):
+                flag = 16 * (hit.strand == "-") + 256 * (number > 1)
+                texts = {"seq": "*", "qual": "*"} if number > 1 else {"qual": hit.qual[:: -1 if flag else 1]}
+                place = {"rname": hit.contig_id, "pos": hit.start_pos + 1}
+                yield Row(hit | texts | place, qname=hit.read_id, hit_no=number, flag=flag)
+
+
 def _geometry(one, other):
     plus, minus = sorted([one, other], key=lambda placement: placement.strand)
     orientation = "tandem" if plus.strand == minus.strand else "fr" if plus.start_pos < minus.end_pos else "rf"
