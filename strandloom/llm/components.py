@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.llm.documents import stored
-from strandloom.scaling.checkpoints import checkpoint_measuring
+from strandloom.llm.storage import stored, stored_measuring
 
 
 def merge_components(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -14,7 +13,7 @@ def merge_components(members: DataFrame, links: DataFrame) -> DataFrame:
     of any graph, long chains included. The neighbours of a hot node are reduced before they are shuffled.
     """
     passes = []
-    links, n_links = checkpoint_measuring(links, as_table=True)
+    links, n_links = stored_measuring(links)
     while n_links:
         hubs = stored(
             links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
@@ -28,7 +27,7 @@ def merge_components(members: DataFrame, links: DataFrame) -> DataFrame:
             .where("hub_a != hub_b")
             .selectExpr("least(hub_a, hub_b) AS a", "greatest(hub_a, hub_b) AS b")
         )
-        links, n_links = checkpoint_measuring(contracted.distinct(), as_table=True)
+        links, n_links = stored_measuring(contracted.distinct())
     if not passes:
         return members
     roots = passes.pop()

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.scaling.checkpoints import checkpoint
-
 COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 SCHEMA = ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
@@ -14,11 +12,6 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(f"{data_dir}/documents.parquet")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """`rows`, written as a table to the shared checkpoint folder and read from there."""
-    return checkpoint(rows, as_table=True)
-
-
 def unused_name(docs: DataFrame, name: str) -> str:
     """`name`, with as many underscores in front as it takes to differ from all columns of `docs`."""
     taken = {column.lower() for column in docs.columns}

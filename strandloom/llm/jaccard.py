@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from strandloom.llm.columns import WORD, text_or_empty
 from strandloom.llm.components import merge_components
-from strandloom.llm.documents import stored, unused_name, with_facts
+from strandloom.llm.documents import unused_name, with_facts
 from strandloom.llm.shingle_sets import shingle_sets, text_digest
-from strandloom.scaling.checkpoints import checkpoint_measuring
+from strandloom.llm.storage import stored, stored_measuring
 
 # Pivots are tried again while a set still has this many rivals per shingle, and the last try removed a quarter.
 _FEW_RIVALS = 8
@@ -41,7 +41,7 @@ class JaccardJoin:
         texts = texts.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("bytes").alias("bytes")
         )
-        texts, n_bytes = checkpoint_measuring(texts, "sum(bytes)", as_table=True)
+        texts, n_bytes = stored_measuring(texts, "sum(bytes)")
         sets = stored(shingle_sets(docs, n_bytes or 0, shingle_words, percent))
         self._texts = stored(texts.join(sets.select("digest", "set_id", "size"), "digest"))
 
@@ -173,7 +173,7 @@ class _Buckets:
             .where("largest.n < crowd")
         )
         measures = "array(zeroifnull(sum(crowd)), zeroifnull(sum(double(crowd) * (crowd - largest.n))))"
-        summary, (self.open_postings, self.open_pairs) = checkpoint_measuring(summary, measures, as_table=True)
+        summary, (self.open_postings, self.open_pairs) = stored_measuring(summary, measures)
         self._cells = listed.join(summary, "shingle")
 
     def pivot_pairs(self, percent: int) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.llm.columns import bind
-from strandloom.llm.documents import stored, with_facts, with_fields
+from strandloom.llm.documents import with_facts, with_fields
+from strandloom.llm.storage import stored, with_total_before
 from strandloom.llm.suffix_array import build_suffix_array
-from strandloom.scaling.skew import with_total_before_by_ranges
 
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -47,7 +47,7 @@ def later_copies(docs: DataFrame, min_lines: int, min_words_alone: int) -> DataF
     long_enough = entries.withColumn("shortest", F.explode(shortest_runs)).where("length >= shortest")
     opens = (F.col("lcp") < F.col("shortest")).cast("long")
     members = stored(
-        with_total_before_by_ranges(long_enough, [], ["shortest", "rank"], opens, "opened").select(
+        with_total_before(long_enough, ["shortest", "rank"], opens, "opened").select(
             "sort_key",
             "first",
             "copies",

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.llm.columns import WORD, count_words, text_or_empty
-from strandloom.llm.documents import stored, with_facts
+from strandloom.llm.documents import with_facts
+from strandloom.llm.storage import stored
 from strandloom.scaling.checkpoints import checkpoint_measuring
 from strandloom.scaling.skew import attach, with_row_number, with_total_before, with_total_before_by_ranges
 

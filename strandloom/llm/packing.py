@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.llm.columns import count_words, text_or_empty
-from strandloom.scaling.checkpoints import checkpoint_measuring
+from strandloom.llm.storage import stored_measuring
 from strandloom.scaling.skew import spread
 
 
@@ -55,7 +55,7 @@ def pack_documents(
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
     counted = items.groupBy(*items.columns).agg(F.count("*").alias("copies"))
-    counted, n_pieces = checkpoint_measuring(counted, f"sum(copies * ceil(size / {rules.capacity}))", as_table=True)
+    counted, n_pieces = stored_measuring(counted, f"sum(copies * ceil(size / {rules.capacity}))")
     n_pools = (n_pieces or 0) // rules.pool_size + 1
 
     identity = ["cluster_id", "doc_id", "source", "copy", "start"]

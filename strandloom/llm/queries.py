@@ -14,6 +14,7 @@ from strandloom.llm.documents import read_documents
 from strandloom.llm.fingerprints import as_hex, with_fingerprint
 from strandloom.llm.jaccard import JaccardJoin
 from strandloom.llm.pii_examples import made_up_examples
+from strandloom.llm.storage import compacted, in_as_many_files
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -29,19 +30,20 @@ def reference_sql(name: str) -> str:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document against the corpus's own languages, and say whether it is fit to train on."""
     docs = read_documents(spark, data_dir)
-    return quality.judge_quality(docs, quality.fit_references(docs)).drop(*_DESCRIPTION)
+    return compacted(quality.judge_quality(docs, quality.fit_references(docs)).drop(*_DESCRIPTION))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. The fifth that is `held_out` from training shows how well that works."""
     docs = read_documents(spark, data_dir).withColumn("held_out", language.is_held_out())
     dictionaries = language.fit_dictionaries(docs.where("NOT held_out"))
-    return language.identify_language(docs, dictionaries).drop(*_DESCRIPTION)
+    return compacted(language.identify_language(docs, dictionaries).drop(*_DESCRIPTION))
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each document in one of 256 shards, in a way that moves few documents when shards are added."""
-    return sharding.assign_shards(read_documents(spark, data_dir), sharding.fill_table(sharding.shard_names(N_SHARDS)))
+    table = sharding.fill_table(sharding.shard_names(N_SHARDS))
+    return compacted(sharding.assign_shards(read_documents(spark, data_dir), table).drop("text"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +57,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.concat(*map(of_kind, kinds))
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    return found.select(
-        "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.RULE_KINDS),
-        F.sha2(listed(pii.RULE_KINDS), 256).alias("base_sha256"),
-        listed(pii.KINDS).alias("spans"),
-    )
+    counts = (F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.RULE_KINDS)
+    digest = F.sha2(listed(pii.RULE_KINDS), 256).alias("base_sha256")
+    return compacted(found.select("doc_id", *counts, digest, listed(pii.KINDS).alias("spans")))
 
 
 def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,37 +71,36 @@ def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix of 150% of the corpus, with sources weighted 5, 2, 1."""
     planned = mixing.plan_mix(read_documents(spark, data_dir))
-    return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return compacted(planned.select("doc_id", "size", "source_size", "target", "taken", "source"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are connected by sharing at least 85% of their 4-word shingles."""
     joined = JaccardJoin(read_documents(spark, data_dir), shingle_words=4, percent=85)
-    return joined.with_components().drop(*_DESCRIPTION)
+    return compacted(joined.with_components().drop(*_DESCRIPTION))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 words, with no two copies and few of one source in each."""
-    return packing.pack_documents(read_documents(spark, data_dir))
+    return compacted(packing.pack_documents(read_documents(spark, data_dir)))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each text without the runs of lines that occur earlier in the corpus."""
-    shortened = line_dedup.delete_repeated_runs(read_documents(spark, data_dir))
+    docs = read_documents(spark, data_dir)
+    shortened = in_as_many_files(line_dedup.delete_repeated_runs(docs), docs)
     return shortened.selectExpr("doc_id", "text", "n_deleted_lines", "bigint(size(deleted_runs)) AS n_deleted_runs")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document a fingerprint of 128 bytes, from which its similarity to another can be estimated."""
-    return with_fingerprint(read_documents(spark, data_dir)).select("doc_id", as_hex("fingerprint").alias("fingerprint"))
+    hashed = with_fingerprint(read_documents(spark, data_dir))
+    return compacted(hashed.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint")))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's bytes and tokens, and flag those that overflow a context of 1,024 tokens."""
     counted = tokens.count_tokens(read_documents(spark, data_dir), tokens.prove_vocabulary(TOKENIZER_FILE))
-    return counted.select(
-        "doc_id",
-        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
-    )
+    n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return compacted(counted.select("doc_id", n_bytes, "n_tokens", over_limit))

@@ -11,9 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.llm.documents import stored
-from strandloom.scaling.checkpoints import checkpoint_measuring
-from strandloom.scaling.skew import with_total_before_by_ranges
+from strandloom.llm.storage import stored, stored_measuring, with_rank
 
 
 class SuffixArray(NamedTuple):
@@ -37,7 +35,7 @@ def build_suffix_array(
     """
     suffixes, levels = _sort_suffixes(symbols, sequence, first_width)
     distinct = stored(suffixes.groupBy("sort_key").agg(F.max("length").alias("length"), *summaries))
-    ranked = stored(with_total_before_by_ranges(distinct, [], ["sort_key"], F.lit(1), "rank"))
+    ranked = stored(with_rank(distinct, ["sort_key"], "rank"))
     return SuffixArray(suffixes.drop("length"), stored(_with_lcp(ranked, levels, first_width)))
 
 
@@ -61,7 +59,7 @@ def _sort_suffixes(symbols: DataFrame, sequence: Sequence[str], width: int) -> t
     while True:
         buckets = active.groupBy("key").agg((F.min("digest") != F.max("digest")).alias("tied"))
         in_order = buckets.orderBy("key").withColumn("name", F.monotonically_increasing_id())
-        names, any_tied = checkpoint_measuring(in_order, "bool_or(tied)", as_table=True)
+        names, any_tied = stored_measuring(in_order, "bool_or(tied)")
         levels.append(names.select("name", "key"))
         extended = F.when(F.col("was_tied"), F.array_append("sort_key", F.col("name"))).otherwise(F.col("sort_key"))
         named = active.join(names, "key").withColumn("sort_key", extended)
