@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.llm import language, mixing
-from strandloom.llm.documents import COLUMNS, read_documents, stored
+from strandloom.llm.documents import COLUMNS, read_documents
 from strandloom.llm.jaccard import JaccardJoin
 from strandloom.llm.line_dedup import delete_repeated_runs
 from strandloom.llm.packing import pack_documents
+from strandloom.llm.storage import compacted, in_as_many_files
+from strandloom.scaling.checkpoints import checkpoint
 from strandloom.session import build_session
 
 
@@ -26,28 +28,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without a letter go. So does everything if no document has a `lang` to learn from.
     """
     identified = language.identify_language(docs, language.fit_dictionaries(docs))
-    return _as_documents(identified.where("kept").withColumn("lang", F.col("lang_pred")))
+    return _as_documents(identified.where("kept").withColumn("lang", F.col("lang_pred")), docs)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the runs of lines that occur earlier in the corpus. A document that loses all its words goes."""
     shortened = delete_repeated_runs(docs)
-    return _as_documents(shortened.where((F.col("n_deleted_lines") == 0) | F.col("text").rlike(r"\S")))
+    return _as_documents(shortened.where((F.col("n_deleted_lines") == 0) | F.col("text").rlike(r"\S")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents connected by sharing 80% of their 5-word shingles, keep the one row with the smallest id."""
-    return _as_documents(JaccardJoin(docs, shingle_words=5, percent=80).without_near_duplicates())
+    return _as_documents(JaccardJoin(docs, shingle_words=5, percent=80).without_near_duplicates(), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights. A document comes once for each epoch that takes it, under the same id."""
-    return _as_documents(mixing.apply_mix(mixing.plan_mix(docs)))
+    return _as_documents(mixing.apply_mix(mixing.plan_mix(docs)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of the mix its place in a sequence. The repeats of a document never share one."""
-    return pack_documents(docs, cluster=F.coalesce("doc_id", F.xxhash64("text")))
+    return compacted(pack_documents(docs, cluster=F.coalesce("doc_id", F.xxhash64("text"))))
 
 
 STAGES = [
@@ -63,12 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read from there."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = checkpoint(stage(spark, docs, sf_dir), as_table=True)
     return docs
 
 
-def _as_documents(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+def _as_documents(result: DataFrame, docs: DataFrame) -> DataFrame:
+    return in_as_many_files(result.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS), docs)
 
 
 if __name__ == "__main__":
