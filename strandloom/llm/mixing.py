@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from strandloom.llm.columns import WORD, count_words, text_or_empty
 from strandloom.llm.documents import with_facts
-from strandloom.llm.storage import stored
-from strandloom.scaling.checkpoints import checkpoint_measuring
-from strandloom.scaling.skew import attach, with_row_number, with_total_before, with_total_before_by_ranges
+from strandloom.llm.storage import stored, stored_measuring, with_rank, with_total_before
+from strandloom.scaling.skew import attach
 
 
 @dataclass(frozen=True)
@@ -51,11 +50,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     }
     sized = docs.select(*(key.alias(name) for name, key in keys.items()), count_words(text_or_empty()).alias("size"))
     entries = stored(sized.groupBy(*keys, "size").agg(F.count("*").alias("rows"), F.sum("size").alias("words")))
-    targets = source_targets(entries.groupBy("source").agg(F.sum("words").alias("source_size")), recipe)
+    targets = source_targets(stored(entries.groupBy("source").agg(F.sum("words").alias("source_size"))), recipe)
 
     # Within a struct, a null source equals itself in joins.
     origin = F.struct("source").alias("origin")
-    ordered = with_total_before_by_ranges(entries.select("*", origin), ["origin"], ["draw", "doc_id"], "words", "before")
+    ordered = with_total_before(entries.select("*", origin), ["draw", "doc_id"], "words", "before", within=["origin"])
     planned = (
         attach(ordered, targets.select(origin, "source_size", "target"), ["origin"])
         .withColumns({"budget": F.round("target").cast("long"), "epoch_size": F.greatest("source_size", F.lit(1))})
@@ -66,22 +65,22 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add `target` to a table of `source` and `source_size`.
+    """Add `target` to a stored table of `source` and `source_size`.
 
     Sources share the mix by weight, and what one cannot supply goes to the others. So all that are not exhausted
     get the same words per weight. That level is the highest that results from exhausting the sources in turn,
     starting with the one that has the least per weight.
     """
-    numbered = with_row_number(sources, [], [F.asc_nulls_last("source")], "place", first=0)
     weight = F.lit([float(weight) for weight in recipe.weights])[F.col("place") % len(recipe.weights)]
-    weighted = numbered.withColumns({"weight": weight, "supply": F.col("source_size") * float(recipe.max_epochs)})
-    weighted, n_words = checkpoint_measuring(weighted, "sum(source_size)")
+    weighted = with_rank(sources, [F.asc_nulls_last("source")], "place").withColumns(
+        {"weight": weight, "supply": F.col("source_size") * float(recipe.max_epochs)}
+    )
+    weighted, (n_words, all_weight) = stored_measuring(weighted, "(zeroifnull(sum(source_size)), sum(weight))")
     turn = [F.col("supply") / F.col("weight"), F.col("place")]
-    exhausted = with_total_before(weighted, [], turn, "supply", "supplied")
-    exhausted = with_total_before(exhausted, [], [key.desc() for key in turn], "weight", "later_weight")
-    owed = recipe.scale * (n_words or 0) - F.col("supplied")
-    level = exhausted.agg(F.max(owed / (F.col("weight") + F.col("later_weight")))).first()[0]
-    return weighted.select("source", "source_size", F.least("supply", F.col("weight") * (level or 0.0)).alias("target"))
+    exhausted = with_total_before(with_total_before(weighted, turn, "supply", "supplied"), turn, "weight", "spent")
+    level = F.max((recipe.scale * n_words - F.col("supplied")) / (F.lit(all_weight) - F.col("spent")))
+    target = F.least("supply", F.col("weight") * F.lit(exhausted.agg(level).first()[0]))
+    return weighted.select("source", "source_size", target.alias("target"))
 
 
 def apply_mix(planned: DataFrame) -> DataFrame:
