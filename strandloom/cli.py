@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,8 @@ from strandloom import layout, queries
 from strandloom.plans import project
 from strandloom.session import build_session
 
+Job = Callable[..., DataFrame]
+
 _OPTIONS = {
     "project_dir": {"help": "project folder of exports, sheets and read files"},
     "data_dir": {"help": "folder of input tables, each named <table>.parquet"},
@@ -24,22 +27,32 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """The jobs on project folders and on folders of tables, by name."""
     modules = [import_module(f"{queries.__name__}.{module.name}") for module in pkgutil.iter_modules(queries.__path__)]
+    return jobs_of(project, *modules)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define and that take a session, by name."""
     return {
         name: job
-        for module in [project, *modules]
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if "spark" in inspect.signature(job).parameters
     }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    parser = argparse.ArgumentParser(prog="strandloom", description="Bacterial sequencing data on Spark.")
+    """Run one of the sequencing jobs."""
+    run(argparse.ArgumentParser(prog="strandloom", description="Bacterial sequencing data on Spark."), jobs(), argv)
+
+
+def run(parser: argparse.ArgumentParser, available: Mapping[str, Job], argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and save its result or show the first rows."""
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in available.items():
         description = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -80,7 +80,7 @@ def read_chunks(
 
 
 def _file(root: Folder, path: str) -> Folder:
-    if re.match(r"\w+://", path):
+    if re.match(r"\w+:/", path):
         return Folder.at(path)
     return Folder(root.filesystem, path, path) if path.startswith("/") else root / path
 

@@ -10,7 +10,7 @@ from strandloom.cli import jobs
 from strandloom.scaling import limits
 from strandloom.session import build_session
 from tests.cohort import write_cohort
-from tests.support import Tables, rows_of
+from tests.support import Tables, rows_of, stated_columns
 
 
 @pytest.fixture(scope="session")
@@ -71,14 +71,20 @@ def plans(spark, monkeypatch, capsys):
 def run_ahead(request):
     """Starts the jobs that the module's selected tests name in a `job` parameter, a few at a time.
 
+    A job fails unless it returns exactly its stated columns and types.
     On tables this small a job mostly waits for planning, so several of them share the cores well.
     """
     tests = (test for test in request.session.items if test.module is request.module and hasattr(test, "callspec"))
     names = dict.fromkeys(test.callspec.params["job"] for test in tests if "job" in test.callspec.params)
     pool = ThreadPoolExecutor(4)
 
+    def run(name, session, tables):
+        result = jobs()[name](session, tables.folder)
+        assert [" ".join(column) for column in result.dtypes] == stated_columns(name)
+        return rows_of(result)
+
     def start(session, tables):
-        return {name: pool.submit(lambda job: rows_of(job(session, tables.folder)), jobs()[name]) for name in names}
+        return {name: pool.submit(run, name, session, tables) for name in names}
 
     yield start
     pool.shutdown(cancel_futures=True)

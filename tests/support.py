@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
@@ -52,6 +53,12 @@ def rows_of(result: DataFrame) -> list[Row]:
     return [Row(row) for row in result.toArrow().to_pylist()]
 
 
+def stated_columns(job: str) -> list[str]:
+    """The name and type of each column that a job must return."""
+    text = Path(__file__).with_name("result_columns.txt").read_text().replace("\n    ", " ")
+    return re.search(rf"^{job}: (.*)", text, re.MULTILINE)[1].split(", ")
+
+
 def grouped(rows: Iterable[Row], *columns: str) -> dict:
     groups = defaultdict(list)
     for row in rows:

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from strandloom.cli import jobs
 from tests.brute_force import BRUTE_FORCE, STATED_IN_SQL, expected_rows
 from tests.support import assert_same_rows
 
+TABLE_JOBS = {name for name, job in jobs().items() if job.__module__.startswith("strandloom.queries.")}
+
 
 @pytest.fixture(scope="module")
 def results(run_ahead, spark, cohort):
@@ -25,6 +28,11 @@ def test_result_is_as_defined(job, results, cohort):
     assert_same_rows(rows, expected_rows(job, cohort))
 
 
+@pytest.mark.parametrize("job", sorted(TABLE_JOBS - {*BRUTE_FORCE, *STATED_IN_SQL}))
+def test_job_without_a_fixed_result_has_its_stated_columns(job, results):
+    assert results[job].result()
+
+
 @pytest.mark.parametrize(
     ("table", "column", "n_outcomes"),
     [
