@@ -62,8 +62,8 @@ class JaccardJoin:
 
         It is null only if no document of the component has an id.
         """
-        facts = stored(self._labelled_texts().selectExpr("digest", "size AS n_shingles", "first.doc_id AS component_id"))
-        labelled = with_facts(self._docs, facts, digest=text_digest())
+        facts = self._labelled_texts().selectExpr("digest", "size AS n_shingles", "first.doc_id AS component_id")
+        labelled = with_facts(self._docs, stored(facts), digest=text_digest())
         return labelled.withColumn("component_id", F.expr("if(n_shingles = 0, doc_id, component_id)"))
 
     def without_near_duplicates(self) -> DataFrame:
@@ -219,7 +219,8 @@ class _Buckets:
             .where("x.component != y.component AND (x.size, x.component) < (y.size, y.component)")
             .where("x.size <= y.largest_partner AND y.size <= x.largest_partner")
             .where("(x.previous = y.previous) IS NOT TRUE")
-            .selectExpr("x.prefix_group AS group_a", "x.component AS a", "y.prefix_group AS group_b", "y.component AS b")
+            .select("x.prefix_group", "x.component", "y.prefix_group", "y.component")
+            .toDF("group_a", "a", "group_b", "b")
             .distinct()
         )
         members = self._members.select("set_id", "prefix_group", "component")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.llm.columns import count_words, text_or_empty
+from strandloom.llm.columns import WORD, count_words, text_or_empty
 from strandloom.llm.storage import stored_measuring
 from strandloom.scaling.skew import spread
 
@@ -39,8 +39,8 @@ def pack_documents(
     equal texts. Only a document longer than a bin is cut: into full bins and one rest. The pieces are dealt to
     pools by hash, which spreads a hot source or cluster, and each pool is packed by `best_fit`, longest first.
 
-    The result has `doc_id`, `source`, `cluster_id`, `copy`, which numbers repeated rows from 0, the piece's
-    `start` and `n_tokens` within the document, and `bin_id` and `bin_offset`. No other input column is returned.
+    The result has `doc_id`, `text_hash`, `source`, `cluster_id`, `copy`, which numbers repeated rows from 0, the
+    piece's `start` and `n_tokens` within the document, and `bin_id` and `bin_offset`. Other columns are dropped.
 
     Null is a source like any other, and an id like any other, while a null cluster conflicts with nothing. A
     document without tokens, such as a null or empty text, has one row without a bin. Pieces of equal length are
@@ -50,6 +50,7 @@ def pack_documents(
     cluster = F.col("text") if cluster is None else cluster
     items = docs.select(
         "doc_id",
+        F.xxhash64("text").alias("text_hash"),
         "source",
         F.when(cluster.isNotNull(), F.xxhash64(cluster)).alias("cluster_id"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
@@ -58,7 +59,7 @@ def pack_documents(
     counted, n_pieces = stored_measuring(counted, f"sum(copies * ceil(size / {rules.capacity}))")
     n_pools = (n_pieces or 0) // rules.pool_size + 1
 
-    identity = ["cluster_id", "doc_id", "source", "copy", "start"]
+    identity = ["cluster_id", "doc_id", "text_hash", "source", "copy", "start"]
     # The copies of a row are numbered in batches, because one row may be repeated without limit.
     pieces = (
         counted.selectExpr("*", f"explode(sequence(0, copies - 1, {rules.pool_size})) AS batch")
@@ -66,7 +67,7 @@ def pack_documents(
         .selectExpr("*", f"explode(sequence(batch, least(batch + {rules.pool_size}, copies) - 1)) AS copy")
         .selectExpr("*", f"explode(sequence(0, greatest(size - 1, 0), {rules.capacity})) AS start")
         .withColumn("n_tokens", F.expr(f"least(size - start, {rules.capacity})"))
-        .select("doc_id", "source", "cluster_id", "copy", "start", "n_tokens")
+        .select("doc_id", "text_hash", "source", "cluster_id", "copy", "start", "n_tokens")
     )
     unplaced = pieces.withColumns(dict.fromkeys(["bin_id", "bin_offset"], F.lit(None).cast("long")))
 
@@ -82,6 +83,22 @@ def pack_documents(
     return packed.union(unplaced.where("n_tokens = 0"))
 
 
+def with_texts(pieces: DataFrame, docs: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
+    """Add its `text` to each piece that `pack_documents` made of `docs` by words. A piece without words has null.
+
+    A document's pieces, end to end, give its text without any white space at the end.
+    """
+    cuts = F.regexp_extract_all("text", F.lit(rf"\G(?:\s*+{WORD}+){{1,{rules.capacity}}}+"), 0)
+    piece = F.struct("doc_id", "text_hash", "start").alias("piece")
+    texts = (
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+        .select("doc_id", "text_hash", F.posexplode(cuts).alias("number", "text"))
+        .withColumn("start", F.col("number").cast("long") * rules.capacity)
+        .select(piece, "text")
+    )
+    return pieces.select("*", piece).join(texts.dropDuplicates(["piece"]), "piece", "left").drop("piece")
+
+
 @dataclass
 class _Bin:
     # Bitmaps of the sources that have reached their quota here, and of the clusters that are present.

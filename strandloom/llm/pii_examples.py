@@ -54,7 +54,7 @@ _FAMILIES = [
     _Family(None, _CARDS + _NUMBERS + ["###-###-####", "###-##-####", "###-####"], _PAPERWORK),
     _Family(None, [*_NUMBERS, "#" * 7, "#" * 22, "978-#-###-#####-#"], ["", "", "ISBN ", "timestamp "]),
     _Family(None, ["20##-0#-1#", "1#.0#.20##", "19##-20##", "20##-0#-2# 1#:3#:0#", "0#:4#:1#", "19## 19## 20##"]),
-    _Family(None, ["# ### ###", "##.###.###", "#.########", "######.##"], ["", "total "], ["", " EUR", " km", " bytes"]),
+    _Family(None, ["# ### ###", "##.###.###", "#.########", "######.##"], ["", "total "], ["", " EUR", " km", " kg"]),
     _Family(None, ["# # # # # # # #", "## # ### ## # ##", "##.#.#####.###", "3##.4##.5##.6##"], ["", "version "]),
     _Family(None, ["^^##" + "#" * 12, "^^##^^^^####", "^^## #### ####"], ["", *_PAPERWORK]),
     _Family(None, ["look at ~~~~~.com", "~~~~~~ at www.~~~~~.org", "~~~ at ~~~~.~~~", "face::add", "a::b::c"]),
@@ -96,8 +96,9 @@ def made_up_examples(spark: SparkSession, n_texts: int = 12_000, seed: int = 0)
         .withColumn("value", filled(F.col("family.formats"), "value"))
         .withColumn("value", F.when(kind == "iban", checked).otherwise(value))
         .withColumn("opening", F.concat(filled(F.lit(_OPENINGS), "opening"), one_of(F.col("family.before"), "before")))
+        .withColumn("closing", F.concat(one_of(F.col("family.after"), "after"), filled(closings, "closing")))
         .select(
-            F.concat("opening", value, one_of(F.col("family.after"), "after"), filled(closings, "closing")).alias("text"),
+            F.concat("opening", value, "closing").alias("text"),
             F.when(kind.isNotNull(), F.array(label)).otherwise(F.array()).alias("labels"),
         )
     )
