@@ -16,8 +16,8 @@ from strandloom.llm import language, mixing
 from strandloom.llm.documents import COLUMNS, read_documents
 from strandloom.llm.jaccard import JaccardJoin
 from strandloom.llm.line_dedup import delete_repeated_runs
-from strandloom.llm.packing import pack_documents
-from strandloom.llm.storage import compacted, in_as_many_files
+from strandloom.llm.packing import pack_documents, with_texts
+from strandloom.llm.storage import in_as_many_files
 from strandloom.scaling.checkpoints import checkpoint
 from strandloom.session import build_session
 
@@ -48,8 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of the mix its place in a sequence. The repeats of a document never share one."""
-    return compacted(pack_documents(docs, cluster=F.coalesce("doc_id", F.xxhash64("text"))))
+    """Cut the mix into pieces, each with its text and its place in a sequence. Repeats never share a sequence."""
+    pieces = pack_documents(docs, cluster=F.coalesce("doc_id", F.xxhash64("text")))
+    return in_as_many_files(with_texts(pieces, docs), docs)
 
 
 STAGES = [
