@@ -25,9 +25,9 @@ def is_held_out() -> Column:
 
 
 def fit_dictionaries(
-    labelled: DataFrame, docs_per_language: int = 1000, words_per_language: int = 12_000, max_languages: int = 500
+    labelled: DataFrame, docs_per_language: int = 1000, dictionary_bytes: int = 1 << 17, max_languages: int = 500
 ) -> dict[str, bytes]:
-    """A raw-content dictionary for each `lang`: its commonest words, with the most common nearest to the text.
+    """A raw-content dictionary for each `lang`: `dictionary_bytes` of its commonest words, the most common last.
 
     At most `docs_per_language` different texts of each language are read, drawn by hash from the whole table.
     Rows without `lang` or without a letter teach nothing, so the result may be empty. More than `max_languages`
@@ -46,12 +46,13 @@ def fit_dictionaries(
         .withColumn("place", F.row_number().over(language.orderBy(F.xxhash64("text"))))
         .where(F.col("place") <= docs_per_language)
         .select("lang", F.explode(F.array_distinct(letter_words(F.col("text")))).alias("word"))
+        .where(F.octet_length("word") <= _PIECE_BYTES)
         .groupBy("lang", "word")
         .count()
-        .withColumn("place", F.row_number().over(language.orderBy(F.desc("count"), F.xxhash64("word"))))
-        .where((F.col("place") <= words_per_language) & (F.octet_length("word") <= _PIECE_BYTES))
+        .withColumn("bytes", F.sum(F.octet_length("word") + 1).over(language.orderBy(F.desc("count"), F.hash("word"))))
+        .where(F.col("bytes") < dictionary_bytes)
     )
-    rarest_first = F.sort_array(F.collect_list(F.struct("place", "word")), asc=False)["word"]
+    rarest_first = F.sort_array(F.collect_list(F.struct("bytes", "word")), asc=False)["word"]
     contents = ranked.groupBy("lang").agg(F.array_join(rarest_first, " ")).collect()
     return {lang: f" {content} ".encode() for lang, content in sorted(contents)}
 

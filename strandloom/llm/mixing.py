@@ -1,12 +1,12 @@
 """Mixing of sources to target weights, by cutting each shuffled source at its exact budget of words."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.llm.columns import WORD, count_words, text_or_empty
+from strandloom.llm.columns import WORD, constant, count_words, text_or_empty
 from strandloom.llm.documents import with_facts
 from strandloom.llm.storage import stored, stored_measuring, with_rank, with_total_before
 from strandloom.scaling.skew import attach
@@ -16,19 +16,27 @@ from strandloom.scaling.skew import attach
 class Recipe:
     """What a mix is to hold.
 
-    `weights` go to the sources in order of their names, null last, and start over if there are more sources. The
-    mix holds `scale` times the words of the corpus, but no source more than `max_epochs` times.
+    A list of `weights` goes to the sources in order of their names, null last, and starts over if there are more
+    sources. A mapping gives them by name, and 1 to any other. The mix holds `scale` times the words of the corpus,
+    but no source more than `max_epochs` times.
     """
 
-    weights: Sequence[float] = (5, 2, 1)
+    weights: Sequence[float] | Mapping[str, float] = (5, 2, 1)
     scale: float = 1.5
     max_epochs: float = 2
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.weights, default=0) <= 0 or self.scale < 0 or self.max_epochs < 0:
+        weights = [1, *self.weights.values()] if isinstance(self.weights, Mapping) else self.weights
+        if min(weights, default=0) <= 0 or self.scale < 0 or self.max_epochs < 0:
             raise ValueError("Weights must be positive, and scale and max_epochs must not be negative.")
 
+    def weight_of(self, source: Column, place: Column) -> Column:
+        """The weight of a source that has this `place` among all, from 0."""
+        if isinstance(self.weights, Mapping):
+            return F.coalesce(constant(dict(self.weights), "map<string, double>")[source], F.lit(1.0))
+        return constant(list(self.weights), "array<double>")[place % len(self.weights)]
+
 
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Add `size` in words, its source's `source_size` and `target`, and `taken`, the words of it in the mix.
@@ -71,9 +79,10 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     get the same words per weight. That level is the highest that results from exhausting the sources in turn,
     starting with the one that has the least per weight.
     """
-    weight = F.lit([float(weight) for weight in recipe.weights])[F.col("place") % len(recipe.weights)]
-    weighted = with_rank(sources, [F.asc_nulls_last("source")], "place").withColumns(
-        {"weight": weight, "supply": F.col("source_size") * float(recipe.max_epochs)}
+    weighted = (
+        with_rank(sources, [F.asc_nulls_last("source")], "place")
+        .withColumn("weight", recipe.weight_of(F.col("source"), F.col("place")))
+        .withColumn("supply", F.col("source_size") * float(recipe.max_epochs))
     )
     weighted, (n_words, all_weight) = stored_measuring(weighted, "(zeroifnull(sum(source_size)), sum(weight))")
     turn = [F.col("supply") / F.col("weight"), F.col("place")]

@@ -70,6 +70,7 @@ def test_one_language_and_none(spark, dictionaries):
     assert rows_of(identify_language(docs, {}))[0].lang_pred == "und"
 
 
-def test_sample_is_bounded(spark):
+def test_sample_and_dictionary_are_bounded(spark):
     docs = frame(spark, (document(number, "w" * (number + 1)) for number in range(200)))
     assert 0 < len(fit_dictionaries(docs, docs_per_language=20)["ka"].split()) <= 20
+    assert 300 < len(fit_dictionaries(docs, dictionary_bytes=500)["ka"]) <= 500

@@ -61,6 +61,12 @@ def test_the_mix_holds_the_planned_words(spark):
         assert all(row.epoch == n and doc.text.startswith(row.text) for n, row in enumerate(mixed[doc.doc_id]))
 
 
+def test_weights_by_name(spark):
+    plan = plan_mix(frame(spark, CLEAN), Recipe({"books": 3, "absent": 9}, scale=0.1))
+    targets = {row.source: row.target for row in rows_of(plan)}
+    assert targets["books"] == pytest.approx(3 * targets["web"]) == pytest.approx(3 * targets["news"])
+
+
 def test_the_seed_picks_the_documents(spark):
     plans = (plan_mix(frame(spark, CLEAN), Recipe(scale=0.3, seed=seed)) for seed in (0, 1))
     one, other = ({row.doc_id for row in rows_of(plan) if row.taken} for plan in plans)
