@@ -1,8 +1,7 @@
 """The shingle sets of a corpus's different texts, ordered by how many of those texts hold each shingle.
 
-A row for every shingle would shuffle several times the corpus. Instead the texts are dealt into blocks. Each block
-counts its own shingles and sends the counts, packed, to the owners of ranges of hashes, who answer with the totals.
-However common a shingle is, its owner hears of it once per block.
+A row for every shingle would shuffle many times the corpus. Instead the texts are dealt into blocks, each of which
+counts its own shingles and has their totals looked up in packed form.
 """
 
 import hashlib
@@ -17,13 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.llm.columns import text_or_empty
+from strandloom.llm.totals import PARCEL, Network, unpacked
 from strandloom.scaling.limits import Limit
 
 # Text whose shingles a Python worker holds at once.
 BLOCK_BYTES = Limit("spark.strandloom.llm.blockBytes", 4 << 20)
 
-_PARCEL = "block bigint, owner bigint, tags binary, counts binary"
-_ANSWER = "block bigint, owner bigint, totals binary"
 _SET = "set_id bigint, digest binary, size bigint, prefix array<bigint>, shared array<bigint>"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = 0xFFFFFFFF
@@ -42,6 +40,7 @@ def shingle_sets(docs: DataFrame, n_bytes: int, shingle_words: int, percent: int
     such a one, `shared` lists all shingles that another text holds. Shingles are 64-bit hashes.
     """
     n_blocks = max(n_bytes // BLOCK_BYTES.of(docs) + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    network = Network.between(n_blocks, docs)
     # Copies of a text fall together before the shuffle, and both uses of the blocks read that one shuffle.
     blocks = (
         docs.select(text_or_empty().alias("text"))
@@ -52,20 +51,15 @@ def shingle_sets(docs: DataFrame, n_bytes: int, shingle_words: int, percent: int
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-                yield _parcels(block, hash_shingles(texts.values, shingle_words), n_blocks)
+                hashes, _, hash_numbers = hash_shingles(texts.values, shingle_words)
+                yield network.parcels(block, hashes, np.bincount(hash_numbers))
 
     def order_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts, answers in zip(batch["block"].to_pylist(), batch["texts"], batch["answers"]):
-                yield _ordered_sets(block, texts.values.sort(), _unpacked(answers.values), shingle_words, percent)
-
-    answers = (
-        blocks.mapInArrow(send_counts, _PARCEL)
-        .groupBy("owner")
-        .applyInArrow(_answer, _ANSWER)
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("owner", "totals")))["totals"].alias("answers"))
-    )
+                yield _ordered_sets(block, texts.values.sort(), unpacked(answers.values), shingle_words, percent)
+
+    answers = network.totals(blocks.mapInArrow(send_counts, PARCEL)).withColumnRenamed("sender", "block")
     return blocks.join(answers.hint("merge"), "block", "left").mapInArrow(order_sets, _SET)
 
 
@@ -100,38 +94,6 @@ def hash_shingles(texts: pa.Array, shingle_words: int) -> Shingles:
     return Shingles(hashes, held >> 32, held & _LOW_HALF)
 
 
-def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    offsets = np.append(starts, len(values)).astype(np.int32) * 4
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.astype(np.uint32))]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-
-
-def _unpacked(parts: pa.Array | pa.ChunkedArray | None) -> np.ndarray:
-    return np.frombuffer(b"" if parts is None else b"".join(parts.to_pylist()), np.uint32)
-
-
-def _parcels(block: int, shingles: Shingles, n_owners: int) -> pa.RecordBatch:
-    # The high half of a hash picks its owner, who tells shingles apart by the low half. The few that share both
-    # are counted together, and so seem commoner than they are. That changes their order but loses no pair.
-    owners, starts = np.unique((shingles.hashes >> 32) * n_owners >> 32, return_index=True)
-    return pa.record_batch(
-        {
-            "block": np.full(len(owners), block),
-            "owner": owners.astype(np.int64),
-            "tags": _packed(shingles.hashes & _LOW_HALF, starts),
-            "counts": _packed(np.bincount(shingles.hash_numbers), starts),
-        }
-    )
-
-
-def _answer(parcels: pa.Table) -> pa.Table:
-    _, tag_numbers = np.unique(_unpacked(parcels["tags"]), return_inverse=True)
-    totals = np.minimum(np.bincount(tag_numbers, weights=_unpacked(parcels["counts"])), _LOW_HALF)
-    lengths = pc.binary_length(parcels["tags"]).to_numpy() // 4
-    answers = _packed(totals[tag_numbers], np.cumsum(lengths) - lengths)
-    return parcels.select(["block", "owner"]).append_column("totals", answers)
-
-
 def _ordered_sets(block: int, texts: pa.Array, totals: np.ndarray, shingle_words: int, percent: int) -> pa.RecordBatch:
     hashes, text_numbers, hash_numbers = hash_shingles(texts, shingle_words)
     sizes = np.bincount(text_numbers, minlength=len(texts))

@@ -10,6 +10,7 @@ from strandloom.llm import queries
 from strandloom.llm.components import merge_components
 from strandloom.llm.jaccard import JaccardJoin
 from strandloom.llm.shingle_sets import BLOCK_BYTES
+from strandloom.llm.totals import FAN_OUT
 from tests.llm.corpus import EVERYTHING, document, frame, numbered, prose, words_of
 from tests.support import assert_same_rows, grouped, rows_of
 
@@ -42,10 +43,11 @@ def test_odd_rows_and_sample_tables_match_the_sql(spark, corpus_dir, data_root,
         assert_same_rows(queries.near_duplicate_components(spark, folder), by_sql("near_duplicate_components", folder))
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
-def test_no_link_is_lost_and_none_invented(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "fan_out"), [(5, 80, 100), (2, 55, 3)])
+def test_no_link_is_lost_and_none_invented(spark, width, percent, fan_out):
     session = spark.newSession()
     session.conf.set(BLOCK_BYTES.setting, 9000)
+    session.conf.set(FAN_OUT.setting, fan_out)
     texts = [*families(random.Random(percent)), None, ""]
     sets = [shingles(text, width) for text in texts]
     links = {
