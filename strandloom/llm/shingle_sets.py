@@ -5,7 +5,6 @@ counts its own shingles and has their totals looked up in packed form.
 """
 
 import hashlib
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.llm.columns import text_or_empty
-from strandloom.llm.totals import PARCEL, Network, unpacked
+from strandloom.llm.totals import PARCEL, Network, totals_in
 from strandloom.scaling.limits import Limit
 
 # Text whose shingles a Python worker holds at once.
@@ -48,19 +47,16 @@ def shingle_sets(docs: DataFrame, n_bytes: int, shingle_words: int, percent: int
         .agg(F.collect_set("text").alias("texts"))
     )
 
-    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-                hashes, _, hash_numbers = hash_shingles(texts.values, shingle_words)
-                yield network.parcels(block, hashes, np.bincount(hash_numbers))
+    def send_counts(block: pa.Table) -> pa.Table:
+        hashes, _, hash_numbers = hash_shingles(_texts_of(block), shingle_words)
+        return network.parcels(block["block"][0].as_py(), hashes, np.bincount(hash_numbers))
 
-    def order_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, texts, answers in zip(batch["block"].to_pylist(), batch["texts"], batch["answers"]):
-                yield _ordered_sets(block, texts.values.sort(), unpacked(answers.values), shingle_words, percent)
+    def order_sets(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _ordered_sets(block["block"][0].as_py(), _texts_of(block), totals_in(answers), shingle_words, percent)
 
-    answers = network.totals(blocks.mapInArrow(send_counts, PARCEL)).withColumnRenamed("sender", "block")
-    return blocks.join(answers.hint("merge"), "block", "left").mapInArrow(order_sets, _SET)
+    # Grouping by block needs no further shuffle, and hands a worker one block at a time instead of a batch of them.
+    answers = network.answers(blocks.groupBy("block").applyInArrow(send_counts, PARCEL))
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(order_sets, _SET)
 
 
 class Shingles(NamedTuple):
@@ -73,13 +69,9 @@ class Shingles(NamedTuple):
 
 def hash_shingles(texts: pa.Array, shingle_words: int) -> Shingles:
     """The shingles of `texts`, with A to Z in lower case. A text of fewer words, but at least one, is one shingle."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.greater(pc.binary_length(split.flatten()), 0)
-    text_numbers = pc.list_parent_indices(split).filter(is_word).to_numpy()
-    encoded = split.flatten().filter(is_word).dictionary_encode()
-    vocabulary = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[encoded.indices.to_numpy()]
-
+    text_numbers, word_hashes = _hash_words(texts)
+    # The words took more room than all that follows, and Arrow would keep it from NumPy.
+    pa.default_memory_pool().release_unused()
     n_words = np.bincount(text_numbers, minlength=len(texts))
     words_left = np.cumsum(n_words)[text_numbers] - np.arange(len(word_hashes))
     shingles = np.zeros_like(word_hashes)
@@ -94,7 +86,21 @@ def hash_shingles(texts: pa.Array, shingle_words: int) -> Shingles:
     return Shingles(hashes, held >> 32, held & _LOW_HALF)
 
 
-def _ordered_sets(block: int, texts: pa.Array, totals: np.ndarray, shingle_words: int, percent: int) -> pa.RecordBatch:
+def _texts_of(block: pa.Table) -> pa.Array:
+    return block["texts"][0].values.sort()
+
+
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the number of its text and its hash."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    is_word = pc.greater(pc.binary_length(split.flatten()), 0)
+    encoded = split.flatten().filter(is_word).dictionary_encode()
+    vocabulary = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
+    return pc.list_parent_indices(split).filter(is_word).to_numpy(), hashes[encoded.indices.to_numpy()]
+
+
+def _ordered_sets(block: int, texts: pa.Array, totals: np.ndarray, shingle_words: int, percent: int) -> pa.Table:
     hashes, text_numbers, hash_numbers = hash_shingles(texts, shingle_words)
     sizes = np.bincount(text_numbers, minlength=len(texts))
     is_shared = totals[hash_numbers] > 1
@@ -111,7 +117,7 @@ def _ordered_sets(block: int, texts: pa.Array, totals: np.ndarray, shingle_words
     def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
-    return pa.record_batch(
+    return pa.table(
         {
             "set_id": (block << 32) + np.arange(len(texts)),
             "digest": [hashlib.sha256(text.as_buffer()).digest() for text in texts],

@@ -36,12 +36,12 @@ class Network:
         n_steps = next(n_steps for n_steps in count(1) if max(FAN_OUT.of(rows), 2) ** n_steps >= n_blocks)
         return cls(next(base for base in count(1) if base**n_steps >= n_blocks), n_steps)
 
-    def parcels(self, sender: int, hashes: np.ndarray, counts: np.ndarray, step: int = 1) -> pa.RecordBatch:
+    def parcels(self, sender: int, hashes: np.ndarray, counts: np.ndarray, step: int = 1) -> pa.Table:
         """What a node sends on for its sorted distinct 64-bit `hashes`."""
         place = self.base ** (self.n_steps - step)
         owners = (hashes >> 32) * self.base**self.n_steps >> 32
         digits, starts = np.unique(owners // place % self.base, return_index=True)
-        return pa.record_batch(
+        return pa.table(
             {
                 "sender": np.full(len(digits), sender),
                 "receiver": sender + (digits.astype(np.int64) - sender // place % self.base) * place,
@@ -50,42 +50,43 @@ class Network:
             }
         )
 
-    def totals(self, parcels: DataFrame) -> DataFrame:
-        """For each `sender` its `answers`, which `unpacked` turns into the totals of its hashes, in their order."""
-        in_order = F.sort_array(F.collect_list(F.struct("receiver", "totals")))["totals"]
-        return self._answers(parcels, step=1).groupBy("sender").agg(in_order.alias("answers"))
+    def answers(self, parcels: DataFrame, step: int = 1) -> DataFrame:
+        """One answer to each parcel, under its `sender`."""
 
-    def _hash_type(self, step: int) -> type:
-        # The high half of a hash picks its owner, who tells hashes apart by the low half. The few that agree in both
-        # are counted together, so a total may be too high, but is never too low and is the same for all who ask.
-        return np.uint32 if step == self.n_steps else np.uint64
-
-    def _answers(self, parcels: DataFrame, step: int) -> DataFrame:
         def merged(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            hashes, numbers = np.unique(unpacked(received["hashes"], self._hash_type(step)), return_inverse=True)
-            sums = np.bincount(numbers, weights=unpacked(received["counts"]))
+            hashes, numbers = np.unique(_unpacked(received["hashes"], self._hash_type(step)), return_inverse=True)
+            sums = np.bincount(numbers, weights=_unpacked(received["counts"]))
             return hashes, np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32), numbers
 
         def relay(received: pa.Table) -> pa.Table:
             hashes, sums, _ = merged(received)
-            return pa.table(self.parcels(received["receiver"][0].as_py(), hashes, sums, step + 1))
+            return self.parcels(received["receiver"][0].as_py(), hashes, sums, step + 1)
 
         def answer(received: pa.Table, relayed: pa.Table | None) -> pa.Table:
             _, sums, numbers = merged(received)
-            totals = sums if relayed is None else unpacked(relayed.sort_by("receiver")["totals"])
+            totals = sums if relayed is None else totals_in(relayed)
             lengths = pc.binary_length(received["counts"]).to_numpy() // totals.itemsize
             answers = _packed(totals[numbers], np.cumsum(lengths) - lengths)
             return received.select(["sender", "receiver"]).append_column("totals", answers)
 
         if step == self.n_steps:
             return parcels.groupBy("receiver").applyInArrow(lambda received: answer(received, None), _ANSWER)
-        relayed = self._answers(parcels.groupBy("receiver").applyInArrow(relay, PARCEL), step + 1)
+        relayed = self.answers(parcels.groupBy("receiver").applyInArrow(relay, PARCEL), step + 1)
         return parcels.groupBy("receiver").cogroup(relayed.groupBy("sender")).applyInArrow(answer, _ANSWER)
 
+    def _hash_type(self, step: int) -> type:
+        # The high half of a hash picks its owner, who tells hashes apart by the low half. The few that agree in both
+        # are counted together, so a total may be too high, but is never too low and is the same for all who ask.
+        return np.uint32 if step == self.n_steps else np.uint64
+
+
+def totals_in(answers: pa.Table) -> np.ndarray:
+    """The totals of one sender's hashes, in their order, from all the answers to it."""
+    return _unpacked(answers.sort_by("receiver")["totals"])
+
 
-def unpacked(parts: pa.Array | pa.ChunkedArray | None, kind: type = np.uint32) -> np.ndarray:
-    """The numbers in packed `parts`, end to end."""
-    return np.frombuffer(b"" if parts is None else b"".join(parts.to_pylist()), kind)
+def _unpacked(parts: pa.ChunkedArray, kind: type = np.uint32) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), kind)
 
 
 def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
