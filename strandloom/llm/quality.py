@@ -45,12 +45,14 @@ class QualityRules:
     min_histogram_words: int = 30
 
 
-def fit_references(docs: DataFrame, n_common_words: int = 24, max_languages: int = 500) -> list[LanguageReference]:
-    """One reference for each value of `lang`, from all texts that hold a letter.
-
-    Character shares are medians over documents, so that junk in the corpus does not become the norm. Texts
-    without `lang` form a reference only if no text has one. An empty table gives no reference. More than
-    `max_languages` values are an error, since references travel with the plan.
+def fit_references(
+    docs: DataFrame, n_common_words: int = 24, min_docs: int = 10, max_languages: int = 500
+) -> list[LanguageReference]:
+    """One reference for each value of `lang` that has `min_docs` texts with a letter, from all of those.
+
+    Character shares are medians over documents, so that junk in the corpus does not become the norm. If no
+    language has enough texts, the commonest value serves, even if it is null. An empty table gives no reference.
+    More than `max_languages` values are an error, since references travel with the plan.
     """
     texts = docs.select("lang", "text").where(F.col("text").rlike(r"\p{L}"))
     # Whole thousandths bound the state of an exact median.
@@ -58,11 +60,12 @@ def fit_references(docs: DataFrame, n_common_words: int = 24, max_languages: int
     by_language = (
         with_fields(texts, bind(_taken_apart(F.col("text")), _sizes))
         .groupBy("lang")
-        .agg(F.struct(F.array(*medians).alias("thousandths"), F.sum("n_words").alias("n_words")))
+        .agg(F.array(*medians).alias("thousandths"), F.sum("n_words").alias("n_words"), F.count("*").alias("n_docs"))
     )
-    usual = dict(by_language.limit(max_languages + 1).collect())
+    usual = {row.lang: row for row in by_language.orderBy(F.desc("n_docs"), "lang").limit(max_languages + 1).collect()}
     if len(usual) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} values of lang.")
+    attested = [lang for lang, row in usual.items() if lang is not None and row.n_docs >= min_docs] or list(usual)[:1]
 
     commonest = (
         texts.select("lang", F.explode(words(F.col("text"))).alias("word"))
@@ -75,7 +78,7 @@ def fit_references(docs: DataFrame, n_common_words: int = 24, max_languages: int
     )
     references = []
     for lang, common in commonest.collect():
-        if lang is not None or len(usual) == 1:
+        if lang in attested:
             counts = [entry.n for entry in common]
             char_shares = _normalized([share + 0.5 for share in usual[lang].thousandths])
             word_shares = _normalized([*counts, usual[lang].n_words - sum(counts)])

@@ -102,6 +102,11 @@ def test_corpus_without_languages_is_its_own_reference(spark):
     assert all(row.kept for row in rows_of(judge_quality(docs, [reference])))
 
 
+def test_a_stray_label_does_not_make_junk_a_language(spark):
+    docs = frame(spark, [*CLEAN, document(999, "a### b###", lang="xx")])
+    assert [reference.lang for reference in fit_references(docs)] == ["ka", "vo"]
+
+
 def test_verdicts_agree_with_the_labels(spark, data_root):
     labels = spark.read.parquet(str(data_root / "sf0.01/labels.parquet"))
     rows = rows_of(queries.document_quality(spark, data_root / "sf0.01").join(labels, "doc_id"))
