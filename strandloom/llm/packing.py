@@ -56,7 +56,7 @@ def pack_documents(
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
     counted = items.groupBy(*items.columns).agg(F.count("*").alias("copies"))
-    counted, n_pieces = stored_measuring(counted, f"sum(copies * ceil(size / {rules.capacity}))")
+    counted, n_pieces = stored_measuring(counted, f"sum(copies * ceil(greatest(size, 1) / {rules.capacity}))")
     n_pools = (n_pieces or 0) // rules.pool_size + 1
 
     identity = ["cluster_id", "doc_id", "text_hash", "source", "copy", "start"]
@@ -69,18 +69,19 @@ def pack_documents(
         .withColumn("n_tokens", F.expr(f"least(size - start, {rules.capacity})"))
         .select("doc_id", "text_hash", "source", "cluster_id", "copy", "start", "n_tokens")
     )
-    unplaced = pieces.withColumns(dict.fromkeys(["bin_id", "bin_offset"], F.lit(None).cast("long")))
+    schema = pieces.withColumns(dict.fromkeys(["bin_id", "bin_offset"], F.lit(None).cast("long"))).schema.toNullable()
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in identity)])
-        places = best_fit(*(pool[name].to_pylist() for name in ("n_tokens", "source", "cluster_id")), rules)
-        first_id = pool["pool"][0].as_py() << 32
-        pool = pool.append_column("bin_id", pa.array(first_id + number for number, _ in places))
-        return pool.append_column("bin_offset", pa.array(offset for _, offset in places)).drop_columns("pool")
-
-    pooled = pieces.where("n_tokens > 0").withColumn("pool", F.pmod(F.xxhash64(*identity), F.lit(n_pools)))
-    packed = spread(pooled, "pool").groupBy("pool").applyInArrow(pack_pool, unplaced.schema.toNullable())
-    return packed.union(unplaced.where("n_tokens = 0"))
+        sized = pool.filter(pool["n_tokens"].to_numpy() > 0)
+        places = best_fit(*(sized[name].to_pylist() for name in ("n_tokens", "source", "cluster_id")), rules)
+        first_id, unplaced = pool["pool"][0].as_py() << 32, [None] * (len(pool) - len(sized))
+        pool = pool.append_column("bin_id", pa.array([first_id + number for number, _ in places] + unplaced, "int64"))
+        pool = pool.append_column("bin_offset", pa.array([offset for _, offset in places] + unplaced, "int64"))
+        return pool.drop_columns("pool")
+
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64(*identity), F.lit(n_pools)))
+    return spread(pooled, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
 
 
 def with_texts(pieces: DataFrame, docs: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
