@@ -40,10 +40,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted(language.identify_language(docs, dictionaries).drop(*_DESCRIPTION))
 
 
-def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each document in one of 256 shards, in a way that moves few documents when shards are added."""
+def shard_placement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Place each document in one of 256 shards, in a way that moves few documents when shards are added.
+
+    Given a new `output_dir`, the shards are also written there.
+    """
     table = sharding.fill_table(sharding.shard_names(N_SHARDS))
-    return compacted(sharding.assign_shards(read_documents(spark, data_dir), table).drop("text"))
+    placed = sharding.assign_shards(read_documents(spark, data_dir), table)
+    if output_dir:
+        sharding.write_shards(placed, output_dir)
+    return compacted(placed.drop("text"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
