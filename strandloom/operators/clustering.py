@@ -132,7 +132,8 @@ def distances_within(members: DataFrame, overlaps: DataFrame) -> DataFrame:
             *exprs(
                 f"sum({pairs}) AS n_sharing",
                 "max(symmetric_distance) AS widest",
-                f"sum({pairs} * symmetric_distance) AS summed",
+                # Summed as decimals, so that the order of the pairs does not show in the last digits.
+                f"sum(cast({pairs} * symmetric_distance AS decimal(26, 14))) AS summed",
             )
         )
     )

@@ -119,7 +119,7 @@ def consensus_figures(consensus: Consensus) -> DataFrame:
         .agg(
             *exprs(
                 "count(*) AS passed",
-                "zeroifnull(try_divide(sum(summed_distance), sum(n_pairs))) AS mean_distance",
+                "zeroifnull(try_divide(double(sum(summed_distance)), sum(n_pairs))) AS mean_distance",
                 f"sort_array(collect_list(struct(contig_no, {', '.join(CLUSTER_FIGURES)}))) AS clusters",
                 "sum(contig_length) AS bases",
                 "every(resolved) AS resolved",

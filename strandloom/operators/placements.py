@@ -98,11 +98,13 @@ def as_sam_records(reads: DataFrame, only_kept: bool = False) -> DataFrame:
     """`reads_with_placements` as SAM fields: a record per hit, numbered by `hit_no`, or one for an unplaced read.
 
     The first record is the primary one, and holds the read's bases and qualities on the contig's strand.
+    `is_thinned` says that not all of the read's hits are kept.
     """
+    is_thinned = "exists(hits, hit -> NOT hit.kept) IS TRUE AS is_thinned"
     hits = "filter(hits, hit -> hit.kept)" if only_kept else "hits"
     is_secondary, is_turned = F.col("hit_no") > 1, F.expr("hit.strand <=> '-'")
     return (
-        reads.selectExpr("* EXCEPT (hits)", f"posexplode_outer({hits}) AS (place, hit)")
+        reads.selectExpr("* EXCEPT (hits)", is_thinned, f"posexplode_outer({hits}) AS (place, hit)")
         .selectExpr("*", "zeroifnull(place) + 1 AS hit_no")
         .withColumn("seq", F.when(is_secondary, "*").when(is_turned, reverse_complement("seq")).otherwise(F.col("seq")))
         .withColumn("qual", F.when(is_secondary, "*").when(is_turned, F.reverse("qual")).otherwise(F.col("qual")))
@@ -120,6 +122,7 @@ def as_sam_records(reads: DataFrame, only_kept: bool = False) -> DataFrame:
             "qual",
             "nvl2(hit, 255, 0) AS mapq",
             "array('NM:i:' || hit.edit_distance) AS tags",
+            "is_thinned",
         )
     )
 

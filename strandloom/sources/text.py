@@ -2,15 +2,18 @@
 
 A table of text records has the `path` of a file, the `text` to put there, and `rank` and `name`, by which the
 records of a file are ordered. A name ending in `.gz` means gzip. At any size, the path is one whole file.
+
+Records that two files have in common need be sorted only once. They name the second file as their `twin`, and come
+there before its own records.
 """
 
 import hashlib
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, closing
 from functools import partial
 from itertools import accumulate, groupby
-from operator import itemgetter
 from posixpath import dirname
 from typing import BinaryIO
 
@@ -37,17 +40,20 @@ _GZIP_LEVEL, _GZIP_FORMAT = 1, 31
 _BUFFER_BYTES = 1 << 20
 _LONGEST_NAME = 245
 _PIECE = pa.schema(
-    {"path": pa.string(), "owner": pa.int64(), "task": pa.int32(), "name": pa.string(), "size": pa.int64()}
+    {"path": pa.string(), "owner": pa.int64(), "turn": pa.int64(), "name": pa.string(), "size": pa.int64()}
 )
 _COPIES = pa.list_(pa.struct({"name": pa.string(), "target": pa.string(), "offset": pa.int64()}))
 _RECEIPT = pa.schema({"path": pa.string(), "owner": pa.int64(), "size_bytes": pa.int64(), "copies": _COPIES})
 
 
-def text_records(rows: DataFrame, path: Column, text: str, rank: str = "0", name: str = "''") -> DataFrame:
+def text_records(
+    rows: DataFrame, path: Column, text: str, rank: str = "0", name: str = "''", twin: Column | None = None
+) -> DataFrame:
     """`rows` as text records. `text`, `rank` and `name` are SQL; the text includes its line ends."""
     owner = OWNER if set(ISOLATE) <= set(rows.columns) else "bigint(NULL)"
     return rows.select(
         path.alias("path"),
+        F.lit(twin).cast("string").alias("twin"),
         *exprs(f"{owner} AS owner", f"bigint({rank}) AS rank", f"string({name}) AS name", f"{text} AS text"),
     )
 
@@ -70,10 +76,10 @@ def write_files(
     """
     root = Folder.at(location)
     staging = root / WORK_DIR / f"staging-{uuid.uuid4().hex}"
-    ordered = union_all(*records).orderBy("path", "rank", "name").select("path", "owner", "text")
+    ordered = union_all(*records).orderBy("path", "rank", "name").select("path", "twin", "owner", "text")
     pieces = spread(ordered.mapInArrow(partial(_stage, staging), from_arrow_schema(_PIECE)), "path")
     files = pieces.groupBy("path").agg(
-        *exprs("max(owner) AS owner", "sort_array(collect_list((task, name, size))) AS pieces")
+        *exprs("max(owner) AS owner", "sort_array(collect_list((turn, name, size))) AS pieces")
     )
     max_bytes = limits.COPY_BYTES.of(files) if isinstance(root.filesystem, fs.LocalFileSystem) else float("inf")
     receipt = files.mapInArrow(partial(_put_together, staging, root, max_bytes), from_arrow_schema(_RECEIPT))
@@ -127,28 +133,49 @@ def _safe_path(path: str) -> str:
     return "/".join(map(safe, path.split("/")))
 
 
+class _Piece:
+    """What one task stages for one file. `turn` orders the pieces of a file."""
+
+    def __init__(self, staging: Folder, path: str, owner: int | None, turn: int):
+        self.facts = {"path": path, "owner": owner, "turn": turn, "name": uuid.uuid4().hex}
+        self._file = staging.filesystem.open_output_stream((staging / self.facts["name"]).path, compression=None)
+        self._gzip = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_FORMAT) if path.endswith(".gz") else None
+
+    def write(self, texts: pa.Array) -> None:
+        """Append the texts."""
+        text = text_bytes(texts).values.data
+        self._file.write(self._gzip.compress(text) if self._gzip else text)
+
+    def close(self) -> None:
+        """End the piece and note its size."""
+        with self._file:
+            self._file.write(self._gzip.flush() if self._gzip else b"")
+            self.facts["size"] = self._file.tell()
+
+
 def _stage(staging: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces, task = [], TaskContext.get().partitionId()
-    for (path, owner), texts in groupby(_runs(batches), key=itemgetter(0)):
-        name = uuid.uuid4().hex
-        gzip = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_FORMAT) if path.endswith(".gz") else None
-        with staging.filesystem.open_output_stream((staging / name).path, compression=None) as file:
-            for _, text in texts:
-                file.write(gzip.compress(text) if gzip else text)
-            file.write(gzip.flush() if gzip else b"")
-            pieces.append({"path": path, "owner": owner, "task": task, "name": name, "size": file.tell()})
-    yield pa.RecordBatch.from_pylist(pieces, _PIECE)
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int | None], memoryview]]:
-    """The joined text of each run of records with one path, under that path and the owner of its first record."""
-    file = None, None
+    staged, task = [], TaskContext.get().partitionId()
+    for path, runs in groupby(_runs(batches), key=lambda run: run["path"][0].as_py()):
+        with ExitStack() as open_pieces:
+            pieces = {}
+            for run in runs:
+                parts = [(path, task + (1 << 32), run["text"])]
+                for twin in run["twin"].drop_null().unique():
+                    parts.append((twin.as_py(), task, run["text"].filter(pc.equal(run["twin"], twin))))
+                for file, turn, texts in parts:
+                    if file not in pieces:
+                        piece = _Piece(staging, file, run["owner"][0].as_py(), turn)
+                        pieces[file] = open_pieces.enter_context(closing(piece))
+                    pieces[file].write(texts)
+        staged += (piece.facts for piece in pieces.values())
+    yield pa.RecordBatch.from_pylist(staged, _PIECE)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the path changes."""
     for batch in batches:
-        text, ends = text_bytes(batch["text"]), pc.run_end_encode(batch["path"]).run_ends.to_pylist()
-        for start, end in zip([0, *ends], ends):
-            if (path := batch["path"][start].as_py()) != file[0]:
-                file = path, batch["owner"][start].as_py()
-            yield file, text.values[text.offsets[start] : text.offsets[end]].data
+        ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in zip([0, *ends], ends))
 
 
 def _put_together(

@@ -129,6 +129,16 @@ def test_every_clean_read_can_be_restored_from_the_exported_sam(spark, cohort, t
         assert {(record[1], len(record)) for record in records} == {("0", 12), ("16", 12), ("4", 11)}
 
 
+def test_filtered_sam_lacks_only_wrong_placements_and_no_read(cramped_spark, cohort, tmp_path):
+    polishing.polish_assemblies(cramped_spark, cohort.folder, tmp_path)
+    raw, filtered = (assert_loadable_sam(artifact(tmp_path, name, mate=1)) for name in ("raw_sam", "filtered_sam"))
+    names = sorted(read.read_id for read in clean_reads(cohort)[HYBRID] if read.mate == 1)
+    for records in (raw, filtered):
+        assert sorted(record[0] for record in records if int(record[1]) < 256 and record[10] != "*") == names
+    assert {(record[0], *record[2:4]) for record in filtered if record[2] != "*"} < {(r[0], *r[2:4]) for r in raw}
+    assert len(filtered) < len(raw)
+
+
 def test_pieces_from_many_tasks_become_one_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

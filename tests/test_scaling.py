@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strandloom.scaling.checkpoints import shared_folder
 from strandloom.scaling.components import connected_components
 from strandloom.scaling.skew import attach, with_shard_count, with_total_before
+from strandloom.sources import folders
 from tests.brute_force import expected_rows
 from tests.brute_force.graphs import components
 from tests.support import assert_same_rows, rows_of
@@ -79,3 +80,12 @@ def test_cluster_must_name_a_checkpoint_folder():
     session.conf.get.return_value = "hdfs:///checkpoints"
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///checkpoints")
+
+
+def test_bare_path_lies_on_the_default_file_system(spark, monkeypatch):
+    assert folders.Folder.at("/lab/results").uri == "file:/lab/results"
+    assert spark.sql("SET fs.defaultFS").first().value == "file:///"
+    monkeypatch.setattr(folders, "_default_file_system", lambda: "mock:///")
+    assert folders.Folder.at("/lab/results").uri == "mock:/lab/results"
+    with pytest.raises(ValueError, match="absolute"):
+        folders.Folder.at("results")
