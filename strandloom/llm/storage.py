@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from strandloom.scaling.checkpoints import checkpoint, checkpoint_measuring
 from strandloom.scaling.skew import with_total_before_by_ranges
 
-_PARTITIONS_PER_NARROW_FILE = 64
+_PARTITIONS_PER_FILE, _CORES_PER_FILE = 64, 4
 
 
 def compacted(narrow: DataFrame) -> DataFrame:
     """A table without texts, dealt evenly into few partitions. What computes it keeps its parallelism."""
-    partitions = int(narrow.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return narrow.repartition(max(partitions // _PARTITIONS_PER_NARROW_FILE, 2))
+    spark = narrow.sparkSession
+    partitions, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    return narrow.repartition(max(partitions // _PARTITIONS_PER_FILE, cores // _CORES_PER_FILE, 2))
 
 
 def in_as_many_files(result: DataFrame, docs: DataFrame) -> DataFrame:
