@@ -29,8 +29,10 @@ def column(values):
 @thorough
 @given(st.lists(sequences, max_size=4), st.sampled_from([15, 21, 31, 32]), st.integers(1, 5))
 def test_kmer_counts_survive_dealing(seqs, k, n_shards):
-    shard = pa.table({"seq": column([*seqs, "A" * k]), "n_shards": [n_shards] * (len(seqs) + 1)})
-    parcels = pa.table(kmers.deal_counts(shard, k))
+    n_rows = len(seqs) + 1
+    shard = pa.table({"seq": column([*seqs, "A" * k]), "n_shards": [n_shards] * n_rows, "shard": [0] * n_rows})
+    parcels = pa.table(kmers.deal_counts(shard, k, step=0, n_steps=2))
+    parcels = pa.table(kmers.deal_counts(parcels, k, step=1, n_steps=2))
     packed, counts = kmers.add_counts(pa.concat_tables([parcels, parcels]))
     assert dict(zip(kmers.unpack(packed, k).to_pylist(), counts)) == count_kmers([*seqs, "A" * k] * 2, k)
 
