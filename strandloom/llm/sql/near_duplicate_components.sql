@@ -5,10 +5,11 @@ WITH RECURSIVE worded AS MATERIALIZED (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT row_no, unnest(list_transform(
-        generate_series(1, greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i:i + 3], ' ')
-    )) AS shingle
-    FROM worded WHERE len(words) > 0
+    SELECT DISTINCT row_no,
+        concat_ws(' ', word, lead(word) OVER along, lead(word, 2) OVER along, lead(word, 3) OVER along) AS shingle
+    FROM (SELECT row_no, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+    WINDOW along AS (PARTITION BY row_no ORDER BY place)
+    QUALIFY place <= greatest(n - 3, 1)
 ), sizes AS (
     SELECT row_no, count(*) AS size FROM shingles GROUP BY row_no
 ), links AS (

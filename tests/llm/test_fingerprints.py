@@ -49,4 +49,5 @@ def test_every_row_gets_128_bytes_and_equal_texts_the_same(spark, corpus_dir):
     rows = rows_of(queries.document_fingerprints(spark, corpus_dir))
     assert [len(bytes.fromhex(row.fingerprint)) for row in rows] == [128] * len(EVERYTHING)
     shared = [{row.doc_id for row in same} for same in grouped(rows, "fingerprint").values() if len(same) > 1]
+    shared.sort(key=lambda ids: min(ids - {None}))
     assert shared == [{4, 112}, {100, 101, 102, None}, {104, 105}, {110}]

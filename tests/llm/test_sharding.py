@@ -46,3 +46,8 @@ def test_written_shards_read_back(spark, tmp_path):
     write_shards(placed, str(tmp_path / "shards"))
     assert len(list(tmp_path.glob("shards/shard=*"))) == 4
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")), rows_of(placed))
+
+
+def test_the_job_writes_its_shards_on_request(spark, corpus_dir, tmp_path):
+    placed = queries.shard_placement(spark, corpus_dir, str(tmp_path / "shards"))
+    assert_same_rows(placed, rows_of(spark.read.parquet(str(tmp_path / "shards"))))
