@@ -17,10 +17,14 @@ _PARTITIONS_PER_FILE, _CORES_PER_FILE = 64, 4
 
 
 def compacted(narrow: DataFrame) -> DataFrame:
-    """A table without texts, dealt evenly into few partitions. What computes it keeps its parallelism."""
+    """A table without texts, in as many partitions as its size calls for. What computes it keeps its parallelism.
+
+    The rows are dealt evenly into a few partitions, which adaptive execution then splits by their measured bytes
+    down to `spark.sql.adaptive.advisoryPartitionSizeInBytes`. So a larger table gets more tasks, not larger ones.
+    """
     spark = narrow.sparkSession
     partitions, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    return narrow.repartition(max(partitions // _PARTITIONS_PER_FILE, cores // _CORES_PER_FILE, 2))
+    return narrow.hint("rebalance", max(partitions // _PARTITIONS_PER_FILE, cores // _CORES_PER_FILE, 2))
 
 
 def in_as_many_files(result: DataFrame, docs: DataFrame) -> DataFrame:
