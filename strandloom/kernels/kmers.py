@@ -1,16 +1,19 @@
 """K-mers packed two bits to a base, so that Spark shuffles and compares integers instead of text."""
 
+from collections.abc import Iterator
 from itertools import count
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from strandloom.kernels.ragged import UNKNOWN_BASE, Ragged, base_codes, in_parts, spell
+from strandloom.kernels.ragged import UNKNOWN_BASE, Ragged, base_codes, in_parts, spans, spell
 
 MINIMIZER_LENGTH = 11
 HASH_BITS = 48
 _ROWS_AT_ONCE = 64
+# If one read in so many holds a k-mer, adding a row of flags is faster than following its list of holders.
+_DENSE_ONE_IN = 16
 
 
 class Kmers(NamedTuple):
@@ -170,11 +173,60 @@ def count_common_kmers(first: pa.Array, second: pa.Array, k: int) -> pa.Array:
 
 def sample_kmers(column: pa.Array, k: int, one_in: int) -> pa.Array:
     """For each row, its number `n_kmers` of distinct canonical k-mers, and the `seeds` that their hash picks."""
-    contents = (row for part in in_parts(pa.record_batch([column], ["seq"])) for row in _contents(part[0], k))
+    contents = _each_content(column, k)
     rows = [(len(kmers), kmers[scramble(kmers.view(np.uint64)) % one_in == 0]) for kmers in contents]
     return pa.array(rows, pa.struct({"n_kmers": pa.int64(), "seeds": pa.list_(pa.int64())}))
 
 
+def find_best_partners(shard: pa.Table, k: int) -> dict[str, Any]:
+    """For each read that `seeks`, the read among the rest that shares most k-mers with it, if any shares one.
+
+    A read is not the partner of its own `number`, and of equal partners the greatest `read_id` is taken.
+    """
+    seeks = shard["seeks"].to_numpy()
+    seekers, partners = shard.filter(seeks), shard.filter(~seeks).sort_by([("read_id", "descending")])
+    index, numbers = _HolderIndex(partners["seq"], k), partners["number"].to_numpy()
+    rows = []
+    for number, kmers in zip(seekers["number"].to_pylist(), _each_content(seekers["seq"], k)):
+        shared = np.where(numbers == number, 0, index.count_shared(kmers))
+        if shared.any():
+            rows.append((number, shared.max(), shared.argmax()))
+    found, most, places = np.array(rows, np.int64).reshape(-1, 3).T
+    return {"number": found, "shared_kmers": most, "partner_id": partners["read_id"].take(places)}
+
+
+class _HolderIndex:
+    """Every holder of every canonical k-mer in a column of sequences."""
+
+    def __init__(self, column: pa.ChunkedArray, k: int) -> None:
+        contents = list(_each_content(column, k))
+        kmers = np.concatenate([np.empty(0, np.int64), *contents])
+        order = np.argsort(kmers)
+        self._holders = np.repeat(np.arange(len(contents), dtype=np.int32), [len(row) for row in contents])[order]
+        self._kmers, self._counts = np.unique(kmers, return_counts=True)
+        self._starts = np.cumsum(self._counts) - self._counts
+        self._is_dense = self._counts * _DENSE_ONE_IN >= max(len(contents), 2 * _DENSE_ONE_IN)
+        self._dense = np.flatnonzero(self._is_dense)
+        self._flags = np.zeros((len(self._dense), len(contents)), np.uint8)
+        self._flags[np.repeat(np.arange(len(self._dense)), self._counts[self._dense]), self._holding(self._dense)] = 1
+
+    def count_shared(self, kmers: np.ndarray) -> np.ndarray:
+        """For each sequence, how many of these distinct k-mers it holds."""
+        at = np.searchsorted(self._kmers, kmers)
+        at = at[at < np.searchsorted(self._kmers, kmers, "right")]
+        is_dense = self._is_dense[at]
+        flagged = self._flags[np.searchsorted(self._dense, at[is_dense])].sum(axis=0, dtype=np.int32)
+        return flagged + np.bincount(self._holding(at[~is_dense]), minlength=len(flagged))
+
+    def _holding(self, at: np.ndarray) -> np.ndarray:
+        return self._holders[spans(self._starts[at], self._counts[at])]
+
+
+def _each_content(column: pa.Array | pa.ChunkedArray, k: int) -> Iterator[np.ndarray]:
+    parts = (part for batch in pa.table({"seq": column}).to_batches() for part in in_parts(batch))
+    return (row for part in parts for row in _contents(part[0], k))
+
+
 def _contents(column: pa.Array, k: int) -> list[np.ndarray]:
     seqs = base_codes(column)
     kmers = find_kmers(seqs, k)

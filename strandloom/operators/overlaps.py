@@ -1,38 +1,53 @@
-"""A strongly overlapping partner for every long read, at a cost per read that does not grow with depth."""
+"""A strongly overlapping partner for every long read: a cheap guess where it is provably good, or else the best."""
+
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.kernels.kmers import count_common_kmers, sample_kmers
+from strandloom.kernels.kmers import count_common_kmers, find_best_partners, sample_kmers
 from strandloom.operators.kmers import COUNTING_K
+from strandloom.scaling import limits
 from strandloom.scaling.checkpoints import checkpoint
-from strandloom.scaling.skew import spread
+from strandloom.scaling.skew import apply_per_shard, attach, spread
 from strandloom.schemas import ISOLATE, LONG_READ
 
 # One k-mer in so many is a seed. Each seed nominates so many of its holders, and so many of the reads that a read's
-# seeds nominate most often are compared with it.
+# seeds nominate most often are compared with it first.
 _KMERS_PER_SEED, _HOLDERS, _CANDIDATES = 16, 8, 4
+_PERCENT_OF_BEST = 70
 
 
 def best_overlaps(kept: DataFrame, k: int = COUNTING_K, min_shared: int = 200) -> DataFrame:
-    """For each read, the best of its `candidate_partners` if that shares `min_shared` k-mers, counted exactly."""
+    """For each read that shares `min_shared` k-mers with another, a partner with at least 70% of its best overlap.
+
+    No overlap exceeds a read's own k-mers, so the best of its `candidate_partners` stands if it holds 70% of those.
+    Every other read is searched against its whole isolate. Shared k-mers are counted exactly.
+    """
 
     def common(first: pa.Array, second: pa.Array) -> pa.Array:
         return count_common_kmers(first, second, k)
 
     reads = seeded_reads(kept, k)
     partners = reads.select(F.col("number").alias("partner_no"), F.struct(*LONG_READ, "seq").alias("partner"))
-    best = (
+    guesses = (
         spread(candidate_partners(reads).join(partners.hint("merge"), "partner_no"), "number")
         .join(reads.hint("merge"), "number")
         .where("library_id = partner.library_id AND sample = partner.sample")
         .withColumn("shared_kmers", F.arrow_udf(common, "bigint")("seq", "partner.seq"))
-        .groupBy("number")
-        .agg(F.expr("max(struct(shared_kmers, partner.read_id AS partner_id)) AS best"))
-        .where(f"best.shared_kmers >= {min_shared}")
+        .groupBy("number", "n_kmers")
+        .agg(F.expr("max(struct(shared_kmers, partner.read_id AS partner_id)) AS guess"))
+        .where(f"guess.shared_kmers >= {min_shared} AND 100 * guess.shared_kmers >= {_PERCENT_OF_BEST} * n_kmers")
+        .drop("n_kmers")
+    )
+    guessed = reads.drop("seeds").join(guesses, "number", "left")
+    guessed = checkpoint(guessed.selectExpr("*", f"guess IS NULL AND n_kmers >= {min_shared} AS is_open"))
+    return (
+        guessed.join(_exact_partners(guessed, k).where(f"best.shared_kmers >= {min_shared}"), "number", "left")
+        .withColumn("best", F.coalesce("best", "guess"))
+        .select(*LONG_READ, "n_kmers", "best.partner_id", "best.shared_kmers")
     )
-    return reads.join(best, "number", "left").select(*LONG_READ, "n_kmers", "best.partner_id", "best.shared_kmers")
 
 
 def seeded_reads(kept: DataFrame, k: int = COUNTING_K) -> DataFrame:
@@ -72,3 +87,29 @@ def candidate_partners(reads: DataFrame) -> DataFrame:
         .where(f"place <= {_CANDIDATES}")
         .selectExpr("number", "holder.number AS partner_no")
     )
+
+
+def _exact_partners(reads: DataFrame, k: int) -> DataFrame:
+    """The `best` partner in its whole isolate for each read `number` that `is_open`.
+
+    An isolate's open reads are dealt into batches and all its reads into blocks, both of bounded size. Each batch
+    meets each block in a shard of its own, so a deeper isolate makes more shards, not larger ones.
+    """
+    capacity = limits.SHARD_BASES.of(reads)
+    sizes = reads.groupBy(*ISOLATE).agg(
+        F.expr(f"ceil(2 * sum(if(is_open, octet_length(seq), 0)) / {capacity}) AS n_batches"),
+        F.expr(f"ceil(2 * sum(octet_length(seq)) / {capacity}) AS n_blocks"),
+    )
+    sized, read = attach(reads, sizes.where("n_batches > 0"), ISOLATE), [*LONG_READ, "number", "seq", "n_blocks"]
+    one_of, each_of = "pmod(xxhash64(read_id), {}) AS {}".format, "explode(sequence(0, {} - 1)) AS {}".format
+    seekers = sized.where("is_open").selectExpr(*read, one_of("n_batches", "batch"), each_of("n_blocks", "block"))
+    partners = sized.selectExpr(*read, each_of("n_batches", "batch"), one_of("n_blocks", "block"))
+    columns = "number bigint, shared_kmers bigint, partner_id string"
+    return (
+        seekers.withColumn("seeks", F.lit(True))
+        .unionByName(partners.withColumn("seeks", F.lit(False)))
+        .selectExpr("*", "batch * n_blocks + block AS shard")
+        .transform(apply_per_shard, ISOLATE, partial(find_best_partners, k=k), columns)
+        .groupBy("number")
+        .agg(F.expr("max(struct(shared_kmers, partner_id)) AS best"))
+    )

@@ -48,6 +48,24 @@ def test_overlaps_keep_their_bound_with_a_few_candidates_per_read(spark, depth):
     assert sum(found[number].shared_kmers >= 0.7 * best[number] for number in searched) >= 0.95 * len(searched)
 
 
+@pytest.mark.parametrize("shard_bases", [limits.SHARD_BASES.default, 300_000])
+def test_long_noisy_reads_do_not_hide_the_best_partners_in_a_deep_isolate(spark, shard_bases):
+    session, rng = spark.newSession(), random.Random(0)
+    session.conf.set(limits.SHARD_BASES.setting, shard_bases)
+    # The reads and their errors are made up for the test.
+    runs = [(1000, 0.01)] * 300 + [(2000, 0.03)] * 100
+    seqs = [mutate(rng, stretch(rng, GENOME, least + rng.randrange(1000)), rate) for least, rate in runs]
+    contents = {str(number): set(count_kmers([seq], 21)) for number, seq in enumerate(seqs)}
+    found = rows_of(best_overlaps(as_reads(session, seqs).union(as_reads(session, seqs[:1], "lone"))))
+    assert [row.partner_id for row in found if row.sample == "lone"] == [None]
+    n_near_best = 0
+    for row in (row for row in found if row.sample == "s"):
+        overlaps = {name: len(contents[row.read_id] & other) for name, other in contents.items() if name != row.read_id}
+        assert row.shared_kmers == overlaps.get(row.partner_id)
+        n_near_best += 10 * (row.shared_kmers or 0) >= 7 * max(overlaps.values())
+    assert n_near_best == len(seqs)
+
+
 def test_parcels_grow_with_depth_and_small_isolates_send_none(spark):
     session = spark.newSession()
     session.conf.set(limits.SHARD_BASES.setting, 8500)
