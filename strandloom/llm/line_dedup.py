@@ -9,15 +9,26 @@ from strandloom.llm.storage import stored, with_total_before
 from strandloom.llm.suffix_array import build_suffix_array
 
 _DOCUMENT = ["doc_id", "text_hash"]
+# The words, characters or copies from which a repeated line is no longer taken for chance.
+_ALONE = (5, 30, 10)
 
 
-def delete_repeated_runs(docs: DataFrame, min_lines: int = 2, min_words_alone: int = 5) -> DataFrame:
+def delete_repeated_runs(
+    docs: DataFrame,
+    min_lines: int = 2,
+    min_words_alone: int | None = None,
+    min_chars_alone: int | None = None,
+    min_copies_alone: int | None = None,
+) -> DataFrame:
     """Delete from `text` every run of lines that also starts earlier in the corpus, and report what went.
 
-    A run has at least `min_lines` lines, or is one line of at least `min_words_alone` words. Lines end at `\\n`
-    and are compared as they are. Earlier means in a document with a smaller `doc_id`, or further up in the same
-    one, so the first occurrence of every line stays. Lines without a word do not count and do not break a run;
-    they go only from between deleted lines.
+    A run has at least `min_lines` lines, or is one line that has `min_words_alone` words, has `min_chars_alone`
+    characters other than white space, or occurs `min_copies_alone` times in the corpus. These three are 5, 30 and
+    10 unless any is given; then only the given ones apply.
+
+    Lines end at `\\n` and are compared as they are. Earlier means in a document with a smaller `doc_id`, or further
+    up in the same one, so the first occurrence of every line stays. Lines without a word do not count and do not
+    break a run; they go only from between deleted lines.
 
     `deleted_runs` lists the `start` and `end` of each deleted stretch in lines of the old text, from 0 and end
     exclusive, and `first_doc_id`, where the stretch's beginning first occurs. `n_deleted_lines` is their total.
@@ -26,14 +37,21 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 2, min_words_alone: i
     limit. Null ids come last, and different texts under one id are ordered by hash. Rows equal in id and text are
     one document and all get its result. An empty table gives an empty one. Results replace columns of the same name.
     """
-    if min(min_lines, min_words_alone) < 1:
-        raise ValueError("min_lines and min_words_alone must be at least 1.")
-    stretches = _merged(later_copies(docs, min_lines, min_words_alone))
+    alone = (min_words_alone, min_chars_alone, min_copies_alone)
+    if any(least is not None and least < 1 for least in (min_lines, *alone)):
+        raise ValueError("min_lines, min_words_alone, min_chars_alone and min_copies_alone must be at least 1.")
+    stretches = _merged(later_copies(docs, min_lines, *(alone if any(alone) else _ALONE)))
     marked = with_facts(docs, stored(stretches), doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
     return with_fields(marked, _without(F.col("deleted_runs"), F.col("text")))
 
 
-def later_copies(docs: DataFrame, min_lines: int, min_words_alone: int) -> DataFrame:
+def later_copies(
+    docs: DataFrame,
+    min_lines: int,
+    min_words_alone: int | None,
+    min_chars_alone: int | None = None,
+    min_copies_alone: int | None = None,
+) -> DataFrame:
     """All but the first occurrence of each repeated run, as `start` and `end` among a document's lines with words.
 
     Neighbours in the suffix array whose common prefix is long enough form an interval. Its suffixes are all the
@@ -41,7 +59,8 @@ def later_copies(docs: DataFrame, min_lines: int, min_words_alone: int) -> DataF
     """
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *_DOCUMENT, "position")
     summaries = [F.min(place).alias("first"), F.count("*").alias("copies"), F.max("stands_alone").alias("stands_alone")]
-    suffixes, entries = build_suffix_array(_recurring_lines(docs, min_words_alone), [*_DOCUMENT, "stretch"], summaries)
+    lines = _recurring_lines(docs, min_words_alone, min_chars_alone, min_copies_alone)
+    suffixes, entries = build_suffix_array(lines, [*_DOCUMENT, "stretch"], summaries)
 
     shortest_runs = F.array_distinct(F.array(F.lit(min_lines), F.when(F.col("stands_alone"), 1).otherwise(min_lines)))
     long_enough = entries.withColumn("shortest", F.explode(shortest_runs)).where("length >= shortest")
@@ -71,12 +90,19 @@ def _numbers_of_worded(lines: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda number: lines[number].rlike(r"\S"))
 
 
-def _recurring_lines(docs: DataFrame, min_words_alone: int) -> DataFrame:
-    """The lines that occur more than once, with their id as `symbol`.
+def _holds(line: Column, pattern: str, times: int | None) -> Column:
+    return line.rlike(rf"^(?:\s*+{pattern}){{{times}}}+") if times else F.lit(False)
+
+
+def _recurring_lines(
+    docs: DataFrame, min_words: int | None, min_chars: int | None, min_copies: int | None
+) -> DataFrame:
+    """The lines that occur more than once, with their id as `symbol`. One that reaches any minimum `stands_alone`.
 
     No other line can be in a repeated run, so each `stretch` of such lines is a sequence of its own.
     """
     worded = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    is_long = _holds(F.col("line"), r"\S++", min_words) | _holds(F.col("line"), r"\S", min_chars)
     lines = (
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
         .select(*_DOCUMENT, F.posexplode(worded).alias("position", "line"))
@@ -86,20 +112,31 @@ def _recurring_lines(docs: DataFrame, min_words_alone: int) -> DataFrame:
             # Sixty-four bits would let different lines collide in a large corpus.
             F.xxhash64("line").alias("high"),
             F.xxhash64(F.lit(1), "line").alias("low"),
-            F.col("line").rlike(rf"^(?:\s*+\S++){{{min_words_alone}}}+").alias("stands_alone"),
+            is_long.alias("is_long"),
         )
         .transform(stored)
     )
     place = F.xxhash64(*_DOCUMENT, "position")
+    frequent = (
+        lines.where(~F.col("is_long") & F.lit(min_copies is not None))
+        .groupBy("high", "low")
+        .agg((F.count_distinct(F.struct(*_DOCUMENT, "position")) >= F.lit(min_copies)).alias("is_frequent"))
+    )
     line_ids = stored(
         lines.groupBy("high", "low")
         .agg((F.min(place) != F.max(place)).alias("recurs"))
         .where("recurs")
+        .join(frequent, ["high", "low"], "left")
         .sortWithinPartitions("high", "low")
-        .select("high", "low", F.monotonically_increasing_id().alias("symbol"))
+        .select("high", "low", "is_frequent", F.monotonically_increasing_id().alias("symbol"))
     )
     stretch = F.col("position") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("position"))
-    return lines.join(line_ids, ["high", "low"]).drop("high", "low").distinct().withColumn("stretch", stretch)
+    return (
+        lines.join(line_ids, ["high", "low"])
+        .selectExpr(*_DOCUMENT, "position", "is_long OR is_frequent IS TRUE AS stands_alone", "symbol")
+        .distinct()
+        .withColumn("stretch", stretch)
+    )
 
 
 def _merged(copies: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
--- Each text without the pairs of lines, and the lines of five words or more, that start earlier in the corpus.
+-- Each text without the pairs of lines that start earlier in the corpus, and without the later copies of each line
+-- that has at least five words, 30 characters other than white space, or ten copies.
 WITH texts AS (
     SELECT doc_id, text, row_number() OVER (ORDER BY doc_id NULLS LAST, text) AS text_no
     FROM (SELECT DISTINCT doc_id, text FROM documents)
@@ -10,7 +11,9 @@ WITH texts AS (
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), repeats AS (
     SELECT text_no, line_no,
-        len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) >= 5
+        (len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) >= 5
+            OR length(regexp_replace(line, '[\x20\x09-\x0D]', '', 'g')) >= 30
+            OR count(*) OVER (PARTITION BY line) >= 10)
             AND row_number() OVER (PARTITION BY line ORDER BY text_no, line_no) > 1 AS alone,
         next_line IS NOT NULL
             AND row_number() OVER (PARTITION BY line, next_line ORDER BY text_no, line_no) > 1 AS with_next

@@ -70,3 +70,17 @@ def test_intervals_give_whole_runs_and_their_origin(spark):
         7: ("y\n\ny\nend", [{"start": 2, "end": 42, "first_doc_id": 3}]),
         None: ("", [{"start": 0, "end": 41, "first_doc_id": 3}]),
     }
+
+
+def test_lone_lines_go_if_they_are_long_or_frequent(spark):
+    # The address and the notices are made up for the test.
+    going = {"https://example.org/a/long/path": 2, "語" * 30: 2, "All rights reserved.": 10}
+    staying = {"\U0001f600" * 29: 2, " " * 40 + "}": 2, "Thank you.": 9}
+    lines = [(line, copy) for line, copies in (going | staying).items() for copy in range(copies)]
+    rows = [document(number, f"own{number}\n{line}") for number, (line, _) in enumerate(lines)]
+    # A repeated row is the same document, and adds no copy of its lines.
+    found = rows_of(delete_repeated_runs(frame(spark, [*rows, rows[-1]])))
+    assert {row.doc_id: row.text for row in found} == {
+        number: f"own{number}" if copy and line in going else rows[number].text
+        for number, (line, copy) in enumerate(lines)
+    }
