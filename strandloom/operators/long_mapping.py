@@ -18,9 +18,9 @@ from strandloom.scaling.skew import attach, measure, spread
 from strandloom.schemas import CONTIG, ISOLATE, LONG_READ
 
 _STRIDE = 11
-# Diagonals this near to each other form a band. A read's best so many bands are aligned, if they have at least a
-# third of the seeds of its very best.
-_BAND_GAP, _BANDS = 48, 3
+# Diagonals this near to each other form a band. Every band of a read is aligned that has at least a third of
+# the seeds of its very best, since seeds alone cannot tell the copies of a repeat apart.
+_BAND_GAP = 48
 # Most reads have few edits, and counting up to a low limit is far cheaper.
 _FIRST_TRY_PERCENT = 3
 
@@ -93,12 +93,8 @@ def _bands(reads: DataFrame, contigs: DataFrame) -> DataFrame:
                 f"least(max(diagonal) - min(diagonal), read_length) + {_BAND_GAP} AS slack",
             )
         )
-        .selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY number ORDER BY support DESC, contig_id, strand, band) AS place",
-            "max(support) OVER (PARTITION BY number) AS best_support",
-        )
-        .where(f"place <= {_BANDS} AND 3 * support >= best_support")
+        .selectExpr("*", "max(support) OVER (PARTITION BY number) AS best_support")
+        .where("3 * support >= best_support")
     )
 
 

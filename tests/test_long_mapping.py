@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from strandloom.operators import long_mapping
 from strandloom.queries.polishing import map_long_reads
 from tests.cohort import CHROMOSOME, PLASMID, TANGLE, bases, mutate, stretch, write_table
 from tests.support import other_strand, rows_of
@@ -55,3 +56,21 @@ def test_matches_are_exact_and_nearly_the_best(spark, tmp_path):
             assert 0 <= row.start_pos < len(contigs[row.contig_id])
             assert len(text) == row.end_pos - row.start_pos
             assert row.edit_distance == edits(strands[row.strand], text) <= 0.2 * row.read_length
+
+
+def test_read_within_a_repeat_of_many_copies_finds_its_own(spark):
+    def changed(seq, places):
+        return "".join(other_strand(base) if at in places else base for at, base in enumerate(seq))
+
+    # Made up for the test: the copies differ only where the reads' errors leave no seed, so all have equal support.
+    rng, errors = random.Random(0), range(500, 701, 10)
+    unit, between = bases(rng, 1200), [at for at in range(500, 700) if at not in errors]
+    copies = {str(number): changed(unit, rng.sample(between, 10)) for number in range(8)}
+    contigs = [("lab", "s", name, name, bases(rng, 200) + seq + bases(rng, 200)) for name, seq in copies.items()]
+    reads = [("lab", "s", name, changed(seq, errors)) for name, seq in copies.items()]
+    found = long_mapping.map_long_reads(
+        spark.createDataFrame(reads, "library_id string, sample string, read_id string, seq string"),
+        spark.createDataFrame(contigs, "library_id string, sample string, contig_id string, header string, seq string"),
+    )
+    placed = {row.read_id: row.edit_distance for row in rows_of(found) if row.contig_id == row.read_id}
+    assert placed == {name: edits(seq, copies[name]) for *_, name, seq in reads}
