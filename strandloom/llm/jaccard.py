@@ -66,6 +66,10 @@ class JaccardJoin:
         labelled = with_facts(self._docs, stored(facts), digest=text_digest())
         return labelled.withColumn("component_id", F.expr("if(n_shingles = 0, doc_id, component_id)"))
 
+    def families(self) -> DataFrame:
+        """The `digest` of each different text, with a `family` that is equal within a component and needs no id."""
+        return stored(self._labelled_texts().selectExpr("digest", "first.digest AS family"))
+
     def without_near_duplicates(self) -> DataFrame:
         """One row of each component: that with the smallest `doc_id`, null last, and among equals one by hash."""
         docs = self._docs

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.llm.columns import WORD, count_words, text_or_empty
+from strandloom.llm.documents import with_facts
+from strandloom.llm.jaccard import JaccardJoin
+from strandloom.llm.shingle_sets import text_digest
 from strandloom.llm.storage import stored_measuring
 from strandloom.scaling.skew import spread
 
@@ -36,8 +39,10 @@ def pack_documents(
     """One row for each piece of each document, with its place in a bin.
 
     `size` gives a document's tokens, by default its words. `cluster` is equal for duplicates, by default for
-    equal texts. Only a document longer than a bin is cut: into full bins and one rest. The pieces are dealt to
-    pools by hash, which spreads a hot source or cluster, and each pool is packed by `best_fit`, longest first.
+    exact and near copies: the texts that are connected by sharing at least 85% of their 4-word shingles.
+
+    Only a document longer than a bin is cut: into full bins and one rest. The pieces are dealt to pools by hash,
+    which spreads a hot source or cluster, and each pool is packed by `best_fit`, longest first.
 
     The result has `doc_id`, `text_hash`, `source`, `cluster_id`, `copy`, which numbers repeated rows from 0, the
     piece's `start` and `n_tokens` within the document, and `bin_id` and `bin_offset`. Other columns are dropped.
@@ -47,14 +52,17 @@ def pack_documents(
     taken in order of cluster and id, so reruns agree. An empty table gives an empty one.
     """
     size = count_words(text_or_empty()) if size is None else size
-    cluster = F.col("text") if cluster is None else cluster
     items = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         "source",
-        F.when(cluster.isNotNull(), F.xxhash64(cluster)).alias("cluster_id"),
+        (F.when(F.col("text").isNotNull(), text_digest()) if cluster is None else cluster).alias("cluster"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
+    if cluster is None:
+        families = JaccardJoin(docs, shingle_words=4, percent=85).families()
+        items = with_facts(items, families.withColumnRenamed("family", "cluster"), digest=F.col("cluster"))
+    items = items.selectExpr("* EXCEPT (cluster)", "if(cluster IS NULL, NULL, xxhash64(cluster)) AS cluster_id")
     counted = items.groupBy(*items.columns).agg(F.count("*").alias("copies"))
     counted, n_pieces = stored_measuring(counted, f"sum(copies * ceil(greatest(size, 1) / {rules.capacity}))")
     n_pools = (n_pieces or 0) // rules.pool_size + 1

@@ -5,12 +5,13 @@ import string
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from strandloom.llm import queries
 from strandloom.llm.packing import PackingRules, best_fit, pack_documents, with_texts
-from tests.llm.corpus import EVERYTHING, frame, words_of
+from tests.llm.corpus import EVERYTHING, as_table, document, frame, prose, words_of
 from tests.support import Row, assert_same_rows, grouped, rows_of
 
 
@@ -55,6 +56,14 @@ def test_every_word_of_every_odd_row_is_placed_once_and_reruns_agree(spark, corp
     assert_same_rows(pack_documents(frame(spark, EVERYTHING[::-1])), pieces)
 
 
+def test_near_copies_never_share_a_bin_even_without_ids(spark, tmp_path):
+    named = [document(n, f"{prose('named', 200)} end{n}", source=f"named {n}") for n in range(6)]
+    unnamed = [document(None, f"{prose('unnamed', 200)} end{n}", source=f"unnamed {n}") for n in range(6)]
+    pq.write_table(as_table(named + unnamed), tmp_path / "documents.parquet")
+    bins = grouped(rows_of(queries.packed_sequences(spark, str(tmp_path))), "bin_id").values()
+    assert [sorted(piece.source.split()[0] for piece in held) for held in bins] == [["named", "unnamed"]] * 6
+
+
 def test_pieces_spell_their_documents(spark):
     docs, rules = frame(spark, EVERYTHING), PackingRules(capacity=50)
     pieces = rows_of(with_texts(pack_documents(docs, rules), docs, rules).orderBy("start"))
