@@ -2,9 +2,14 @@
 
 import random
 
+import pyarrow as pa
+import pytest
+
+from strandloom.kernels import kmers
 from strandloom.operators import qc_reports
 from strandloom.operators.short_qc import judge_pairs
 from tests.cohort import bases
+from tests.support import count_kmers, other_strand
 
 READS = "library_id string, sample string, read_id string, mate tinyint, seq string, qual string"
 GENOME = bases(random.Random(0), 2000)
@@ -28,3 +33,14 @@ def test_cycle_tallies_do_not_multiply_with_partitions(spark, monkeypatch):
     profile = qc_reports.qc_cycle_profile(judge_pairs(as_reads(session, [GENOME[:50]] * 100))).collect()
     assert [row.n_reads for row in profile] == [100] * 50
     assert n_tallies.value == 50
+
+
+@pytest.mark.parametrize("k", [21, 31, 32])
+def test_kmers_that_never_repeat_are_dealt_in_under_four_bytes_each(k):
+    genome = bases(random.Random(k), 20_000)
+    shards = (pa.table({"seq": [seq], "n_shards": [7], "shard": [0]}) for seq in [genome, other_strand(genome)])
+    parcels = pa.concat_tables(pa.table(kmers.deal_counts(shard, k, step=0, n_steps=1)) for shard in shards)
+    assert parcels.nbytes < 4 * 2 * len(genome)
+    received = (kmers.add_counts(parcels.filter(parcels["shard"].to_numpy() == shard)) for shard in range(7))
+    counted = [pair for found, counts in received for pair in zip(kmers.unpack(found, k).to_pylist(), counts)]
+    assert sorted(counted) == sorted(count_kmers([genome] * 2, k).items())
