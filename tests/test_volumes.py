@@ -6,8 +6,11 @@ import pyarrow as pa
 import pytest
 
 from strandloom.kernels import kmers
+from strandloom.kernels.ragged import unpack_bases
 from strandloom.operators import qc_reports
+from strandloom.operators.kmers import shard_and_deal
 from strandloom.operators.short_qc import judge_pairs
+from strandloom.schemas import ISOLATE
 from tests.cohort import bases
 from tests.support import count_kmers, other_strand
 
@@ -44,3 +47,11 @@ def test_kmers_that_never_repeat_are_dealt_in_under_four_bytes_each(k):
     received = (kmers.add_counts(parcels.filter(parcels["shard"].to_numpy() == shard)) for shard in range(7))
     counted = [pair for found, counts in received for pair in zip(kmers.unpack(found, k).to_pylist(), counts)]
     assert sorted(counted) == sorted(count_kmers([genome] * 2, k).items())
+
+
+def test_sequences_reach_their_shards_with_three_bases_to_a_byte(spark):
+    seqs = ["", "N", "AT", "GNC", "TTTT", GENOME]
+    whole, _ = shard_and_deal(as_reads(spark, seqs), ISOLATE, 21)
+    sent = whole.toArrow()["seq"]
+    assert sorted(map(len, sent.to_pylist())) == [0, 1, 1, 1, 2, 667]
+    assert sorted(unpack_bases(sent).to_pylist()) == sorted(seqs)
