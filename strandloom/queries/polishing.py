@@ -20,8 +20,8 @@ def decode_sam_records(spark: SparkSession, data_dir: str, output_dir: str | Non
 def align_short_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every place where each short read fits its isolate's assembly."""
     reads, contigs = read_tables(spark, data_dir, "short_reads", "assemblies")
-    aligned = alignment.align_reads(distinct_sequences(restrict(reads, contigs, ISOLATE)), distinct_contigs(contigs))
-    return aligned.drop("seq", "usable")
+    reads = checkpoint(distinct_sequences(restrict(reads, contigs, ISOLATE)))
+    return alignment.align_reads(reads, distinct_contigs(contigs)).drop("seq", "usable")
 
 
 def export_read_alignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,11 +7,12 @@ import pytest
 
 from strandloom.kernels import kmers
 from strandloom.kernels.ragged import unpack_bases
-from strandloom.operators import qc_reports
+from strandloom.operators import alignment, qc_reports
 from strandloom.operators.kmers import shard_and_deal
 from strandloom.operators.short_qc import judge_pairs
+from strandloom.scaling import limits
 from strandloom.schemas import ISOLATE
-from tests.cohort import bases
+from tests.cohort import bases, mutate, stretch
 from tests.support import count_kmers, other_strand
 
 READS = "library_id string, sample string, read_id string, mate tinyint, seq string, qual string"
@@ -55,3 +56,28 @@ def test_sequences_reach_their_shards_with_three_bases_to_a_byte(spark):
     sent = whole.toArrow()["seq"]
     assert sorted(map(len, sent.to_pylist())) == [0, 1, 1, 1, 2, 667]
     assert sorted(unpack_bases(sent).to_pylist()) == sorted(seqs)
+
+
+def as_contigs(spark, seqs):
+    rows = [("lab", "s", str(number), "", seq) for number, seq in enumerate(seqs)]
+    return spark.createDataFrame(rows, "library_id string, sample string, contig_id string, header string, seq string")
+
+
+def with_shards_of(spark, n_bases):
+    session = spark.newSession()
+    session.conf.set(limits.SHARD_BASES.setting, n_bases)
+    return session
+
+
+def test_reads_are_placed_without_seed_rows_as_the_join_places_them(spark, monkeypatch):
+    rng = random.Random(1)
+    contigs = [GENOME[:600] + "ACG" * 50 + GENOME[300:900] + "A" * 120, other_strand(GENOME[:400]) + "N" + GENOME[-99:]]
+    seqs = [mutate(rng, stretch(rng, rng.choice(contigs), rng.randrange(10, 150)), 0.03) for _ in range(300)]
+
+    def placed(session):
+        return sorted(alignment.align_reads(as_reads(session, seqs), as_contigs(session, contigs)).collect())
+
+    joined = placed(with_shards_of(spark, 500))
+    monkeypatch.delattr(alignment, "seed_rows")
+    assert len(joined) > len(seqs)
+    assert placed(with_shards_of(spark, 5000)) == joined
