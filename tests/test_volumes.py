@@ -7,7 +7,7 @@ import pytest
 
 from strandloom.kernels import kmers
 from strandloom.kernels.ragged import unpack_bases
-from strandloom.operators import alignment, qc_reports
+from strandloom.operators import alignment, overlaps, qc_reports
 from strandloom.operators.kmers import shard_and_deal
 from strandloom.operators.short_qc import judge_pairs
 from strandloom.scaling import limits
@@ -81,3 +81,21 @@ def test_reads_are_placed_without_seed_rows_as_the_join_places_them(spark, monke
     monkeypatch.delattr(alignment, "seed_rows")
     assert len(joined) > len(seqs)
     assert placed(with_shards_of(spark, 5000)) == joined
+
+
+def test_a_read_seeks_in_few_regions_of_a_long_genome(spark):
+    rng = random.Random(2)
+    genome = bases(rng, 100_000)
+    reads = as_reads(with_shards_of(spark, 15_000), [stretch(rng, genome, 1000) for _ in range(500)])
+    visits = overlaps.region_visits(overlaps.seeded_reads(reads).selectExpr("*", "true AS is_open", "200 AS to_reach"))
+    sought = [row.region for row in visits.collect() if row.seeks]
+    assert len(set(sought)) > 50
+    assert len(sought) < 8 * 500
+
+
+def test_partners_are_the_same_in_one_shard_and_by_regions(spark):
+    rng = random.Random(3)
+    genome = bases(rng, 12_000)
+    seqs = [mutate(rng, stretch(rng, genome, rng.randrange(500, 2000)), 0.015) for _ in range(150)] + [GENOME]
+    whole, split = (overlaps.best_overlaps(as_reads(with_shards_of(spark, size), seqs)) for size in (10**6, 40_000))
+    assert sorted(whole.collect()) == sorted(split.collect())
