@@ -7,7 +7,7 @@ import pytest
 
 from strandloom.kernels import kmers
 from strandloom.kernels.ragged import unpack_bases
-from strandloom.operators import alignment, overlaps, qc_reports
+from strandloom.operators import alignment, bridging, overlaps, qc_reports
 from strandloom.operators.kmers import shard_and_deal
 from strandloom.operators.short_qc import judge_pairs
 from strandloom.scaling import limits
@@ -99,3 +99,20 @@ def test_partners_are_the_same_in_one_shard_and_by_regions(spark):
     seqs = [mutate(rng, stretch(rng, genome, rng.randrange(500, 2000)), 0.015) for _ in range(150)] + [GENOME]
     whole, split = (overlaps.best_overlaps(as_reads(with_shards_of(spark, size), seqs)) for size in (10**6, 40_000))
     assert sorted(whole.collect()) == sorted(split.collect())
+
+
+def reads_across(repeat):
+    genome = GENOME[:700] + repeat + GENOME[700:1400] + repeat + GENOME[1400:]
+    return genome, [genome[max(start, 0) : start + 400] for start in range(-360, len(genome) - 30, 20)]
+
+
+def bridged(session, seqs):
+    contigs = bridging.assemble_bridged(as_reads(session, seqs).drop("mate"), ISOLATE, stride=31)
+    return [row.seq for row in contigs.collect()]
+
+
+def test_repeats_are_bridged_without_seed_rows_as_by_joins(spark, monkeypatch):
+    genome, seqs = reads_across(bases(random.Random(4), 150))
+    assert bridged(with_shards_of(spark, 70), seqs) == [min(genome, other_strand(genome))]
+    monkeypatch.delattr(bridging, "seed_rows")
+    assert bridged(spark, seqs) == [min(genome, other_strand(genome))]
