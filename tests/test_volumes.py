@@ -116,3 +116,9 @@ def test_repeats_are_bridged_without_seed_rows_as_by_joins(spark, monkeypatch):
     assert bridged(with_shards_of(spark, 70), seqs) == [min(genome, other_strand(genome))]
     monkeypatch.delattr(bridging, "seed_rows")
     assert bridged(spark, seqs) == [min(genome, other_strand(genome))]
+
+
+def test_a_walk_round_a_tandem_repeat_stores_no_table_per_step(spark, monkeypatch):
+    genome, seqs = reads_across("ACG" * 40)
+    monkeypatch.delattr(bridging, "checkpoint_measuring")
+    assert bridged(spark, seqs * 4) == [min(genome, other_strand(genome))]
