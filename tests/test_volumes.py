@@ -7,7 +7,7 @@ import pytest
 
 from strandloom.kernels import kmers
 from strandloom.kernels.ragged import unpack_bases
-from strandloom.operators import alignment, bridging, overlaps, qc_reports
+from strandloom.operators import alignment, bridging, overlaps, polishing, qc_reports
 from strandloom.operators.kmers import shard_and_deal
 from strandloom.operators.short_qc import judge_pairs
 from strandloom.scaling import limits
@@ -122,3 +122,18 @@ def test_a_walk_round_a_tandem_repeat_stores_no_table_per_step(spark, monkeypatc
     genome, seqs = reads_across("ACG" * 40)
     monkeypatch.delattr(bridging, "checkpoint_measuring")
     assert bridged(spark, seqs * 4) == [min(genome, other_strand(genome))]
+
+
+@pytest.fixture
+def draft_and_pairs(spark):
+    draft = GENOME[:1000] + other_strand(GENOME[1000]) + GENOME[1001:]
+    first = as_reads(spark, [GENOME[start : start + 100] for start in range(0, 1701, 5)])
+    second = as_reads(spark, [other_strand(GENOME[start : start + 100]) for start in range(200, 1901, 5)])
+    return as_contigs(spark, [draft]), first.union(second.replace(1, 2, "mate"))
+
+
+def test_polishing_gain_needs_no_seed_rows(draft_and_pairs, monkeypatch):
+    monkeypatch.delattr(alignment, "seed_rows")
+    contigs, reads = draft_and_pairs
+    [gain] = polishing.polishing_gain(contigs, polishing.polish_contigs(contigs, reads), reads).collect()
+    assert gain.unsupported_kmers_before - gain.unsupported_kmers_after == 21
