@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strandloom.functions.headers import is_circular
 from strandloom.functions.sequences import bases_at, join_in_order, reverse_complement, tiles
 from strandloom.functions.sql import exprs
+from strandloom.kernels.edits import count_edits
 from strandloom.kernels.read_ends import INNER_BASES, find_spans
 from strandloom.operators.alignment import SEED_LENGTH, TILE_BASES, seed_rows
 from strandloom.operators.pileup import clip_to_tiles, with_draft_bases
@@ -21,8 +22,6 @@ _STRIDE = 11
 # Diagonals this near to each other form a band. Every band of a read is aligned that has at least a third of
 # the seeds of its very best, since seeds alone cannot tell the copies of a repeat apart.
 _BAND_GAP = 48
-# Most reads have few edits, and counting up to a low limit is far cheaper.
-_FIRST_TRY_PERCENT = 3
 
 
 def map_long_reads(reads: DataFrame, contigs: DataFrame, max_edit_percent: int = 20) -> DataFrame:
@@ -37,7 +36,7 @@ def map_long_reads(reads: DataFrame, contigs: DataFrame, max_edit_percent: int =
 
     candidate = "struct(read, window, start - window_start, end - window_start, head, tail, slack)"
     limit = "int(read_length * {} div 100)".format
-    edits = (f"nullif(levenshtein(marked, text, {limit(p)}), -1)" for p in (_FIRST_TRY_PERCENT, max_edit_percent))
+    edits = F.arrow_udf(count_edits, "bigint")("marked", "text", F.expr(limit(max_edit_percent)))
     # Marked nondeterministic, so that the optimizer does not run it again for a filter.
     spans = F.arrow_udf(find_spans, "start bigint, end bigint").asNondeterministic()
     matches = (
@@ -47,7 +46,7 @@ def map_long_reads(reads: DataFrame, contigs: DataFrame, max_edit_percent: int =
         .withColumn("span", spans(F.expr(candidate)))
         .withColumn("text", bases_at("window", "span.start", "span.end - span.start"))
         .selectExpr("*", "replace(read, 'N', '?') AS marked", "pmod(window_start + span.start, length) AS start_pos")
-        .selectExpr("*", f"bigint(coalesce({', '.join(edits)})) AS edit_distance")
+        .withColumn("edit_distance", edits)
         .selectExpr("*", "start_pos + length(text) AS end_pos")
         .groupBy("number")
         .agg(F.expr("min((edit_distance IS NULL, edit_distance, contig_id, strand, start_pos, end_pos)) AS best"))

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from strandloom.kernels import kmers
+from strandloom.kernels.edits import count_edits
 from strandloom.kernels.ragged import unpack_bases
 from strandloom.operators import alignment, bridging, overlaps, polishing, qc_reports
 from strandloom.operators.kmers import shard_and_deal
@@ -137,3 +138,26 @@ def test_polishing_gain_needs_no_seed_rows(draft_and_pairs, monkeypatch):
     contigs, reads = draft_and_pairs
     [gain] = polishing.polishing_gain(contigs, polishing.polish_contigs(contigs, reads), reads).collect()
     assert gain.unsupported_kmers_before - gain.unsupported_kmers_after == 21
+
+
+def plain_distance(one, other):
+    row = list(range(len(other) + 1))
+    for letter in one:
+        above, row = row, [row[0] + 1]
+        for at, facing in enumerate(other):
+            row.append(min(above[at] + (letter != facing), above[at + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+def test_edits_are_counted_exactly_up_to_their_limit():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("AAAC", k=rng.randrange(40))) for _ in range(600)]
+    cases = [(one, other, rng.randrange(45)) for one, other in zip(texts, texts[1:])] + [("", "", 0)]
+    expected = [edits if (edits := plain_distance(one, other)) <= limit else None for one, other, limit in cases]
+    assert count_edits(*map(pa.array, zip(*cases))).to_pylist() == expected
+
+
+def test_edits_of_a_very_long_read_are_counted():
+    read = bases(random.Random(6), 300_000)
+    text = read[:1000] + "N" + read[1000:200_000] + read[200_002:]
+    assert count_edits(pa.array([read]), pa.array([text]), pa.array([60_000])).to_pylist() == [3]
