@@ -9,7 +9,7 @@ from strandloom.kernels import kmers
 from strandloom.kernels.edits import count_edits
 from strandloom.kernels.ragged import unpack_bases
 from strandloom.operators import alignment, bridging, overlaps, polishing, qc_reports
-from strandloom.operators.kmers import shard_and_deal
+from strandloom.operators.kmers import kmer_graph, shard_and_deal
 from strandloom.operators.short_qc import judge_pairs
 from strandloom.scaling import limits
 from strandloom.schemas import ISOLATE
@@ -161,3 +161,9 @@ def test_edits_of_a_very_long_read_are_counted():
     read = bases(random.Random(6), 300_000)
     text = read[:1000] + "N" + read[1000:200_000] + read[200_002:]
     assert count_edits(pa.array([read]), pa.array([text]), pa.array([60_000])).to_pylist() == [3]
+
+
+def test_the_graph_of_an_isolate_that_fits_a_shard_needs_no_join(spark, plans):
+    graph = kmer_graph(as_reads(spark, [GENOME[:100]] * 3 + [GENOME[:200]]))
+    assert "Join" not in plans(graph)
+    assert [(row.edge_count, row.src_count, row.dst_count) for row in graph.collect()] == [(4, 4, 4)] * 69
