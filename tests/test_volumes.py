@@ -11,6 +11,7 @@ from strandloom.kernels.ragged import unpack_bases
 from strandloom.operators import alignment, bridging, overlaps, polishing, qc_reports
 from strandloom.operators.kmers import kmer_graph, shard_and_deal
 from strandloom.operators.short_qc import judge_pairs
+from strandloom.plans.assembly import polish_assemblies
 from strandloom.scaling import limits
 from strandloom.schemas import ISOLATE
 from tests.cohort import bases, mutate, stretch
@@ -167,3 +168,9 @@ def test_the_graph_of_an_isolate_that_fits_a_shard_needs_no_join(spark, plans):
     graph = kmer_graph(as_reads(spark, [GENOME[:100]] * 3 + [GENOME[:200]]))
     assert "Join" not in plans(graph)
     assert [(row.edge_count, row.src_count, row.dst_count) for row in graph.collect()] == [(4, 4, 4)] * 69
+
+
+def test_polishing_with_files_needs_no_seed_rows(draft_and_pairs, monkeypatch, tmp_path):
+    monkeypatch.delattr(alignment, "seed_rows")
+    [contig] = polish_assemblies(*draft_and_pairs, tmp_path).collect()
+    assert (contig.seq, contig.changed_positions) == (GENOME, 1)
