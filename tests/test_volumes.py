@@ -1,13 +1,16 @@
 """What is shuffled or held must stay small beside the reads. All genomes, reads and errors here are made up."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from strandloom.kernels import kmers
 from strandloom.kernels.edits import count_edits
 from strandloom.kernels.ragged import unpack_bases
+from strandloom.kernels.reads import sum_qualities
 from strandloom.operators import alignment, bridging, overlaps, polishing, qc_reports
 from strandloom.operators.kmers import kmer_graph, shard_and_deal
 from strandloom.operators.short_qc import judge_pairs
@@ -174,3 +177,13 @@ def test_polishing_with_files_needs_no_seed_rows(draft_and_pairs, monkeypatch, t
     monkeypatch.delattr(alignment, "seed_rows")
     [contig] = polish_assemblies(*draft_and_pairs, tmp_path).collect()
     assert (contig.seq, contig.changed_positions) == (GENOME, 1)
+
+
+def test_summing_qualities_takes_less_memory_than_the_batch():
+    quals = pa.array(["I" * 10_000] * 2000 + ["", None])
+    tracemalloc.start()
+    sums = sum_qualities(quals)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(sums, [400_000] * 2000 + [0, 0])
+    assert peak < quals.nbytes
