@@ -2,21 +2,27 @@
 
 import random
 import tracemalloc
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from strandloom.functions.sql import union_all
 from strandloom.kernels import kmers
+from strandloom.kernels.alignment import place_reads
 from strandloom.kernels.edits import count_edits
 from strandloom.kernels.ragged import unpack_bases
 from strandloom.kernels.reads import sum_qualities
-from strandloom.operators import alignment, bridging, overlaps, polishing, qc_reports
-from strandloom.operators.kmers import kmer_graph, shard_and_deal
+from strandloom.operators import alignment, bridging, overlaps, pileup, placements, polishing, qc_reports
+from strandloom.operators.kmers import assembly_kmer_accuracy, kmer_graph, shard_and_deal
 from strandloom.operators.short_qc import judge_pairs
-from strandloom.plans.assembly import polish_assemblies
+from strandloom.plans.assembly import contigs_and_clean_reads, polish_assemblies
 from strandloom.scaling import limits
+from strandloom.scaling.checkpoints import shared_folder
 from strandloom.schemas import ISOLATE
+from strandloom.sources.folders import Folder
 from tests.cohort import bases, mutate, stretch
 from tests.support import count_kmers, other_strand
 
@@ -144,6 +150,81 @@ def test_polishing_gain_needs_no_seed_rows(draft_and_pairs, monkeypatch):
     assert gain.unsupported_kmers_before - gain.unsupported_kmers_after == 21
 
 
+def as_pairs(spark, genome, starts):
+    first = as_reads(spark, [genome[start : start + 100] for start in starts])
+    second = as_reads(spark, [other_strand(genome[start + 200 : start + 300]) for start in starts])
+    return first.union(second.replace(1, 2, "mate"))
+
+
+@pytest.fixture
+def stored_bytes(spark, monkeypatch):
+    """Gives the size of all that the test has put in the checkpoint folder, from which nothing is cleaned meanwhile."""
+    folder, frame, held = Path(Folder.at(shared_folder(spark)).path), type(spark.range(0)), []
+    monkeypatch.setattr(frame, "checkpoint", lambda rows, store=frame.checkpoint: held.append(store(rows)) or held[-1])
+    earlier = set(folder.iterdir())
+    return lambda: sum(file.stat().st_size for table in set(folder.iterdir()) - earlier for file in table.iterdir())
+
+
+def test_polishing_gain_stores_less_than_a_byte_per_base(spark, stored_bytes):
+    genome = bases(random.Random(7), 10_300)
+    reads = as_pairs(spark, genome, range(10_000))
+    contigs, clean = contigs_and_clean_reads(as_contigs(spark, [genome[:5000] + genome[5001:]]), reads)
+    [gain] = polishing.polishing_gain(contigs, polishing.polish_contigs(contigs, clean), reads).collect()
+    assert gain.completeness_before < gain.completeness_after == 1
+    assert stored_bytes() < 2 * 10_000 * 100
+
+
+def test_only_reads_in_repeats_are_joined_with_verdicts_and_shares(spark, monkeypatch):
+    genome, joined = GENOME + GENOME[500:700] + bases(random.Random(8), 500), []
+    contigs, reads = as_contigs(spark, [genome]), as_pairs(spark, genome, range(0, len(genome) - 300, 5))
+    n_places = Counter((row.read_id, row.mate) for row in alignment.align_reads(reads, contigs).collect())
+
+    def counting(rows, *facts, attach=placements.attach):
+        joined.append(rows.count() if "seq" in rows.columns else 0)
+        return attach(rows, *facts)
+
+    for module in (placements, pileup):
+        monkeypatch.setattr(module, "attach", counting)
+    assert polishing.polish_contigs(contigs, reads).first().seq == genome
+    assert 0 < max(joined) <= sum(n for n in n_places.values() if n > 1) < len(n_places) / 4
+
+
+@pytest.mark.parametrize("shard_bases", [500, 5000])
+def test_counts_from_the_aligner_give_the_same_verdicts(spark, shard_bases):
+    session, genome = with_shards_of(spark, shard_bases), GENOME + GENOME[500:900] + bases(random.Random(8), 500)
+    reads = as_pairs(session, genome, range(0, len(genome) - 300, 9)).where("mate = 1 OR read_id NOT LIKE '%7'")
+    contigs = as_contigs(session, [genome])
+    placed = alignment.align_reads(reads.replace("60", None, "read_id"), contigs, with_counts=True)
+    given, recounted = (placements.filter_alignments(rows).collect() for rows in (placed, placed.drop("n1", "n2")))
+    assert Counter(given) == Counter(recounted)
+    assert {row.reason for row in given} == {"only_placement", "mate_unplaced", "paired", "no_fit"}
+
+
+def test_mates_in_different_batches_are_counted_together(monkeypatch):
+    monkeypatch.setattr("strandloom.kernels.seeds._PART_BYTES", 1)
+    seqs = [GENOME[:300] + GENOME[:100], *[GENOME[:100]] * 5, *[GENOME[150:250]] * 5]
+    shard = pa.table({"seq": seqs, "read_id": [None, *"abcde" * 2], "mate": [None, *[1] * 5, *[2] * 5]})
+    shard = shard.append_column("is_contig", shard["mate"].is_null()).append_column("contig_id", [["c"] * 11])
+    placed = pa.concat_tables(map(pa.table, place_reads(shard, alignment.SEED_LENGTH, alignment.SEED_STRIDE)))
+    assert placed.select(["n1", "n2"]).to_pylist() == [{"n1": 2, "n2": 1}] * 15
+
+
+@pytest.mark.parametrize("shard_bases", [700, 10**6])
+def test_versions_of_an_assembly_are_judged_without_kmer_rows(spark, monkeypatch, shard_bases):
+    monkeypatch.delattr("strandloom.operators.kmers.kmer_counts")
+    session, seqs = with_shards_of(spark, shard_bases), [GENOME[start : start + 100] for start in range(0, 1500, 20)]
+    versions = {"whole": GENOME, "doubled": other_strand(GENOME[:400]) * 2, "tiny": "ACGT"}
+    assemblies = (as_contigs(session, [seq]).selectExpr("*", f"'{name}' AS name") for name, seq in versions.items())
+    judged = assembly_kmer_accuracy(union_all(*assemblies), as_reads(session, seqs), "name").collect()
+    solid = {kmer for kmer, n in count_kmers(seqs, 21).items() if n >= 3}
+    assert sorted(row.name for row in judged) == sorted(versions)
+    for row in judged:
+        own = count_kmers([versions[row.name]], 21)
+        assert (row.assembly_kmers, row.solid_kmers) == (sum(own.values()), len(solid))
+        assert row.unsupported_kmers == sum(n for kmer, n in own.items() if kmer not in solid)
+        assert row.completeness == len(solid & set(own)) / len(solid)
+
+
 def plain_distance(one, other):
     row = list(range(len(other) + 1))
     for letter in one:
