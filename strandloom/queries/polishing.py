@@ -96,7 +96,8 @@ def polishing_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contigs_and_clean_reads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return assembly.contigs_and_clean_reads(*read_tables(spark, data_dir, "assemblies", "short_reads"))
+    tables = read_tables(spark, data_dir, "assemblies", "short_reads")
+    return assembly.contigs_and_clean_reads(*tables, with_qualities=False)
 
 
 def _counted_and_contigs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

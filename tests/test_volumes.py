@@ -21,7 +21,7 @@ from strandloom.operators.short_qc import judge_pairs
 from strandloom.plans.assembly import contigs_and_clean_reads, polish_assemblies
 from strandloom.scaling import limits
 from strandloom.scaling.checkpoints import shared_folder
-from strandloom.schemas import ISOLATE
+from strandloom.schemas import CONTIG, ISOLATE
 from strandloom.sources.folders import Folder
 from tests.cohort import bases, mutate, stretch
 from tests.support import count_kmers, other_strand
@@ -174,6 +174,28 @@ def test_polishing_gain_stores_less_than_a_byte_per_base(spark, stored_bytes):
     assert stored_bytes() < 2 * 10_000 * 100
 
 
+def test_reads_of_a_genome_too_large_for_a_shard_are_stored_packed(spark, stored_bytes):
+    session, genome = with_shards_of(spark, 500), bases(random.Random(9), 200_000)
+    starts = range(0, len(genome), 1000)
+    reads = as_reads(session, [genome[start : start + 1000] for start in starts])
+    contigs = as_contigs(session, [genome[:5000]])
+    assert sorted(row.start_pos for row in alignment.align_reads(reads, contigs).collect()) == list(starts[:5])
+    assert stored_bytes() < len(genome) / 2
+
+
+def test_a_read_brings_each_tile_only_the_bases_that_lie_in_it(spark, monkeypatch):
+    contigs, joined = as_contigs(spark, [GENOME]), []
+    counted = contigs.selectExpr("*", "0L AS start_pos", "2000L AS end_pos", "'2000M' AS cigar", "1L AS n_places")
+
+    def recording(rows, *facts, attach=pileup.attach):
+        joined.extend(text for row in rows.drop(*CONTIG).collect() for text in row if isinstance(text, str))
+        return attach(rows, *facts)
+
+    monkeypatch.setattr(pileup, "attach", recording)
+    assert pileup.pileup_sites(counted, contigs).collect() == []
+    assert "".join(joined) == GENOME
+
+
 def test_only_reads_in_repeats_are_joined_with_verdicts_and_shares(spark, monkeypatch):
     genome, joined = GENOME + GENOME[500:700] + bases(random.Random(8), 500), []
     contigs, reads = as_contigs(spark, [genome]), as_pairs(spark, genome, range(0, len(genome) - 300, 5))
