@@ -282,6 +282,36 @@ def test_polishing_with_files_needs_no_seed_rows(draft_and_pairs, monkeypatch, t
     assert (contig.seq, contig.changed_positions) == (GENOME, 1)
 
 
+def test_polishing_with_files_stores_less_than_a_byte_per_base(spark, stored_bytes, tmp_path):
+    genome = bases(random.Random(7), 10_300)
+    draft, reads = as_contigs(spark, [genome[:5000] + genome[5001:]]), as_pairs(spark, genome, range(10_000))
+    assert polish_assemblies(draft, reads, tmp_path).first().seq == genome
+    assert stored_bytes() < 2 * 10_000 * 100
+
+
+def test_sam_records_come_in_order_though_their_text_is_not_shuffled(spark, monkeypatch, tmp_path):
+    session, frame, shuffled = spark.newSession(), type(spark.range(0)), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    genome = GENOME + GENOME[500:700] + bases(random.Random(8), 500)
+    starts = range(0, len(genome) - 300, 5)
+
+    def recording(rows, *order, sort=frame.orderBy):
+        if "text" in rows.columns:
+            shuffled.extend(row.text for row in rows.collect())
+        return sort(rows, *order)
+
+    monkeypatch.setattr(frame, "orderBy", recording)
+    polish_assemblies(as_contigs(session, [genome]), as_pairs(session, genome, starts), tmp_path)
+    assert {text[0] for text in shuffled} == {">", "@"}
+    for mate in (1, 2):
+        raw, filtered = (path.read_text().splitlines() for path in sorted(tmp_path.rglob(f"s_R{mate}_*.sam")))
+        assert raw[0] == filtered[0] == f"@SQ\tSN:0\tLN:{len(genome)}"
+        placed, kept = ([line.split("\t")[0] for line in lines[1:]] for lines in (raw, filtered))
+        thinned = Counter(placed) - Counter(kept)
+        assert thinned and placed == sorted(placed)
+        assert kept == sorted(map(str, range(len(starts))), key=lambda name: (name in thinned, name))
+
+
 def test_summing_qualities_takes_less_memory_than_the_batch():
     quals = pa.array(["I" * 10_000] * 2000 + ["", None])
     tracemalloc.start()
